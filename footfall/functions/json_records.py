@@ -5,7 +5,7 @@ Each parser returns an array of records: empty for blank text and null for unrea
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from footfall.plans.evaluation import bind
 
@@ -26,11 +26,13 @@ def _all_objects(records: Column) -> Column:
     return F.forall(records, lambda record: record.isNotNull())
 
 
-def _marked(record: StructType) -> ArrayType:
+def _marked(record: StructType | MapType) -> ArrayType:
+    if isinstance(record, MapType):
+        return ArrayType(record)
     return ArrayType(StructType([*record.fields, StructField(_END, StringType())]))
 
 
-def whole_value_records(text: Column, record: StructType) -> Column:
+def whole_value_records(text: Column, record: StructType | MapType) -> Column:
     """The records of a text that is exactly one JSON object or one array of objects.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of broken ones. So

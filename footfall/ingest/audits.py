@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from footfall.functions.addresses import is_address
 from footfall.functions.json_records import (
@@ -79,16 +80,16 @@ def field_types(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
 
     def fields(record: Column, place: Column) -> Column:
-        as_text = F.from_json(line, "array<map<string, string>>")[place]
+        as_text = whole_value_records(line, MapType(StringType(), StringType()))[place]
         types = F.transform_values(record, lambda key, value: _json_type(value, as_text[key]))
         # The extra null entry counts the record itself, also one without keys.
         return F.array_append(F.map_entries(types), F.lit(None))
 
-    records = F.from_json(line, "array<map<string, variant>>")
+    records = whole_value_records(line, MapType(StringType(), VariantType()))
     name, count = F.col("field_name"), F.col("record_count")
     counts, measured = materialize_measured(
-        lines.where(whole_value_records(line, _NO_FIELDS).isNotNull())
-        .select(F.inline(F.flatten(F.transform(records, fields))).alias("field_name", "json_type"))
+        lines.select(F.inline(F.flatten(F.transform(records, fields))))
+        .toDF("field_name", "json_type")
         .groupBy(name, "json_type")
         .agg(F.count("*").alias("record_count")),
         records=F.sum(F.when(name.isNull(), count)),
