@@ -25,21 +25,19 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
 }
 
-_INCLUDE = re.compile(r"^-- include (\w+)/(\w+\.sql)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include (\S+)$", re.MULTILINE)
+
+
+def read_sql(file: str) -> str:
+    """A SQL file of this package, with each line ``-- include <file>`` replaced by that file."""
+    sql = (resources.files("footfall") / file).read_text("utf-8")
+    return _INCLUDE.sub(lambda match: read_sql(match[1]), sql)
 
 
 def check_sql(name: str) -> str | None:
     """DuckDB SQL for what the named query returns, over views named like the input tables.
 
-    It is the file ``<name>.sql`` beside the query, if there is one. A line
-    ``-- include <package>/<file>`` stands for the shared common table expressions in that file.
+    It is the file ``<name>.sql`` beside the query, if there is one.
     """
-    file = resources.files(QUERIES[name].__module__.rpartition(".")[0]) / f"{name}.sql"
-    return _expand(file.read_text("utf-8")) if file.is_file() else None
-
-
-def _expand(sql: str) -> str:
-    def included(match: re.Match) -> str:
-        return _expand(resources.files("footfall").joinpath(*match.groups()).read_text("utf-8"))
-
-    return _INCLUDE.sub(included, sql)
+    file = f"{QUERIES[name].__module__.split('.')[1]}/{name}.sql"
+    return read_sql(file) if (resources.files("footfall") / file).is_file() else None

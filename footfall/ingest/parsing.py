@@ -85,7 +85,7 @@ def text_line_records(lines: DataFrame) -> DataFrame:
 def _store(rows: DataFrame, is_readable: Column, output: str, file_format: str) -> DataFrame:
     """Write ``output/set=records`` and ``output/set=quarantine`` together, in one pass."""
     labelled = rows.withColumn("set", F.when(is_readable, "records").otherwise("quarantine"))
-    return publish(labelled, output, file_format, ["set"]).drop("set")
+    return publish(labelled, output, file_format, ["set"])
 
 
 def load_json_lines(lines: DataFrame, output: str) -> DataFrame:

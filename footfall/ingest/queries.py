@@ -16,7 +16,7 @@ def json_lines_load(spark: SparkSession, data_dir: str, output: str | None = Non
     """Load the JSON Lines log into a typed table, and quarantine its corrupt lines."""
     lines = read_raw_table(spark, data_dir, "log_json_lines")
     stored = parsing.load_json_lines(lines, output or work_folder(spark, "json-lines"))
-    return stored.drop("referer", "raw_line")
+    return stored.drop("referer", "raw_line", "set")
 
 
 def json_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

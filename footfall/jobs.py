@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import THRESHOLD, TOP_SUSPECTS, top_suspects
 from footfall.geo.reports import TOP_COUNTRIES, top_countries, top_countries_by_partition
+from footfall.ingest import parsing
 from footfall.ingest.daily_reports import DailyReports
 from footfall.operators.networks import NetworkIndex
-from footfall.sources.files import read_lines, read_networks
+from footfall.sources.files import read_lines, read_networks, read_whole_files
 from footfall.sources.json_logs import read_json_files, requests_in_lines
 from footfall.sources.outputs import publish
 from footfall.text.counts import TOP_WORDS, top_words
@@ -71,6 +72,21 @@ def copy_lines(spark: SparkSession, text: str, output: str) -> None:
     publish(read_lines(spark, text).select("raw_line"), output, "text")
 
 
+def load_json_lines(spark: SparkSession, log: str, output: str) -> None:
+    """Load a JSON Lines log into a typed table, and quarantine its corrupt lines."""
+    _print_outcome(parsing.load_json_lines(read_lines(spark, log), output))
+
+
+def load_json_files(spark: SparkSession, log: str, output: str) -> None:
+    """Load JSON files of any layout into a typed table, and quarantine the unreadable ones."""
+    _print_outcome(parsing.load_json_files(read_whole_files(spark, log), output))
+
+
+def load_text_log(spark: SparkSession, log: str, output: str) -> None:
+    """Convert common or combined log lines to JSON Lines, and quarantine the invalid ones."""
+    _print_outcome(parsing.load_text_lines(read_lines(spark, log), output))
+
+
 def write_daily_reports(spark: SparkSession, log: str, networks: str, output: str) -> None:
     """Write the missing daily reports of a collected log in Parquet, and print how many exist."""
     reports = DailyReports(spark, output)
@@ -81,3 +97,8 @@ def write_daily_reports(spark: SparkSession, log: str, networks: str, output: st
 def _print_labels(ranking: DataFrame) -> None:
     for row in ranking.collect():
         print(row.label)
+
+
+def _print_outcome(stored: DataFrame) -> None:
+    sizes = dict(stored.groupBy("set").count().collect())
+    print(f"records: {sizes.get('records', 0)}, quarantined: {sizes.get('quarantine', 0)}")

@@ -55,9 +55,9 @@ class StreamJob(abc.ABC):
         with _default_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, and stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """`start` the job and wait until it ends."""
+        self.start(stream, interval).awaitTermination()
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:

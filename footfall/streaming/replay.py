@@ -42,8 +42,8 @@ def replay(
     reader = spark.readStream.schema(rows.drop("delivery").schema)
     stream = reader.parquet(inbox, recursiveFileLookup=True)
     if is_resumed:
-        job.catch_up(stream)
+        job.run(stream)
     numbers = (int(name.removeprefix("delivery=")) for name in filesystem.children(spark, waiting))
     for number in sorted(numbers):
         filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-        job.catch_up(stream)
+        job.run(stream)

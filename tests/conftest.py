@@ -63,3 +63,8 @@ def nothing_fits(spark):
 def either_plan(request):
     if request.param == "shuffled":
         request.getfixturevalue("nothing_fits")
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def either_dir(request) -> str:
+    return request.getfixturevalue(request.param)
