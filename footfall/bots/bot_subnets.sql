@@ -4,18 +4,11 @@ WITH
 address_texts AS (SELECT ip FROM access_log),
 -- include functions/address_numbers.sql
 ,
+-- include functions/address_subnets.sql
+,
 per_address AS (
-    SELECT
-        if(
-            ip_version = 4,
-            concat_ws('.', ('0x' || ip_hex[1:2])::INT, ('0x' || ip_hex[3:4])::INT,
-                ('0x' || ip_hex[5:6])::INT, '0/24'),
-            concat_ws(':', ip_hex[1:4], ip_hex[5:8], ip_hex[9:12], ip_hex[13:16], ':/64')
-        ) AS subnet,
-        ip_hex,
-        minute_start,
-        count(*) AS requests
-    FROM timed JOIN address_numbers USING (ip)
+    SELECT subnet, ip_hex, minute_start, count(*) AS requests
+    FROM timed JOIN address_subnets USING (ip)
     GROUP BY ALL
 )
 SELECT

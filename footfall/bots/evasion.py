@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import THRESHOLD, minute_counts
-from footfall.functions.addresses import address_key, is_address, subnet_key, subnet_label
-from footfall.functions.times import DAY, HOUR, MINUTE, period_start
+from footfall.functions.addresses import address_key, subnet_key, subnet_label
+from footfall.functions.times import DAY, HOUR, MINUTE, hour_start, period_start
 from footfall.functions.uris import uri_path
-from footfall.operators.components import connected_components
-from footfall.operators.lookup import Lookup
 from footfall.plans.evaluation import once
 from footfall.sources.access_log import attributed
 
@@ -42,9 +40,12 @@ def sliding_peaks(log: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 def spread_subnets(log: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The minutes in which a /24 or /64 reaches ``threshold`` while none of its addresses does."""
     address = F.col("address")
-    requests = attributed(log).withColumn("address", once(address_key("ip")))
     subnets = (
-        minute_counts(requests.where(address.isNotNull()), "address")
+        minute_counts(attributed(log), "ip")
+        .withColumn("address", once(address_key(F.col("ip"))))
+        .where(address.isNotNull())
+        .groupBy(address, "minute")
+        .agg(F.sum("request_count").alias("request_count"))
         .groupBy(subnet_key(address).alias("subnet"), "minute")
         .agg(
             F.sum("request_count").alias("request_count"),
@@ -111,10 +112,9 @@ def clockwork_addresses(log: DataFrame, min_gaps: int = 20, min_usual_gap: int =
 def path_scanners(log: DataFrame, min_paths: int = 10) -> DataFrame:
     """The hours in which an address gets client errors for at least ``min_paths`` paths."""
     failed = F.col("status").between(400, 499)
-    hour_start = F.timestamp_seconds(period_start(F.col("second"), HOUR))
     return (
         attributed(log)
-        .groupBy("ip", hour_start.alias("hour_start"))
+        .groupBy("ip", hour_start(F.col("second")).alias("hour_start"))
         .agg(
             F.count("*").alias("request_count"),
             F.count_if(failed).alias("failed_count"),
@@ -122,23 +122,3 @@ def path_scanners(log: DataFrame, min_paths: int = 10) -> DataFrame:
         )
         .where(F.col("failed_paths") >= min_paths)
     )
-
-
-def account_rings(log: DataFrame) -> DataFrame:
-    """Group the valid addresses that chains of shared accounts connect."""
-    address_mark, account_mark = "a", "u"
-    logins = log.where(~F.col("remote_user").isin("", "-")).select("ip", "remote_user").distinct()
-    edges = logins.where(is_address(F.col("ip"))).select(
-        F.concat(F.lit(address_mark), "ip").alias("source"),
-        F.concat(F.lit(account_mark), "remote_user").alias("target"),
-    )
-    vertex, ip = F.col("vertex"), F.col("ip")
-    members = connected_components(edges).select(
-        F.when(vertex.startswith(address_mark), F.substr(vertex, F.lit(2))).alias("ip"), "component"
-    )
-    groups = members.groupBy("component").agg(
-        F.min(ip).alias("group_ip"),
-        F.count(ip).alias("group_size"),
-        F.count_if(ip.isNull()).alias("account_count"),
-    )
-    return Lookup.of(groups).join(members.where(ip.isNotNull()), ["component"]).drop("component")

@@ -1,5 +1,8 @@
 """How much of the traffic the bot rule explains, and what is left without it."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +14,14 @@ from footfall.operators.networks import NetworkIndex
 from footfall.operators.ranking import top
 from footfall.sources.access_log import with_second
 
+# The words by which a user agent says that it is automated.
+BOT_WORDS = ("bot", "crawler", "spider")
+
 
 def is_declared_bot(user_agent: Column) -> Column:
-    """Whether a user agent calls itself a bot, crawler or spider, in any ASCII case."""
-    return user_agent.isNotNull() & user_agent.rlike("(?i)bot|crawler|spider")
+    """Whether a user agent contains one of the `BOT_WORDS` in any case; false for null."""
+    mentions = (F.lower(user_agent).contains(word) for word in BOT_WORDS)
+    return user_agent.isNotNull() & functools.reduce(operator.or_, mentions)
 
 
 def share_by_country(log: DataFrame, index: NetworkIndex, threshold: int = THRESHOLD) -> DataFrame:

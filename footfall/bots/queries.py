@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.bots import evasion, impact, rate_limit, rate_rule, tuning
+from footfall.bots import accounts, evasion, impact, rate_limit, rate_rule, tuning
 from footfall.bots.rate_rule import THRESHOLD
 from footfall.geo.database import read_index
 from footfall.plans.workspace import work_folder
@@ -52,7 +52,19 @@ def bot_path_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of addresses that are linked through shared accounts."""
-    return evasion.account_rings(read_log(spark, data_dir))
+    return accounts.account_rings(read_log(spark, data_dir))
+
+
+def bot_login_guessing(
+    spark: SparkSession, data_dir: str, login_path: str = accounts.LOGIN_PATH
+) -> DataFrame:
+    """The addresses that are refused the login of five or more accounts in an hour."""
+    return accounts.login_guessers(read_log(spark, data_dir), login_path)
+
+
+def account_country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that are served in several countries within one hour."""
+    return accounts.country_hops(read_log(spark, data_dir), read_index(spark, data_dir))
 
 
 def rate_limit_excess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,22 @@
-"""What a rate limiter would have refused, worked out from the log."""
+"""What a rate limiter would have refused, worked out from the log.
+
+An address's allowance is a fold over its whole history, which no single task should hold. So the
+days are folded in parallel, each for every number of credits that it might inherit. A second fold
+goes through an address's days in order and picks the outcome that fits.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, period_start
-from footfall.sources.access_log import attributed, each_once
+from footfall.operators.distinct import count_requests
+from footfall.plans.evaluation import once
+from footfall.sources.access_log import attributed
+
+# After this many busy seconds, the different starts of a day have mostly run into each other.
+_SETTLING_TICKS = 200
 
 
 @dataclass(frozen=True)
@@ -18,98 +28,111 @@ class Allowance:
 
 
 def excess_requests(log: DataFrame, allowance: Allowance = Allowance()) -> DataFrame:
-    """The addresses with requests that found too few credits: how many, and the first.
-
-    The allowance is a fold over an address's whole history, which no single task should hold.
-    So the history is cut into bursts, at midnight and at pauses that refill the bucket. Bursts
-    are folded in parallel; one that starts just after midnight is folded for every number of
-    credits that it might inherit. A second fold chains the bursts next to midnight, at most two
-    a day, by picking the outcome that fits.
-    """
-    capacity = allowance.capacity
-    start, end, day = F.col("start"), F.col("end"), F.col("day")
-    fewest_credits = F.least(start - day + 1, F.lit(capacity))
-    bursts = _bursts(log, capacity).withColumn(
-        "outcomes",
-        F.transform(
-            F.sequence(F.lit(capacity).cast("bigint"), fewest_credits),
-            lambda credits: _fold_ticks(F.col("ticks"), _state(credits, start), allowance),
-        ),
-    )
-    is_linked = (fewest_credits < capacity) | (day + DAY - end < capacity)
-    settled = F.when(~is_linked, F.col("outcomes")[0])
-    linked = F.sort_array(F.collect_list(F.when(is_linked, F.struct(start, "outcomes"))))
-    addresses = bursts.groupBy("ip").agg(
-        F.sum("requests").alias("request_count"),
-        F.coalesce(F.sum(settled["excess"]), F.lit(0)).alias("excess"),
-        F.min(settled["first_excess"]).alias("first_excess"),
-        _chain_bursts(linked, capacity).alias("chained"),
+    """The addresses with requests that found too few credits: how many, and the first."""
+
+    def follow(state: Column, day: Column) -> Column:
+        missing = allowance.capacity - _credits_at(state, day["start"], allowance)
+        prepared = _then(state, F.get(day["outcomes"], missing.cast("int")))
+        return F.coalesce(_fold_ticks(day["ticks"], state, allowance), prepared)
+
+    unfolded_ticks = F.when(F.col("outcomes").isNull(), F.col("ticks")).alias("ticks")
+    days = F.sort_array(F.collect_list(F.struct("start", "outcomes", unfolded_ticks)))
+    addresses = (
+        _with_outcomes(_daily_ticks(log), allowance)
+        .groupBy("ip")
+        .agg(
+            F.sum("request_count").alias("request_count"),
+            F.aggregate(days, _state(allowance.capacity), follow).alias("final"),
+        )
     )
-    first_excess = F.least("first_excess", "chained.first_excess")
-    return addresses.where(first_excess.isNotNull()).select(
+    return addresses.where(F.col("final.excess") > 0).select(
         "ip",
         "request_count",
-        (F.col("excess") + F.col("chained.excess")).alias("excess_count"),
-        F.timestamp_seconds(first_excess).alias("first_excess_at"),
+        F.col("final.excess").alias("excess_count"),
+        F.timestamp_seconds("final.first_excess").alias("first_excess_at"),
     )
 
 
-def _bursts(log: DataFrame, pause: int) -> DataFrame:
-    """Each burst with its ``ticks``: the request count of each second, so at most a day's."""
-    second = F.col("second")
-    seconds = each_once(attributed(log), "ip", "second").groupBy("ip", second).count()
-    day = Window.partitionBy("ip", "day").orderBy(second)
+def _daily_ticks(log: DataFrame) -> DataFrame:
+    """Each address and day with its ``ticks``: the requests of each second, so at most 86,400."""
+    second, count = F.col("second"), F.col("request_count")
     return (
-        seconds.withColumn("day", period_start(second, DAY))
-        .withColumn("is_rested", second - F.lag(second).over(day) >= pause)
-        .withColumn("burst", F.count_if("is_rested").over(day))
-        .groupBy("ip", "day", "burst")
+        count_requests(attributed(log), ["ip", "second"])
+        .groupBy("ip", period_start(second, DAY).alias("day"))
         .agg(
             F.min(second).alias("start"),
-            F.max(second).alias("end"),
-            F.sum("count").alias("requests"),
-            F.sort_array(F.collect_list(F.struct(second, "count"))).alias("ticks"),
+            F.sum(count).alias("request_count"),
+            F.sort_array(F.collect_list(F.struct(second, count))).alias("ticks"),
         )
     )
 
 
-def _state(
-    credits: Column | int,
-    second: Column | None,
-    excess: Column | int = 0,
-    first_excess: Column | None = None,
-) -> Column:
-    fields = {"credits": credits, "second": second, "excess": excess, "first_excess": first_excess}
-    return F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in fields.items()))
+def _with_outcomes(days: DataFrame, allowance: Allowance) -> DataFrame:
+    """Add ``outcomes``: the day's final state if 0, 1, 2 ... credits are missing at its start.
+
+    Only a day that starts right after midnight can have any missing. Its first ticks are folded
+    for every such start, and the others once for each state that is still different by then.
+    A day with fewer ticks than possible starts gets null: its ticks are the shorter description.
+    """
+    start, capacity = F.col("start"), F.lit(allowance.capacity).cast("bigint")
+    fewest = F.least(start - F.col("day") + 1, capacity)
+    inherited = F.when(capacity - fewest < F.size("ticks"), F.sequence(capacity, fewest))
+    first_ticks = F.slice("ticks", 1, _SETTLING_TICKS)
+    other_ticks = F.slice("ticks", _SETTLING_TICKS + 1, DAY)
+    heads, levels, tails = F.col("heads"), F.col("levels"), F.col("tails")
 
+    def head(credits: Column) -> Column:
+        return _fold_ticks(first_ticks, _state(credits, start), allowance)
 
-def _credits_at(state: Column, second: Column, capacity: int) -> Column:
-    return F.least(state["credits"] + second - state["second"], F.lit(capacity))
+    def tail(credits: Column) -> Column:
+        return _fold_ticks(other_ticks, _state(credits, heads[0]["second"]), allowance)
+
+    def outcome(state: Column) -> Column:
+        return _then(state, tails[(F.array_position(levels, state["credits"]) - 1).cast("int")])
+
+    return (
+        days.withColumn("heads", F.transform(inherited, head))
+        .withColumn("levels", F.array_distinct(heads["credits"]))
+        .withColumn("tails", once(F.transform(levels, tail)))
+        .withColumn("outcomes", F.transform(heads, outcome))
+    )
 
 
 def _fold_ticks(ticks: Column, initial: Column, allowance: Allowance) -> Column:
     def spend(state: Column, tick: Column) -> Column:
-        credits = _credits_at(state, tick["second"], allowance.capacity)
-        granted = F.least(tick["count"], F.floor(credits / allowance.cost))
+        second, requests, cost = tick["second"], tick["request_count"], allowance.cost
+        credits = _credits_at(state, second, allowance)
         return _state(
-            credits - granted * allowance.cost,
-            tick["second"],
-            state["excess"] + tick["count"] - granted,
-            F.coalesce(state["first_excess"], F.when(granted < tick["count"], tick["second"])),
+            F.greatest(credits - requests * cost, credits % cost),
+            second,
+            state["excess"] + F.greatest(requests - F.floor(credits / cost), F.lit(0)),
+            F.coalesce(state["first_excess"], F.when(credits < requests * cost, second)),
         )
 
     return F.aggregate(ticks, initial, spend)
 
 
-def _chain_bursts(bursts: Column, capacity: int) -> Column:
-    def follow(state: Column, burst: Column) -> Column:
-        missing = capacity - _credits_at(state, burst["start"], capacity)
-        outcome = F.get(burst["outcomes"], missing.cast("int"))
-        return _state(
-            outcome["credits"],
-            outcome["second"],
-            state["excess"] + outcome["excess"],
-            F.coalesce(state["first_excess"], outcome["first_excess"]),
-        )
+def _state(
+    credits: Column | int,
+    second: Column | None = None,
+    excess: Column | int = 0,
+    first_excess: Column | None = None,
+) -> Column:
+    """The credits left at ``second``, the requests refused so far, and the second of the first."""
+    fields = {"credits": credits, "second": second, "excess": excess, "first_excess": first_excess}
+    return F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in fields.items()))
 
-    return F.aggregate(bursts, _state(capacity, None), follow)
+
+def _credits_at(state: Column, second: Column, allowance: Allowance) -> Column:
+    """The credits after refilling until ``second``; a full bucket before the first request."""
+    return F.least(state["credits"] + second - state["second"], F.lit(allowance.capacity))
+
+
+def _then(earlier: Column, later: Column) -> Column:
+    """The state after two stretches of time, of which the later starts where the earlier ends."""
+    return _state(
+        later["credits"],
+        later["second"],
+        earlier["excess"] + later["excess"],
+        F.coalesce(earlier["first_excess"], later["first_excess"]),
+    )

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,8 +12,14 @@ from footfall import jobs
 from footfall.catalog import QUERIES
 from footfall.operators.networks import NetworkDataError
 from footfall.session import build_session
+from footfall.sources import filesystem
 from footfall.sources.outputs import publish
 from footfall.streaming import watch
+from footfall.streaming.archive import LogArchive
+from footfall.streaming.bots import BlockList, ClosedBotMinutes
+from footfall.streaming.counts import AddressCounts, BotAlerts, CountryTraffic, WordCounts
+from footfall.streaming.job import StreamJob
+from footfall.streaming.sessions import AddressSessions
 
 FILE_JOBS = {
     "count-addresses": jobs.count_addresses,
@@ -22,20 +29,23 @@ FILE_JOBS = {
     "count-countries-by-partition": jobs.count_countries_by_partition,
     "count-words": jobs.count_words,
     "copy-lines": jobs.copy_lines,
+    "audit-json-files": jobs.audit_json_files,
+    "profile-json-lines": jobs.profile_json_lines,
     "load-json-lines": jobs.load_json_lines,
     "load-json-files": jobs.load_json_files,
     "load-text-log": jobs.load_text_log,
     "daily-reports": jobs.write_daily_reports,
 }
+# For each streaming job, the function that runs it and the class that reads what it has stored.
 STREAMS = {
-    "address-counts": watch.address_counts,
-    "word-counts": watch.word_counts,
-    "bot-alerts": watch.bot_alerts,
-    "closed-bot-minutes": watch.closed_bot_minutes,
-    "block-list": watch.block_list,
-    "country-traffic": watch.country_traffic,
-    "archive": watch.archive,
-    "sessions": watch.sessions,
+    "address-counts": (watch.address_counts, AddressCounts),
+    "word-counts": (watch.word_counts, WordCounts),
+    "bot-alerts": (watch.bot_alerts, BotAlerts),
+    "closed-bot-minutes": (watch.closed_bot_minutes, ClosedBotMinutes),
+    "block-list": (watch.block_list, BlockList),
+    "country-traffic": (watch.country_traffic, CountryTraffic),
+    "archive": (watch.archive, LogArchive),
+    "sessions": (watch.sessions, AddressSessions),
 }
 
 _HELP = {
@@ -44,9 +54,11 @@ _HELP = {
     "interval": "time between batches, such as '1 minute'; without it, catch up and stop",
     "limit": "rows to print",
     "log": "file, folder or glob of the log",
+    "login_path": "path that the login form is posted to",
+    "max_lateness": "ignore requests later than this, such as '3 days', to bound the state",
     "networks": "Parquet or CSV table with the columns network and country",
     "origin": "scheme and host of the site's own pages",
-    "output": "folder to write to",
+    "output": "the job's output folder",
     "text": "file, folder or glob of UTF-8 text",
     "threshold": "requests in a minute that make an address suspect",
     "zone": "time zone of the minutes, such as Asia/Seoul",
@@ -59,11 +71,11 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
-    summary = inspect.getdoc(function)
+def _add_command(commands, name: str, function: Callable) -> None:
+    summary, signature = inspect.getdoc(function), inspect.signature(function)
     parser = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
     parser.set_defaults(function=function)
-    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+    for parameter in list(signature.parameters.values())[1:]:
         kind = _positive if parameter.annotation is int else str
         text = _HELP[parameter.name]
         if parameter.default is parameter.empty:
@@ -72,27 +84,41 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             text += "" if parameter.default is None else " (default: %(default)s)"
             option = f"--{parameter.name.replace('_', '-')}"
             parser.add_argument(option, type=kind, default=parameter.default, help=text)
-    return parser
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--rows", type=_positive, default=20, help=_HELP["limit"])
+        parser.add_argument("--save", help="new folder to write the whole result to, as Parquet")
+
+
+def _result_reader(job: type[StreamJob]) -> Callable[..., DataFrame]:
+    def read(spark: SparkSession, output: str) -> DataFrame:
+        if not filesystem.exists(spark, output):
+            raise FileNotFoundError(f"no job has written to {output}")
+        return job(spark, output).read()
+
+    read.__doc__ = inspect.getdoc(job).splitlines()[0].replace("`", "")
+    return read
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("footfall", description="Access-log and text analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def group(name: str, member: str, summary: str):
+        return commands.add_parser(name, help=summary).add_subparsers(required=True, metavar=member)
+
     for name, function in FILE_JOBS.items():
         _add_command(commands, name, function)
 
-    watcher = commands.add_parser("watch", help="Run a streaming job on a folder.")
-    streams = watcher.add_subparsers(required=True, metavar="JOB")
-    for name, function in STREAMS.items():
-        _add_command(streams, name, function)
+    watchers = group("watch", "JOB", "Run a streaming job on a folder.")
+    readers = group("read", "JOB", "Print or save what a streaming job has stored so far.")
+    for name, (function, job) in STREAMS.items():
+        _add_command(watchers, name, function)
+        _add_command(readers, name, _result_reader(job))
 
-    runner = commands.add_parser("query", help="Run a query over a folder of Parquet tables.")
-    queries = runner.add_subparsers(required=True, metavar="QUERY")
+    queries = group("query", "QUERY", "Run a query over a folder of Parquet tables.")
     for name, function in QUERIES.items():
-        query = _add_command(queries, name, function)
-        query.add_argument("--rows", type=_positive, default=20, help="rows to print (default: 20)")
-        query.add_argument("--save", help="new folder to write the whole result to, as Parquet")
+        _add_command(queries, name, function)
     return parser
 
 
@@ -108,8 +134,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     with build_session(f"footfall {arguments.function.__name__}") as spark:
         try:
             run(spark, arguments)
-        except (AnalysisException, FileExistsError, NetworkDataError) as error:
+        except (AnalysisException, FileExistsError, FileNotFoundError, NetworkDataError) as error:
             raise SystemExit(f"footfall: {error}") from None

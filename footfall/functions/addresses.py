@@ -1,8 +1,8 @@
 """IPv4 and IPv6 addresses and CIDR blocks as comparable keys.
 
 An address's key is its bits in lower-case hexadecimal: 8 digits for IPv4 and 32 for IPv6. Keys of
-one version sort like the addresses, and a network prefix is a prefix of the key. The parser is
-SQL text so that SQL functions can be defined with it, too. Host names are never resolved.
+one version sort like the addresses, and a network prefix is a prefix of the key. Host names are
+never resolved.
 """
 
 from pyspark.sql import Column
@@ -27,51 +27,48 @@ def _ipv6_grammar() -> str:
     return "|".join(forms)
 
 
+# Matches exactly the valid addresses, in Java's and in Python's regular expressions.
+ADDRESS_GRAMMAR = f"{_QUAD}|{_ipv6_grammar()}"
+# The digits that an IPv4-mapped IPv6 address has before those of its IPv4 address.
+MAPPED_PREFIX = "0" * 20 + "ffff"
+
 _IPV4 = rf"\A{_QUAD}\z"
-_IPV6 = rf"\A(?:{_ipv6_grammar()})\z"
-_IPV4_MAPPED_PREFIX = "^0{20}ffff"
+_ADDRESS = rf"\A(?:{ADDRESS_GRAMMAR})\z"
 
 
-def _ipv4_hex_sql(text: str) -> str:
-    number = " + ".join(
-        f"bigint(substring_index(substring_index({text}, '.', {place}), '.', -1)) * {weight}"
-        for place, weight in enumerate((1 << 24, 1 << 16, 1 << 8, 1), start=1)
-    )
-    return f"lower(lpad(hex({number}), 8, '0'))"
+def _ipv4_digits(text: Column) -> Column:
+    number = F.substring_index(text, ".", 1).cast("bigint")
+    for place in (2, 3, 4):
+        octet = F.substring_index(F.substring_index(text, ".", place), ".", -1)
+        number = number * 256 + octet.cast("bigint")
+    return F.lpad(F.hex(number), 8, "0")
 
 
-def _ipv6_hex_sql(text: str) -> str:
-    quad = _ipv4_hex_sql(f"substring_index({text}, ':', -1)")
-    groups = f"if(contains({text}, '.'), regexp_replace({text}, '[^:]+$', '') || {quad}, {text})"
-    overpadded = rf"regexp_replace({groups}, r'\b\w{{1,3}}\b', '000$0')"
-    padded = rf"regexp_replace({overpadded}, r'\b0{{1,2}}(\w{{4}})\b', '$1')"
-    head = f"replace(substring_index({padded}, '::', 1), ':', '')"
-    tail = f"replace(substring_index({padded}, '::', -1), ':', '')"
-    return f"lower(overlay(lpad({tail}, 32, '0') PLACING {head} FROM 1))"
+def _ipv6_digits(text: Column) -> Column:
+    """Rewrite a final quad as two groups, widen ``::`` to empty groups, and pad all eight."""
+    colon, has_quad = F.lit(":"), text.contains(".")
+    last_groups = F.overlay(_ipv4_digits(F.substring_index(text, ":", -1)), colon, 5, 0)
+    groups = F.when(has_quad, F.regexp_replace(text, "[^:]+$", last_groups)).otherwise(text)
+    colons = F.length(text) - F.length(F.replace(text, colon)) + has_quad.cast("int")
+    eight_groups = F.replace(groups, F.lit("::"), F.repeat(colon, 9 - colons))
+    overpadded = F.replace(F.concat(colon, eight_groups), colon, F.lit(":0000"))
+    return F.regexp_replace(overpadded, r":\w*(\w{4})", "$1")
 
 
-def address_key_sql(text: str, unmap: bool = True) -> str:
-    """SQL for the key of the SQL expression ``text``; see `address_key`."""
-    ipv6 = _ipv6_hex_sql(text)
-    if unmap:
-        ipv6 = f"regexp_replace({ipv6}, '{_IPV4_MAPPED_PREFIX}', '')"
-    return (
-        f"CASE WHEN {text} RLIKE r'{_IPV4}' THEN {_ipv4_hex_sql(text)} "
-        f"WHEN {text} RLIKE r'{_IPV6}' THEN {ipv6} END"
-    )
-
-
-def address_key(column: str, unmap: bool = True) -> Column:
-    """The key of the address in the named column, equal for all spellings; null if invalid.
+def address_key(text: Column, unmap: bool = True) -> Column:
+    """The key of an address, equal for all its spellings; null if the text is no address.
 
     Leading zeros are decimal. With ``unmap``, ``::ffff:10.1.2.3`` gets the key of ``10.1.2.3``.
     """
-    return F.expr(address_key_sql(f"`{column.replace('`', '``')}`", unmap))
+    ipv6 = _ipv6_digits(text)
+    if unmap:
+        ipv6 = F.regexp_replace(ipv6, f"(?i)^{MAPPED_PREFIX}", "")
+    return F.lower(F.when(text.rlike(_IPV4), _ipv4_digits(text)).when(text.rlike(_ADDRESS), ipv6))
 
 
 def is_address(text: Column) -> Column:
     """Whether the text is exactly one IPv4 or IPv6 address; false for null."""
-    return text.isNotNull() & (text.rlike(_IPV4) | text.rlike(_IPV6))
+    return text.isNotNull() & text.rlike(_ADDRESS)
 
 
 def key_version(key: Column) -> Column:

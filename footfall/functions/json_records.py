@@ -3,6 +3,8 @@
 Each parser returns an array of records: empty for blank text and null for unreadable text.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -17,9 +19,9 @@ _END = "_end_of_input"
 _ERROR = "_error"
 
 
-def opening_character(text: Column) -> Column:
-    """The first character that is not white space; empty for a blank text."""
-    return F.substring(F.ltrim(text, F.lit(WHITE_SPACE)), 1, 1)
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether ``bracket`` is the first character that is not white space."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)).startswith(bracket)
 
 
 def _all_objects(records: Column) -> Column:
@@ -43,28 +45,23 @@ def whole_value_records(text: Column, record: StructType | MapType) -> Column:
     envelope = StructType().add("values", ArrayType(_marked(record))).add(_ERROR, StringType())
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR}
 
-    def parse(is_array: Column) -> Column:
-        wrapped = F.concat(
-            F.when(is_array, '{"values":[').otherwise('{"values":[['),
-            text,
-            F.when(is_array, "").otherwise("]"),
-            F.lit(f',[{{"{_END}":""}}]]}}'),
+    def wrapped(opening: str, closing: str, kind: str) -> Column:
+        marker = json.dumps([{_END: kind}])
+        return F.concat(F.lit('{"values":[' + opening), text, F.lit(f"{closing},{marker}]}}"))
+
+    def accept(parsed: Column) -> Column:
+        values = parsed["values"]
+        records, kind = F.get(values, 0), F.get(F.get(values, 1), 0)[_END].cast("string")
+        is_whole = (
+            parsed[_ERROR].isNull()
+            & (F.size(values) == 2)
+            & ((kind == "array") | ((kind == "object") & (F.size(records) <= 1)))
         )
+        return F.when(is_whole & _all_objects(records), records)
 
-        def accept(parsed: Column) -> Column:
-            values = parsed["values"]
-            records = F.get(values, 0)
-            is_whole = (
-                parsed[_ERROR].isNull()
-                & (F.size(values) == 2)
-                & F.get(F.get(values, 1), 0)[_END].isNotNull()
-                & (is_array | (F.size(records) <= 1))
-            )
-            return F.when(is_whole & _all_objects(records), records)
-
-        return bind(F.from_json(wrapped, envelope, options), accept)
-
-    return bind(opening_character(text) == "[", parse)
+    as_array, as_object = wrapped("", "", "array"), wrapped("[", "]", "object")
+    document = F.when(opens_with(text, "["), as_array).otherwise(as_object)
+    return bind(F.from_json(document, envelope, options), accept)
 
 
 def first_value_records(text: Column, record: StructType) -> Column:
@@ -80,7 +77,7 @@ def line_by_line_records(text: Column, record: StructType) -> Column:
     """The records of a text in which every line is one JSON object or blank."""
 
     def line_records(line: Column) -> Column:
-        return F.when(opening_character(line) != "[", whole_value_records(line, record))
+        return F.when(~opens_with(line, "["), whole_value_records(line, record))
 
     return F.flatten(F.transform(F.split(text, r"[\r\n]+"), line_records))
 

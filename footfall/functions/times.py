@@ -7,20 +7,18 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The time format of web server logs, and the length of a time written in it.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+_LOG_TIME_BYTES = 26
 
-# Spark's parser checks the month and the calendar; this rules out what it would let through.
-_LOG_TIME_SHAPE = (
-    r"\A\d\d/[A-Za-z]{3}/(?!0000)\d{4}"
-    r":(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r" [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)\z"
-)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def log_time(text: Column) -> Column:
     """The instant that a text like ``24/Oct/2025:19:39:42 +0900`` names, or null if unreadable."""
-    return F.when(text.rlike(_LOG_TIME_SHAPE), F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
+    # Spark's parser is strict about all but the year, which it also takes signed, longer or zero.
+    has_plain_year = (F.octet_length(text) == _LOG_TIME_BYTES) & ~text.contains("/0000:")
+    return F.when(has_plain_year, F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
 
 
 def log_second(text: Column) -> Column:
@@ -39,6 +37,11 @@ def period_start(second: Column, length: int) -> Column:
     return second - F.pmod(second, F.lit(length))
 
 
+def hour_start(second: Column) -> Column:
+    """The first instant of the UTC hour that holds an epoch second."""
+    return F.timestamp_seconds(period_start(second, HOUR))
+
+
 def utc_date(second: Column) -> Column:
     """The UTC calendar date of an epoch second."""
     return F.date_from_unix_date(F.floor(second / DAY).cast("int"))

@@ -1,5 +1,7 @@
 """Countries for rows that are not aggregated by address, without shuffling them."""
 
+import re
+import socket
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -7,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import address_key, address_key_sql
+from footfall.functions.addresses import ADDRESS_GRAMMAR, MAPPED_PREFIX
 from footfall.operators.lookup import BROADCAST_SETTING, Lookup
 from footfall.operators.networks import UNKNOWN, NetworkDataError, NetworkIndex
 
-_PLACE = "struct<network: string, country: string>"
+_KEY_DIGITS = 32
+_KEY_TYPE = f"S{_KEY_DIGITS + 1}"
 
 
 def with_country(rows: DataFrame, index: NetworkIndex, ip: str = "ip") -> DataFrame:
@@ -22,8 +25,8 @@ def with_country(rows: DataFrame, index: NetworkIndex, ip: str = "ip") -> DataFr
     """
     if not index.ranges.is_small:
         return Lookup.of(index.locate(rows.select(ip).distinct(), ip)).join(rows, [ip])
-    place = F.arrow_udf(_prepare_search(index), _PLACE)(address_key(ip))
-    return rows.withColumn("_place", place).select(*rows.columns, "_place.*")
+    place_of = F.arrow_udf(_prepare_search(index), "struct<network: string, country: string>")
+    return rows.withColumn("_place", place_of(ip)).select(*rows.columns, "_place.*")
 
 
 def partial_country_counts(requests: DataFrame, index: NetworkIndex) -> DataFrame:
@@ -39,11 +42,10 @@ def partial_country_counts(requests: DataFrame, index: NetworkIndex) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = search(batch.column(0)).field("country").value_counts()
+            counts = search(batch.column("ip")).field("country").value_counts()
             yield pa.record_batch(counts.flatten(), ["country", "request_count"])
 
-    keys = requests.select(address_key("ip").alias("key"))
-    return keys.mapInArrow(count, "country string, request_count bigint")
+    return requests.select("ip").mapInArrow(count, "country string, request_count bigint")
 
 
 def register_country_function(
@@ -54,50 +56,70 @@ def register_country_function(
     A function carries its data with it, so networks too large to broadcast raise
     `NetworkDataError`; `with_country` works at any size.
     """
-    if not name.isidentifier():
-        raise ValueError(f"not a function name: {name!r}")
-    spark = index.ranges.rows.sparkSession
-    spark.udf.register(f"{name}_by_key", F.arrow_udf(_prepare_search(index), _PLACE))
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURNS STRING"
-        f" RETURN {name}_by_key({address_key_sql('address')}).country"
-    )
-    return lambda text: F.call_function(name, text)
+    search = _prepare_search(index)
+
+    def country_of(texts: pa.Array) -> pa.Array:
+        return search(texts).field("country")
+
+    return index.ranges.rows.sparkSession.udf.register(name, F.arrow_udf(country_of, "string"))
 
 
 def _prepare_search(index: NetworkIndex) -> Callable[[pa.Array], pa.Array]:
-    """A self-contained function from address keys to places, by binary search in a broadcast.
+    """A function from address texts to places, by binary search in a broadcast.
 
-    The blocks' ends cut the address space into stretches, each owned by the smallest block
-    around it. Keys are right-aligned, which puts all of IPv4 before IPv6.
+    It parses each distinct text of a batch once. It is self-contained, so the executors do not
+    need this package installed.
     """
     if not index.ranges.is_small:
         raise NetworkDataError(f"the network data is larger than {BROADCAST_SETTING}")
     ranges = index.ranges.rows
+    shared = ranges.sparkSession.sparkContext.broadcast(_stretches(ranges))
+    grammar = re.compile(ADDRESS_GRAMMAR.encode())
+
+    def key_of(text: bytes) -> str:
+        if not grammar.fullmatch(text):
+            return ""
+        groups, colon, last = text.decode().rpartition(":")
+        if "." in last:
+            quad = bytes(map(int, last.split(".")))
+            if not colon:
+                return quad.hex()
+            last = quad.hex(":", 2)
+        packed = socket.inet_pton(socket.AF_INET6, f"{groups}:{last}")
+        return packed.hex().removeprefix(MAPPED_PREFIX)
+
+    def search(texts: pa.Array) -> pa.Array:
+        borders, owners, places = shared.value
+        # As bytes, because a raw log line need not be valid UTF-8.
+        coded = texts.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+        keys = [key_of(text).rjust(_KEY_DIGITS) for text in np.asarray(coded.dictionary)]
+        found = owners[np.searchsorted(borders, np.array(keys, _KEY_TYPE), side="right")]
+        return places.take(found[coded.indices.to_numpy()])
+
+    return search
+
+
+def _stretches(ranges: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The address space, cut at the ends of all blocks: ``borders``, ``owners`` and ``places``.
+
+    A stretch belongs to the place of the smallest block around it, or else to the last place,
+    which is unknown. Keys are right-aligned, which puts all of IPv4 before IPv6.
+    """
     blocks = (
         ranges.select(
             "prefix_length",
-            F.lpad("first_hex", 32, " ").alias("start"),
-            F.concat(F.lpad("last_hex", 32, " "), F.lit("~")).alias("stop"),
+            F.lpad("first_hex", _KEY_DIGITS, " ").alias("start"),
+            # One more character sorts after the block's last key and before the next.
+            F.concat(F.lpad("last_hex", _KEY_DIGITS, " "), F.lit("~")).alias("stop"),
             F.struct("network", "country").alias("place"),
         )
         .toArrow()
         .sort_by("prefix_length")
     )
-    ends = np.concatenate([blocks["start"], blocks["stop"]]).astype("S33")
+    ends = np.concatenate([blocks["start"], blocks["stop"]]).astype(_KEY_TYPE)
     borders, positions = np.unique(ends, return_inverse=True)
     owners = np.full(len(borders) + 1, len(blocks), np.int32)
     for block, (start, stop) in enumerate((positions + 1).reshape(2, -1).T.tolist()):
         owners[start:stop] = block
     nowhere = pa.array([{"country": UNKNOWN}], blocks["place"].type)
-    places = pa.concat_arrays([*blocks["place"].chunks, nowhere])
-    shared = ranges.sparkSession.sparkContext.broadcast((borders, owners, places))
-
-    def search(keys: pa.Array) -> pa.Array:
-        borders, owners, places = shared.value
-        coded = keys.fill_null("").dictionary_encode()
-        aligned = np.array([key.rjust(32) for key in coded.dictionary.to_pylist()], "S33")
-        found = owners[np.searchsorted(borders, aligned, side="right")]
-        return places.take(found[coded.indices.to_numpy()])
-
-    return search
+    return borders, owners, pa.concat_arrays([*blocks["place"].chunks, nowhere])

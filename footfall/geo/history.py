@@ -41,7 +41,7 @@ def countries_as_of(log: DataFrame, networks: DataFrame, updates: DataFrame) ->
         F.col("valid_to").isNull() | (moment < F.col("valid_to"))
     )
     located = (
-        index.matches(_moments(log, updates), address_key("ip"), is_current | is_original)
+        index.matches(_moments(log, updates), address_key(F.col("ip")), is_current | is_original)
         .groupBy("ip", "moment", "count")
         .agg(
             innermost_country(F.when(is_current, prefix_length)).alias("current"),

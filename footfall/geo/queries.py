@@ -68,6 +68,11 @@ def top_ips_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_addresses(read_log(spark, data_dir), read_index(spark, data_dir))
 
 
+def geo_unlisted_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subnets that send requests but are missing from the network data."""
+    return reports.unlisted_subnets(read_log(spark, data_dir), read_index(spark, data_dir))
+
+
 def geo_ranges_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check the networks and write them as a table of address ranges."""
     ranges = database.checked_ranges(read_index(spark, data_dir))

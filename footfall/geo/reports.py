@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.addresses import address_key, subnet_key, subnet_label
 from footfall.functions.times import utc_hour_of_day
 from footfall.geo.enrichment import partial_country_counts
 from footfall.operators.networks import UNKNOWN, NetworkIndex
 from footfall.operators.ranking import largest_first, top, top_per_group
+from footfall.plans.evaluation import once
 from footfall.sources.access_log import attributed
 from footfall.sources.tables import local_table
 from footfall.traffic.clients import requests_per_address
@@ -95,3 +97,20 @@ def top_addresses(log: DataFrame, index: NetworkIndex, limit: int = 10) -> DataF
         .withColumn("country_share", F.col("request_count") / F.col("total"))
         .select("country", "place", "ip", "request_count", "country_share")
     )
+
+
+def unlisted_subnets(log: DataFrame, index: NetworkIndex) -> DataFrame:
+    """The valid addresses that no network holds, by /24 or /64: what the network data lacks."""
+    key = F.col("key")
+    return (
+        index.locate(requests_per_address(log))
+        .where(F.col("network").isNull())
+        .withColumn("key", once(address_key(F.col("ip"))))
+        .where(key.isNotNull())
+        .groupBy(subnet_key(key).alias("subnet"))
+        .agg(
+            F.sum("request_count").alias("request_count"),
+            F.count_distinct(key).alias("address_count"),
+        )
+        .withColumn("subnet", subnet_label(F.col("subnet")))
+    )

@@ -8,12 +8,13 @@ from footfall.functions.addresses import is_address
 from footfall.functions.json_records import (
     WHITE_SPACE,
     line_by_line_records,
-    opening_character,
+    opens_with,
     whole_value_records,
 )
 from footfall.functions.numbers import band
 from footfall.functions.text import first_token
 from footfall.functions.times import DAY, HOUR, MINUTE, log_time
+from footfall.operators.distinct import id_bits, id_word
 from footfall.operators.lookup import Lookup
 from footfall.plans.evaluation import bind, once
 from footfall.plans.workspace import materialize, materialize_measured
@@ -41,13 +42,13 @@ def file_layouts(files: DataFrame) -> DataFrame:
     Copies are recognised by a SHA-256 digest, so the bodies themselves are never shuffled.
     """
     body, whole, count = F.col("body"), F.col("whole"), F.col("count")
-    opening = opening_character(body)
+    content = F.trim(body, F.lit(WHITE_SPACE))
     layout = (
         F.when(count.isNull(), "broken")
         .when(whole.isNull(), "json_lines")
-        .when(opening == "", "blank")
-        .when(opening == "{", "object")
-        .when(F.trim(body, F.lit(WHITE_SPACE)).rlike(r"[\r\n]"), "array_multi_line")
+        .when(content == "", "blank")
+        .when(opens_with(body, "{"), "object")
+        .when(content.contains("\n") | content.contains("\r"), "array_multi_line")
         .otherwise("array_one_line")
     )
     by_line = F.array_size(line_by_line_records(body, _NO_FIELDS))
@@ -56,6 +57,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
         .withColumn("count", once(F.coalesce(whole, by_line).cast("bigint")))
         .select(
             "file_id",
+            "file_name",
             layout.alias("layout"),
             F.coalesce(count, F.lit(0)).alias("record_count"),
             F.coalesce(F.when(whole.isNull(), count - 1), F.lit(0)).alias("missed_count"),
@@ -120,11 +122,17 @@ def host_quality(log: DataFrame) -> DataFrame:
         "bad_time_count": time.isNotNull() & log_time(time).isNull(),
         "bad_status_count": ~F.col("status").between(100, 599).eqNullSafe(True),
     }
-    return log.groupBy("web_host").agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count_distinct("request_id")).alias("repeat_count"),
+    request_id, rows = F.col("request_id"), F.sum("rows")
+    words = log.groupBy("web_host", id_word(request_id)).agg(
+        id_bits(request_id).alias("bits"),
+        F.count("*").alias("rows"),
         *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
     )
+    return words.groupBy("web_host").agg(
+        rows.alias("row_count"),
+        (rows - F.sum(F.bit_count("bits"))).alias("repeat_count"),
+        *(F.sum(name).alias(name) for name in flaws),
+    )
 
 
 def arrival_delays(log: DataFrame) -> DataFrame:

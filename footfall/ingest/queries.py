@@ -70,7 +70,7 @@ def daily_reports_run(spark: SparkSession, data_dir: str, output: str | None = N
 
 def json_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON file's layout, whether it is a copy, and what a whole-file reader would miss."""
-    return audits.file_layouts(read_raw_table(spark, data_dir, "log_json_files"))
+    return audits.file_layouts(read_raw_table(spark, data_dir, "log_json_files")).drop("file_name")
 
 
 def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.addresses import is_address
 from footfall.functions.times import utc_date
-from footfall.plans.evaluation import once
-from footfall.plans.workspace import work_folder
-from footfall.sources.access_log import each_once, with_second
-from footfall.sources.outputs import DailyTable, publish
+from footfall.operators.distinct import count_requests, with_copies
+from footfall.plans.workspace import materialize_by
+from footfall.sources.access_log import with_second
+from footfall.sources.outputs import DailyTable
 from footfall.sources.tables import SCHEMAS, require_columns
 from footfall.sources.versioned import VersionedTable
 
@@ -24,35 +24,35 @@ def dated(log: DataFrame) -> DataFrame:
 
 
 class RequestStore:
-    """Validated requests in ``path/requests`` and the rest in ``path/quarantine``, each once."""
+    """Validated requests in ``path/set=requests`` and the rest in ``path/set=quarantine``.
+
+    Each is a Parquet table divided by ``log_date``, and a request is stored once in one of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{DATED_LOG}, copies bigint, outcome string"
-        self.requests = DailyTable(spark, f"{path}/requests", schema, ["request_id"])
-        self.quarantine = DailyTable(spark, f"{path}/quarantine", schema, ["request_id"])
+        schema = f"{DATED_LOG}, copies bigint, outcome string, set string"
+        self.table = DailyTable(spark, path, schema, ["request_id"], sections=["set"])
 
     def load(self, log: DataFrame) -> None:
         """Store the requests that are not stored yet, with the number of their ``copies``.
 
         ``outcome`` is ``loaded``, or the reason for quarantine: ``bad_time`` or else ``bad_ip``.
+        A log with a missing or mistyped column raises `ValueError` before anything is written.
         """
         require_columns(log, SCHEMAS["access_log"])
-        rows = dated(log.select(StructType.fromDDL(SCHEMAS["access_log"]).names)).withColumn(
-            "outcome",
-            once(
-                F.when(F.col("request_time").isNull(), "bad_time")
-                .when(~is_address(F.col("ip")), "bad_ip")
-                .otherwise("loaded")
-            ),
+        rows = log.select(StructType.fromDDL(SCHEMAS["access_log"]).names)
+        outcome = (
+            F.when(F.col("request_time").isNull(), "bad_time")
+            .when(~is_address(F.col("ip")), "bad_ip")
+            .otherwise("loaded")
         )
-        is_loaded = F.col("outcome") == "loaded"
-        for table, belongs in ((self.requests, is_loaded), (self.quarantine, ~is_loaded)):
-            requests = rows.where(belongs).groupBy(rows.columns).agg(F.count("*").alias("copies"))
-            table.append(table.unseen(requests))
+        section = F.when(F.col("outcome") == "loaded", "requests").otherwise("quarantine")
+        checked = dated(with_copies(rows)).withColumn("outcome", outcome).withColumn("set", section)
+        self.table.append(self.table.unseen(checked, origin=dated(rows)))
 
     def read(self) -> DataFrame:
         """The rows of both tables."""
-        return self.requests.read().unionByName(self.quarantine.read())
+        return self.table.read()
 
 
 class DailyAddressCounts:
@@ -81,16 +81,11 @@ class DailyAddressCounts:
         batch = F.col("batch")
         arrival = utc_date(F.unix_seconds("received_at")).cast("string")
         pending = log.withColumn("batch", arrival).where(~batch.isin(self.applied))
-        counts = (
-            each_once(dated(pending), "batch", "log_date", "ip", "request_time")
-            .groupBy(batch, "log_date", "ip")
-            .agg(
-                F.count("*").alias("request_count"),
-                F.min("request_time").alias("first_seen"),
-                F.max("request_time").alias("last_seen"),
-            )
+        keys = ["batch", "log_date", "ip"]
+        counts = count_requests(dated(pending), keys, F.col("request_time")).withColumnsRenamed(
+            {"first": "first_seen", "last": "last_seen"}
         )
-        staged = publish(counts, work_folder(log.sparkSession, "batches"), partition_by=["batch"])
+        staged = materialize_by(counts, "batch")
         touched = staged.groupBy(batch).agg(F.collect_set(self.table.partition)).collect()
         for name, dates in sorted(touched):
             changes = staged.where(batch == name).drop("batch")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import THRESHOLD, TOP_SUSPECTS, top_suspects
 from footfall.geo.reports import TOP_COUNTRIES, top_countries, top_countries_by_partition
-from footfall.ingest import parsing
+from footfall.ingest import audits, parsing
 from footfall.ingest.daily_reports import DailyReports
 from footfall.operators.networks import NetworkIndex
 from footfall.sources.files import read_lines, read_networks, read_whole_files
@@ -72,6 +72,16 @@ def copy_lines(spark: SparkSession, text: str, output: str) -> None:
     publish(read_lines(spark, text).select("raw_line"), output, "text")
 
 
+def audit_json_files(spark: SparkSession, log: str) -> DataFrame:
+    """List each JSON file's layout and records, and those that a whole-file reader would miss."""
+    return audits.file_layouts(read_whole_files(spark, log))
+
+
+def profile_json_lines(spark: SparkSession, log: str) -> DataFrame:
+    """Infer the keys and types of a JSON Lines log from all its records."""
+    return audits.field_types(read_lines(spark, log)).orderBy("field_name", "json_type")
+
+
 def load_json_lines(spark: SparkSession, log: str, output: str) -> None:
     """Load a JSON Lines log into a typed table, and quarantine its corrupt lines."""
     _print_outcome(parsing.load_json_lines(read_lines(spark, log), output))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.bots.accounts import has_account
 from footfall.bots.impact import is_declared_bot
 from footfall.functions.times import MINUTE, period_start
 from footfall.functions.uris import uri_path
@@ -24,7 +25,7 @@ def behaviour(requests: DataFrame, *keys: str) -> DataFrame:
         "asset": F.substring_index(uri_path(F.col("uri")), ".", -1).isin(*ASSET_ENDINGS),
         "direct": F.coalesce("referer", F.lit("")).isin("", "-"),
         "post": F.col("http_method").isin("POST", "post"),
-        "signed_in": ~F.col("remote_user").isin("", "-"),
+        "signed_in": has_account(),
         "declared_bot": is_declared_bot(F.col("user_agent")),
     }
     sums = {

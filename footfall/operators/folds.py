@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 21
+_POSITION_BITS = 64
+_BLOCK_BITS = 16
 # Partial sums may leave the 64-bit range on the way to a result that fits.
-_PARTIAL_SUM = "decimal(28, 0)"
+_PARTIAL_SUM = "decimal(38, 0)"
 
 
 def subtraction_folds(values: DataFrame, key: str, position: str, value: str) -> DataFrame:
@@ -14,21 +15,17 @@ def subtraction_folds(values: DataFrame, key: str, position: str, value: str) ->
     ``position`` is a 64-bit integer that orders a key's values and does not repeat among them.
     The left fold is the first value minus all others, and the right fold is the alternating sum.
     Both can be put together from those of consecutive blocks, so the values are folded in a tree
-    over the bits of the position. No window holds more than 2**22 rows, whatever the skew.
+    over the bits of the position. No window holds more than 65,536 rows, whatever the skew.
     """
-    amount = F.col(value).cast(_PARTIAL_SUM)
     parts = values.select(
         key,
         F.col(position).alias("position"),
         F.lit(1).alias("count"),
-        F.col(value).alias("first"),
-        amount.alias("total"),
-        amount.alias("alternating"),
+        *(F.col(value).alias(name) for name in ("first", "total", "alternating")),
     )
-    coarser = F.shiftright("position", _BLOCK_BITS)
-    for block in (coarser, coarser, F.lit(0)):
-        parts = _fold_blocks(parts.withColumn("block", block), key)
-    return parts.select(
+    for _ in range(_POSITION_BITS // _BLOCK_BITS - 1):
+        parts = _fold_blocks(parts.withColumn("block", F.shiftright("position", _BLOCK_BITS)), key)
+    return _fold_blocks(parts.withColumn("block", F.lit(0)), key).select(
         key,
         F.col("count").alias("value_count"),
         (F.col("first") - F.col("total") + F.col("first")).cast("bigint").alias("fold_left"),
@@ -37,17 +34,19 @@ def subtraction_folds(values: DataFrame, key: str, position: str, value: str) ->
 
 
 def _fold_blocks(parts: DataFrame, key: str) -> DataFrame:
+    """One part for each block. An odd number of values before a part flips its alternating sum."""
     so_far = Window.partitionBy(key, "block").orderBy("position")
     before = F.sum("count").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
-    signed = F.when(before % 2 == 0, F.col("alternating")).otherwise(-F.col("alternating"))
+    alternating = F.col("alternating").cast(_PARTIAL_SUM)
+    signed = F.when(F.col("is_flipped"), -alternating).otherwise(alternating)
     return (
-        parts.withColumn("signed", signed)
+        parts.withColumn("is_flipped", before % 2 == 1)
         .groupBy(key, "block")
         .agg(
             F.sum("count").alias("count"),
             F.min_by("first", "position").alias("first"),
-            F.sum("total").alias("total"),
-            F.sum("signed").alias("alternating"),
+            F.sum(F.col("total").cast(_PARTIAL_SUM)).alias("total"),
+            F.sum(signed).alias("alternating"),
         )
         .withColumnRenamed("block", "position")
     )

@@ -26,7 +26,7 @@ def with_ranges(networks: DataFrame) -> DataFrame:
     length = F.when(network.rlike(_CIDR_SHAPE), F.substring_index(network, "/", -1).cast("int"))
     return (
         networks.withColumns({"base": F.substring_index(network, "/", 1), "prefix_length": length})
-        .withColumn("first_hex", once(address_key("base", unmap=False)))
+        .withColumn("first_hex", once(address_key(F.col("base"), unmap=False)))
         .select(
             *networks.columns,
             key_version(first).alias("ip_version"),
@@ -113,7 +113,7 @@ class NetworkIndex:
         has the country ``Unknown``; a block without a country gives null.
         """
         return (
-            self.matches(addresses, address_key(ip))
+            self.matches(addresses, address_key(F.col(ip)))
             .groupBy(*addresses.columns)
             .agg(
                 F.max_by("network", "prefix_length").alias("network"),

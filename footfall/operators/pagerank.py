@@ -7,18 +7,25 @@ from footfall.operators.lookup import Lookup, hot_keys, row_bytes
 from footfall.plans.workspace import materialize, materialize_measured
 
 _STEPS_PER_CHECKPOINT = 5
+_POOL = -1
+_SCORE_BYTES = 32
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` for links between the non-null strings ``source`` and ``target``.
 
     Repeated links each count, and a node without outgoing links divides its score among all
-    nodes. The scores of those dead ends are pooled in one extra node, named null, so that a step
-    is a single join and aggregation with no total to collect in between.
+    nodes. The scores of those dead ends are pooled in one extra node, so that a step is a single
+    join and aggregation with no total to collect in between. The steps work on node numbers,
+    which are far shorter than the names.
     """
     weighted = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
     ends = weighted.select("source", "weight").union(weighted.select("target", F.lit(0)))
-    totals = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    totals = (
+        ends.groupBy(F.col("source").alias("node"))
+        .agg(F.sum("weight").alias("outgoing"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
     totals, measured = materialize_measured(
         totals,
         count=F.count("*"),
@@ -28,31 +35,30 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     nodes = Lookup(totals, measured["size"] or 0)
     even_share = 1 / max(measured["count"], 1)
     edges = materialize(_transitions(weighted, nodes, even_share))
-    hot = [] if nodes.is_small else hot_keys(edges, ["source"])
 
-    start = F.when(F.col("target").isNull(), measured["dead_ends"]).otherwise(1) * even_share
-    received = F.sum(F.col("share") * F.col("score"))
-    next_score = (start * (1 - damping) + received * damping).alias("score")
-    scores = edges.select("target").distinct().withColumn("score", start)
+    start = F.when(F.col("target") == _POOL, measured["dead_ends"]).otherwise(1) * even_share
+    next_score = start * (1 - damping) + F.sum(F.col("share") * F.col("score")) * damping
+    first_scores = edges.select("target").distinct().withColumn("score", start)
+    scores = Lookup(first_scores.toDF("number", "score"), measured["count"] * _SCORE_BYTES)
+    hubs = [] if scores.is_small else hot_keys(edges, ["number"])
     for step in range(1, steps + 1):
-        givers = Lookup(scores.toDF("source", "score"), nodes.size)
-        scores = givers.join(edges, ["source"], hot=hot).groupBy("target").agg(next_score)
+        received = scores.join(edges, ["number"], hot=hubs).groupBy("target").agg(next_score)
         if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
-            scores = materialize(scores)
-    return scores.toDF("node", "score").where(F.col("node").isNotNull())
+            received = materialize(received)
+        scores = Lookup(received.toDF("number", "score"), scores.size)
+    return scores.join(totals, ["number"], hot=[]).select("node", "score")
 
 
 def _transitions(weighted: DataFrame, nodes: Lookup, even_share: float) -> DataFrame:
-    """The ``share`` of its score that each ``source`` passes to each ``target``."""
-    pool = F.lit(None).cast("string")
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    along_links = nodes.join(weighted, ["source"]).select("source", "target", share)
-    to_nodes = along_links.union(nodes.rows.select(pool, "source", F.lit(even_share)))
-    dead_ends = nodes.rows.where(F.col("outgoing") == 0).select(F.col("source").alias("target"))
-    to_pool = (
-        Lookup(dead_ends, nodes.size)
-        .join(to_nodes, ["target"], "left_semi")
-        .groupBy("source")
-        .agg(pool, F.sum("share"))
+    """The ``share`` of its score that the node with each ``number`` passes to each ``target``."""
+    along_links = nodes.join(weighted.withColumnRenamed("source", "node"), ["node"]).select(
+        F.col("number").alias("giver"),
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+        F.col("target").alias("node"),
     )
-    return to_nodes.union(to_pool)
+    from_pool = nodes.rows.withColumns({"giver": F.lit(_POOL), "share": F.lit(even_share)})
+    arrivals = nodes.join(along_links, ["node"]).unionByName(from_pool)
+    # What a dead end receives is also added to the pool.
+    receivers = F.when(F.col("outgoing") == 0, F.array("number", F.lit(_POOL)))
+    targets = F.explode(receivers.otherwise(F.array("number"))).alias("target")
+    return arrivals.select(F.col("giver").alias("number"), targets, "share")

@@ -6,26 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def event_spans(
-    events: DataFrame, keys: Sequence[str], time: str, max_gap: int, *measures: Column
-) -> DataFrame:
-    """Condense events into at most one span (``start``, ``end``) per key and ``max_gap``.
+def slot(time: Column, max_gap: int) -> Column:
+    """The number of the stretch of length ``max_gap`` that holds ``time``.
 
-    Events in one slot of that length belong together whatever else happens, so a plain
-    aggregation does it. However busy a key is, the calendar bounds the number of its spans.
+    A key's events in one slot belong to one span whatever else happens. Aggregate them by slot
+    before `merge_spans`: then the calendar bounds the rows of a key, however busy it is.
     """
-    slotted = events.withColumn("_slot", F.floor(F.col(time) / max_gap))
-    return (
-        slotted.groupBy(*keys, "_slot")
-        .agg(F.min(time).alias("start"), F.max(time).alias("end"), *measures)
-        .drop("_slot")
-    )
+    return F.floor(time / max_gap)
 
 
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], max_gap: int, *measures: Column
 ) -> DataFrame:
-    """Join each key's spans that overlap or lie at most ``max_gap`` apart."""
+    """Join each key's spans (``start``, ``end``) that overlap or lie at most ``max_gap`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

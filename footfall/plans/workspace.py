@@ -16,13 +16,18 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may leave it unset."""
     context = spark.sparkContext
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = f"file://{_local_folder().name}"
     if not active:
@@ -41,6 +46,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_by(frame: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, as a table that is read in parts, by a filter on ``column``."""
+    spark = frame.sparkSession
+    folder = work_folder(spark, f"by-{column}")
+    frame.write.parquet(folder, partitionBy=column)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate small aggregates over the rows in the same pass."""
     observation = Observation()

@@ -26,8 +26,3 @@ def timed(log: DataFrame) -> DataFrame:
 def attributed(log: DataFrame) -> DataFrame:
     """The rows that say who asked and when: `timed` ones with a non-null ``ip``."""
     return timed(log.where(F.col("ip").isNotNull()))
-
-
-def each_once(log: DataFrame, *columns: str) -> DataFrame:
-    """``request_id`` and ``columns`` without repeated deliveries, which are equal in all fields."""
-    return log.select("request_id", *columns).distinct()

@@ -1,10 +1,13 @@
-"""Text and JSON files under any Hadoop path, in the shapes that the input tables have."""
+"""Files under any Hadoop path, in the shapes that the input tables have."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.tables import SCHEMAS
 
+# A stream works off a backlog in batches of this many files, oldest first.
+FILES_PER_BATCH = 10_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id`` and ``raw_line`` of UTF-8 text files. Large files are split among tasks.
@@ -31,3 +34,19 @@ def read_networks(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
         return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)
+
+
+def stream_lines(spark: SparkSession, folder: str, column: str = "raw_line") -> DataFrame:
+    """The lines of the text files that are in a folder or arrive in it later."""
+    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(folder).toDF(column)
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The rows of the Parquet files that are in a folder or arrive in it later.
+
+    They have the schema of the input table with that ``name``.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(folder)

@@ -29,6 +29,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
@@ -46,6 +52,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all that is in it. Only for folders that the caller has made itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

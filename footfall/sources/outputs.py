@@ -1,8 +1,10 @@
 """Plain output folders that any Parquet, JSON or text reader can use."""
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from footfall.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # Spark's name for the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,6 +37,7 @@ def publish(
     staged = staging_path(posixpath.dirname(path.rstrip("/")))
     frame.write.save(staged, format=file_format, partitionBy=list(partition_by) or None)
     filesystem.move(spark, staged, path)
+    logger.info("wrote %s", path)
     return spark.read.load(path, format=file_format, schema=frame.schema)
 
 
@@ -42,39 +47,49 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(*paths)
 
 
+@dataclass(frozen=True)
 class DailyTable:
-    """An append-only Parquet table, divided by ``log_date``, that holds each key once.
+    """An append-only Parquet table, divided by ``log_date``, that holds each ``key`` once.
 
     Rows whose key is stored already are left out, so a load can be repeated after a stop at any
     point. Rows with one key must have one date: only the dates that new rows fall on are read,
     and of these only the key columns of files whose range of the first key column overlaps theirs.
+
+    ``sections`` are columns that divide the table before the date does.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = list(key)
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    sections: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return read_if_present(self.spark, self.path, self.schema)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet."""
-        folders = set(filesystem.children(self.spark, self.path))
-        if not folders:
+    def unseen(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored yet.
+
+        Their dates and keys are measured in a pass of its own. If ``rows`` are costly to compute,
+        pass as ``origin`` a cheaper table with the same dates and keys.
+        """
+        if not filesystem.children(self.spark, self.path):
             return rows
         date = F.coalesce(F.col("log_date").cast("string"), F.lit(_NULL_PARTITION))
         leading = F.col(self.key[0])
-        dates, low, high = rows.agg(F.collect_set(date), F.min(leading), F.max(leading)).first()
-        touched = folders.intersection(f"log_date={date}" for date in dates)
+        extent = [F.collect_set(date), F.min(leading), F.max(leading)]
+        dates, low, high = (rows if origin is None else origin).agg(*extent).first()
+        pattern = f"{self.path}/{'*/' * len(self.sections)}log_date={{{','.join(dates)}}}"
         reader = self.spark.read.schema(rows.select(*self.key).schema)
-        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in touched))
-        return rows.join(stored.where(leading.between(low, high)), self.key, "left_anti")
+        stored = reader.parquet(*filesystem.matching(self.spark, pattern))
+        return rows.join(stored.where(leading.between(low, high)), list(self.key), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that are distinct in their key and `unseen`."""
-        rows.hint("rebalance", "log_date").write.parquet(self.path, "append", "log_date")
+        """Add rows that are distinct in their key and `unseen`.
+
+        They are rebalanced by folder: a quiet date gets one file, and a busy one many tasks.
+        """
+        folders = [*self.sections, "log_date"]
+        rows.hint("rebalance", *folders).write.parquet(self.path, "append", folders)
+        logger.info("appended to %s", self.path)

@@ -1,6 +1,8 @@
 """Parquet tables that change atomically, for upserts and exactly-once stream sinks."""
 
 import json
+import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from footfall.sources import filesystem
 from footfall.sources.outputs import staging_path
 
+logger = logging.getLogger(__name__)
+
 Progress = Mapping[str, Any]
 
 
@@ -22,17 +26,27 @@ class VersionedTable:
     writer got change together. Readers see one version or the next, never a mix, and a writer
     that stops early changes nothing. There may be one writer at a time.
 
-    With a ``partition`` expression, a change rewrites only the partitions that it names.
+    With a ``partition`` expression, a change rewrites only the partitions that it names. So that
+    an endless stream does not fill the disk, a writer removes the folders that it wrote itself
+    once none of the last ``retained_versions`` lists them. It leaves those of earlier runs alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        retained_versions: int = 100,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         value = F.lit("all") if partition is None else partition.cast("string")
         self.partition = F.coalesce(value, F.lit("none"))
+        self.retained_versions = retained_versions
+        # Each folder that this object has written, with the last version that lists it.
+        self._own_folders: dict[str, int] = {}
         self._version = 0
         self._state: dict[str, Any] = {"folders": [], "progress": {}}
         for name in filesystem.children(spark, f"{path}/versions")[-1:]:
@@ -114,6 +128,18 @@ class VersionedTable:
         filesystem.write_text(self.spark, draft, json.dumps(state, indent=1))
         filesystem.move(self.spark, draft, self._version_file(version))
         self._version, self._state = version, state
+        self._own_folders[folder] = version
+        logger.info("%s is at version %d", self.path, version)
+        self._remove_expired_folders()
+
+    def _remove_expired_folders(self) -> None:
+        listed = set(map(posixpath.dirname, self._state["folders"]))
+        for folder, last_listed in list(self._own_folders.items()):
+            if folder in listed:
+                self._own_folders[folder] = self._version
+            elif last_listed <= self._version - self.retained_versions:
+                filesystem.remove(self.spark, f"{self.path}/{folder}")
+                del self._own_folders[folder]
 
 
 def _partition_of(folder: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.ingest.warehouse import DATED_LOG, dated
-from footfall.plans.workspace import materialize
+from footfall.operators.distinct import with_copies
 from footfall.sources.outputs import DailyTable
 from footfall.streaming.job import StreamJob
 
@@ -19,11 +19,9 @@ class LogArchive(StreamJob):
         super().__init__(spark, path)
         self.table = DailyTable(spark, f"{path}/table", DATED_LOG, ["request_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(self.table.unseen(materialize(dated(batch.distinct()))))
+        requests = dated(with_copies(batch).drop("copies"))
+        self.table.append(self.table.unseen(requests, origin=dated(batch)))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.bots.rate_rule import THRESHOLD, minute_counts
+from footfall.bots.rate_rule import THRESHOLD
 from footfall.functions.times import MINUTE, period_start, utc_date
-from footfall.plans.workspace import materialize
+from footfall.plans.workspace import materialize, materialize_measured
 from footfall.sources import filesystem
 from footfall.sources.access_log import attributed
 from footfall.sources.outputs import DailyTable, publish, read_if_present
@@ -37,26 +37,36 @@ class ClosedBotMinutes(StreamJob):
         self.lifetime = MINUTE + patience
         self.open = VersionedTable(spark, f"{path}/open", self._COUNTS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.open, batch_id):
             return
         # The clock never goes back, so even a row that is out of order cannot reopen a minute.
         before = F.lit(self.open.progress.get("clock")).cast("bigint")
         arrival = F.greatest(F.unix_seconds("received_at"), before)
-        clock = batch.agg(F.coalesce(F.max(arrival), before)).first()[0]
+        minute = period_start(F.col("second"), MINUTE)
+        is_late = minute + self.lifetime <= arrival
         requests = attributed(batch)
-        is_late = period_start(F.col("second"), MINUTE) + self.lifetime <= arrival
-        self._write_once(requests.where(is_late).drop("second"), f"late/batch={batch_id}")
-        counts = materialize(
-            minute_counts(requests.where(~is_late), "ip")
-            .unionByName(self.open.read())
+        arrived = requests.select(
+            "ip",
+            minute.alias("minute"),
+            (~is_late).cast("bigint").alias("request_count"),
+            is_late.alias("is_late"),
+            arrival.alias("clock"),
+        )
+        counts, measured = materialize_measured(
+            arrived.unionByName(self.open.read(), allowMissingColumns=True)
             .groupBy("ip", "minute")
-            .agg(F.sum("request_count").alias("request_count"))
+            .agg(
+                F.sum("request_count").alias("request_count"),
+                F.bool_or("is_late").alias("is_late"),
+                F.max("clock").alias("clock"),
+            ),
+            has_late_rows=F.bool_or("is_late"),
+            clock=F.coalesce(F.max("clock"), before),
         )
-        self._close(counts, clock, str(batch_id), batch_id)
+        if measured["has_late_rows"]:
+            self._write_once(requests.where(is_late).drop("second"), f"late/batch={batch_id}")
+        self._close(counts.drop("is_late", "clock"), measured["clock"], str(batch_id), batch_id)
 
     def finish(self) -> None:
         """Close the minutes that are still open, once the input has ended for good."""
@@ -88,6 +98,9 @@ class BlockList(StreamJob):
     Spark's state drops repeated deliveries and counts the minutes, so a batch holds just the
     flagged minutes that changed. ``path/minutes`` remembers which of them were flagged before.
     It is written after the entries, so that a repeated batch finds the same minutes new.
+
+    To be exact for requests of any age takes state for every request ever seen, unless
+    ``max_lateness`` (such as ``"3 days"``) lets Spark forget old ones. Entries never expire.
     """
 
     output_mode = "update"
@@ -98,16 +111,28 @@ class BlockList(StreamJob):
     )
     _MINUTES = "minute bigint, ip string, log_date date"
 
-    def __init__(self, spark: SparkSession, path: str, threshold: int = THRESHOLD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        threshold: int = THRESHOLD,
+        max_lateness: str | None = None,
+    ):
         super().__init__(spark, path)
         self.threshold = threshold
+        self.max_lateness = max_lateness
         self.entries = ChangeLog(VersionedTable(spark, f"{path}/table", self._ENTRIES), _entries)
         self.minutes = DailyTable(spark, f"{path}/minutes", self._MINUTES, ["minute", "ip"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = attributed(stream).select("request_id", "ip", "second")
-        counts = minute_counts(requests.dropDuplicates(["request_id"]), "ip")
-        return counts.where(F.col("request_count") >= self.threshold)
+        start = F.timestamp_seconds(period_start(F.col("second"), MINUTE))
+        requests = attributed(stream).select("request_id", "ip", start.alias("start"))
+        if self.max_lateness:
+            requests = requests.withWatermark("start", self.max_lateness)
+        counts = requests.dropDuplicates(["request_id", "start"]).groupBy("ip", "start").count()
+        return counts.where(F.col("count") >= self.threshold).select(
+            "ip", F.unix_seconds("start").alias("minute"), F.col("count").alias("request_count")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         flagged = materialize(batch.withColumn("log_date", utc_date(F.col("minute"))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import THRESHOLD
-from footfall.functions.times import HOUR, log_time, minute_label, period_start, utc_date
+from footfall.functions.times import hour_start, log_time, minute_label, utc_date
 from footfall.operators.networks import NetworkIndex
 from footfall.plans.evaluation import once
 from footfall.plans.workspace import materialize_measured
@@ -101,20 +101,22 @@ class CountryTraffic(StreamJob):
     """Requests and bytes by hour and country, from the collected log.
 
     The stream keeps no state: each batch is summed by address, located, and added to the dates of
-    the table that it falls on, however old they are.
+    the table that it falls on, however old they are. Only reading works without an ``index``.
     """
 
     schema = "hour_start timestamp, country string, request_count bigint, total_bytes bigint"
 
-    def __init__(self, spark: SparkSession, path: str, index: NetworkIndex):
+    def __init__(self, spark: SparkSession, path: str, index: NetworkIndex | None = None):
         super().__init__(spark, path)
         self.index = index
         date = utc_date(F.unix_seconds("hour_start"))
         self.table = VersionedTable(spark, f"{path}/table", self.schema, partition=date)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if self.index is None:
+            raise ValueError("counting by country needs a network index")
         return with_second(stream).select(
-            F.timestamp_seconds(period_start(F.col("second"), HOUR)).alias("hour_start"),
+            hour_start(F.col("second")).alias("hour_start"),
             "ip",
             F.lit(1).alias("request_count"),
             F.coalesce("bytes_sent", F.lit(0)).alias("total_bytes"),

@@ -2,20 +2,30 @@
 
 import abc
 import contextlib
+import logging
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.plans.workspace import is_local
 from footfall.sources.versioned import Progress, VersionedTable
 
-# State lives on disk instead of the heap, and a batch uploads only what it changed.
+logger = logging.getLogger(__name__)
+
 _STATE_SETTINGS = {
+    # State lives on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch uploads only what it changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost one more read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Jobs that share a session start one after another, because each borrows its settings meanwhile.
+_STARTING = threading.Lock()
 
 
 class StreamJob(abc.ABC):
@@ -31,9 +41,9 @@ class StreamJob(abc.ABC):
         self.spark = spark
         self.path = path
 
-    @abc.abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, if it has one."""
+        return stream
 
     @abc.abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,17 +58,21 @@ class StreamJob(abc.ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_log)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        with _default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
             return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """`start` the job and wait until it ends."""
         self.start(stream, interval).awaitTermination()
 
+    def _apply_and_log(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        logger.info("applied batch %d to %s", batch_id, self.path)
+
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table includes the batch already."""
@@ -95,14 +109,23 @@ class ChangeLog:
         return self.combine(self.table.read())
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    # Every partition has a state store to commit, so one machine wants no more than it has cores.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+
+
 @contextlib.contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the user has left unset. A query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

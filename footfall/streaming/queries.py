@@ -1,36 +1,35 @@
-"""The streaming jobs as backfills: each replays a table of a data folder in several batches."""
+"""The streaming jobs as backfills: each streams a table of a data folder in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.geo.database import read_index
 from footfall.plans.workspace import work_folder
 from footfall.sources.access_log import read_log
-from footfall.sources.tables import read_table
 from footfall.streaming.archive import LogArchive
 from footfall.streaming.bots import BlockList, ClosedBotMinutes
 from footfall.streaming.counts import AddressCounts, BotAlerts, CountryTraffic, WordCounts
-from footfall.streaming.replay import in_any_order, in_time_order, replay
+from footfall.streaming.replay import backfill, by_arrival, replay
 from footfall.streaming.sessions import AddressSessions
 
 
 def stream_ip_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep request counts by address current while the text log arrives."""
     job = AddressCounts(spark, output or work_folder(spark, "live-address-counts"))
-    replay(read_table(spark, data_dir, "log_text_lines"), job, in_any_order("line_id"))
+    backfill(job, data_dir, "log_text_lines")
     return job.read()
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep word counts current while text files arrive."""
     job = WordCounts(spark, output or work_folder(spark, "live-word-counts"))
-    replay(read_table(spark, data_dir, "text_files"), job, in_any_order("file_id"))
+    backfill(job, data_dir, "text_files")
     return job.read()
 
 
 def stream_bot_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert as soon as an address reaches ten requests in a minute of the JSON log."""
     job = BotAlerts(spark, output or work_folder(spark, "live-bot-alerts"))
-    replay(read_table(spark, data_dir, "log_json_lines"), job, in_any_order("line_id"))
+    backfill(job, data_dir, "log_json_lines")
     return job.read()
 
 
@@ -40,7 +39,7 @@ def stream_closed_bot_minutes(
     """Give one final alert for each suspect minute, after waiting ten minutes for late rows."""
     job = ClosedBotMinutes(spark, output or work_folder(spark, "closed-bot-minutes"))
     log = read_log(spark, data_dir)
-    replay(log, job, in_time_order(log, "received_at"))
+    replay(log, job, by_arrival(log))
     job.finish()
     return job.read()
 
@@ -50,8 +49,7 @@ def stream_bot_blocklist(
 ) -> DataFrame:
     """Maintain a block list with one entry for each flagged address."""
     job = BlockList(spark, output or work_folder(spark, "block-list"))
-    log = read_log(spark, data_dir)
-    replay(log, job, in_time_order(log, "received_at"), ["request_id", "ip", "time_text"])
+    backfill(job, data_dir, "access_log", by_arrival, ["request_id", "ip", "time_text"])
     return job.read()
 
 
@@ -61,22 +59,19 @@ def stream_country_traffic(
     """Keep hourly requests and bytes by country current."""
     path = output or work_folder(spark, "live-country-traffic")
     job = CountryTraffic(spark, path, read_index(spark, data_dir))
-    log = read_log(spark, data_dir)
-    replay(log, job, in_time_order(log, "received_at"), ["ip", "time_text", "bytes_sent"])
+    backfill(job, data_dir, "access_log", by_arrival, ["ip", "time_text", "bytes_sent"])
     return job.read()
 
 
 def stream_log_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive each request exactly once, by day."""
     job = LogArchive(spark, output or work_folder(spark, "log-archive"))
-    log = read_log(spark, data_dir)
-    replay(log, job, in_time_order(log, "received_at"))
+    backfill(job, data_dir, "access_log", by_arrival)
     return job.read().select("request_id", "log_date", "request_time", "ip", "uri", "status")
 
 
 def stream_ip_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each address's periods of activity, joining them when late rows close a gap."""
     job = AddressSessions(spark, output or work_folder(spark, "live-sessions"))
-    log = read_log(spark, data_dir)
-    replay(log, job, in_time_order(log, "received_at"), ["ip", "time_text"])
+    backfill(job, data_dir, "access_log", by_arrival, ["ip", "time_text"])
     return job.read()

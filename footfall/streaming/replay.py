@@ -1,49 +1,77 @@
 """Backfills: a stored table delivered to a streaming job as if it were arriving now."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources import filesystem
+from footfall.sources.files import FILES_PER_BATCH, stream_table
 from footfall.sources.outputs import publish
+from footfall.sources.tables import read_table, table_path
 from footfall.streaming.job import StreamJob
 
+# A backfill saves its progress at least this often, so that a stop never loses all its work.
 DELIVERIES = 3
 
 
-def in_any_order(key: str, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers that deal the rows out by a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), deliveries)
+def by_id(table: DataFrame, deliveries: int = DELIVERIES) -> Column:
+    """Delivery numbers that deal the rows out by a hash of their first column."""
+    return F.pmod(F.xxhash64(table.columns[0]), deliveries)
 
 
-def in_time_order(table: DataFrame, time: str, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers that cut the rows into about even stretches of a timestamp column."""
+def by_arrival(log: DataFrame, deliveries: int = DELIVERIES) -> Column:
+    """Delivery numbers that cut a collected log into about even stretches of ``received_at``."""
+    arrival = F.unix_seconds("received_at")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = table.agg(F.percentile_approx(F.unix_seconds(time), shares, 100)).first()[0] or []
-    return sum(((F.unix_seconds(time) > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    cuts = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    return sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+
+
+def backfill(
+    job: StreamJob,
+    data_dir: str,
+    name: str,
+    delivery: Callable[[DataFrame], Column] = by_id,
+    columns: Sequence[str] = ("*",),
+) -> None:
+    """Stream the named input table through a job that takes its rows in any order.
+
+    A table of several files is streamed where it lies, a share of its files in each batch. One
+    with too few files for that goes through `replay`. A stopped backfill goes on as it began.
+    """
+    spark = job.spark
+    table = read_table(spark, data_dir, name)
+    share = len(table.inputFiles()) // DELIVERIES
+    stored = filesystem.children(spark, job.path)
+    if "replay" in stored or not (share or "progress" in stored):
+        replay(table, job, delivery(table), columns)
+    else:
+        files_per_batch = min(max(share, 1), FILES_PER_BATCH)
+        job.run(stream_table(spark, table_path(data_dir, name), name, files_per_batch))
 
 
 def replay(
     table: DataFrame, job: StreamJob, delivery: Column, columns: Sequence[str] = ("*",)
 ) -> None:
-    """Move the rows into the job's inbox in order of ``delivery``, and let it catch up each time.
+    """Copy ``columns`` of the rows into deliveries, and hand the job one after another.
 
-    The job is started anew for each delivery and goes on from its saved progress. A replay that
-    was stopped goes on with the deliveries that are left.
+    Each ``delivery`` number becomes one batch, in ascending order. A replay that was stopped goes
+    on with the deliveries that are left.
     """
     spark = table.sparkSession
     waiting, inbox = f"{job.path}/replay/waiting", f"{job.path}/replay/inbox"
     rows = table.select(*columns, delivery.alias("delivery"))
     if not filesystem.exists(spark, waiting):
         publish(rows, waiting, partition_by=["delivery"])
-    is_resumed = filesystem.exists(spark, inbox)
     filesystem.make_folder(spark, inbox)
+    numbers = [int(name.removeprefix("delivery=")) for name in filesystem.children(spark, waiting)]
     reader = spark.readStream.schema(rows.drop("delivery").schema)
-    stream = reader.parquet(inbox, recursiveFileLookup=True)
-    if is_resumed:
-        job.run(stream)
-    numbers = (int(name.removeprefix("delivery=")) for name in filesystem.children(spark, waiting))
-    for number in sorted(numbers):
-        filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-        job.run(stream)
+    query = job.start(reader.parquet(inbox, recursiveFileLookup=True), interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        for number in sorted(numbers):
+            filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
+            query.processAllAvailable()
+    finally:
+        query.stop()

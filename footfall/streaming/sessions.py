@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
-from footfall.operators.spans import event_spans, merge_spans
+from footfall.operators.spans import merge_spans, slot
 from footfall.plans.workspace import materialize_measured
 from footfall.sources.access_log import attributed
 from footfall.sources.versioned import VersionedTable
@@ -34,9 +34,14 @@ class AddressSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.table, batch_id):
             return
-        idle = self.idle_seconds
+        idle, second = self.idle_seconds, F.col("second")
+        slots = batch.groupBy("ip", slot(second, idle).alias("slot")).agg(
+            F.min(second).alias("start"),
+            F.max(second).alias("end"),
+            F.count("*").alias("request_count"),
+        )
         spans, measured = materialize_measured(
-            event_spans(batch, ["ip"], "second", idle, F.count("*").alias("request_count")),
+            slots.drop("slot"),
             reach=F.collect_set(F.struct(_day(F.col("start") - idle), _day(F.col("end") + idle))),
         )
         touched = [

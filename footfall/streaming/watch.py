@@ -8,36 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.bots.rate_rule import THRESHOLD
 from footfall.operators.networks import NetworkIndex
-from footfall.sources.files import read_networks
-from footfall.sources.tables import SCHEMAS
+from footfall.sources.files import read_networks, stream_lines, stream_table
 from footfall.streaming.archive import LogArchive
 from footfall.streaming.bots import BlockList, ClosedBotMinutes
 from footfall.streaming.counts import AddressCounts, BotAlerts, CountryTraffic, WordCounts
 from footfall.streaming.sessions import AddressSessions
 
-# A backlog is worked off in batches of this many files, oldest first.
-FILES_PER_BATCH = 10_000
-
-
-def _lines(spark: SparkSession, inbox: str, column: str) -> DataFrame:
-    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(inbox).toDF(column)
-
 
 def _collected_log(spark: SparkSession, inbox: str) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.schema(SCHEMAS["access_log"]).parquet(inbox)
+    return stream_table(spark, inbox, "access_log")
 
 
 def address_counts(
     spark: SparkSession, inbox: str, output: str, interval: str | None = None
 ) -> None:
     """Keep request counts by address current from text logs."""
-    AddressCounts(spark, output).run(_lines(spark, inbox, "raw_line"), interval)
+    AddressCounts(spark, output).run(stream_lines(spark, inbox), interval)
 
 
 def word_counts(spark: SparkSession, inbox: str, output: str, interval: str | None = None) -> None:
     """Keep word counts current from text files."""
-    WordCounts(spark, output).run(_lines(spark, inbox, "body"), interval)
+    WordCounts(spark, output).run(stream_lines(spark, inbox, "body"), interval)
 
 
 def bot_alerts(
@@ -45,10 +36,11 @@ def bot_alerts(
     inbox: str,
     output: str,
     threshold: int = THRESHOLD,
+    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Raise an alert as soon as an address reaches the threshold in JSON Lines logs."""
-    BotAlerts(spark, output, threshold).run(_lines(spark, inbox, "raw_line"), interval)
+    BotAlerts(spark, output, threshold, max_lateness).run(stream_lines(spark, inbox), interval)
 
 
 def closed_bot_minutes(
@@ -67,10 +59,11 @@ def block_list(
     inbox: str,
     output: str,
     threshold: int = THRESHOLD,
+    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Maintain a block list from the collected log."""
-    BlockList(spark, output, threshold).run(_collected_log(spark, inbox), interval)
+    BlockList(spark, output, threshold, max_lateness).run(_collected_log(spark, inbox), interval)
 
 
 def country_traffic(

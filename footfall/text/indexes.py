@@ -47,7 +47,8 @@ def concordance(files: DataFrame) -> DataFrame:
             F.sort_array(F.collect_set("line_no")).alias("line_numbers"),
         )
     )
-    return entries.orderBy("word", "file_id")
+    # A sort reads its input twice, first to sample the borders of its partitions.
+    return materialize(entries).orderBy("word", "file_id")
 
 
 def keywords(files: DataFrame, limit: int = 10) -> DataFrame:

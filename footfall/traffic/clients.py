@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import address_key, key_number, key_version
+from footfall.functions.addresses import address_key, is_address, key_number, key_version
 from footfall.functions.text import first_token, label
 from footfall.functions.times import utc_date
+from footfall.operators.distinct import count_requests
 from footfall.operators.ranking import rank_all, top
-from footfall.sources.access_log import attributed, each_once
+from footfall.sources.access_log import attributed
 
 TOP_ADDRESSES = 50
 
@@ -53,7 +54,7 @@ def address_keys(log: DataFrame) -> DataFrame:
     key = F.col("ip_hex")
     return (
         requests_per_address(log)
-        .withColumn("ip_hex", address_key("ip"))
+        .withColumn("ip_hex", address_key(F.col("ip")))
         .select(
             "ip",
             key_version(key).alias("ip_version"),
@@ -64,13 +65,30 @@ def address_keys(log: DataFrame) -> DataFrame:
     )
 
 
+def respelled_addresses(log: DataFrame) -> DataFrame:
+    """The addresses that are written in several ways, so that reports by ``ip`` split them.
+
+    ``usual_ip`` is the spelling with the most requests, the smallest on a tie. ``other_count`` is
+    the number of requests that a report misses if it looks at that spelling alone.
+    """
+    count = F.col("request_count")
+    return (
+        requests_per_address(log)
+        .groupBy(address_key(F.col("ip")).alias("ip_hex"))
+        .agg(
+            F.min_by("ip", F.struct(-count, "ip")).alias("usual_ip"),
+            F.count_if(is_address(F.col("ip"))).alias("spelling_count"),
+            F.sum(count).alias("request_count"),
+            (F.sum(count) - F.max(count)).alias("other_count"),
+        )
+        .where(F.col("spelling_count") > 1)
+    )
+
+
 def first_and_last_requests(log: DataFrame) -> DataFrame:
     """Each address's earliest and latest request as a record, and the seconds between them."""
-    requests = each_once(attributed(log), "ip", "second", "uri", "status")
     request = F.struct("second", "request_id", "uri", "status")
-    ends = requests.groupBy("ip").agg(
-        F.min(request).alias("first"), F.max(request).alias("last"), F.count("*").alias("count")
-    )
+    ends = count_requests(attributed(log), ["ip"], request)
     records = [
         F.struct(
             f"{end}.request_id",
@@ -84,7 +102,7 @@ def first_and_last_requests(log: DataFrame) -> DataFrame:
         "ip",
         *records,
         (F.col("last.second") - F.col("first.second")).alias("span_seconds"),
-        F.col("count").alias("request_count"),
+        "request_count",
     )
 
 

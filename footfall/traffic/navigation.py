@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE
 from footfall.functions.uris import uri_path
+from footfall.operators.distinct import count_requests
 from footfall.operators.pagerank import page_rank
-from footfall.operators.spans import event_spans, merge_spans
-from footfall.sources.access_log import attributed, each_once
+from footfall.operators.spans import merge_spans, slot
+from footfall.sources.access_log import attributed
 
 IDLE_SECONDS = 30 * MINUTE
 
@@ -15,24 +16,15 @@ IDLE_SECONDS = 30 * MINUTE
 def visits(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Cut the requests of each address and user agent into visits that end after a pause."""
     client = ["ip", "user_agent"]
-    requests = each_once(attributed(log), *client, "second", "uri")
-    step = F.struct("second", "request_id", "uri")
-    spans = event_spans(
-        requests,
-        client,
-        "second",
-        idle_seconds,
-        F.count("*").alias("request_count"),
-        F.min(step).alias("entry"),
-        F.max(step).alias("exit"),
-    )
+    requests = attributed(log).withColumn("slot", slot(F.col("second"), idle_seconds))
+    slots = count_requests(requests, ["slot", *client], F.struct("second", "request_id", "uri"))
     merged = merge_spans(
-        spans,
+        slots.withColumns({"start": F.col("first.second"), "end": F.col("last.second")}),
         client,
         idle_seconds,
         F.sum("request_count").alias("request_count"),
-        F.min_by("entry.uri", "start").alias("entry_uri"),
-        F.max_by("exit.uri", "start").alias("exit_uri"),
+        F.min_by("first.uri", "start").alias("entry_uri"),
+        F.max_by("last.uri", "start").alias("exit_uri"),
     )
     return merged.select(
         *client,

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import minute_label, written_offset_minutes
+from footfall.operators.distinct import each_once
 from footfall.operators.folds import subtraction_folds
 from footfall.plans.workspace import work_folder
-from footfall.sources.access_log import each_once, read_log, with_second
+from footfall.sources.access_log import read_log, with_second
 from footfall.sources.json_logs import requests_in_lines
 from footfall.sources.outputs import publish
 from footfall.sources.tables import read_raw_table, read_table
@@ -37,6 +38,11 @@ def ip_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.address_keys(read_log(spark, data_dir))
 
 
+def ip_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose requests are split over several spellings."""
+    return clients.respelled_addresses(read_log(spark, data_dir))
+
+
 def ip_first_last_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's first and last request."""
     return clients.first_and_last_requests(read_log(spark, data_dir))

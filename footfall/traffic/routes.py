@@ -1,11 +1,12 @@
 """Route templates such as ``/catalog/*/*``, learned from the paths in a log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import flagged_addresses
 from footfall.functions.uris import uri_path
 from footfall.operators.lookup import Lookup
+from footfall.operators.ranking import top_per_group
 from footfall.plans.workspace import materialize
 
 WILDCARD = "*"
@@ -30,16 +31,15 @@ def route_templates(paths: DataFrame, max_literals: int = 8) -> DataFrame:
         F.size("segments").alias("depth"),
         F.posexplode("segments").alias("position", "value"),
     )
-    served = materialize(
-        segments.where(F.col("was_served") & ~value.rlike(_IDENTIFIER))
-        .select(*slot, value)
-        .distinct()
-    )
-    fixed_slots = served.groupBy(slot).count().where(F.col("count") <= max_literals)
-    literals = Lookup.of(fixed_slots).join(served, slot, "left_semi")
-    marked = Lookup.of(literals.withColumn("is_literal", F.lit(True))).join(
-        segments, [*slot, "value"], "left"
+    served = segments.where(F.col("was_served") & ~value.rlike(_IDENTIFIER)).select(*slot, value)
+    # One value more than allowed is enough to tell a parameter, however many it has.
+    first_values = top_per_group(served.distinct(), slot, max_literals + 1, [value])
+    literals = first_values.select(
+        *slot,
+        value,
+        (F.max("place").over(Window.partitionBy(slot)) <= max_literals).alias("is_literal"),
     )
+    marked = Lookup.of(literals.where("is_literal")).join(segments, [*slot, "value"], "left")
     shown = F.when(F.col("is_literal") | (value == ""), value).otherwise(WILDCARD)
     in_order = F.sort_array(F.collect_list(F.struct("position", shown.alias("text"))))
     return marked.groupBy("path").agg(F.array_join(in_order["text"], "/").alias("route"))
@@ -47,30 +47,35 @@ def route_templates(paths: DataFrame, max_literals: int = 8) -> DataFrame:
 
 def route_traffic(log: DataFrame, max_literals: int = 8) -> DataFrame:
     """Paths, requests, errors, addresses and bots for each learned route."""
-    status = F.col("status")
-    hits = materialize(
-        log.where(F.col("uri").isNotNull())
-        .groupBy(uri_path(F.col("uri")).alias("path"), "ip")
-        .agg(
+    status, requests, is_bot = F.col("status"), F.col("requests"), F.col("is_bot")
+    hits = log.where(F.col("uri").isNotNull()).withColumn("path", uri_path(F.col("uri")))
+    paths = materialize(
+        hits.groupBy("path").agg(
             F.count("*").alias("requests"),
             F.count_if(status.between(400, 599)).alias("errors"),
-            F.count_if(status.between(200, 399)).alias("served"),
+            (F.count_if(status.between(200, 399)) > 0).alias("was_served"),
         )
     )
-    paths = hits.groupBy("path").agg((F.sum("served") > 0).alias("was_served"))
-    routed = Lookup.of(route_templates(paths, max_literals)).join(hits, ["path"])
+    routes = Lookup.of(route_templates(paths, max_literals))
     bots = Lookup.of(flagged_addresses(log).withColumn("is_bot", F.lit(True)))
-    is_bot = F.col("is_bot")
-    return (
-        bots.join(routed, ["ip"], "left")
+    volumes = (
+        routes.join(paths, ["path"], hot=[])
         .groupBy("route")
         .agg(
             F.min("path").alias("example_path"),
-            F.count_distinct("path").alias("path_count"),
-            F.sum("requests").alias("request_count"),
+            F.count("*").alias("path_count"),
+            F.sum(requests).alias("request_count"),
             F.sum("errors").alias("error_count"),
-            F.count_distinct("ip").alias("ip_count"),
-            F.count_distinct(F.when(is_bot, F.col("ip"))).alias("bot_count"),
-            F.sum(F.when(is_bot, F.col("requests")).otherwise(0)).alias("bot_request_count"),
         )
     )
+    callers = routes.join(hits, ["path"]).groupBy("route", "ip").agg(F.count("*").alias("requests"))
+    audiences = (
+        bots.join(callers, ["ip"], "left")
+        .groupBy("route")
+        .agg(
+            F.count("ip").alias("ip_count"),
+            F.count(is_bot).alias("bot_count"),
+            F.sum(F.when(is_bot, requests).otherwise(0)).alias("bot_request_count"),
+        )
+    )
+    return volumes.join(audiences, "route")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import quotient
 from footfall.functions.times import DAY, HOUR, MINUTE, period_start, utc_hour_of_day
+from footfall.operators.distinct import each_once
 from footfall.operators.ranking import top
-from footfall.sources.access_log import each_once, timed, with_second
+from footfall.sources.access_log import timed, with_second
 from footfall.sources.tables import local_table
 
 # The classes of HTTP status codes and their first digits.

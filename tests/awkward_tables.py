@@ -130,7 +130,28 @@ def _requests(rng: random.Random) -> list[dict]:
         )
     rows += rng.choices(rows, k=150) + rows[:1] * 40
     rng.shuffle(rows)
-    return rows
+    return rows + [{**rows[0], **login} for login in _logins()]
+
+
+def _logins() -> list[dict]:
+    """One address is refused five accounts and another four; ann is served in two countries."""
+    accounts = [None, "", "-", "ann", "ann", "Ann", "bo", "cy"]
+    attempts = [("10.0.2.2", name, 401) for name in accounts] + [("10.0.2.2", "di", 403)]
+    attempts += [("10.0.2.3", name, 401) for name in accounts] + [("10.0.2.3", "di", 500)]
+    attempts += [(ip, "ann", 302) for ip in ("10.0.2.2", "10.0.2.1", "10.0.2.3", "2001:db8::7")]
+    return [
+        {
+            "request_id": 7000 + number,
+            "ip": ip,
+            "time_text": time_text(MIDNIGHT + number * 70),
+            "http_method": ["POST", "post"][number % 2],
+            "uri": ["/login", "/login", "/login?next=/"][number % 3],
+            "status": status,
+            "remote_user": account,
+            "received_at": instant(MIDNIGHT + number * 70),
+        }
+        for number, (ip, account, status) in enumerate(attempts)
+    ]
 
 
 def _updates() -> list[tuple]:
@@ -193,7 +214,10 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
     rng = random.Random(seed)
     text, small, large = pa.string(), pa.int32(), pa.int64()
     requests = _requests(rng)
-    records = [{"ip": r["ip"], "timestamp": r["time_text"], "status": r["status"]} for r in requests]
+    records = [
+        {"ip": row["ip"], "timestamp": row["time_text"], "status": row["status"]}
+        for row in requests
+    ]
     one_per_line = [json.dumps(record) for record in records]
     log_types = dict.fromkeys(requests[0], text)
     log_types.update(request_id=large, status=small, bytes_sent=large, received_at=INSTANT)

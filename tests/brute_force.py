@@ -6,16 +6,23 @@ import json
 import re
 from collections import Counter, defaultdict
 
+_TIME = re.compile(r"(\d\d)/(\w{3})/(\d{4}):(\d\d):(\d\d):(\d\d) ([+-])(\d\d)([0-5]\d)", re.ASCII)
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+
 
 def second_of(text):
-    form = r"\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:[0-5]\d [+-]\d{4}"
-    if text is None or not re.fullmatch(form, text, re.ASCII):
+    match = _TIME.fullmatch(text or "")
+    if not match:
         return None
+    day, month, year, *clock, sign, hours, minutes = match.groups()
+    offset = dt.timedelta(hours=int(hours), minutes=int(minutes))
     try:
-        time = dt.datetime.strptime(text, "%d/%b/%Y:%H:%M:%S %z")
+        date = int(year), _MONTHS.index(month.lower()) + 1, int(day)
+        zone = dt.timezone(-offset if sign == "-" else offset)
+        time = dt.datetime(*date, *map(int, clock), tzinfo=zone)
     except ValueError:
         return None
-    return int(time.timestamp()) if abs(time.utcoffset()) <= dt.timedelta(hours=18) else None
+    return int(time.timestamp()) if offset <= dt.timedelta(hours=18) else None
 
 
 def address_of(text):
@@ -99,10 +106,15 @@ def refused_seconds(seconds, capacity=60, cost=6):
     return refused
 
 
+def timed(log_rows):
+    """The log rows with a readable time, each with its ``second``."""
+    rows = ({**row, "second": second_of(row["time_text"])} for row in log_rows)
+    return [row for row in rows if row["second"] is not None]
+
+
 def attributed(log_rows):
-    """The log rows with an address and a readable time, each with its ``second``."""
-    timed = ({**row, "second": second_of(row["time_text"])} for row in log_rows)
-    return [row for row in timed if row["ip"] is not None and row["second"] is not None]
+    """The `timed` rows that have an address."""
+    return [row for row in timed(log_rows) if row["ip"] is not None]
 
 
 def grouped(pairs):

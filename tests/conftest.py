@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The jobs are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -68,3 +73,27 @@ def either_plan(request):
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def either_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Run ``check(name)`` for all selected cases of a test at once, and report on this one.
+
+    One small job leaves most cores idle. The first case of a test that is parametrized by ``name``
+    does the work of all, and each case then returns or raises what its own check did.
+    """
+
+    def run(check):
+        if request.node.nodeid not in finished_cases:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for case in cases:
+                    finished_cases[case.nodeid] = pool.submit(check, case.callspec.params["name"])
+        return finished_cases.pop(request.node.nodeid).result()
+
+    return run

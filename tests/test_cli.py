@@ -157,6 +157,26 @@ def test_watch_a_folder_of_text_logs(spark, footfall, tmp_path):
         footfall("watch", "address-counts", tmp_path / "in", tmp_path / "out")
     counts = AddressCounts(spark, str(tmp_path / "out")).read()
     assert_rows(counts, [("a", 2), ("first", 1), ("second", 1)])
+    printed = footfall("read", "address-counts", tmp_path / "out")
+    assert sorted(cells(printed)) == [("a", "2"), ("first", "1"), ("second", "1")]
+
+
+@pytest.mark.parametrize("job", cli.STREAMS)
+def test_reading_tells_an_empty_result_from_a_wrong_path(footfall, tmp_path, job):
+    assert cells(footfall("read", job, tmp_path)) == []
+    with pytest.raises(FileNotFoundError):
+        footfall("read", job, tmp_path / "misspelled")
+
+
+def test_audit_and_profile_raw_json(footfall, tmp_path):
+    (tmp_path / "log.json").write_text('{"ip": "a"}\n{"ip": 7, "IP": null}\n')
+    [(_, name, *audit)] = cells(footfall("audit-json-files", tmp_path))
+    assert name.endswith("/log.json") and audit == ["json_lines", "2", "1", "NULL"]
+    assert cells(footfall("profile-json-lines", tmp_path)) == [
+        ("IP", "null", "1", "0.5"),
+        ("ip", "integer", "1", "0.5"),
+        ("ip", "string", "1", "0.5"),
+    ]
 
 
 def test_watch_a_collected_log(spark, footfall, awkward_dir, tmp_path):

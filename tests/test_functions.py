@@ -10,12 +10,13 @@ import urllib.parse
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions import addresses, arrays, json_records, numbers, text, times, uris
+from footfall.functions import addresses, arrays, numbers, text, times, uris
+from footfall.functions.json_records import first_value_records, whole_value_records
 from footfall.operators.networks import with_ranges
 from footfall.sources.json_logs import record_type
 from footfall.sources.tables import local_table
 from tests import awkward_tables, brute_force
-from tests.support import MIDNIGHT, assert_rows, evaluate, settings, time_text
+from tests.support import MIDNIGHT, assert_rows, evaluate, mutations, settings, time_text
 
 
 @pytest.fixture
@@ -29,19 +30,6 @@ def either_sql_mode(spark, request):
         yield
 
 
-def mutations(originals, alphabet, count):
-    """The originals, and copies with up to three characters inserted, replaced or removed."""
-    rng = random.Random(1)
-    texts = list(originals)
-    for _ in range(count):
-        characters = list(rng.choice([original for original in originals if original]))
-        for _ in range(rng.randint(1, 3)):
-            place = rng.randint(0, len(characters))
-            characters[place : place + rng.randint(0, 1)] = rng.choice([*alphabet, ""])
-        texts.append("".join(characters))
-    return texts
-
-
 def test_log_times(spark, value):
     readable = [time_text(second, offset) for second in (0, MIDNIGHT) for offset in (-1080, 0, 345)]
     readable += ["29/fEB/2024:23:59:59 -0000", "10/Oct/1582:00:00:00 +0100"]
@@ -63,7 +51,7 @@ def test_minute_labels_follow_the_zone_through_the_clock_change(spark, value):
 def test_address_keys(spark, value):
     originals = awkward_tables.VALID_ADDRESSES + awkward_tables.INVALID_ADDRESSES
     texts = mutations(originals, "0125f:::..F \n", 20_000)
-    both = F.struct(addresses.address_key("value"), addresses.is_address(value))
+    both = F.struct(addresses.address_key(value), addresses.is_address(value))
     parsed = {ip: brute_force.address_of(ip) for ip in texts}
     assert dict(zip(texts, evaluate(spark, texts, "string", both))) == {
         ip: (None, False) if address is None else (address.packed.hex(), True)
@@ -102,7 +90,7 @@ def test_json_records(spark, value, first_value_only):
     record = {"a": [1, {"ip": "x"}], "ip": '1"2', "b": "c\\"}
     originals = [json.dumps(record), json.dumps([record] * 2, indent=1), '[{"ip":"a"},{"ip":"b"}]']
     texts = mutations(originals * 5 + awkward_tables.JSON_LINES, '{}[]",:\\ \nx1', 20_000)
-    parse = json_records.first_value_records if first_value_only else json_records.whole_value_records
+    parse = first_value_records if first_value_only else whole_value_records
     found = evaluate(spark, texts, "string", parse(value, record_type(["ip"]))["ip"])
     for line, ips in zip(texts, found):
         objects = brute_force.json_objects(line, first_value_only)

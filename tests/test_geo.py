@@ -11,7 +11,7 @@ from footfall.geo import database, enrichment, reports
 from footfall.operators.networks import NetworkDataError, NetworkIndex
 from footfall.sources.tables import SCHEMAS, local_table, read_table
 from tests import awkward_tables, brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, evaluate, mutations, rows_of
 
 
 def index_of(spark, networks):
@@ -73,6 +73,20 @@ def test_the_function_works_in_sql_and_on_columns(spark, nested):
     assert_rows(counts, expected.items())
 
 
+def test_no_text_makes_the_function_fail(spark):
+    # The misspelled addresses and the invalid UTF-8 are made up for the test.
+    originals = awkward_tables.VALID_ADDRESSES + awkward_tables.INVALID_ADDRESSES
+    texts = mutations(originals, "0125f:::..F \n\0", 5000)
+    country_of = enrichment.register_country_function(
+        index_of(spark, awkward_tables.NETWORKS.items())
+    )
+    assert evaluate(spark, texts, "string", country_of("value")) == [
+        brute_force.place_of(text, awkward_tables.NETWORKS)[1] for text in texts
+    ]
+    as_text = F.col("value").cast("string")
+    assert evaluate(spark, [b"\xff10.0.0.1"], "binary", country_of(as_text)) == ["Unknown"]
+
+
 def test_the_function_refuses_networks_too_large_to_broadcast(spark, nothing_fits):
     with pytest.raises(NetworkDataError, match="larger than"):
         enrichment.register_country_function(index_of(spark, [("10.0.0.0/8", "A")]))

@@ -26,7 +26,7 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="module")
 def large_log(large_dir):
-    return brute_force.attributed(table_rows(large_dir, "access_log"))
+    return brute_force.timed(table_rows(large_dir, "access_log"))
 
 
 def verdicts_of(data_dir):

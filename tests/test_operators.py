@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.components import connected_components
+from footfall.operators.distinct import count_requests, with_copies
 from footfall.operators.folds import subtraction_folds
 from footfall.operators.lookup import Lookup
 from footfall.operators.pagerank import page_rank
@@ -48,6 +49,20 @@ def test_lookup_join_spreads_a_hot_key(spark, nothing_fits):
     assert max(hot_rows) <= 4000
 
 
+def test_copies_count_once_over_the_whole_range_of_ids(spark):
+    rng = random.Random(10)
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, *(rng.getrandbits(62) for _ in range(50))]
+    requests = [(n, rng.choice(["a", "b", None]), rng.choice([None, n])) for n in ids]
+    rows = requests + rng.choices(requests, k=200) + requests[:1] * 300
+    log = local_table(spark, rows, "request_id bigint, key string, value bigint")
+    assert_rows(with_copies(log), [(*row, copies) for row, copies in Counter(rows).items()])
+    expected = []
+    for key, values in brute_force.grouped(row[1:] for row in requests).items():
+        known = [value for value in values if value is not None]
+        expected.append((key, len(values), min(known), max(known)))
+    assert_rows(count_requests(log, ["key"], F.col("value")), expected)
+
+
 def test_rank_all(spark, either_plan):
     rng = random.Random(3)
     counts = [(name, rng.choice([1, 1, 1, rng.randrange(50)])) for name in map(str, range(2000))]

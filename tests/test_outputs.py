@@ -55,6 +55,20 @@ def test_replacing_partitions(spark, tmp_path):
     assert_rows(table.read(["2"]), [(2,), (5,)])
 
 
+def test_a_writer_removes_only_its_own_folders_and_only_after_a_while(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").append(spark.range(1), {})
+    table = VersionedTable(spark, str(tmp_path), "id bigint", retained_versions=2)
+    for _ in range(3):
+        table.replace(spark.range(2), {})
+    previous = table.read()
+    table.replace(spark.range(1), {})
+    assert sorted(int(folder.name[:12]) for folder in (tmp_path / "data").iterdir()) == [1, 4, 5]
+    assert_rows(previous, [(0,), (1,)])
+    for _ in range(3):
+        table.append(spark.range(1), {})
+    assert_rows(table.read(), [(0,)] * 4)
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 

@@ -1,6 +1,7 @@
 """Jobs that write can stop at any point and be run again, losing and doubling nothing."""
 
 import itertools
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,10 +53,28 @@ RESUMABLE += [name for name in QUERIES if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_stopping_after_every_change(spark, awkward_dir, tmp_path, stop_after_every_change, name):
-    result, stops = run_until_done(lambda: QUERIES[name](spark, awkward_dir, str(tmp_path)))
-    assert stops >= 2
-    assert_rows(result, run_sql(awkward_dir, check_sql(name))[1])
+@pytest.mark.usefixtures("stop_after_every_change")
+def test_stopping_after_every_change(spark, awkward_dir, tmp_path, side_by_side, name):
+    def check(name):
+        output = str(tmp_path / name)
+        result, stops = run_until_done(lambda: QUERIES[name](spark, awkward_dir, output))
+        # The load writes its table and its quarantine in one step; all other jobs take several.
+        assert stops == 1 if name == "access_log_load" else stops >= 2
+        assert_rows(result, run_sql(awkward_dir, check_sql(name))[1])
+
+    side_by_side(check)
+
+
+def test_a_load_that_stops_with_half_its_files_in_place(spark, awkward_dir, tmp_path):
+    whole, half = tmp_path / "whole", tmp_path / "half"
+    QUERIES["access_log_load"](spark, awkward_dir, str(whole))
+    for file in sorted(whole.glob("*/*/*.parquet"))[::2]:
+        folder = half / file.parent.relative_to(whole)
+        folder.mkdir(parents=True, exist_ok=True)
+        shutil.copy(file, folder)
+    assert {folder.name for folder in half.iterdir()} == {"set=requests", "set=quarantine"}
+    result = QUERIES["access_log_load"](spark, awkward_dir, str(half))
+    assert_rows(result, run_sql(awkward_dir, check_sql("access_log_load"))[1])
 
 
 def test_daily_reports(spark, either_dir, tmp_path):

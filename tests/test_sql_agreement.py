@@ -17,18 +17,21 @@ def assert_agrees(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, name, sample_dir):
-    assert assert_agrees(spark, name, sample_dir)
+def test_sample_data(spark, name, sample_dir, side_by_side):
+    assert side_by_side(lambda name: assert_agrees(spark, name, sample_dir))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_data_without_broadcasts(spark, name, awkward_dir, nothing_fits):
-    assert assert_agrees(spark, name, awkward_dir)
+def test_awkward_data_without_broadcasts(spark, name, awkward_dir, nothing_fits, side_by_side):
+    assert side_by_side(lambda name: assert_agrees(spark, name, awkward_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, name, empty_dir):
-    if name in EXACT:
-        assert_agrees(spark, name, empty_dir)
-    else:
-        assert_rows(QUERIES[name](spark, empty_dir), [])
+def test_empty_tables(spark, name, empty_dir, side_by_side):
+    def check(name):
+        if name in EXACT:
+            assert_agrees(spark, name, empty_dir)
+        else:
+            assert_rows(QUERIES[name](spark, empty_dir), [])
+
+    side_by_side(check)
