@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import is_address
-from footfall.functions.times import hour_start
+from footfall.functions.times import hour_start, utc_date
 from footfall.functions.uris import uri_path
 from footfall.operators.components import connected_components
 from footfall.operators.lookup import Lookup
@@ -43,27 +43,31 @@ def account_rings(log: DataFrame) -> DataFrame:
     return Lookup.of(groups).join(members.where(ip.isNotNull()), ["component"]).drop("component")
 
 
-def login_guessers(log: DataFrame, path: str = LOGIN_PATH, min_accounts: int = 5) -> DataFrame:
-    """The hours in which an address is refused the login of at least ``min_accounts`` accounts.
+def guessed_accounts(log: DataFrame, path: str = LOGIN_PATH, min_addresses: int = 3) -> DataFrame:
+    """The UTC dates on which an account's login is refused to at least ``min_addresses``.
 
-    A person who forgets a password fails with one account; a list of stolen ones fails with many.
-    An attempt is a POST to ``path``. ``accepted_count`` tells whether any of them got through.
+    A person who forgets a password fails from one address. Bots share out their guesses, so that
+    no single address stands out. An attempt is a POST to ``path``. ``admitted_ips`` counts the
+    refused addresses that also got in on that date: then the password may have been found.
     """
-    status = F.col("status")
+    status, refused = F.col("status"), F.col("refused")
     is_attempt = (uri_path(F.col("uri")) == path) & (F.lower("http_method") == "post")
-    is_refused = status.isin(401, 403)
-    refused_account = F.when(is_refused & has_account(), F.col("remote_user"))
-    return (
-        attributed(log.where(is_attempt))
-        .groupBy("ip", hour_start(F.col("second")).alias("hour_start"))
+    addresses = (
+        attributed(log.where(is_attempt & has_account()))
+        .groupBy("remote_user", utc_date(F.col("second")).alias("log_date"), "ip")
         .agg(
-            F.count("*").alias("attempt_count"),
-            F.count_if(is_refused).alias("refused_count"),
-            F.count_distinct(refused_account).alias("refused_accounts"),
-            F.count_if(status.between(200, 399)).alias("accepted_count"),
+            F.count("*").alias("attempts"),
+            F.count_if(status.isin(401, 403)).alias("refused"),
+            F.count_if(status.between(200, 399)).alias("admitted"),
         )
-        .where(F.col("refused_accounts") >= min_accounts)
     )
+    accounts = addresses.groupBy("remote_user", "log_date").agg(
+        F.sum("attempts").alias("attempt_count"),
+        F.sum(refused).alias("refused_count"),
+        F.count_if(refused > 0).alias("refused_ips"),
+        F.count_if((refused > 0) & (F.col("admitted") > 0)).alias("admitted_ips"),
+    )
+    return accounts.where(F.col("refused_ips") >= min_addresses)
 
 
 def country_hops(log: DataFrame, index: NetworkIndex) -> DataFrame:

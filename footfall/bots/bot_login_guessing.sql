@@ -1,14 +1,15 @@
 WITH
 -- include sources/access_log_views.sql
 SELECT
-    ip,
-    hour_start,
+    remote_user,
+    log_date,
     count(*) AS attempt_count,
     count(*) FILTER (status IN (401, 403)) AS refused_count,
-    count(DISTINCT remote_user) FILTER (status IN (401, 403) AND remote_user NOT IN ('', '-'))
-        AS refused_accounts,
-    count(*) FILTER (status BETWEEN 200 AND 399) AS accepted_count
+    count(DISTINCT ip) FILTER (status IN (401, 403)) AS refused_ips,
+    coalesce(len(list_intersect(
+        list(ip) FILTER (status IN (401, 403)), list(ip) FILTER (status BETWEEN 200 AND 399)
+    )), 0) AS admitted_ips
 FROM attributed
-WHERE path = '/login' AND lower(http_method) = 'post'
+WHERE path = '/login' AND lower(http_method) = 'post' AND remote_user NOT IN ('', '-')
 GROUP BY ALL
-HAVING refused_accounts >= 5
+HAVING refused_ips >= 3

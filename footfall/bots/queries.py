@@ -13,7 +13,12 @@ from footfall.sources.tables import read_raw_table, read_table
 
 
 def bot_detection(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """The 100 busiest minutes of single addresses in the JSON files that reach the threshold."""
+    """The 100 busiest minutes of single addresses in the JSON files that reach the threshold.
+
+    People rarely send ten requests in a minute, so these are the first suspects. Null addresses and
+    unreadable times form groups of their own. The command ``detect-bots`` does the same on raw
+    files, in any time zone, and also reports unreadable input and prints its plan.
+    """
     files = read_raw_table(spark, data_dir, "log_json_files")
     return rate_rule.top_suspects(requests_in_bodies(files, "ip", "timestamp"), threshold)
 
@@ -21,79 +26,138 @@ def bot_detection(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD
 def bot_detection_zoned(
     spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin", threshold: int = THRESHOLD
 ) -> DataFrame:
-    """All suspect minutes in local time, with the repeated autumn hour kept apart."""
+    """All suspect minutes in local time, with the repeated autumn hour kept apart.
+
+    Minutes are grouped as instants and only labelled in ``zone``. Grouping by label would add up
+    two different minutes when clocks go back, and raise false alerts.
+    """
     return rate_rule.zoned_suspects(read_log(spark, data_dir), zone, threshold)
 
 
 def bot_episodes(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """Each address's runs of consecutive suspect minutes."""
+    """Each address's runs of consecutive suspect minutes.
+
+    One attack then raises one alert instead of one a minute. A single minute below the threshold
+    ends an episode.
+    """
     return rate_rule.episodes(read_log(spark, data_dir), threshold)
 
 
 def bot_sliding_window(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """The addresses that reach the threshold in any 60 seconds, also across a minute's edge."""
+    """The addresses that reach the threshold in any 60 seconds, also across a minute's edge.
+
+    ``fixed_peak`` is the address's best clock minute, and ``is_missed`` says that the per-minute
+    rule never flags it.
+    """
     return evasion.sliding_peaks(read_log(spark, data_dir), threshold)
 
 
 def bot_subnets(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """The subnets that reach the threshold while each of their addresses stays below it."""
+    """The subnets that reach the threshold while each of their addresses stays below it.
+
+    Catches bots that take turns among neighbouring addresses. A subnet is a /24 for IPv4 and a /64
+    for IPv6, judged minute by minute. All spellings of an address count as one.
+    """
     return evasion.spread_subnets(read_log(spark, data_dir), threshold)
 
 
 def bot_regular_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slow addresses whose requests are spaced like clockwork."""
+    """Slow addresses whose requests are spaced like clockwork.
+
+    They never trip the rate rule. An address qualifies with 20 or more gaps between its request
+    times, if four fifths lie within a second of its usual gap and that is 10 seconds or more.
+    """
     return evasion.clockwork_addresses(read_log(spark, data_dir))
 
 
 def bot_path_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that probe ten or more missing or forbidden paths in an hour."""
+    """The addresses that probe ten or more missing or forbidden paths in an hour.
+
+    That is how tools look for forgotten admin pages and backups. A request fails with a status from
+    400 to 499.
+    """
     return evasion.path_scanners(read_log(spark, data_dir))
 
 
 def ip_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of addresses that are linked through shared accounts."""
+    """Rings of addresses that are linked through shared accounts.
+
+    Each address that uses an account gets the smallest address of its ring as ``group_ip``. A large
+    ring points to one operator behind many addresses.
+    """
     return accounts.account_rings(read_log(spark, data_dir))
 
 
 def bot_login_guessing(
     spark: SparkSession, data_dir: str, login_path: str = accounts.LOGIN_PATH
 ) -> DataFrame:
-    """The addresses that are refused the login of five or more accounts in an hour."""
-    return accounts.login_guessers(read_log(spark, data_dir), login_path)
+    """The accounts whose login is refused to three or more addresses in a day.
+
+    Finds password guessing that is shared out among many addresses. An account with
+    ``admitted_ips`` above zero should have its password reset.
+    """
+    return accounts.guessed_accounts(read_log(spark, data_dir), login_path)
 
 
 def account_country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that are served in several countries within one hour."""
+    """The accounts that are served in several countries within one hour.
+
+    Nobody travels that fast, so the login is shared, stolen or used through a proxy.
+    """
     return accounts.country_hops(read_log(spark, data_dir), read_index(spark, data_dir))
 
 
 def rate_limit_excess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests of each address that a limit of ten a minute would have refused."""
+    """The requests of each address that a limit of ten a minute would have refused.
+
+    Shows whom a limiter would hit before it is switched on. An address has up to 60 credits, gains
+    one a second and pays 6 for a request. Repeated deliveries count once.
+    """
     return rate_limit.excess_requests(read_log(spark, data_dir))
 
 
 def bot_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each country's requests that comes from flagged addresses."""
+    """The share of each country's requests that comes from flagged addresses.
+
+    Tells a popular market from a source of bots. An address that is flagged in any minute counts
+    with all its requests.
+    """
     return impact.share_by_country(read_log(spark, data_dir), read_index(spark, data_dir))
 
 
 def bot_free_top_paths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the log without flagged addresses, and rank the paths that remain."""
+    """Write the log without flagged addresses, and rank the paths that remain.
+
+    Shows what people ask for, which crawlers otherwise drown out. The cleaned log has the columns
+    of the original, so every other job can read it.
+    """
     cleaned = impact.without_bots(read_log(spark, data_dir))
     return impact.top_paths(publish(cleaned, output or work_folder(spark, "cleaned-log")))
 
 
 def user_agent_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user agent claims to be, beside how often it trips the bot rule."""
+    """What each user agent claims to be, beside how often it trips the bot rule.
+
+    An agent with many flagged requests that does not call itself a bot is worth a closer look. A
+    request is flagged if its address reaches the threshold in that minute.
+    """
     return impact.agent_report(read_log(spark, data_dir))
 
 
 def bot_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the thresholds 1 to 60 against the analysts' verdicts."""
+    """Precision and recall of the thresholds 1 to 60 against the analysts' verdicts.
+
+    Shows what a stricter or milder rule would catch and whom it would wrong. An address is judged
+    by its busiest minute and its latest verdict.
+    """
     labels = read_table(spark, data_dir, "ip_labels")
     return tuning.threshold_sweep(read_log(spark, data_dir), labels)
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily quantiles of the requests per address and minute."""
+    """Daily quantiles of the requests per address and minute.
+
+    Shows how far out the threshold lies. ``per_mille`` 500 is the median, and 999 the rate that one
+    in a thousand exceeds.
+    """
     return tuning.rate_quantiles(read_log(spark, data_dir))

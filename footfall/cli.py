@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, DateTimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import jobs
@@ -48,6 +48,15 @@ STREAMS = {
     "sessions": (watch.sessions, AddressSessions),
 }
 
+# A wrong path, zone or network table is reported in one line, without a traceback.
+_INPUT_ERRORS = (
+    AnalysisException,
+    DateTimeException,
+    FileExistsError,
+    FileNotFoundError,
+    NetworkDataError,
+)
+
 _HELP = {
     "data_dir": "folder that holds the input tables",
     "inbox": "folder into which complete files are moved",
@@ -72,7 +81,7 @@ def _positive(text: str) -> int:
 
 
 def _add_command(commands, name: str, function: Callable) -> None:
-    summary, signature = inspect.getdoc(function), inspect.signature(function)
+    summary, signature = inspect.getdoc(function).replace("`", ""), inspect.signature(function)
     parser = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
     parser.set_defaults(function=function)
     for parameter in list(signature.parameters.values())[1:]:
@@ -95,7 +104,7 @@ def _result_reader(job: type[StreamJob]) -> Callable[..., DataFrame]:
             raise FileNotFoundError(f"no job has written to {output}")
         return job(spark, output).read()
 
-    read.__doc__ = inspect.getdoc(job).splitlines()[0].replace("`", "")
+    read.__doc__ = inspect.getdoc(job).splitlines()[0]
     return read
 
 
@@ -139,5 +148,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(f"footfall {arguments.function.__name__}") as spark:
         try:
             run(spark, arguments)
-        except (AnalysisException, FileExistsError, FileNotFoundError, NetworkDataError) as error:
+        except _INPUT_ERRORS as error:
             raise SystemExit(f"footfall: {error}") from None

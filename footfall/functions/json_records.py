@@ -15,8 +15,8 @@ from footfall.plans.evaluation import bind
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WHITE_SPACE = " \t\r\n"
 
-_END = "_end_of_input"
-_ERROR = "_error"
+_MARK = "_parser_mark"
+_MARK_ERRORS = {**STANDARD_JSON, "columnNameOfCorruptRecord": _MARK}
 
 
 def opens_with(text: Column, bracket: str) -> Column:
@@ -28,32 +28,50 @@ def _all_objects(records: Column) -> Column:
     return F.forall(records, lambda record: record.isNotNull())
 
 
-def _marked(record: StructType | MapType) -> ArrayType:
+def _marked(record: StructType | MapType) -> StructType | MapType:
+    """The record type with room for one more field, which the parsers use for themselves."""
     if isinstance(record, MapType):
-        return ArrayType(record)
-    return ArrayType(StructType([*record.fields, StructField(_END, StringType())]))
+        return record
+    return StructType([*record.fields, StructField(_MARK, StringType())])
 
 
 def whole_value_records(text: Column, record: StructType | MapType) -> Column:
     """The records of a text that is exactly one JSON object or one array of objects.
 
-    ``from_json`` ignores whatever follows the first value and salvages parts of broken ones. So
-    the text is parsed as the first element of an array, and counts only if the parser arrives at
-    an end marker in the second without an error. Declare fields as strings or variants: a value
-    that does not fit its declared type makes the text unreadable.
+    ``from_json`` alone will not do: it ignores whatever follows the first value, and salvages
+    parts of broken ones. Declare fields as strings or variants, because a value that does not fit
+    its declared type makes the text unreadable.
     """
-    envelope = StructType().add("values", ArrayType(_marked(record))).add(_ERROR, StringType())
-    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR}
+    if isinstance(record, MapType):
+        return _enveloped_records(text, record)
+    # Nothing can follow an object if the text ends at its first closing brace, as most lines do.
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    is_flat = text.startswith("{") & text.endswith("}") & ~all_but_last.contains("}")
+    return F.when(is_flat, _flat_record(text, record)).otherwise(_enveloped_records(text, record))
+
+
+def _flat_record(text: Column, record: StructType) -> Column:
+    parsed = F.from_json(text, _marked(record), _MARK_ERRORS)
+    return bind(parsed, lambda fields: F.when(fields[_MARK].isNull(), F.array(fields)))
+
+
+def _enveloped_records(text: Column, record: StructType | MapType) -> Column:
+    """Parse the text as the first element of an array whose second is a mark.
+
+    It is readable if the parser arrives at that mark without an error.
+    """
+    records_type = ArrayType(_marked(record))
+    envelope = StructType().add("values", ArrayType(records_type)).add(_MARK, StringType())
 
     def wrapped(opening: str, closing: str, kind: str) -> Column:
-        marker = json.dumps([{_END: kind}])
-        return F.concat(F.lit('{"values":[' + opening), text, F.lit(f"{closing},{marker}]}}"))
+        mark = json.dumps([{_MARK: kind}])
+        return F.concat(F.lit('{"values":[' + opening), text, F.lit(f"{closing},{mark}]}}"))
 
     def accept(parsed: Column) -> Column:
         values = parsed["values"]
-        records, kind = F.get(values, 0), F.get(F.get(values, 1), 0)[_END].cast("string")
+        records, kind = F.get(values, 0), F.get(F.get(values, 1), 0)[_MARK].cast("string")
         is_whole = (
-            parsed[_ERROR].isNull()
+            parsed[_MARK].isNull()
             & (F.size(values) == 2)
             & ((kind == "array") | ((kind == "object") & (F.size(records) <= 1)))
         )
@@ -61,14 +79,13 @@ def whole_value_records(text: Column, record: StructType | MapType) -> Column:
 
     as_array, as_object = wrapped("", "", "array"), wrapped("[", "]", "object")
     document = F.when(opens_with(text, "["), as_array).otherwise(as_object)
-    return bind(F.from_json(document, envelope, options), accept)
+    return bind(F.from_json(document, envelope, _MARK_ERRORS), accept)
 
 
 def first_value_records(text: Column, record: StructType) -> Column:
     """The records of a text's first JSON value, which is all that a whole-file reader sees."""
-    first = F.when(
-        F.try_parse_json(text).isNotNull(), F.from_json(text, _marked(record), STANDARD_JSON)
-    )
+    parsed = F.from_json(text, ArrayType(_marked(record)), STANDARD_JSON)
+    first = F.when(F.try_parse_json(text).isNotNull(), parsed)
     before_more_text = bind(first, lambda records: F.when(_all_objects(records), records))
     return F.coalesce(whole_value_records(text, record), before_more_text)
 

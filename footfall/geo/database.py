@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from footfall.functions.addresses import key_number, next_key
 from footfall.operators.networks import NetworkDataError, NetworkIndex, with_ranges
 from footfall.operators.ranking import ordered_slices
-from footfall.sources.tables import SCHEMAS, read_table
+from footfall.sources.tables import SCHEMAS, read_raw_table
 from footfall.sources.versioned import VersionedTable
 
 
 def read_index(spark: SparkSession, data_dir: str) -> NetworkIndex:
     """The ``geo_networks`` table, ready for lookups. Missing or empty data is an error."""
-    return NetworkIndex(read_table(spark, data_dir, "geo_networks"))
+    return NetworkIndex(read_raw_table(spark, data_dir, "geo_networks"))
 
 
 def checked_ranges(index: NetworkIndex) -> DataFrame:
@@ -70,7 +70,7 @@ def _join_touching(ranges: DataFrame, *scope: str) -> DataFrame:
     )
 
 
-def as_changes(networks: DataFrame) -> DataFrame:
+def _as_changes(networks: DataFrame) -> DataFrame:
     """A network table in the shape of the update feed, with no id or time: older than any."""
     return networks.select(
         F.lit(None).cast("bigint").alias("update_id"),
@@ -94,7 +94,7 @@ class NetworkStore:
     def seed(self, networks: DataFrame) -> None:
         """Store the networks that the feed starts from, unless the table exists already."""
         if self.table.version == 0:
-            self.table.replace(as_changes(networks), {})
+            self.table.replace(_as_changes(networks), {})
 
     def apply(self, updates: DataFrame) -> None:
         """Merge ``updates`` into the table in one step."""

@@ -1,11 +1,11 @@
 """Countries as they were at the time of each request."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import address_key
 from footfall.functions.times import HOUR, period_start
-from footfall.geo.database import as_changes
+from footfall.operators.intervals import FOREVER, with_interval
 from footfall.operators.lookup import Lookup
 from footfall.operators.networks import NetworkIndex, innermost_country
 from footfall.sources.access_log import timed
@@ -13,38 +13,51 @@ from footfall.sources.access_log import timed
 _MICROS = 1_000_000
 
 
-def network_versions(networks: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each state that a network has had, from ``valid_from`` until just before ``valid_to``.
+def update_spans(updates: DataFrame) -> DataFrame:
+    """Each update with the epoch seconds, ``start`` to ``end``, in which it is in force."""
+    last_of_instant = updates.groupBy("network", "effective_at").agg(
+        F.max(F.struct("update_id", "is_removed", "country")).alias("change")
+    )
+    start = _first_second(F.col("effective_at"))
+    in_order = Window.partitionBy("network").orderBy("effective_at")
+    return last_of_instant.select(
+        "network",
+        "change.is_removed",
+        F.col("change.country").alias("new_country"),
+        start.alias("start"),
+        F.lead(start, default=FOREVER).over(in_order).alias("end"),
+    )
 
-    A null end is open. The rows of ``networks`` are those without a ``valid_from``.
-    """
-    in_order = Window.partitionBy("network").orderBy(F.asc_nulls_first("valid_from"))
-    last_of_instant = (
-        as_changes(networks)
-        .unionByName(updates)
-        .groupBy("network", F.col("effective_at").alias("valid_from"))
-        .agg(F.max(F.struct("update_id", "is_removed", "country")).alias("change"))
+
+def all_blocks(networks: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each block of either table, whether it ``is_original``, and its ``first_update`` second."""
+    first_updates = updates.groupBy("network").agg(
+        _first_second(F.min("effective_at")).alias("first_update")
     )
     return (
-        last_of_instant.withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .where(~F.col("change.is_removed"))
-        .select("network", "change.country", "valid_from", "valid_to")
+        networks.withColumn("is_original", F.lit(True))
+        .join(first_updates, "network", "full")
+        .fillna({"is_original": False, "first_update": FOREVER})
     )
 
 
 def countries_as_of(log: DataFrame, networks: DataFrame, updates: DataFrame) -> DataFrame:
-    """Requests by the country their address had then, and how many the updates moved there."""
-    index = NetworkIndex(network_versions(networks, updates))
-    moment, prefix_length = F.timestamp_seconds("moment"), F.col("prefix_length")
-    is_original = F.col("valid_from").isNull()
-    is_current = (is_original | (F.col("valid_from") <= moment)) & (
-        F.col("valid_to").isNull() | (moment < F.col("valid_to"))
-    )
+    """Requests by the country their address had then, and how many the updates moved there.
+
+    An address is first matched with all blocks that have ever held it, and then each block with
+    its latest update. Before its first update, a block is as ``networks`` has it, or not there.
+    """
+    index = NetworkIndex(all_blocks(networks, updates))
+    holders = index.matches(_moments(log, updates), address_key(F.col("ip")))
+    is_original, prefix_length = F.col("is_original"), F.col("prefix_length")
+    is_untouched = F.col("moment") < F.col("first_update")
+    is_present = F.when(is_untouched, is_original).otherwise(~F.col("is_removed"))
+    country = F.when(is_untouched, F.col("country")).otherwise(F.col("new_country"))
     located = (
-        index.matches(_moments(log, updates), address_key(F.col("ip")), is_current | is_original)
+        with_interval(holders, "moment", update_spans(updates), ["network"])
         .groupBy("ip", "moment", "count")
         .agg(
-            innermost_country(F.when(is_current, prefix_length)).alias("current"),
+            innermost_country(F.when(is_present, prefix_length), country).alias("current"),
             innermost_country(F.when(is_original, prefix_length)).alias("original"),
         )
     )
@@ -55,6 +68,11 @@ def countries_as_of(log: DataFrame, networks: DataFrame, updates: DataFrame) ->
     )
 
 
+def _first_second(instant: Column) -> Column:
+    """The first epoch second that is not before an instant. Request times are whole seconds."""
+    return F.unix_seconds(F.timestamp_micros(F.unix_micros(instant) + _MICROS - 1))
+
+
 def _moments(log: DataFrame, updates: DataFrame) -> DataFrame:
     """Requests by address and ``moment``: the hour, or the second if an update splits the hour."""
     micros = F.unix_micros("effective_at")

@@ -14,25 +14,41 @@ from footfall.sources.tables import read_raw_table, read_table
 
 
 def country_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 countries with the most requests in the JSON files."""
+    """The 100 countries with the most requests in the JSON files.
+
+    An invalid or unlisted address counts as ``Unknown``, and a network without a country as null.
+    The command ``count-countries`` prints the same ranking for raw files.
+    """
     requests = requests_in_bodies(read_raw_table(spark, data_dir, "log_json_files"), "ip")
     return reports.top_countries(requests, read_index(spark, data_dir))
 
 
 def country_requests_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report, counted within each task against one shared, prepared lookup."""
+    """The country ranking, counted within each task against one shared, prepared lookup.
+
+    Nothing is shuffled by address, which pays where addresses rarely repeat. The command
+    ``count-countries-by-partition`` prints the same ranking for raw files.
+    """
     requests = requests_in_bodies(read_raw_table(spark, data_dir, "log_json_files"), "ip")
     return reports.top_countries_by_partition(requests, read_index(spark, data_dir))
 
 
 def geo_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged request with its network and country."""
+    """Every logged request with its network and country.
+
+    For analyses that need the rows, not counts. The result has exactly the log's rows, and missing
+    or empty network data is an error.
+    """
     requests = read_log(spark, data_dir).select("request_id", "ip")
     return enrichment.with_country(requests, read_index(spark, data_dir))
 
 
 def geo_lookup_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the SQL function ``ip_country`` and apply it to the address of every raw log line."""
+    """Define the SQL function ``ip_country`` and apply it to the address of every raw log line.
+
+    The function stays defined in the session and takes any text column. Networks too large for a
+    function to carry are joined instead, with the same result.
+    """
     lines = read_table(spark, data_dir, "log_text_lines")
     addresses = lines.select("line_id", first_token(F.col("raw_line")).alias("ip"))
     index = read_index(spark, data_dir)
@@ -43,7 +59,11 @@ def geo_lookup_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests by the country that their address had when they were made."""
+    """Requests by the country that their address had when they were made.
+
+    Blocks change hands, so today's table misplaces old requests and an old table new ones.
+    ``changed_count`` is how many the table without its updates would put elsewhere.
+    """
     return history.countries_as_of(
         read_log(spark, data_dir),
         read_table(spark, data_dir, "geo_networks"),
@@ -52,40 +72,65 @@ def country_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, addresses and bytes by country, by continent and in total."""
+    """Requests, addresses and bytes by country, by continent and in total.
+
+    ``scope`` says which of the three a row is, because a null country also occurs as a value.
+    """
     countries = read_table(spark, data_dir, "geo_countries")
     return reports.rollup(read_log(spark, data_dir), read_index(spark, data_dir), countries)
 
 
 def country_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests for every pair of country and hour of day, empty cells included."""
+    """Requests for every pair of country and hour of day, empty cells included.
+
+    The input of a heat map of when each market is awake. Hours are in UTC, and the countries are
+    those of ``geo_countries``.
+    """
     countries = read_table(spark, data_dir, "geo_countries")
     return reports.hour_grid(read_log(spark, data_dir), read_index(spark, data_dir), countries)
 
 
 def top_ips_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest addresses of each country."""
+    """The ten busiest addresses of each country.
+
+    ``country_share`` shows whether a country's traffic is really that of one client.
+    """
     return reports.top_addresses(read_log(spark, data_dir), read_index(spark, data_dir))
 
 
 def geo_unlisted_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subnets that send requests but are missing from the network data."""
+    """The subnets that send requests but are missing from the network data.
+
+    Explains the valid addresses in the country report's ``Unknown`` row, and which gaps are worth
+    filling first.
+    """
     return reports.unlisted_subnets(read_log(spark, data_dir), read_index(spark, data_dir))
 
 
 def geo_ranges_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check the networks and write them as a table of address ranges."""
+    """Check the networks and write them as a table of address ranges.
+
+    Empty, malformed or overlapping data is an error before anything is written. Each block gets its
+    first and last address in hexadecimal, and for IPv4 also as numbers.
+    """
     ranges = database.checked_ranges(read_index(spark, data_dir))
     return publish(ranges, output or work_folder(spark, "network-ranges"))
 
 
 def geo_ranges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks with touching blocks of one country merged into single ranges."""
+    """The networks with touching blocks of one country merged into single ranges.
+
+    Every address keeps its country, and the table to hand to other systems is smaller.
+    """
     return database.merged_ranges(read_table(spark, data_dir, "geo_networks"))
 
 
 def geo_networks_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the update feed into a stored network table, and return the networks now present."""
+    """Merge the update feed into a stored network table, and return the networks now present.
+
+    Readers see the old table or the new one, never a mix. The feed may come in any order and more
+    than once.
+    """
     store = database.NetworkStore(spark, output or work_folder(spark, "networks"))
     store.seed(read_table(spark, data_dir, "geo_networks"))
     store.apply(read_table(spark, data_dir, "geo_updates"))

@@ -68,7 +68,10 @@ def rollup(log: DataFrame, index: NetworkIndex, countries: DataFrame) -> DataFra
 
 
 def hour_grid(log: DataFrame, index: NetworkIndex, countries: DataFrame) -> DataFrame:
-    """The requests of every listed country in each of the 24 UTC hours, 0 if none."""
+    """The requests of every listed country in each of the 24 UTC hours, 0 if none.
+
+    The hours are columns until the end, so that an address is located once and not once an hour.
+    """
     hour = utc_hour_of_day(F.col("second"))
     names = [f"hour_{number}" for number in range(24)]
     addresses = (
@@ -77,7 +80,8 @@ def hour_grid(log: DataFrame, index: NetworkIndex, countries: DataFrame) -> Data
         .groupBy("ip")
         .agg(*(F.expr(f"count_if(hour = {n}) AS {name}") for n, name in enumerate(names)))
     )
-    per_country = index.locate(addresses).groupBy("country").sum(*names).toDF("country", *names)
+    listed = index.locate(addresses).where(F.col("network").isNotNull())
+    per_country = listed.groupBy("country").sum(*names).toDF("country", *names)
     return (
         countries.join(per_country, "country", "left")
         .select("country", F.posexplode(F.array(*names)).alias("hour_of_day", "request_count"))

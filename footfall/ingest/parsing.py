@@ -44,7 +44,7 @@ def _typed_fields(record: Column) -> list[Column]:
 def json_line_records(lines: DataFrame) -> DataFrame:
     """The records of JSON Lines. A corrupt line is one row that keeps its ``raw_line``."""
     records, record = F.col("records"), F.col("record")
-    parsed = lines.withColumn("records", once(whole_value_records(F.col("raw_line"), _RECORD)))
+    parsed = lines.withColumn("records", whole_value_records(F.col("raw_line"), _RECORD))
     parsed = parsed.withColumn("raw_line", F.when(records.isNull(), F.col("raw_line")))
     return explode_records(parsed, records, "line_id", "raw_line").select(
         "line_id",

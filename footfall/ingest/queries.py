@@ -13,14 +13,22 @@ from footfall.sources.tables import read_raw_table, read_table, table_path
 
 
 def json_lines_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the JSON Lines log into a typed table, and quarantine its corrupt lines."""
+    """Load the JSON Lines log into a typed table, and quarantine its corrupt lines.
+
+    A corrupt line stays in the result as one row with ``is_corrupt``. A field of the wrong type
+    becomes null and spoils nothing else. The command ``load-json-lines`` takes raw files.
+    """
     lines = read_raw_table(spark, data_dir, "log_json_lines")
     stored = parsing.load_json_lines(lines, output or work_folder(spark, "json-lines"))
     return stored.drop("referer", "raw_line", "set")
 
 
 def json_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load JSON files of any layout into a typed table, and quarantine the unreadable ones."""
+    """Load JSON files of any layout into a typed table, and quarantine the unreadable ones.
+
+    A whole-file reader silently keeps only the first record of a JSON Lines file; this keeps all.
+    The command ``load-json-files`` takes raw files.
+    """
     files = read_raw_table(spark, data_dir, "log_json_files")
     stored = parsing.load_json_files(files, output or work_folder(spark, "json-files"))
     return stored.where(~F.col("is_corrupt")).select(
@@ -29,7 +37,11 @@ def json_files_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def text_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert the text log to JSON Lines, and quarantine its invalid lines."""
+    """Convert the text log to JSON Lines, and quarantine its invalid lines.
+
+    Lines may have the common or the combined format, and the JSON jobs can read what is written.
+    The command ``load-text-log`` takes raw files.
+    """
     lines = read_raw_table(spark, data_dir, "log_text_lines")
     return parsing.load_text_lines(lines, output or work_folder(spark, "text-log")).select(
         "line_id",
@@ -47,7 +59,11 @@ def text_log_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def access_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the collected log and store each request once, by day."""
+    """Validate the collected log and store each request once, by day.
+
+    Requests with an unreadable time or an invalid address go to a quarantine, with that reason as
+    their ``outcome``. Loading the same log again adds nothing.
+    """
     store = RequestStore(spark, output or work_folder(spark, "requests"))
     # Read with the files' own schema: a declared one would hide missing columns from the check.
     store.load(spark.read.parquet(table_path(data_dir, "access_log")))
@@ -55,41 +71,68 @@ def access_log_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def ip_counts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge each day's arrivals into a stored table of daily counts by address."""
+    """Merge each day's arrivals into a stored table of daily counts by address.
+
+    Late rows raise the counts of earlier dates. The table records which days of arrivals it
+    includes, so a rerun applies only the others.
+    """
     counts = DailyAddressCounts(spark, output or work_folder(spark, "address-counts"))
     counts.catch_up(read_log(spark, data_dir))
     return counts.read()
 
 
 def daily_reports_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every day's missing address, bot and country reports, and return their ledger."""
+    """Write every day's missing address, bot and country reports, and return their ledger.
+
+    A report appears all at once in a folder for its date, and a run that was stopped goes on with
+    the missing ones. The command ``daily-reports`` takes the paths one by one.
+    """
     reports = DailyReports(spark, output or work_folder(spark, "daily-reports"))
     reports.run(read_log(spark, data_dir), read_index(spark, data_dir))
     return reports.finished()
 
 
 def json_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each JSON file's layout, whether it is a copy, and what a whole-file reader would miss."""
+    """Each JSON file's layout, whether it is a copy, and what a whole-file reader would miss.
+
+    Run it before trusting a report on multi-line JSON: copies count twice there, and a JSON Lines
+    file counts as its first record alone.
+    """
     return audits.file_layouts(read_raw_table(spark, data_dir, "log_json_files")).drop("file_name")
 
 
 def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types that occur in the JSON Lines log, and how often."""
+    """The keys and types that occur in the JSON Lines log, and how often.
+
+    A key with two types, or with a share below 1, shows where the log's writers have drifted. All
+    records are looked at, so rare cases show too.
+    """
     return audits.field_types(read_raw_table(spark, data_dir, "log_json_lines"))
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated, missing and malformed values by web host."""
+    """Repeated, missing and malformed values by web host.
+
+    Points to the host whose logging needs repair. A row may count in several columns.
+    """
     return audits.host_quality(read_log(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each web host's requests reach the collector."""
+    """How late each web host's requests reach the collector.
+
+    Tells how long a minute's counts must stay open. A class of delay is named after its upper end,
+    and ``early`` rows point to a clock that is ahead.
+    """
     return audits.arrival_delays(read_log(spark, data_dir))
 
 
 def log_exports_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses on which the text and JSON exports of one log disagree."""
+    """The addresses on which the text and JSON exports of one log disagree.
+
+    Shows whose requests an export has lost. ``difference`` is positive where the JSON export has
+    fewer.
+    """
     return audits.export_differences(
         read_table(spark, data_dir, "log_text_lines"),
         read_raw_table(spark, data_dir, "log_json_lines"),

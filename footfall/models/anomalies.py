@@ -6,55 +6,67 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, period_start
+from footfall.functions.times import hour_start
 from footfall.models.behaviour import behaviour
 from footfall.plans.workspace import materialize
 from footfall.sources.access_log import attributed
 
-SIGNALS = (
-    "request_count",
-    "peak_count",
-    "minute_count",
-    "error_count",
-    "direct_count",
-    "post_count",
-    "byte_count",
-)
+# How much a client asks for. These rise together, so only the most unusual of them counts.
+VOLUMES = ("request_count", "peak_count", "minute_count", "byte_count")
+# What it asks for, judged as shares of its requests: failures, pages without their assets,
+# requests that no page led to, and forms. These give away the bots that keep their volume low.
+MIXES = ("error_count", "page_count", "direct_count", "post_count")
+SIGNALS = [*VOLUMES, *MIXES]
+
 _LEVELS_PER_DOUBLING = 4
+_SHARE_LEVELS = 20
 
 
 def anomaly_scores(log: DataFrame) -> DataFrame:
     """Score each address and UTC hour, and name the signal that stands out most as ``reason``.
 
     A signal's surprise is ``-log10`` of the share of all address-hours that reach its level, so 3
-    means one in a thousand. ``anomaly_score`` is the sum over the `SIGNALS`. Levels are
-    logarithmic, which bounds each signal's histogram at a few hundred rows.
+    means one in a thousand. ``anomaly_score`` is the largest surprise of the `VOLUMES` plus those
+    of all `MIXES`. A signal has a few hundred levels at most, so the model is a small histogram.
     """
-    hour_start = F.timestamp_seconds(period_start(F.col("second"), HOUR))
+    requests = attributed(log).withColumn("hour_start", hour_start(F.col("second")))
     hours = materialize(
-        behaviour(attributed(log).withColumn("hour_start", hour_start), "ip", "hour_start").select(
-            "ip", "hour_start", *SIGNALS
-        )
+        behaviour(requests, "ip", "hour_start")
+        .withColumn("page_count", F.col("request_count") - F.col("asset_count"))
+        .select("ip", "hour_start", *SIGNALS)
     )
-    levels = [_level(F.col(signal)) for signal in SIGNALS]
-    cells = hours.select(F.posexplode(F.array(*levels)).alias("signal", "level"))
-    histograms = [{} for _ in SIGNALS]
-    for signal, level, count in cells.groupBy("signal", "level").count().collect():
-        histograms[signal][level] = count
-    surprises = F.array(*map(_surprise, histograms, levels))
-    strongest = F.array_max("surprises")
-    reason = F.element_at(F.lit(list(SIGNALS)), F.array_position("surprises", strongest).cast("int"))
-    return hours.withColumn("surprises", surprises).select(
+    levels = [*map(_volume_level, VOLUMES), *map(_share_level, MIXES)]
+    surprises = F.col("surprises")
+    volume = F.array_max(F.slice(surprises, 1, len(VOLUMES)))
+    mix = sum(surprises[SIGNALS.index(signal)] for signal in MIXES)
+    strongest = F.array_max(surprises)
+    reason = F.element_at(F.lit(SIGNALS), F.array_position(surprises, strongest).cast("int"))
+    looked_up = F.array(*map(_surprise, _histograms(hours, levels), levels))
+    return hours.withColumn("surprises", looked_up).select(
         "ip",
         "hour_start",
-        sum(F.col("surprises")[place] for place in range(len(SIGNALS))).alias("anomaly_score"),
+        (volume + mix).alias("anomaly_score"),
         F.when(strongest > 0, reason).alias("reason"),
         *SIGNALS,
     )
 
 
-def _level(value: Column) -> Column:
-    return (F.log2(F.greatest(value, F.lit(0)) + 1) * _LEVELS_PER_DOUBLING).cast("int")
+def _volume_level(signal: str) -> Column:
+    return (F.log2(F.greatest(signal, F.lit(0)) + 1) * _LEVELS_PER_DOUBLING).cast("int")
+
+
+def _share_level(signal: str) -> Column:
+    """One imagined ordinary request damps the share, so that 1 of 1 says less than 20 of 20."""
+    return (F.col(signal) * _SHARE_LEVELS / (F.col("request_count") + 1)).cast("int")
+
+
+def _histograms(hours: DataFrame, levels: list[Column]) -> list[dict[int, int]]:
+    """For each signal, the number of rows at each of its levels."""
+    cells = hours.select(F.posexplode(F.array(*levels)).alias("signal", "level"))
+    histograms = [{} for _ in levels]
+    for signal, level, count in cells.groupBy("signal", "level").count().collect():
+        histograms[signal][level] = count
+    return histograms
 
 
 def _surprise(histogram: dict[int, int], level: Column) -> Column:

@@ -12,7 +12,11 @@ from footfall.sources.tables import read_table
 
 
 def bot_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save a bot model, score every address with it, and report its test quality."""
+    """Train and save a bot model, score every address with it, and report its test quality.
+
+    The model learns from analysts' verdicts and also finds bots that never trip the rate rule. A
+    fifth of the verdicts is held out, and its quality there is printed beside that rule's.
+    """
     output = output or work_folder(spark, "bot-classifier")
     labels = read_table(spark, data_dir, "ip_labels")
     examples = materialize(classifier.address_examples(read_log(spark, data_dir), labels))
@@ -27,7 +31,11 @@ def bot_classifier(spark: SparkSession, data_dir: str, output: str | None = None
 def ip_behaviour_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Sort all addresses into five kinds of behaviour, and save the scaling and the centres."""
+    """Sort all addresses into five kinds of behaviour, and save the scaling and the centres.
+
+    Needs no verdicts. Addresses are compared by their requests, their busiest minute and their
+    share of errors, and cluster 0 has the least traffic.
+    """
     output = output or work_folder(spark, "behaviour-clusters")
     profiles = materialize(address_profiles(read_log(spark, data_dir)))
     clusters = BehaviourClusters.fit(profiles)
@@ -36,12 +44,20 @@ def ip_behaviour_clusters(
 
 
 def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every address and hour by how unusual its behaviour is."""
+    """Score every address and hour by how unusual its behaviour is.
+
+    Needs no verdicts, so it can surface kinds of bots that nobody has labelled yet. Start reading
+    at the highest ``anomaly_score``; ``reason`` names the measure that stands out.
+    """
     return anomalies.anomaly_scores(read_log(spark, data_dir))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each host's hours on the log's last day, and report the error."""
+    """Forecast each host's hours on the log's last day, and report the error.
+
+    Only earlier days are learned from. The error is printed beside that of simply repeating the day
+    before, which a forecast has to beat to be of use.
+    """
     hours = materialize(forecast.last_day_forecast(read_log(spark, data_dir)))
     forecast.forecast_errors(hours).show()
     return hours.drop("day_before_count")

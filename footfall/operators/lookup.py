@@ -63,7 +63,8 @@ class Lookup:
         """Join ``facts`` (left) with these rows (right) on ``keys``; null equals null.
 
         ``how`` is inner, left, left_semi or left_anti. Only the keys may have the same name on
-        both sides. A caller that joins the same facts repeatedly can pass their `hot_keys`.
+        both sides. Finding the `hot_keys` of ``facts`` takes a pass over them, which a caller can
+        save by passing them as ``hot``; that list is empty if no key repeats.
         """
         if self.is_small:
             return _join(facts, F.broadcast(self.rows), keys, how, where)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.addresses import address_key, block_last_key, key_version
 from footfall.operators.lookup import Lookup, row_bytes
 from footfall.plans.evaluation import once
-from footfall.plans.workspace import materialize_measured
+from footfall.plans.workspace import materialize, materialize_measured
 
 UNKNOWN = "Unknown"
 
@@ -90,9 +90,12 @@ class NetworkIndex:
         version, address = F.col("ip_version"), F.col("_address")
         ipv4, ipv6 = (F.lit(sorted(self._widths[v])).cast("array<int>") for v in (4, 6))
         widths = F.when(version == 4, ipv4).when(version == 6, ipv6)
+        keyed = addresses.withColumn("_address", once(key))
+        if not self._bins.is_small:
+            # The shuffled join reads its left side twice, first to find the hot bins.
+            keyed = materialize(keyed)
         probes = (
-            addresses.withColumn("_address", once(key))
-            .withColumn("ip_version", key_version(address))
+            keyed.withColumn("ip_version", key_version(address))
             .select("*", F.posexplode_outer(widths).alias("_probe", "_width"))
             .withColumn("bin", F.left(address, "_width"))
         )
@@ -122,8 +125,6 @@ class NetworkIndex:
         )
 
 
-def innermost_country(prefix_length: Column) -> Column:
+def innermost_country(prefix_length: Column, country: Column | str = "country") -> Column:
     """Aggregate over matches: the country of the longest non-null prefix, else ``Unknown``."""
-    return F.when(F.count(prefix_length) == 0, UNKNOWN).otherwise(
-        F.max_by("country", prefix_length)
-    )
+    return F.when(F.count(prefix_length) == 0, UNKNOWN).otherwise(F.max_by(country, prefix_length))

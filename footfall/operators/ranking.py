@@ -47,6 +47,7 @@ def rank_all(frame: DataFrame, measure: str, *ties: str) -> DataFrame:
     """
     order = largest_first(measure, *ties)
     sliced = ordered_slices(frame, order)
+    # One row for each partition, so this is small enough to collect and to broadcast.
     totals = sorted(sliced.groupBy("slice").agg(F.count("*"), F.sum(measure)).collect())
     offsets, rows_before, count_before = [], 0, 0
     for position, (number, rows, count) in enumerate(totals):

@@ -1,5 +1,7 @@
 """How many tasks a piece of work is cut into."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import filesystem
@@ -7,7 +9,7 @@ from footfall.sources import filesystem
 # Files below this size usually hold one Parquet row group, which only one task can read.
 _SPLIT_BYTES = 128 << 20
 # Below this much compressed input for a task, the shuffle costs more than the extra task saves.
-_TASK_BYTES = 128 << 10
+_TASK_BYTES = 64 << 10
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,7 +27,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     files = scan.inputFiles()
     if len(files) >= cores:
         return scan
-    size = sum(filesystem.size(spark, file) for file in files)
+    size = sum(filesystem.size(spark, unquote(file)) for file in files)
     readers = len(files) + size // _SPLIT_BYTES
     tasks = min(cores, size // _TASK_BYTES)
     return scan.repartition(tasks, key) if tasks > 2 * readers else scan

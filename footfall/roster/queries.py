@@ -20,7 +20,10 @@ def _learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each score's letter grade and verdict; null for a null score."""
+    """Each score's letter grade and verdict; null for a null score.
+
+    ``A`` starts at 90 and ``B`` at 80, and the rest is ``C``. The verdict is ``Good`` from 80.
+    """
     score = F.col("score")
     return _learners(spark, data_dir).select(
         "learner_id",
@@ -31,7 +34,10 @@ def score_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names with defaults for the missing ones, a greeting and a printable label."""
+    """Names with defaults for the missing ones, a greeting and a printable label.
+
+    Only null is replaced; empty and padded names stay as they are.
+    """
     name = F.coalesce("full_name", F.lit(DEFAULT_NAME))
     return _learners(spark, data_dir).select(
         "learner_id",
@@ -43,7 +49,11 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer arithmetic on score and attempts that survives overflow and division by zero."""
+    """Integer arithmetic on score and attempts that survives overflow and division by zero.
+
+    Results have 64 bits. The quotient is truncated towards zero, and null like the remainder if
+    there are no attempts.
+    """
     score, attempts = numbers.wide(F.col("score")), F.col("attempts")
     return _learners(spark, data_dir).select(
         "learner_id",
@@ -64,7 +74,11 @@ def even_score_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_score_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, sum and product of each class's scores."""
+    """The number, sum and product of each class's scores.
+
+    Null scores are skipped. The product is a floating-point number, which becomes infinite instead
+    of wrapping.
+    """
     score = F.col("score")
     return (
         _learners(spark, data_dir)
@@ -93,7 +107,10 @@ def scores_map_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum, product and subtraction folds of each learner's non-null marks."""
+    """The sum, product and subtraction folds of each learner's non-null marks.
+
+    All four are null without marks, and the product also if it needs more than 64 bits.
+    """
     marks = F.col("marks")
     return (
         _learners(spark, data_dir)

@@ -1,9 +1,10 @@
-"""The Spark session that the command line uses.
+"""The Spark session that the command line uses, and temporary changes to any session.
 
 Library functions never create a session, and their results depend on none of these settings.
 """
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +21,25 @@ SETTINGS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a quiet session. Master, memory and partition counts come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})})
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -26,8 +26,10 @@ def record_type(fields: Sequence[str], data_type: DataType = StringType()) -> St
 
 def explode_records(frame: DataFrame, records: Column, *keep: str) -> DataFrame:
     """One row per ``record``, numbered from 1; a null record stands for unreadable text."""
-    elements = F.coalesce(records, F.array(F.lit(None)))
-    exploded = frame.select(*keep, F.posexplode(elements).alias("place", "record"))
+    # Parsing in a step of its own lets all that follows use whole-stage code generation.
+    parsed = frame.select(*keep, records.alias("records"))
+    elements = F.coalesce("records", F.array(F.lit(None)))
+    exploded = parsed.select(*keep, F.posexplode(elements).alias("place", "record"))
     return exploded.select(*keep, (F.col("place") + 1).alias("record_no"), "record")
 
 

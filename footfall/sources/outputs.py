@@ -24,7 +24,11 @@ def staging_path(folder: str) -> str:
 
 
 def publish(
-    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **write_options: str | int,
 ) -> DataFrame:
     """Write ``frame`` as a new folder that appears all at once, and return it as read back.
 
@@ -35,7 +39,7 @@ def publish(
     if filesystem.exists(spark, path):
         raise FileExistsError(f"the output already exists: {path}")
     staged = staging_path(posixpath.dirname(path.rstrip("/")))
-    frame.write.save(staged, format=file_format, partitionBy=list(partition_by) or None)
+    frame.write.save(staged, file_format, partitionBy=list(partition_by) or None, **write_options)
     filesystem.move(spark, staged, path)
     logger.info("wrote %s", path)
     return spark.read.load(path, format=file_format, schema=frame.schema)

@@ -1,15 +1,15 @@
 """What all streaming jobs share: starting, resuming and applying each batch exactly once."""
 
 import abc
-import contextlib
 import logging
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.workspace import is_local
+from footfall.session import settings
 from footfall.sources.versioned import Progress, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -58,19 +58,22 @@ class StreamJob(abc.ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._apply_and_log)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
+        # A query copies the session's settings as it starts.
+        with _STARTING, settings(stream.sparkSession, _missing_settings(stream.sparkSession)):
             return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """`start` the job and wait until it ends."""
         self.start(stream, interval).awaitTermination()
 
-    def _apply_and_log(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful query runs without adaptive execution, but the writes that follow need it.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.apply(batch, batch_id)
         logger.info("applied batch %d to %s", batch_id, self.path)
 
 
@@ -109,23 +112,10 @@ class ChangeLog:
         return self.combine(self.table.read())
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    if not is_local(spark):
-        return _STATE_SETTINGS
-    # Every partition has a state store to commit, so one machine wants no more than it has cores.
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-
-
-@contextlib.contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left unset. A query copies them as it starts."""
-    with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for streams that the user has not chosen."""
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store to commit, so one machine wants one for each core.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

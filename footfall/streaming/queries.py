@@ -13,21 +13,33 @@ from footfall.streaming.sessions import AddressSessions
 
 
 def stream_ip_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep request counts by address current while the text log arrives."""
+    """Keep request counts by address current while the text log arrives.
+
+    Returns the table after the last batch. The command ``watch address-counts`` follows a folder of
+    raw logs.
+    """
     job = AddressCounts(spark, output or work_folder(spark, "live-address-counts"))
     backfill(job, data_dir, "log_text_lines")
     return job.read()
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep word counts current while text files arrive."""
+    """Keep word counts current while text files arrive.
+
+    Returns the table after the last batch. The command ``watch word-counts`` follows a folder of
+    raw files.
+    """
     job = WordCounts(spark, output or work_folder(spark, "live-word-counts"))
     backfill(job, data_dir, "text_files")
     return job.read()
 
 
 def stream_bot_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise an alert as soon as an address reaches ten requests in a minute of the JSON log."""
+    """Raise an alert as soon as an address reaches ten requests in a minute of the JSON log.
+
+    Later requests of that minute update the alert, however late they come. The command
+    ``watch bot-alerts`` follows a folder of raw logs.
+    """
     job = BotAlerts(spark, output or work_folder(spark, "live-bot-alerts"))
     backfill(job, data_dir, "log_json_lines")
     return job.read()
@@ -36,7 +48,11 @@ def stream_bot_alerts(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_closed_bot_minutes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give one final alert for each suspect minute, after waiting ten minutes for late rows."""
+    """Give one final alert for each suspect minute, after waiting ten minutes for late rows.
+
+    For receivers that cannot take an alert back. Rows that come after the wait go to a side table,
+    and a closed minute takes no more state.
+    """
     job = ClosedBotMinutes(spark, output or work_folder(spark, "closed-bot-minutes"))
     log = read_log(spark, data_dir)
     replay(log, job, by_arrival(log))
@@ -47,7 +63,11 @@ def stream_closed_bot_minutes(
 def stream_bot_blocklist(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Maintain a block list with one entry for each flagged address."""
+    """Maintain a block list with one entry for each flagged address.
+
+    An entry tells when the address was first and last flagged, in how many minutes, and its peak.
+    Repeated deliveries count once.
+    """
     job = BlockList(spark, output or work_folder(spark, "block-list"))
     backfill(job, data_dir, "access_log", by_arrival, ["request_id", "ip", "time_text"])
     return job.read()
@@ -56,7 +76,10 @@ def stream_bot_blocklist(
 def stream_country_traffic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep hourly requests and bytes by country current."""
+    """Keep hourly requests and bytes by country current.
+
+    A late row is added to its own hour. Rows with an unreadable time have a null hour.
+    """
     path = output or work_folder(spark, "live-country-traffic")
     job = CountryTraffic(spark, path, read_index(spark, data_dir))
     backfill(job, data_dir, "access_log", by_arrival, ["ip", "time_text", "bytes_sent"])
@@ -64,14 +87,21 @@ def stream_country_traffic(
 
 
 def stream_log_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive each request exactly once, by day."""
+    """Archive each request exactly once, by day.
+
+    The collector may deliver a request again at any later time. The result is read back from the
+    archive.
+    """
     job = LogArchive(spark, output or work_folder(spark, "log-archive"))
     backfill(job, data_dir, "access_log", by_arrival)
     return job.read().select("request_id", "log_date", "request_time", "ip", "uri", "status")
 
 
 def stream_ip_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track each address's periods of activity, joining them when late rows close a gap."""
+    """Track each address's periods of activity, joining them when late rows close a gap.
+
+    A session ends after 30 idle minutes. Sessions that are still open are included.
+    """
     job = AddressSessions(spark, output or work_folder(spark, "live-sessions"))
     backfill(job, data_dir, "access_log", by_arrival, ["ip", "time_text"])
     return job.read()

@@ -14,6 +14,8 @@ from footfall.streaming.job import StreamJob
 # A backfill saves its progress at least this often, so that a stop never loses all its work.
 DELIVERIES = 3
 
+_SMALLEST_FILE_ROWS = 50_000
+
 
 def by_id(table: DataFrame, deliveries: int = DELIVERIES) -> Column:
     """Delivery numbers that deal the rows out by a hash of their first column."""
@@ -63,7 +65,10 @@ def replay(
     waiting, inbox = f"{job.path}/replay/waiting", f"{job.path}/replay/inbox"
     rows = table.select(*columns, delivery.alias("delivery"))
     if not filesystem.exists(spark, waiting):
-        publish(rows, waiting, partition_by=["delivery"])
+        # Enough files that every core has one to read in each batch.
+        share = table.count() // (DELIVERIES * spark.sparkContext.defaultParallelism)
+        file_rows = max(share, _SMALLEST_FILE_ROWS)
+        publish(rows, waiting, partition_by=["delivery"], maxRecordsPerFile=file_rows)
     filesystem.make_folder(spark, inbox)
     numbers = [int(name.removeprefix("delivery=")) for name in filesystem.children(spark, waiting)]
     reader = spark.readStream.schema(rows.drop("delivery").schema)

@@ -12,51 +12,84 @@ from footfall.text import counts, indexes
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the text files."""
+    """Every line of the text files.
+
+    Lines end at CRLF, LF or CR and are numbered from 1 in each file. The command ``copy-lines``
+    reads raw UTF-8 files and writes their lines to a text folder.
+    """
     return indexes.numbered_lines(read_table(spark, data_dir, "text_files"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most frequent words of the text files."""
+    """The 50 most frequent words of the text files.
+
+    A word is a run of ASCII letters, digits and underscores, in lower case. The command
+    ``count-words`` prints the labels for raw files.
+    """
     return counts.top_words(read_raw_table(spark, data_dir, "text_files"), F.col("body"))
 
 
 def word_count_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most frequent words of each language in the documents, in any script."""
+    """The 50 most frequent words of each language in the documents, in any script.
+
+    The ASCII rule of `word_count` cuts words at every accent and drops other scripts. Nothing is
+    normalised here, so composed and decomposed spellings differ.
+    """
     return counts.top_words_by_language(read_raw_table(spark, data_dir, "documents"))
 
 
 def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most frequent pairs of neighbouring words."""
+    """The 100 most frequent pairs of neighbouring words.
+
+    They show the set phrases of a text. A pair never crosses the end of a line.
+    """
     return counts.top_pairs(read_raw_table(spark, data_dir, "text_files"), F.col("body"))
 
 
 def search_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 words that visitors search for most."""
+    """The 50 words that visitors search for most.
+
+    The words are taken from the parameter ``q`` of requests for ``/search``, after decoding it
+    once.
+    """
     return counts.top_search_words(read_log(spark, data_dir))
 
 
 def word_frequency_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the whole vocabulary in order of frequency."""
+    """Write the whole vocabulary in order of frequency.
+
+    ``file_count`` tells words that are common everywhere from those that one file repeats.
+    """
     vocabulary = indexes.vocabulary(read_raw_table(spark, data_dir, "text_files"))
     return publish(vocabulary, output or work_folder(spark, "vocabulary"))
 
 
 def word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a concordance that tells in which files and lines each word occurs."""
+    """Write a concordance that tells in which files and lines each word occurs.
+
+    Its files are in order of word, so a filter on a word skips nearly all of them.
+    """
     concordance = indexes.concordance(read_raw_table(spark, data_dir, "text_files"))
     return publish(concordance, output or work_folder(spark, "concordance"))
 
 
 def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that most set each file apart from the others."""
+    """The ten words that most set each file apart from the others.
+
+    ``score`` is the word's count in the file times the logarithm of how rare it is among the files
+    (TF-IDF).
+    """
     return indexes.keywords(read_raw_table(spark, data_dir, "text_files"))
 
 
 def approx_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a count-min sketch of the words, and estimate each word's count from it."""
+    """Store a count-min sketch of the words, and estimate each word's count from it.
+
+    The sketch has the same size for any amount of text. An estimate is never too low, and rarely
+    too high by more than a ten-thousandth of all words.
+    """
     files = read_raw_table(spark, data_dir, "text_files")
     words = materialize(counts.word_counts(files, F.col("body")))
     shape = CountMin()

@@ -17,50 +17,86 @@ SHOP_ORIGIN = "https://www.shop.example"
 
 
 def ip_request_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 addresses with the most requests in the JSON Lines log."""
+    """The 50 addresses with the most requests in the JSON Lines log.
+
+    Shows at a glance who causes the load. Addresses are compared as written, and an unreadable line
+    counts as one request with a null address. The command ``count-addresses`` does the same on raw
+    files and reports the unreadable lines.
+    """
     lines = read_raw_table(spark, data_dir, "log_json_lines")
     return clients.busiest_addresses(requests_in_lines(lines, "ip"))
 
 
 def ip_request_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 addresses with the most lines in the text log."""
+    """The 50 addresses with the most lines in the text log.
+
+    The address is whatever stands before a line's first space, so malformed lines count too. The
+    command ``count-addresses-in-text`` prints the labels for raw files.
+    """
     return clients.busiest_addresses_in_text(read_table(spark, data_dir, "log_text_lines"))
 
 
 def ip_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank all addresses and write them in order, to show how concentrated the traffic is."""
+    """Rank all addresses and write them in order, to show how concentrated the traffic is.
+
+    ``running_share`` is the part of all requests that the addresses up to each ``place`` send.
+    """
     ranking = clients.address_ranking(read_log(spark, data_dir))
     return publish(ranking, output or work_folder(spark, "address-ranking"))
 
 
 def ip_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each address text and give it a key that all its spellings share."""
+    """Validate each address text and give it a key that all its spellings share.
+
+    ``ip_hex`` is the key, and ``ip_number`` the same as a number for IPv4. Both are null for an
+    invalid text.
+    """
     return clients.address_keys(read_log(spark, data_dir))
 
 
 def ip_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses whose requests are split over several spellings."""
+    """The addresses whose requests are split over several spellings.
+
+    Most reports group addresses as written. This shows where that hides part of a client's traffic,
+    for example from the bot rule.
+    """
     return clients.respelled_addresses(read_log(spark, data_dir))
 
 
 def ip_first_last_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's first and last request."""
+    """Each address's first and last request.
+
+    Tells since when a client is known and what it did last. Requests are ordered by their time and
+    then their id, and repeated deliveries count once.
+    """
     return clients.first_and_last_requests(read_log(spark, data_dir))
 
 
 def returning_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, returning and lost addresses by day."""
+    """New, returning and lost addresses by day.
+
+    An address is new on the first UTC date on which it is active, and lost on a date if it was
+    active the day before but not then. Dates without requests have no row.
+    """
     return clients.daily_turnover(read_log(spark, data_dir))
 
 
 def ordered_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtract each address's response sizes in order of request id, from either side."""
+    """Subtract each address's response sizes in order of request id, from either side.
+
+    Sizes 10, 5 and 2 give ``(10 - 5) - 2 = 3`` from the left and ``10 - (5 - 2) = 7`` from the
+    right. Repeated deliveries count once, and an address may have any number of values.
+    """
     sized = read_log(spark, data_dir).where(F.col("bytes_sent").isNotNull())
     return subtraction_folds(each_once(sized, "ip", "bytes_sent"), "ip", "request_id", "bytes_sent")
 
 
 def parse_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's request time, written offset and UTC minute; null if the time is unreadable."""
+    """Each row's request time, written offset and UTC minute; null if the time is unreadable.
+
+    Web hosts write their own offsets, so times must become instants before they can be compared. A
+    bad time never stops the job.
+    """
     second, offset = F.col("second"), written_offset_minutes(F.col("time_text"))
     return with_second(read_log(spark, data_dir)).select(
         "request_id",
@@ -71,60 +107,104 @@ def parse_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole log in one row."""
+    """The whole log in one row.
+
+    Requests, distinct addresses, bytes and the time covered: the figures to check other reports
+    against. ``mean_bytes`` is over the requests that have a size.
+    """
     return volume.totals(read_log(spark, data_dir))
 
 
 def local_rows_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the table of status classes and count the requests in each."""
+    """Print the table of status classes and count the requests in each.
+
+    The classes are plain Python rows with declared types; `volume.status_class_table` takes others.
+    A null or unclassified status counts as ``Unknown``.
+    """
     classes = volume.status_class_table(spark)
     classes.show()
     return volume.requests_per_status_class(read_log(spark, data_dir), classes)
 
 
 def largest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 requests with the largest responses."""
+    """The 100 requests with the largest responses.
+
+    Points to the downloads that use up the bandwidth. Repeated deliveries count once, and ties go
+    to the smaller request id.
+    """
     return volume.largest_requests(read_log(spark, data_dir))
 
 
 def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per minute, with zeros for silent minutes."""
+    """Requests per minute, with zeros for silent minutes.
+
+    Every UTC date with a request has all its 1,440 minutes, so that an outage shows in a chart
+    instead of being drawn over. ``error_count`` is for the statuses 500 to 599.
+    """
     return volume.minute_series(read_log(spark, data_dir))
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the hours with more than twice the usual requests for their time of day."""
+    """Mark the hours with more than twice the usual requests for their time of day.
+
+    Usual is the median of all hours with requests at that UTC hour of day, which the spikes
+    themselves hardly move. ``top_ip`` is the first address to look at.
+    """
     return volume.hourly_spikes(read_log(spark, data_dir))
 
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's visits, which end after 30 idle minutes."""
+    """Each client's visits, which end after 30 idle minutes.
+
+    A client is an address together with a user agent, which tells apart people behind one gateway.
+    A visit has its times, its number of requests and its first and last URI.
+    """
     return navigation.visits(read_log(spark, data_dir))
 
 
 def path_rank(spark: SparkSession, data_dir: str, origin: str = SHOP_ORIGIN) -> DataFrame:
-    """Rank the site's paths by where its visitors' clicks lead."""
+    """Rank the site's paths by where its visitors' clicks lead.
+
+    Each request that a page of ``origin`` referred is a link, and ``score`` is the PageRank after
+    20 steps. Clients that fetch pages without following links have no say in it.
+    """
     return navigation.ranked_paths(read_log(spark, data_dir), origin)
 
 
 def uri_route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn route templates from raw paths, and count requests and bots for each."""
+    """Learn route templates from raw paths, and count requests and bots for each.
+
+    Thousands of paths such as ``/catalog/shoes/17`` are too many to read; a few routes such as
+    ``/catalog/*/*`` are not. Every request with a URI lies in exactly one route.
+    """
     return routes.route_traffic(read_log(spark, data_dir))
 
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each day's addresses, and estimate daily and weekly counts from them."""
+    """Store a sketch of each day's addresses, and estimate daily and weekly counts from them.
+
+    Distinct counts of days cannot be added up, but their sketches can be combined without reading
+    the log again. ``week_ips`` covers the date and the six before it.
+    """
     sketches = estimates.daily_address_sketches(read_log(spark, data_dir))
     stored = publish(sketches, output or work_folder(spark, "address-sketches"))
     return estimates.distinct_addresses(stored)
 
 
 def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses with a thousandth of all requests or more, found in bounded memory."""
+    """The addresses with a thousandth of all requests or more, found in bounded memory.
+
+    No such address is missed, and none with less than half that share is listed. Counts are off by
+    less than 0.025% of ``total_count``.
+    """
     return estimates.heavy_addresses(read_log(spark, data_dir))
 
 
 def ip_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all rows of a repeatable tenth of the addresses, and count them by address."""
+    """Write all rows of a repeatable tenth of the addresses, and count them by address.
+
+    A sample of rows would cut every address's rate to a tenth. This one keeps the rates true, so
+    bot rules can be tried on it.
+    """
     sample = estimates.sample_by_address(read_log(spark, data_dir))
     return clients.requests_per_address(publish(sample, output or work_folder(spark, "sample-log")))

@@ -134,10 +134,11 @@ def _requests(rng: random.Random) -> list[dict]:
 
 
 def _logins() -> list[dict]:
-    """One address is refused five accounts and another four; ann is served in two countries."""
-    accounts = [None, "", "-", "ann", "ann", "Ann", "bo", "cy"]
-    attempts = [("10.0.2.2", name, 401) for name in accounts] + [("10.0.2.2", "di", 403)]
-    attempts += [("10.0.2.3", name, 401) for name in accounts] + [("10.0.2.3", "di", 500)]
+    """Two accounts are refused to three addresses, one to two. One is used in two countries."""
+    accounts = [None, "", "-", "ann", "ann", "Ann"]
+    refusals = [("10.0.2.2", 401), ("10.0.2.3", 403), ("10.0.2.4", 401)]
+    attempts = [(ip, name, status) for ip, status in refusals for name in accounts]
+    attempts += [(ip, "bo", status) for ip, status in refusals[:2] * 2 + [("10.0.2.4", 500)]]
     attempts += [(ip, "ann", 302) for ip in ("10.0.2.2", "10.0.2.1", "10.0.2.3", "2001:db8::7")]
     return [
         {
@@ -246,7 +247,8 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
         ),
         "geo_networks": _table(NETWORKS.items(), network=text, country=text),
         "geo_countries": _table(
-            [("Aland", "North"), ("B, Côte d'", "North"), ("Zed", "Unknown"), ("Void", "South")],
+            [("Aland", "North"), ("B, Côte d'", "North"), ("Zed", "Unknown"), ("Void", "South")]
+            + [("Unknown", "South")],
             country=text,
             continent=text,
         ),

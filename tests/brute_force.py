@@ -1,5 +1,6 @@
 """Slow and obvious Python versions of what the library computes on Spark."""
 
+import bisect
 import datetime as dt
 import ipaddress
 import json
@@ -122,3 +123,10 @@ def grouped(pairs):
     for key, value in pairs:
         groups[key].append(value)
     return groups
+
+
+def roc_area(positives, negatives):
+    """The share of pairs in which the positive has the higher score; ties count half."""
+    ordered = sorted(negatives)
+    wins = sum(bisect.bisect_left(ordered, s) + bisect.bisect_right(ordered, s) for s in positives)
+    return wins / 2 / (len(positives) * len(negatives))

@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from footfall.session import build_session
+from footfall.session import build_session, settings
 from tests import awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +41,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
+    return awkward_tables.write(tmp_path_factory.mktemp("awkward tables"))
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Helpers for building inputs and comparing results."""
 
-import contextlib
 import datetime as dt
 import math
 import random
@@ -59,21 +58,6 @@ def mutations(originals, alphabet, count):
     return texts
 
 
-@contextlib.contextmanager
-def settings(spark, changes: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _plain(value):
     """Instants as UTC clock times, and arrays and structs as tuples."""
     if isinstance(value, dt.datetime) and value.tzinfo:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from footfall.functions import addresses, arrays, numbers, text, times, uris
 from footfall.functions.json_records import first_value_records, whole_value_records
 from footfall.operators.networks import with_ranges
+from footfall.session import settings
 from footfall.sources.json_logs import record_type
 from footfall.sources.tables import local_table
 from tests import awkward_tables, brute_force
-from tests.support import MIDNIGHT, assert_rows, evaluate, mutations, settings, time_text
+from tests.support import MIDNIGHT, assert_rows, evaluate, mutations, time_text
 
 
 @pytest.fixture

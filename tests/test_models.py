@@ -1,6 +1,5 @@
 """The models on held-out data, and on small logs in which the answer is plain."""
 
-import bisect
 import random
 from collections import Counter
 from pathlib import Path
@@ -53,9 +52,8 @@ def test_the_classifier_beats_the_rate_rule_on_held_out_verdicts(spark, large_di
     scores = brute_force.grouped(
         (verdicts[ip]["is_bot"], score) for ip, split, score in scored if split == "test"
     )
-    bots, humans = scores[True], sorted(scores[False])
-    wins = sum(bisect.bisect_left(humans, s) + bisect.bisect_right(humans, s) for s in bots) / 2
-    area = wins / (len(bots) * len(humans))
+    bots, humans = scores[True], scores[False]
+    area = brute_force.roc_area(bots, humans)
     quality = spark.read.parquet(str(tmp_path / "quality"))
     reported = dict(rows_of(quality.select("method", "roc_area")))
     assert min(len(bots), len(humans)) >= 100
@@ -163,6 +161,18 @@ def test_planted_attackers_have_the_highest_anomaly_scores(spark):
     ]
 
 
+def test_anomaly_scores_find_held_out_bots_that_the_rate_rule_misses(spark, large_dir):
+    verdicts = {ip: row for ip, row in verdicts_of(large_dir).items() if row["label_id"] % 5 == 0}
+    hours = models.ip_anomaly_scores(spark, large_dir)
+    scores = brute_force.grouped(
+        (verdicts[ip]["is_bot"], score)
+        for ip, score, peak in rows_of(hours.groupBy("ip").max("anomaly_score", "peak_count"))
+        if ip in verdicts and peak < 10
+    )
+    assert min(len(scores[True]), len(scores[False])) >= 100
+    assert brute_force.roc_area(scores[True], scores[False]) >= 0.85
+
+
 def test_every_address_and_hour_has_a_finite_anomaly_score(spark, either_dir):
     log = brute_force.attributed(table_rows(either_dir, "access_log"))
     expected = Counter((row["ip"], instant(row["second"] // 3600 * 3600)) for row in log)

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from footfall.operators.components import connected_components
 from footfall.operators.distinct import count_requests, with_copies
 from footfall.operators.folds import subtraction_folds
+from footfall.operators.intervals import FOREVER, with_interval
 from footfall.operators.lookup import Lookup
 from footfall.operators.pagerank import page_rank
 from footfall.operators.ranking import rank_all
 from footfall.operators.sketches import CountMin, frequent_values
 from footfall.operators.spans import merge_spans
+from footfall.session import settings
 from footfall.sources.tables import local_table
 from tests import brute_force
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 EDGES = "source string, target string"
 
@@ -63,6 +65,27 @@ def test_copies_count_once_over_the_whole_range_of_ids(spark):
     assert_rows(count_requests(log, ["key"], F.col("value")), expected)
 
 
+def test_intervals_of_every_length_hold_their_points(spark, either_plan):
+    rng = random.Random(11)
+    lengths = [(1 << rng.randrange(24)) + rng.choice([-1, 0, 1]) for _ in range(400)]
+    borders = [*itertools.accumulate(lengths, initial=-(10**8)), FOREVER]
+    intervals = [(rng.choice("aab"), *ends) for ends in itertools.pairwise(borders)]
+    points = {(key, at + step) for key in "abc" for at in borders[:-1] for step in (-1, 0, 1)}
+    found = with_interval(
+        local_table(spark, points, "key string, at bigint"),
+        "at",
+        local_table(spark, intervals, "key string, start bigint, end bigint"),
+        ["key"],
+    )
+    assert_rows(
+        found.groupBy("key", "at").agg(F.collect_list("start")),
+        [
+            (key, at, [start for k, start, end in intervals if k == key and start <= at < end])
+            for key, at in points
+        ],
+    )
+
+
 def test_rank_all(spark, either_plan):
     rng = random.Random(3)
     counts = [(name, rng.choice([1, 1, 1, rng.randrange(50)])) for name in map(str, range(2000))]

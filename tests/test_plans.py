@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
 from footfall.functions.times import DAY, LOG_TIME_FORMAT
+from footfall.session import settings
 from footfall.sources.tables import read_table, table_path
-from tests.support import MIDNIGHT, settings
+from tests.support import MIDNIGHT
 
 
 def plan_of(frame) -> str:
@@ -89,7 +90,12 @@ def test_scans_read_only_what_is_needed(spark, awkward_dir, name, columns, pushe
 
 
 @pytest.mark.parametrize(
-    ("name", "parser"), [("bot_episodes", "gettimestamp("), ("log_exports_reconcile", "from_json(")]
+    ("name", "parser"),
+    [
+        ("bot_episodes", "gettimestamp("),
+        ("log_exports_reconcile", "from_json(StructField(ip"),
+        ("log_exports_reconcile", "from_json(StructField(values"),
+    ],
 )
 def test_a_filter_does_not_repeat_the_parser_before_it(spark, awkward_dir, name, parser):
     assert plan_of(QUERIES[name](spark, awkward_dir)).count(parser) == 1
