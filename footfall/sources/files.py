@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.sources.tables import SCHEMAS
 
@@ -38,7 +39,7 @@ def read_networks(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, column: str = "raw_line") -> DataFrame:
     """The lines of the text files that are in a folder or arrive in it later."""
-    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(folder).toDF(column)
+    return file_stream(spark, FILES_PER_BATCH).text(folder).toDF(column)
 
 
 def stream_table(
@@ -48,5 +49,10 @@ def stream_table(
 
     They have the schema of the input table with that ``name``.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(SCHEMAS[name]).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files of any age. Spark's default skips those that are a week late."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

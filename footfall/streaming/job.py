@@ -78,8 +78,11 @@ class StreamJob(abc.ABC):
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table includes the batch already."""
-    return table.progress.get("batch", -1) >= batch_id
+    """Whether the table includes the batch already. Spark only ever repeats the latest one."""
+    latest = table.progress.get("batch", -1)
+    if latest > batch_id:
+        raise RuntimeError(f"{table.path} has batch {latest}: the stream's progress has been lost")
+    return latest == batch_id
 
 
 class ChangeLog:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources import filesystem
-from footfall.sources.files import FILES_PER_BATCH, stream_table
+from footfall.sources.files import FILES_PER_BATCH, file_stream, stream_table
 from footfall.sources.outputs import publish
 from footfall.sources.tables import read_table, table_path
 from footfall.streaming.job import StreamJob
@@ -46,7 +46,8 @@ def backfill(
     table = read_table(spark, data_dir, name)
     share = len(table.inputFiles()) // DELIVERIES
     stored = filesystem.children(spark, job.path)
-    if "replay" in stored or not (share or "progress" in stored):
+    is_replay = "replay" in stored if stored else share == 0
+    if is_replay:
         replay(table, job, delivery(table), columns)
     else:
         files_per_batch = min(max(share, 1), FILES_PER_BATCH)
@@ -71,7 +72,7 @@ def replay(
         publish(rows, waiting, partition_by=["delivery"], maxRecordsPerFile=file_rows)
     filesystem.make_folder(spark, inbox)
     numbers = [int(name.removeprefix("delivery=")) for name in filesystem.children(spark, waiting)]
-    reader = spark.readStream.schema(rows.drop("delivery").schema)
+    reader = file_stream(spark).schema(rows.drop("delivery").schema)
     query = job.start(reader.parquet(inbox, recursiveFileLookup=True), interval="0 seconds")
     try:
         query.processAllAvailable()

@@ -6,7 +6,7 @@ gaps AS (
     FROM (SELECT DISTINCT * FROM attributed)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY ip, user_agent ORDER BY second)
+    SELECT *, sum(if(gap > 1800, 1, 0)) OVER (PARTITION BY ip, user_agent ORDER BY second)
         AS visit
     FROM gaps
 )

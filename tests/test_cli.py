@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 
 import pytest
 
@@ -161,6 +162,15 @@ def test_watch_a_folder_of_text_logs(spark, footfall, tmp_path):
     assert sorted(cells(printed)) == [("a", "2"), ("first", "1"), ("second", "1")]
 
 
+def test_a_very_old_file_that_arrives_late_is_counted(footfall, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, modified in (("new", MIDNIGHT), ("old", MIDNIGHT - 400 * 86400)):
+        (tmp_path / "in" / name).write_text("a GET\n")
+        os.utime(tmp_path / "in" / name, (modified, modified))
+        footfall("watch", "address-counts", tmp_path / "in", tmp_path / "out")
+    assert cells(footfall("read", "address-counts", tmp_path / "out")) == [("a", "2")]
+
+
 @pytest.mark.parametrize("job", cli.STREAMS)
 def test_reading_tells_an_empty_result_from_a_wrong_path(footfall, tmp_path, job):
     assert cells(footfall("read", job, tmp_path)) == []
