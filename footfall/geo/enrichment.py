@@ -71,7 +71,9 @@ def _prepare_search(index: NetworkIndex) -> Callable[[pa.Array], pa.Array]:
     need this package installed.
     """
     if not index.ranges.is_small:
-        raise NetworkDataError(f"the network data is larger than {BROADCAST_SETTING}")
+        raise NetworkDataError(
+            f"the network data, {index.ranges.size} bytes, is larger than {BROADCAST_SETTING}"
+        )
     ranges = index.ranges.rows
     shared = ranges.sparkSession.sparkContext.broadcast(_stretches(ranges))
     grammar = re.compile(ADDRESS_GRAMMAR.encode())

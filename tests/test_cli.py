@@ -3,6 +3,9 @@
 import csv
 import json
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -201,3 +204,11 @@ def test_run_and_save_a_query(spark, footfall, awkward_dir, tmp_path):
     assert len(cells(footfall("query", "bot_episodes", awkward_dir, *options))) == 2
     expected = rows_of(QUERIES["bot_episodes"](spark, awkward_dir, threshold=5))
     assert_rows(spark.read.parquet(str(saved)), expected)
+
+
+def test_a_wrong_path_ends_the_program_with_one_line(tmp_path):
+    command = [sys.executable, "-m", "footfall", "count-words", str(tmp_path / "missing")]
+    package_parent = Path(cli.__file__).parent.parent
+    ended = subprocess.run(command, cwd=package_parent, capture_output=True, text=True, timeout=300)
+    assert ended.returncode == 1 and "Traceback" not in ended.stderr
+    assert ended.stderr.splitlines()[-1].startswith("footfall: [PATH_NOT_FOUND]")
