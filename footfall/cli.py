@@ -1,6 +1,7 @@
 """The command line. Each command is a function whose parameters become its arguments."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -58,6 +59,7 @@ _INPUT_ERRORS = (
 )
 
 _HELP = {
+    "before": "leave this UTC date (YYYY-MM-DD) and later ones for a run when they are complete",
     "data_dir": "folder that holds the input tables",
     "inbox": "folder into which complete files are moved",
     "interval": "time between batches, such as '1 minute'; without it, catch up and stop",
@@ -80,12 +82,15 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+_ARGUMENT_TYPES = {int: _positive, dt.date | None: dt.date.fromisoformat}
+
+
 def _add_command(commands, name: str, function: Callable) -> None:
     summary, signature = inspect.getdoc(function).replace("`", ""), inspect.signature(function)
     parser = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
     parser.set_defaults(function=function)
     for parameter in list(signature.parameters.values())[1:]:
-        kind = _positive if parameter.annotation is int else str
+        kind = _ARGUMENT_TYPES.get(parameter.annotation, str)
         text = _HELP[parameter.name]
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=kind, help=text)

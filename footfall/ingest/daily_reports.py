@@ -1,5 +1,7 @@
 """The address, bot and country reports of every day, in a run that can be resumed."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +38,19 @@ class DailyReports:
         """The ledger: each finished report's rows, the sum of their counts, and its time."""
         return read_if_present(self.spark, f"{self.path}/finished", _LEDGER)
 
-    def run(self, log: DataFrame, index: NetworkIndex) -> None:
-        """Write the missing reports of all dates in ``log``, from one pass over it."""
+    def run(self, log: DataFrame, index: NetworkIndex, before: dt.date | None = None) -> None:
+        """Write the missing reports of all dates in ``log``, from one pass over it.
+
+        A finished report is final. While the log is still growing, give as ``before`` the first
+        date that may be incomplete.
+        """
         date = F.col("log_date").cast("string")
         ledger = self.finished().groupBy("report").agg(F.collect_set(date)).collect()
         entered = {report: set(dict(ledger).get(report, ())) for report in REPORTS}
         complete = list(set.intersection(*entered.values()))
         pending = timed(log).withColumn("log_date", utc_date(F.col("second")))
+        if before is not None:
+            pending = pending.where(F.col("log_date") < before)
         counts, measured = materialize_measured(
             _address_counts(pending.where(~date.isin(complete))), dates=F.collect_set(date)
         )

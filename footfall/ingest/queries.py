@@ -1,5 +1,7 @@
 """Loads and audits over a data folder."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,25 +72,29 @@ def access_log_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.read().select("request_id", "ip", "request_time", "log_date", "outcome", "copies")
 
 
-def ip_counts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ip_counts_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, before: dt.date | None = None
+) -> DataFrame:
     """Merge each day's arrivals into a stored table of daily counts by address.
 
     Late rows raise the counts of earlier dates. The table records which days of arrivals it
     includes, so a rerun applies only the others.
     """
     counts = DailyAddressCounts(spark, output or work_folder(spark, "address-counts"))
-    counts.catch_up(read_log(spark, data_dir))
+    counts.catch_up(read_log(spark, data_dir), before)
     return counts.read()
 
 
-def daily_reports_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_reports_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, before: dt.date | None = None
+) -> DataFrame:
     """Write every day's missing address, bot and country reports, and return their ledger.
 
     A report appears all at once in a folder for its date, and a run that was stopped goes on with
     the missing ones. The command ``daily-reports`` takes the paths one by one.
     """
     reports = DailyReports(spark, output or work_folder(spark, "daily-reports"))
-    reports.run(read_log(spark, data_dir), read_index(spark, data_dir))
+    reports.run(read_log(spark, data_dir), read_index(spark, data_dir), before)
     return reports.finished()
 
 

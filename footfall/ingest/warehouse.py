@@ -1,5 +1,7 @@
 """Stored tables that are fed from the collected log, and can be fed again without harm."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,11 +78,16 @@ class DailyAddressCounts:
         """The arrival dates that the table includes."""
         return self.table.progress.get("batches", [])
 
-    def catch_up(self, log: DataFrame) -> None:
-        """Apply each batch of ``log`` that is not applied yet. The log is read once for all."""
+    def catch_up(self, log: DataFrame, before: dt.date | None = None) -> None:
+        """Apply each batch of ``log`` that is not applied yet. The log is read once for all.
+
+        While the log is still growing, give as ``before`` the date on which rows are arriving.
+        """
         batch = F.col("batch")
         arrival = utc_date(F.unix_seconds("received_at")).cast("string")
         pending = log.withColumn("batch", arrival).where(~batch.isin(self.applied))
+        if before is not None:
+            pending = pending.where(batch < before.isoformat())
         keys = ["batch", "log_date", "ip"]
         counts = count_requests(dated(pending), keys, F.col("request_time")).withColumnsRenamed(
             {"first": "first_seen", "last": "last_seen"}

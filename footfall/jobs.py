@@ -1,5 +1,7 @@
 """The jobs that read raw files straight from a path and print their answer."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +99,12 @@ def load_text_log(spark: SparkSession, log: str, output: str) -> None:
     _print_outcome(parsing.load_text_lines(read_lines(spark, log), output))
 
 
-def write_daily_reports(spark: SparkSession, log: str, networks: str, output: str) -> None:
+def write_daily_reports(
+    spark: SparkSession, log: str, networks: str, output: str, before: dt.date | None = None
+) -> None:
     """Write the missing daily reports of a collected log in Parquet, and print how many exist."""
     reports = DailyReports(spark, output)
-    reports.run(spark.read.parquet(log), NetworkIndex(read_networks(spark, networks)))
+    reports.run(spark.read.parquet(log), NetworkIndex(read_networks(spark, networks)), before)
     print(f"finished reports: {reports.finished().count()}")
 
 

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -69,12 +70,21 @@ def _plain(value):
     return value
 
 
+def _records(table: pa.Table) -> list[dict]:
+    """Dropping the zones first gives UTC clock times, and is far quicker than converting them."""
+    fields = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
+    return table.cast(pa.schema(fields)).to_pylist()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
-    return [_plain(row) for row in frame.toArrow().to_pylist()]
+    return [_plain(row) for row in _records(frame.toArrow())]
 
 
-def table_rows(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+def table_rows(data_dir: str, name: str, columns: list[str] | None = None) -> list[dict]:
+    return _records(pq.read_table(f"{data_dir}/{name}.parquet", columns=columns))
 
 
 def evaluate(spark, values: list, data_type: str, expression) -> list:

@@ -154,6 +154,15 @@ def test_daily_reports(spark, footfall, files, awkward_dir, tmp_path):
     assert printed == [f"finished reports: {3 * dates}"]
 
 
+def test_arguments_are_typed_and_checked():
+    parse = cli.build_parser().parse_args
+    arguments = parse(["daily-reports", "log", "networks", "out", "--before", "2025-10-26"])
+    assert arguments.before.isoformat() == "2025-10-26"
+    for wrong in (["count-words", "text", "--limit", "0"], ["query", "no_such_query", "data"]):
+        with pytest.raises(SystemExit):
+            parse(wrong)
+
+
 def test_watch_a_folder_of_text_logs(spark, footfall, tmp_path):
     (tmp_path / "in").mkdir()
     for name in ("first", "second"):

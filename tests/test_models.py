@@ -25,7 +25,7 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="module")
 def large_log(large_dir):
-    return brute_force.timed(table_rows(large_dir, "access_log"))
+    return brute_force.timed(table_rows(large_dir, "access_log", ["web_host", "time_text"]))
 
 
 def verdicts_of(data_dir):
@@ -85,7 +85,7 @@ def test_the_classifier_with_one_kind_of_verdict(spark, awkward_dir, tmp_path, v
 def test_clusters_are_tight_and_can_be_reloaded(spark, data_root, size, tmp_path):
     data_dir = str(data_root / size)
     result = models.ip_behaviour_clusters(spark, data_dir, str(tmp_path))
-    log = brute_force.attributed(table_rows(data_dir, "access_log"))
+    log = brute_force.attributed(table_rows(data_dir, "access_log", ["ip", "time_text", "status"]))
     profiles = [
         (
             ip,

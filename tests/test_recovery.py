@@ -12,7 +12,8 @@ from footfall.ingest.warehouse import DailyAddressCounts, RequestStore
 from footfall.sources import filesystem
 from footfall.sources.access_log import read_log
 from footfall.sources.outputs import DailyTable
-from tests.support import assert_rows, run_sql
+from footfall.sources.tables import SCHEMAS, local_table, table_path
+from tests.support import MIDNIGHT, assert_rows, instant, log_of, request, run_sql
 
 
 class Stop(Exception):
@@ -111,6 +112,25 @@ def test_resumed_daily_reports_leave_finished_ones_alone(spark, awkward_dir, tmp
     assert files() == complete
 
 
+@pytest.mark.parametrize("name", ["daily_reports_run", "ip_counts_upsert"])
+def test_an_incomplete_day_is_left_for_a_later_run(spark, tmp_path, side_by_side, name):
+    requests = [request("a", MIDNIGHT + step) for step in (-1, 0, 1)]
+    for folder, rows in (("morning", requests[:2]), ("evening", requests)):
+        log_of(spark, rows).write.parquet(table_path(str(tmp_path / folder), "access_log"))
+        networks = local_table(spark, [("10.0.0.0/8", "A")], SCHEMAS["geo_networks"])
+        networks.write.parquet(table_path(str(tmp_path / folder), "geo_networks"))
+    yesterday, today = (instant(second).date() for second in (MIDNIGHT - 1, MIDNIGHT))
+
+    def check(name):
+        output = str(tmp_path / name)
+        QUERIES[name](spark, str(tmp_path / "morning"), output, before=today)
+        result = QUERIES[name](spark, str(tmp_path / "evening"), output)
+        count = "request_sum" if name == "daily_reports_run" else "request_count"
+        assert_rows(result.groupBy("log_date").max(count), [(yesterday, 1), (today, 2)])
+
+    side_by_side(check)
+
+
 def test_overlapping_loads_store_each_request_once(spark, awkward_dir, tmp_path):
     log, store = read_log(spark, awkward_dir), RequestStore(spark, str(tmp_path))
     store.load(log.where(F.col("request_id") % 3 == 0))
