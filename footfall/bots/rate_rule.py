@@ -15,6 +15,7 @@ from footfall.operators.ranking import top
 from footfall.operators.spans import merge_spans
 from footfall.sources.access_log import attributed
 
+# The requests in a minute that make an address suspect, and the length of the list of suspects.
 THRESHOLD = 10
 TOP_SUSPECTS = 100
 

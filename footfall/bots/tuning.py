@@ -33,6 +33,7 @@ def threshold_sweep(log: DataFrame, labels: DataFrame, highest: int = 60) -> Dat
         .agg(F.least(F.max("request_count"), F.lit(highest)).alias("peak"))
     )
     histogram = peaks.join(latest_verdicts(labels), "ip").groupBy(peak, is_bot).count()
+    # One row that counts nobody keeps all thresholds in the result if no address has a verdict.
     nobody = local_table(log.sparkSession, [(0, False, 0)], histogram.schema.toDDL())
     is_flagged = peak >= F.col("threshold")
     cells = {

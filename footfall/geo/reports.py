@@ -13,6 +13,7 @@ from footfall.sources.access_log import attributed
 from footfall.sources.tables import local_table
 from footfall.traffic.clients import requests_per_address
 
+# The length of the country ranking.
 TOP_COUNTRIES = 100
 
 

@@ -13,7 +13,7 @@ from footfall.operators.ranking import largest_first, top_per_group
 from footfall.plans.workspace import materialize_measured
 from footfall.sources import filesystem
 from footfall.sources.access_log import timed
-from footfall.sources.outputs import read_if_present, staging_path
+from footfall.sources.outputs import STAGING, read_if_present
 from footfall.sources.tables import local_table
 from footfall.traffic.clients import TOP_ADDRESSES
 
@@ -64,15 +64,18 @@ class DailyReports:
         folder = f"{self.path}/{report}"
         present = set(filesystem.children(self.spark, folder))
         absent = [date for date in dates if f"log_date={date}" not in present]
-        staged = staging_path(self.path)
+        staged = filesystem.OwnFolder(self.spark, self.path, STAGING)
         wanted = rows.where(F.col("log_date").cast("string").isin(absent))
-        wanted.write.parquet(staged, partitionBy="log_date")
+        wanted.write.parquet(staged.path, partitionBy="log_date")
         for date in absent:
             name = f"log_date={date}"
-            filesystem.make_folder(self.spark, f"{staged}/{name}")
-            filesystem.move(self.spark, f"{staged}/{name}", f"{folder}/{name}")
+            # A report without rows has no folder yet.
+            filesystem.make_folder(self.spark, f"{staged.path}/{name}")
+            filesystem.move(self.spark, f"{staged.path}/{name}", f"{folder}/{name}")
+        staged.remove()
 
     def _enter(self, report: str, dates: list[str]) -> None:
+        """Add ledger rows from what is stored, which an earlier run may have written."""
         schema = "log_date string, request_count bigint"
         stored = read_if_present(self.spark, f"{self.path}/{report}", schema)
         empty = local_table(self.spark, [(date, None) for date in dates], schema)

@@ -39,6 +39,7 @@ def connected_components(edges: DataFrame, chunk_rows: int = 500_000) -> DataFra
             break
         edges = _contract(roots, merges[-1])
 
+    # Follow the merges back, from the last and smallest graph to the original vertices.
     labels = merges.pop()
     while merges:
         earlier = merges.pop().rows.toDF("member", "vertex")
@@ -71,6 +72,7 @@ def _finder(chunk_rows: int) -> Callable[[Batches], Batches]:
         ranks[codes] = np.concatenate([chunk["source_rank"], chunk["target_rank"]])
         by_rank = np.argsort(ranks)
         pairs = np.argsort(by_rank)[codes].reshape(2, -1)
+        # Union-find on whole arrays: hook each root under a smaller neighbour, then flatten.
         parent = np.arange(len(ranks))
         while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
             np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))

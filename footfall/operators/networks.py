@@ -8,6 +8,7 @@ from footfall.operators.lookup import Lookup, row_bytes
 from footfall.plans.evaluation import once
 from footfall.plans.workspace import materialize, materialize_measured
 
+# The country of an address that is invalid or lies in no network.
 UNKNOWN = "Unknown"
 
 _CIDR_SHAPE = r"\A[^/]++/\d{1,3}\z"

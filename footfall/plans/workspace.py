@@ -2,11 +2,12 @@
 
 import functools
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from footfall.sources.filesystem import unused_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for the output of one run."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark), name)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

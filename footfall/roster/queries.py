@@ -10,6 +10,9 @@ from footfall.functions.text import label
 from footfall.plans.evaluation import once
 from footfall.sources.tables import read_table
 
+# The lowest score of each grade and verdict, and what is given below them all.
+GRADES, LOWEST_GRADE = {"A": 90, "B": 80}, "C"
+VERDICTS, LOWEST_VERDICT = {"Good": 80}, "Needs Improvement"
 # What is shown for a missing name and a missing nickname (Korean for "anonymous").
 DEFAULT_NAME = "Unknown"
 DEFAULT_NICKNAME = "익명"
@@ -28,8 +31,8 @@ def score_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return _learners(spark, data_dir).select(
         "learner_id",
         score,
-        numbers.band(score, {"A": 90, "B": 80}, "C").alias("grade"),
-        numbers.band(score, {"Good": 80}, "Needs Improvement").alias("verdict"),
+        numbers.band(score, GRADES, LOWEST_GRADE).alias("grade"),
+        numbers.band(score, VERDICTS, LOWEST_VERDICT).alias("verdict"),
     )
 
 

@@ -1,5 +1,8 @@
 """Small operations on any path that Spark can read, through Hadoop's file system classes."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,12 +55,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder and all that is in it. Only for folders that the caller has made itself."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -76,3 +73,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def unused_path(parent: str, prefix: str) -> str:
+    """A path in ``parent`` with a random name, which nothing has been written to yet."""
+    return posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+
+
+class OwnFolder:
+    """An `unused_path` to write to. Only such a folder can be removed, so no other is at risk."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = unused_path(parent, prefix)
+        self.name = posixpath.basename(self.path)
+        self._system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._system.delete(self._location, True)

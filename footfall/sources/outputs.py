@@ -2,7 +2,6 @@
 
 import logging
 import posixpath
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,11 +15,8 @@ logger = logging.getLogger(__name__)
 
 # Spark's name for the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def staging_path(folder: str) -> str:
-    """An unused path inside ``folder`` that readers of the folder ignore."""
-    return posixpath.join(folder, f"_staging-{uuid.uuid4().hex}")
+# The start of the name of anything that is still being written. Readers skip such names.
+STAGING = "_staging"
 
 
 def publish(
@@ -38,7 +34,7 @@ def publish(
     spark = frame.sparkSession
     if filesystem.exists(spark, path):
         raise FileExistsError(f"the output already exists: {path}")
-    staged = staging_path(posixpath.dirname(path.rstrip("/")))
+    staged = filesystem.unused_path(posixpath.dirname(path.rstrip("/")), STAGING)
     frame.write.save(staged, file_format, partitionBy=list(partition_by) or None, **write_options)
     filesystem.move(spark, staged, path)
     logger.info("wrote %s", path)

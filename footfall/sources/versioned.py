@@ -3,7 +3,6 @@
 import json
 import logging
 import posixpath
-import uuid
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources import filesystem
-from footfall.sources.outputs import staging_path
+from footfall.sources.outputs import STAGING
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +45,7 @@ class VersionedTable:
         self.partition = F.coalesce(value, F.lit("none"))
         self.retained_versions = retained_versions
         # Each folder that this object has written, with the last version that lists it.
-        self._own_folders: dict[str, int] = {}
+        self._own_folders: dict[filesystem.OwnFolder, int] = {}
         self._version = 0
         self._state: dict[str, Any] = {"folders": [], "progress": {}}
         for name in filesystem.children(spark, f"{path}/versions")[-1:]:
@@ -119,12 +118,12 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, kept: list[str], progress: Progress) -> None:
         version = self._version + 1
-        folder = f"data/{version:012d}-{uuid.uuid4().hex}"
-        labelled = rows.withColumn("part", self.partition)
-        labelled.write.parquet(f"{self.path}/{folder}", partitionBy="part")
-        written = filesystem.children(self.spark, f"{self.path}/{folder}")
-        state = {"folders": kept + [f"{folder}/{name}" for name in written], "progress": progress}
-        draft = staging_path(f"{self.path}/versions")
+        folder = filesystem.OwnFolder(self.spark, f"{self.path}/data", f"{version:012d}")
+        rows.withColumn("part", self.partition).write.parquet(folder.path, partitionBy="part")
+        parts = filesystem.children(self.spark, folder.path)
+        written = [f"data/{folder.name}/{part}" for part in parts]
+        state = {"folders": kept + written, "progress": progress}
+        draft = filesystem.unused_path(f"{self.path}/versions", STAGING)
         filesystem.write_text(self.spark, draft, json.dumps(state, indent=1))
         filesystem.move(self.spark, draft, self._version_file(version))
         self._version, self._state = version, state
@@ -135,10 +134,10 @@ class VersionedTable:
     def _remove_expired_folders(self) -> None:
         listed = set(map(posixpath.dirname, self._state["folders"]))
         for folder, last_listed in list(self._own_folders.items()):
-            if folder in listed:
+            if f"data/{folder.name}" in listed:
                 self._own_folders[folder] = self._version
             elif last_listed <= self._version - self.retained_versions:
-                filesystem.remove(self.spark, f"{self.path}/{folder}")
+                folder.remove()
                 del self._own_folders[folder]
 
 

@@ -12,6 +12,7 @@ from footfall.functions.uris import decode_ascii, query_parameter
 from footfall.operators.ranking import largest_first, top, top_per_group
 from footfall.plans.evaluation import once
 
+# The length of a word ranking.
 TOP_WORDS = 50
 
 

@@ -10,6 +10,7 @@ from footfall.operators.distinct import count_requests
 from footfall.operators.ranking import rank_all, top
 from footfall.sources.access_log import attributed
 
+# The length of the address ranking.
 TOP_ADDRESSES = 50
 
 

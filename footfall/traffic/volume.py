@@ -68,6 +68,7 @@ def largest_requests(log: DataFrame, limit: int = 100) -> DataFrame:
     largest = top(
         each_once(large, "ip", "uri", "status", "bytes_sent"), limit, "bytes_sent", "request_id"
     )
+    # At most ``limit`` rows are left. Flipping a size's bits sorts it downwards without overflow.
     request = F.struct(F.bitwise_not(size), "request_id", "ip", "uri", "status", size)
     ranked = largest.agg(F.sort_array(F.collect_list(request)).alias("requests"))
     return ranked.select(F.posexplode("requests").alias("before", "request")).select(
