@@ -1,5 +1,6 @@
 """The exact queries that plain SQL cannot state, against slow Python versions."""
 
+import json
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from footfall.ingest import audits, parsing
 from footfall.sources.tables import SCHEMAS, local_table
 from footfall.traffic import queries as traffic
 from tests import brute_force
-from tests.support import MIDNIGHT, assert_rows, instant, log_of, request, table_rows
+from tests.support import MIDNIGHT, assert_rows, instant, log_of, mutations, request, table_rows
 
 
 def excess_rows(requests, **allowance):
@@ -84,3 +85,23 @@ def test_a_json_field_of_the_wrong_type_spoils_only_itself(spark):
         records.select("ip", "http_method", "uri", "status", "bytes_sent", "is_corrupt"),
         [(None, None, "/", None, 12, False)],
     )
+
+
+def test_typed_records_of_damaged_json_lines(spark):
+    # The record and all its corrupted copies are made up for the test.
+    record = {"ip": "a\\", "status": 200, "uri": "/é", "x": [1, True], "bytes": 2**62}
+    lines = mutations([json.dumps(record), json.dumps([record])], '{}[]",:\\ -.e01\t', 20_000)
+
+    def typed(value, kind, bits=None):
+        fits = type(value) is kind and (bits is None or -(2**bits) <= value < 2**bits)
+        return value if fits else None
+
+    expected = []
+    for line_id, line in enumerate(lines):
+        objects = brute_force.json_objects(line)
+        for item in [{}] if objects is None else objects:
+            numbers = typed(item.get("status"), int, 31), typed(item.get("bytes"), int, 63)
+            expected.append((line_id, typed(item.get("ip"), str), *numbers, objects is None))
+    table = local_table(spark, enumerate(lines), SCHEMAS["log_json_lines"]).repartition(4)
+    records = parsing.json_line_records(table)
+    assert_rows(records.select("line_id", "ip", "status", "bytes_sent", "is_corrupt"), expected)
