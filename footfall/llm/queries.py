@@ -1,19 +1,73 @@
 """Each corpus operator applied to the whole tables of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.hyperplanes import near_duplicate_vectors
 from footfall.llm.language import train_language_model, with_language
+from footfall.llm.minhash import MinHash, near_duplicates
 from footfall.llm.mixing import plan_mixture, repeating_weights
+from footfall.llm.neighbours import nearest_neighbours
+from footfall.llm.packing import pack_pieces
+from footfall.llm.repeats import remove_repeats
 from footfall.llm.sharding import assign_shards, write_shards
 from footfall.llm.tables import read_corpus_table
+from footfall.llm.tokens import tokenize_pieces
+from footfall.llm.toxicity import train_toxicity_model, with_toxicity
 from footfall.llm.web_archive import archive_pages, base32_sha1, restore_pages
 from footfall.plans.workspace import work_folder
 
+TOXIC_FROM = 0.7
+SEQUENCE_TOKENS = 2048
+TOKENIZER_FILE = "word_bpe_49k.json"
+
 # What a stored document takes besides its text.
 _ROW_OVERHEAD_BYTES = 16
 
 
+def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0, k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, 3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return with_toxicity(documents, train_toxicity_model(documents, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def standard_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 2,048 tokens, and its checksum.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_pieces(documents, file, SEQUENCE_TOKENS, end_id=0, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `standard_packing` of all documents."""
+    return standard_packing(read_corpus_table(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and passages that occurred before, and what was cut."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select("doc_id", "text", cut.alias("removed_chars"), "removed")
+
+
 def standard_mixture(documents: DataFrame) -> DataFrame:
     """The plan for 150% of the corpus, with sources weighted 3, 1, 2 in turn, in two epochs."""
     return plan_mixture(documents, repeating_weights([3, 1, 2]), share=1.5, max_epochs=2)
@@ -69,6 +123,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     return pages.select("page_id", "content.*", "record_type", "refers_to")
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share at least 80% of their word pairs."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates(documents, MinHash(shingle_words=2, threshold=0.8))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of equally labelled embeddings with a cosine of at least 0.98."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, threshold=0.98, within="label")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -1,12 +1,16 @@
 """The corpus tables, and intermediate tables that are joined back to them."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from footfall.operators.lookup import Lookup
 from footfall.plans.parallelism import spread
-from footfall.plans.workspace import materialize_measured
+from footfall.plans.workspace import materialize_measured, shared_folder
+from footfall.sources.filesystem import OwnFolder
 from footfall.sources.tables import table_path
 
 SCHEMAS = {
@@ -38,6 +42,22 @@ def counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return rows, measured["rows"]
 
 
+@contextlib.contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` as a Parquet table in the shared folder, for the length of a ``with`` block.
+
+    Many narrow rows take far less room and time this way than in a checkpoint. Whatever is to
+    outlast the block must be checkpointed inside it.
+    """
+    spark = frame.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    try:
+        frame.write.parquet(folder.path, compression="zstd")
+        yield spark.read.schema(frame.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
