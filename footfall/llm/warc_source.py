@@ -1,6 +1,7 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``, as a Python data source.
 
-Paths are opened by PyArrow, so they may be on a shared mount, HDFS or an object store.
+Paths are opened by PyArrow, so they may be on a shared mount, HDFS or an object store. When you
+use the format without `read_warc`, load the path anew for each different filter.
 """
 
 import heapq
@@ -13,12 +14,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import Batches
 from footfall.llm.warc_format import encode_record, read_records, split_http
+from footfall.plans.evaluation import once
 
 # The header field behind each text column.
 HEADER_COLUMNS = {
@@ -58,17 +61,23 @@ _ROW_BYTES = 1 << 10
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES)
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMN_TYPES),
+    where: Column | str = "true",
 ) -> DataFrame:
     """The records of a WARC file, or of the files under a folder whose names are not hidden.
 
-    Filters on header columns are applied before a record's block is touched. If ``columns`` has
-    neither ``payload`` nor ``http_head``, no block is decoded at all. A missing header field is
-    null, an empty file or folder has no rows, and a damaged file fails the job with its name.
+    What ``where`` asks of header columns is tested before a record's block is touched. If
+    ``columns`` has neither ``payload`` nor ``http_head``, no block is decoded at all. A missing
+    header field is null, an empty file or folder has no rows, and a damaged file fails the job.
     """
     _register(spark)
     reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
-    return reader.schema(_schema(columns)).load(path)
+    records = reader.schema(_schema(columns)).load(path).where(where)
+    # Spark 4.1 lets all scans of one loaded source share the filters that were pushed down last.
+    # Later filters stop here, so that every use of the result pushes down the same ones.
+    return records.select(once(F.struct("*")).alias("record")).select("record.*")
 
 
 def write_warc(records: DataFrame, folder: str) -> None:

@@ -84,16 +84,11 @@ def restore_pages(
         "record_type",
     ]
     headers = ["record_type", "record_id", "target_uri", "refers_to", "other_headers"]
-    responses = materialize(
-        read_warc(spark, folder, [*headers, "payload"])
-        .where("record_type = 'response'")
-        .select(*page, "record_id", extract(F.col("payload")).alias("content"))
-    )
-    revisits = materialize(
-        read_warc(spark, folder, headers)
-        .where("record_type = 'revisit'")
-        .select(*page, F.col("refers_to").alias("record_id"))
-    )
+    responses = read_warc(spark, folder, [*headers, "payload"], "record_type = 'response'")
+    content = extract(F.col("payload")).alias("content")
+    responses = materialize(responses.select(*page, "record_id", content))
+    revisits = read_warc(spark, folder, headers, "record_type = 'revisit'")
+    revisits = materialize(revisits.select(*page, F.col("refers_to").alias("record_id")))
     wanted = lookup(revisits.select("record_id").distinct())
     originals = materialize(
         wanted.join(responses, ["record_id"], "left_semi", hot=[])
