@@ -11,7 +11,6 @@ Of a toxic text, those are toxic that hold the words which best tell toxic texts
 
 import itertools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,47 +19,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bites, offsets_of, owners, reduce_rows, run_offsets
+from footfall.llm.arrays import binary_column, offsets_of, owners, ragged_bytes, reduce_rows, run_offsets
 from footfall.llm.string_kernel import KernelMachine, SubsequenceKernel
-from footfall.llm.words import WordCache, Words
+from footfall.llm.words import Indexed, Words, index_words
 
 # Longer runs of letters are judged in windows of this size that overlap by half.
 _WINDOW = 16
 _SPACED_LETTERS = 4
+_WORDS_AT_ONCE = 100_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 # The share of toxic texts among those that have an insult, which leaves room for wrong labels.
-_INSULT_PRECISION = 0.98
-_STEMS_PER_TEXT = 3
-_SIG = 1.0
+_INSULT_PRECISION = 0.9
+_STEMS_PER_TEXT = 5
 _MINING_ROUNDS = 3
 _MINED_PER_ROUND = 1000
 _COST = 30.0
-_DISGUISES = 4
-_DISGUISE_COST = 2.0
+_DISGUISES = 10
+_DISGUISE_COST = 5.0
 # The margin of a text without letters. Lower margins count as this one.
 _FLOOR = -1.0
+# The share of bad words beyond which more make no difference.
+_DENSE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the logistic curve that turns a text's highest margin into its score."""
+    """A machine, and the intercept and slope of a logistic curve for each of a text's `_signals`.
 
-    machine: KernelMachine | None
-    slope: float
-    intercept: float
+    ``doubtful`` are the first letters of bad words that clean texts use now and then. Those count
+    by their density, and any other bad word suffices alone. The higher curve gives the score.
+    """
 
-    def scores(self, texts: pa.Array, cache: WordCache | None = None) -> np.ndarray:
-        """From 0 to 1 for each whole text. One `new_cache` may serve many calls."""
-        margins = np.full(len(texts), _FLOOR)
-        if self.machine:
-            vocabulary, codes, offsets = _tokens(texts)
-            known = np.array((cache or self.new_cache())(vocabulary))
-            margins = reduce_rows(np.maximum, known[codes], offsets, _FLOOR)
-        return _logistic(self.slope * margins + self.intercept)
+    machine: KernelMachine | None
+    doubtful: list[str]
+    curves: np.ndarray
 
-    def new_cache(self) -> WordCache:
-        """Computes the margins of tokens and remembers them."""
-        return WordCache(lambda tokens: _judge(self.machine, _letters(pa.array(tokens)))[1].tolist())
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """From 0 to 1 for each whole text."""
+        words, tokens, offsets = _read(texts)
+        margins = np.full(len(words), _FLOOR, np.float32)
+        for start in range(0, len(words) if self.machine else 0, _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            _, margins[some] = _judge(self.machine, words[some])
+        signals = _signals((words, tokens, offsets), margins, self.doubtful)
+        by_worst, by_density = _logistic(self.curves[:, :1] + self.curves[:, 1:] * signals)
+        return np.maximum(by_worst, by_density * (signals[1] > 0))
 
 
 def train_toxicity_model(
@@ -69,7 +72,7 @@ def train_toxicity_model(
     sample_rows: int = 20_000,
     sample_bytes: int = 12 << 20,
     landmarks: int = 768,
-    decay: float = 0.6,
+    decay: float = 0.8,
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents or sentences whose ``doc_id`` has a label ``toxic``.
 
@@ -109,11 +112,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     @F.arrow_udf("double")
-    def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = model.new_cache()
-        for texts in columns:
-            parts = bites([pa.record_batch({"text": texts})], 2 << 20)
-            yield pa.array(np.concatenate([model.scores(part["text"], cache) for part in parts]))
+    def toxicity(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
 
     # Marked so that a later filter on the score does not compute it a second time.
     return documents.withColumn("score", toxicity.asNondeterministic()(F.make_valid_utf8("text")))
@@ -127,13 +127,14 @@ def fit_toxicity_model(
     insults = sample.telling_words()[: landmarks // 2]
     if not len(insults):
         toxic = int(is_toxic.sum())
-        return ToxicityModel(None, 0.0, min(0.0, math.log((toxic + 1) / (len(texts) - toxic + 1))))
+        odds = min((toxic + 1) / (len(texts) - toxic + 1), 1)
+        return ToxicityModel(None, [], np.array([[math.log(odds), 0]] * 2))
 
     positives = sample.words.take(insults).to_pylist()
     disguised = _disguise(positives)
     kernel = SubsequenceKernel(sample.words.take(sample.tokens[::16]).to_pylist() + positives, decay)
-    negatives, pieces = [], pc.utf8_slice_codeunits(sample.words, 0, _WINDOW).to_pylist()
-    margins = np.random.default_rng(0).random(len(pieces))
+    negatives, pieces = [], _beginnings(sample.words, _WINDOW).to_pylist()
+    margins = np.random.default_rng(0).random(len(pieces), np.float32)
     for _ in range(_MINING_ROUNDS):
         mined = (pieces[word] for word in sample.worst_of_clean_sentences(margins))
         known = {"", *positives, *negatives}
@@ -148,8 +149,13 @@ def fit_toxicity_model(
             np.repeat([_COST, _DISGUISE_COST, _COST], counts),
         )
         pieces, margins = _judge(machine, sample.words)
-    worst = reduce_rows(np.maximum, margins[sample.tokens], sample.text_offsets, _FLOOR)
-    return ToxicityModel(machine, *_calibrate(worst, is_toxic))
+
+    doubtful = sample.doubtful_beginnings(margins)
+    worst, density = _signals((sample.words, sample.tokens, sample.text_offsets), margins, doubtful)
+    # Each curve is fitted without the texts that only the other signal can explain.
+    cases = [(worst, (worst > 0) | (density == 0)), (density, worst <= 0)]
+    curves = [_platt_fit(signal[rows], is_toxic[rows]) for signal, rows in cases]
+    return ToxicityModel(machine, doubtful, np.array(curves))
 
 
 class _Sentences:
@@ -157,27 +163,27 @@ class _Sentences:
 
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray):
         self._is_toxic = is_toxic
-        spelled, tokens, lengths = [pa.array([], pa.string())], [np.zeros(0, np.int32)], [[]]
-        for part in bites([pa.record_batch({"text": texts})]):
-            vocabulary, codes, offsets = _tokens(part["text"])
-            tokens.append(codes + sum(map(len, spelled)))
-            spelled.append(vocabulary)
-            lengths.append(np.diff(offsets))
-        spelled, tokens = pa.concat_arrays(spelled), np.concatenate(tokens)
-        coded = _letters(spelled).dictionary_encode()
-        self.words, self.tokens = coded.dictionary, coded.indices.to_numpy()[tokens]
-        self.text_offsets = offsets_of(np.concatenate(lengths).astype(np.int64))
-        sentence_ends = np.flatnonzero(_matches(spelled, r"[.!?]\P{L}*$")[tokens]) + 1
+        self.words, self.tokens, self.text_offsets = _read(texts)
+        spelled, codes, _ = index_words(texts)
+        sentence_ends = np.flatnonzero(_matches(spelled, r"[.!?]\P{L}*$")[codes]) + 1
         self._offsets = np.union1d(self.text_offsets, sentence_ends)
 
     def worst_of_clean_sentences(self, margins: np.ndarray) -> np.ndarray:
         """The words that have the highest margin in some clean sentence, highest first."""
-        own = margins.astype(np.float32)[self.tokens]
+        own = margins[self.tokens]
         worst = np.repeat(reduce_rows(np.maximum, own, self._offsets), np.diff(self._offsets))
         is_clean = np.repeat(~self._is_toxic, np.diff(self.text_offsets))
         words = np.unique(self.tokens[is_clean & (own == worst)])
         return words[np.argsort(-margins[words], kind="stable")]
 
+    def doubtful_beginnings(self, margins: np.ndarray) -> list[str]:
+        """The first letters of the bad words that too many clean texts have to be sure insults."""
+        coded, is_bad = _beginnings(self.words).dictionary_encode(), (margins > 0)[self.tokens]
+        numbers = coded.indices.to_numpy()[self.tokens[is_bad]]
+        texts, numbers = _distinct_pairs(owners(self.text_offsets)[is_bad], numbers)
+        surplus = np.bincount(numbers, self._is_toxic[texts] - _INSULT_PRECISION)
+        return coded.dictionary.take(np.flatnonzero(surplus < 0)).to_pylist()
+
     def telling_words(self) -> np.ndarray:
         """The words that make sentences toxic, the most used first.
 
@@ -196,10 +202,13 @@ class _Sentences:
         own_evidence = np.bincount(words, by_text[texts], len(self.words))
         stems, evidence = np.arange(len(self.words)), own_evidence.copy()
         for length in _STEM_LENGTHS:
-            numbers = pc.utf8_slice_codeunits(self.words, 0, length).dictionary_encode().indices.to_numpy()
+            numbers = _beginnings(self.words, length).dictionary_encode().indices.to_numpy()
             holders, held = _distinct_pairs(texts, numbers[words])
             shared = np.bincount(held, by_text[holders], len(self.words))[numbers]
-            better = shared > evidence
+            # A stem must tell more than its best word alone, or that would drag in its neighbours.
+            best = np.zeros(len(self.words))
+            np.maximum.at(best, numbers, own_evidence)
+            better = (shared > evidence) & (shared > 1.5 * best[numbers])
             stems[better], evidence[better] = length * len(self.words) + numbers[better], shared[better]
 
         lengths = pc.utf8_length(self.words).to_numpy()
@@ -210,17 +219,19 @@ class _Sentences:
             ranked = words[start:end][np.argsort(-evidence[words[start:end]], kind="stable")]
             strong = ranked[evidence[ranked] > max(evidence[ranked[0]] / 2, 2.5 * ratios[1])]
             named.update(list(dict.fromkeys(stems[strong].tolist()))[:_STEMS_PER_TEXT])
-        is_significant = evidence > _SIG * math.log(len(self.words))
-        telling = np.flatnonzero(is_eligible & (is_significant | np.isin(stems, list(named))))
+        telling = np.flatnonzero(is_eligible & np.isin(stems, list(named)))
         return telling[np.argsort(-own_evidence[telling], kind="stable")]
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, and a ragged array of each text's indices into them.
+def _read(texts: pa.Array) -> Indexed:
+    """The words of the texts, with the disguises that need no model taken off."""
+    spelled, codes, offsets = index_words(texts, _join_spaced_letters)
+    coded = _letters(spelled).dictionary_encode()
+    return coded.dictionary, coded.indices.take(codes).to_numpy(), offsets
 
-    The last of several s p a c e d letters stands for all of them.
-    """
-    words = Words(texts)
+
+def _join_spaced_letters(words: Words) -> Indexed:
+    """Let the last of several s p a c e d letters stand for all of them."""
     vocabulary, codes = words.encode()
     singles = np.flatnonzero(_matches(vocabulary, r"^\P{L}*\p{L}\P{L}*$")[codes])
     # Neighbours in one text have the same distance to their rank among the single letters.
@@ -238,15 +249,23 @@ def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
 
 
 def _letters(tokens: pa.Array) -> pa.Array:
-    """Only the letters of each token, in lower case. An accent becomes an inserted symbol."""
+    """Only the letters of each token, in lower case and no more than two alike in a row.
+
+    An accent becomes an inserted symbol.
+    """
     plain = pc.utf8_lower(pc.utf8_normalize(tokens, "NFKD"))
-    return pc.replace_substring_regex(plain, r"[^\p{L}\p{M}]+", "")
+    data, offsets = ragged_bytes(pc.replace_substring_regex(plain, r"[^\p{L}\p{M}]+", ""))
+    stays = np.ones(len(data) + 2, bool)
+    stays[2:-2] = (data[2:] != data[1:-1]) | (data[2:] != data[:-2]) | (data[2:] > 0x7F)
+    stays[offsets] = stays[offsets + 1] = True
+    dropped_before = np.flatnonzero(~stays).searchsorted(offsets)
+    return binary_column(data[stays[:-2]], offsets - dropped_before).view(pa.string())
 
 
 def _judge(machine: KernelMachine, words: pa.Array) -> tuple[list[str], np.ndarray]:
     """The worst window of each word, which is the whole word unless it is long, and its margin."""
     pieces = words.to_numpy(zero_copy_only=False)
-    lengths, margins = pc.utf8_length(words).to_numpy(), np.full(len(words), _FLOOR)
+    lengths, margins = pc.utf8_length(words).to_numpy(), np.full(len(words), _FLOOR, np.float32)
     is_short = (lengths > 0) & (lengths <= _WINDOW)
     margins[is_short] = machine.margins(pieces[is_short].tolist())
 
@@ -291,12 +310,27 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Platt's logistic fit, with its targets held off 0 and 1 according to the class sizes."""
+def _beginnings(words: pa.Array, length: int = _STEM_LENGTHS[0]) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, length)
+
+
+def _signals(texts: Indexed, margins: np.ndarray, doubtful: list[str]) -> np.ndarray:
+    """Each text's worst margin among the sure words, and how densely it has bad doubtful ones."""
+    words, tokens, offsets = texts
+    listed = pc.is_in(_beginnings(words), pa.array(doubtful, pa.string()))
+    is_doubtful, margins = listed.to_numpy(zero_copy_only=False), np.minimum(margins, 1)
+    worst = reduce_rows(np.maximum, np.where(is_doubtful, _FLOOR, margins)[tokens], offsets, _FLOOR)
+    badness = reduce_rows(np.add, (is_doubtful * np.maximum(margins, 0))[tokens], offsets)
+    return np.stack([worst, np.minimum(badness / np.maximum(np.diff(offsets), 1) / _DENSE, 1)])
+
+
+def _platt_fit(signal: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """A logistic curve whose targets are held off 0 and 1 according to the class sizes."""
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    inputs, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    inputs = np.column_stack([np.ones(len(signal)), signal])
+    curve, ridge = np.zeros(2), 0.1 * np.eye(2)
     for _ in range(30):
-        chances = _logistic(inputs @ weights)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 0.1 * np.eye(2)
-        weights += np.linalg.solve(curvature, inputs.T @ (targets - chances) - 0.1 * weights)
-    return max(float(weights[0]), 0.0), float(weights[1])
+        chances = _logistic(inputs @ curve)
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + ridge
+        curve += np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge @ curve)
+    return curve

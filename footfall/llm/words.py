@@ -5,7 +5,10 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.arrays import binary_column, mix, offsets_of, ragged_bytes
+from footfall.llm.arrays import binary_column, bites, mix, offsets_of, ragged_bytes
+
+# Distinct words, and a ragged array (codes, offsets) of each text's indices into them.
+Indexed = tuple[pa.StringArray, np.ndarray, np.ndarray]
 
 # Any odd number has an inverse modulo 2**64, which lets a window's hash ignore its position.
 _RADIX = 0xD1342543DE82EF95
@@ -44,6 +47,26 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray | i
     return mix((sums[starts + widths] - sums[starts]) * inverses[starts])
 
 
+def _plain_words(words: Words) -> Indexed:
+    return *words.encode(), words.offsets
+
+
+def index_words(texts: pa.Array, read: Callable[[Words], Indexed] = _plain_words) -> Indexed:
+    """One vocabulary for a large column, so that costly work is done once per distinct word.
+
+    The texts are ``read`` in bites, and only four bytes are kept for each running word.
+    """
+    vocabularies, codes, lengths = [pa.array([], pa.string())], [np.zeros(0, np.int32)], [[]]
+    for part in bites([pa.record_batch({"text": texts})]):
+        vocabulary, own_codes, offsets = read(Words(part["text"]))
+        codes.append(own_codes + sum(map(len, vocabularies)))
+        vocabularies.append(vocabulary)
+        lengths.append(np.diff(offsets))
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    renumbered = np.concatenate([merged.indices.to_numpy()[part] for part in codes])
+    return merged.dictionary, renumbered, offsets_of(np.concatenate(lengths).astype(np.int64))
+
+
 class WordCache:
     """Remembers what a costly function of many words gave, for about ``limit`` words at a time."""
 
