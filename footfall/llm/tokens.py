@@ -1,11 +1,12 @@
 """Turn documents into pieces of token ids that fit into a training sequence."""
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,17 +15,18 @@ from footfall.llm.arrays import (
     Batches,
     binary_column,
     bites,
+    list_column,
     offsets_of,
     owners,
     ragged_bytes,
     ranges,
 )
-from footfall.llm.words import WordCache, Words
+from footfall.llm.words import index_words
 
 TOKEN = np.dtype("<u4")
 
-# From texts to a ragged array of their token ids.
-_Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Bites of documents, each with a ragged array of their token ids.
+_Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 _WORDS_PER_CALL = 200
 
 
@@ -39,16 +41,16 @@ def tokenize_pieces(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which is sent along with the
     tasks. Set ``by_word`` for a tokenizer that drops white space and never looks across it: each
-    distinct word is then tokenized once per task, for the same ids in a third of the time.
+    distinct word is then tokenized once per batch, for the same ids in a quarter of the time.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = Path(tokenizer_file).read_text("utf-8")
+    encode = _encode_words if by_word else _encode_texts
 
     def cut(batches: Batches) -> Batches:
-        encode = (_word_encoder if by_word else _text_encoder)(Tokenizer.from_str(definition))
-        for batch in bites(batches, 2 << 20):
-            ids, offsets = encode(batch["text"])
+        tokenizer = Tokenizer.from_str(definition)
+        for batch, ids, offsets in (part for whole in batches for part in encode(tokenizer, whole)):
             lengths = np.diff(offsets) + 1
             counts = -(-lengths // capacity)
             rows, piece = owners(offsets_of(counts)), ranges(0, counts)
@@ -67,36 +69,31 @@ def tokenize_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _text_encoder(tokenizer: Tokenizer) -> _Encoder:
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        filled = texts.fill_null("").to_pylist()
-        rows = [row.ids for row in tokenizer.encode_batch_fast(filled, add_special_tokens=False)]
+def _encode_texts(tokenizer: Tokenizer, whole: pa.RecordBatch) -> _Encoded:
+    for batch in bites([whole]):
+        texts = batch["text"].fill_null("").to_pylist()
+        rows = [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(itertools.chain.from_iterable(rows), TOKEN)
-        return ids, offsets_of(np.array([len(row) for row in rows]))
-
-    return encode
-
-
-def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
-    def tokenize(words: list[str]) -> list[bytes]:
-        """One call for many words costs less than one each; offsets tell whose a token is."""
-        ids, counts = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in some])
-            token_starts = [span[0] for span in encoded.offsets]
-            counts.append(np.bincount(word_ends.searchsorted(token_starts, "right"), None, len(some)))
-            ids += encoded.ids
-        packed = binary_column(np.array(ids, TOKEN), offsets_of(np.concatenate(counts)))
-        return packed.to_numpy(zero_copy_only=False).tolist()
-
-    cache = WordCache(tokenize)
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        vocabulary, codes = words.encode()
-        data, offsets = ragged_bytes(pa.array(cache(vocabulary), pa.large_binary()).take(codes))
-        return data.view(TOKEN), offsets[words.offsets] // TOKEN.itemsize
-
-    return encode
+        yield batch, ids, offsets_of(np.array([len(row) for row in rows]))
+
+
+def _encode_words(tokenizer: Tokenizer, whole: pa.RecordBatch) -> _Encoded:
+    vocabulary, codes, offsets = index_words(whole["text"])
+    tokens = _word_tokens(tokenizer, vocabulary)
+    for batch in bites([whole]):
+        own, offsets = offsets[: batch.num_rows + 1], offsets[batch.num_rows :]
+        data, borders = ragged_bytes(tokens.take(codes[own[0] : own[-1]]))
+        yield batch, data.view(TOKEN), borders[own - own[0]] // TOKEN.itemsize
+
+
+def _word_tokens(tokenizer: Tokenizer, words: pa.StringArray) -> pa.BinaryArray:
+    """The ids of each word. Many share a call, and a token's offset tells which it belongs to."""
+    firsts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+    lines = pc.binary_join(list_column(words, firsts), " ").to_pylist()
+    word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+    ids, starts = [np.zeros(0, TOKEN)], [np.zeros(0, np.int64)]
+    for line, line_start in zip(lines, word_starts[firsts]):
+        encoded = tokenizer.encode(line, add_special_tokens=False)
+        ids.append(np.array(encoded.ids, TOKEN))
+        starts.append(np.array([span[0] for span in encoded.offsets], np.int64) + line_start)
+    return binary_column(np.concatenate(ids), np.concatenate(starts).searchsorted(word_starts))
