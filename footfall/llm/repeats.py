@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import (
     Batches,
@@ -103,13 +104,13 @@ class _Cutter:
                 yield words.units(batch, *self._stretches(hashes, words.offsets))
 
     def windows(self, batches: Batches) -> Batches:
-        """Every window in each document's ``stretches``."""
+        """Every window in the stretches that each document lists as its ``spans``."""
         for batch in bites(batches):
             words = _Layout(batch["text"])
-            _, starts, ends = words.locate(batch["stretches"])
+            _, starts, ends = words.locate(batch["spans"])
             counts = ends - starts - self.passage_words + 1
             starts = ranges(starts, counts)
-            anchors = np.repeat(batch["stretches"].flatten().field("anchor").to_numpy(), counts)
+            anchors = np.repeat(batch["spans"].flatten().field("anchor").to_numpy(), counts)
             digests = window_hashes(words.hashes(), starts, self.passage_words)
             yield words.units(batch, starts, starts + self.passage_words, anchors, digests)
 
@@ -156,26 +157,25 @@ def remove_repeats(
     texts = keyed.drop("rest")
     with scratch_table(texts.mapInArrow(cutter.lines_and_stretches, _UNITS)) as units:
         suspects = materialize(_sharing_anchors(units))
-    firsts = _earliest(suspects)
-    spans = _later_occurrences(suspects, firsts)
+    suspects = materialize(_with_first_rank(suspects))
+    later = suspects.where("first_rank IS NOT NULL").drop(*_CONTENT)
     if passage_words:
-        stretch = F.struct("first.start", "first.end", "anchor")
-        contested = lookup(
-            _sharing_anchors(firsts)
-            .groupBy("first.rank", "first.variant")
-            .agg(F.collect_list(stretch).alias("stretches"))
-        )
-        windows = contested.join(texts, _DOCUMENT, hot=[]).mapInArrow(cutter.windows, _UNITS)
-        windows = materialize(windows)
-        spans = spans.union(_later_occurrences(windows, _earliest(windows)))
+        is_long = F.col("end") - F.col("start") >= passage_words
+        contested = _sharing_anchors(suspects.where(F.col("first_rank").isNull() & is_long))
+        holders, _ = _with_spans(texts, contested.select(*_DOCUMENT, "start", "end", "anchor"))
+        holders = holders.where("spans IS NOT NULL")
+        with scratch_table(holders.mapInArrow(cutter.windows, _UNITS)) as windows:
+            repeated = _with_first_rank(windows).where("first_rank IS NOT NULL")
+            later = later.unionByName(materialize(repeated.drop(*_CONTENT)))
 
-    cuts = lookup(spans.groupBy(_DOCUMENT).agg(F.collect_set("span").alias("spans")))
     # Marked so that a later filter on the result does not compute it a second time.
     rewrite = F.arrow_udf(_rewrite, _REWRITTEN).asNondeterministic()
+    unchanged = F.struct("text", F.array()).cast(StructType.fromDDL(_REWRITTEN))
+    touched, untouched = _with_spans(keyed, later)
     kept = [name for name in documents.columns if name.lower() != "removed"]
     return (
-        cuts.join(keyed, _DOCUMENT, "left", hot=[])
-        .select("rest", rewrite("text", "spans").alias("result"))
+        touched.select("rest", rewrite("text", "spans").alias("result"))
+        .union(untouched.select("rest", unchanged))
         .select(
             *(F.col("result" if name == "text" else "rest")[name].alias(name) for name in kept),
             "result.removed",
@@ -184,27 +184,38 @@ def remove_repeats(
 
 
 def _sharing_anchors(units: DataFrame) -> DataFrame:
-    """The units whose anchor is also another's."""
-    shared = lookup(units.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return shared.join(units, ["anchor"], "left_semi")
+    """The stored units whose anchor is also another's.
 
+    Both sides of this join and the next are plain scans, which lets adaptive execution split the
+    partition of a very common line or passage.
+    """
+    shared = materialize(units.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return units.join(shared.hint("merge"), "anchor", "left_semi")
+
+
+def _with_first_rank(units: DataFrame) -> DataFrame:
+    """Add where a stored unit's content came first, or null if it did not end before the unit."""
+    first = F.min(F.struct(*_DOCUMENT, "end")).alias("first")
+    contents = units.groupBy(_CONTENT).agg(first, F.count("*").alias("count"))
+    repeated = materialize(contents.where("count > 1").drop("count"))
+    is_later = F.col("first") <= F.struct(*_DOCUMENT, F.col("start").alias("end"))
+    return units.join(repeated.hint("merge"), _CONTENT, "left").select(
+        *units.columns, F.when(is_later, F.col("first.rank")).alias("first_rank")
+    )
 
-def _earliest(units: DataFrame) -> DataFrame:
-    """The ``first`` occurrence and the ``count`` of each content."""
-    first = F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first")
-    return materialize(units.groupBy(_CONTENT).agg(first, F.count("*").alias("count")))
 
+def _with_spans(documents: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have ``spans``, with a list of them or null, and all other documents.
 
-def _later_occurrences(units: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The document and ``span`` of each unit that begins after its first occurrence has ended."""
-    repeated = lookup(
-        firsts.where("count > 1").select(
-            *_CONTENT, *(F.col("first")[name].alias(f"first_{name}") for name in [*_DOCUMENT, "end"])
-        )
-    )
-    is_later = F.expr("rank != first_rank OR variant != first_variant OR start >= first_end")
-    span = F.struct("start", "end", "first_rank")
-    return repeated.join(units, _CONTENT, where=is_later).select(*_DOCUMENT, span.alias("span"))
+    Those others are not shuffled. They can be told apart if the keys are few enough to broadcast.
+    """
+    span = F.struct(*spans.drop(*_DOCUMENT).columns)
+    lists = materialize(spans.groupBy(_DOCUMENT).agg(F.collect_set(span).alias("spans")))
+    keys, others = lookup(lists.select(_DOCUMENT)), documents.limit(0)
+    if keys.is_small:
+        others = keys.join(documents, _DOCUMENT, "left_anti")
+        documents = keys.join(documents, _DOCUMENT, "left_semi")
+    return documents.join(lists.hint("merge"), _DOCUMENT, "left"), others
 
 
 def _rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
