@@ -1,8 +1,9 @@
 """The address, bot and country reports of every day, in a run that can be resumed."""
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import THRESHOLD, TOP_SUSPECTS, minute_counts
@@ -10,16 +11,21 @@ from footfall.functions.times import utc_date
 from footfall.geo.reports import TOP_COUNTRIES
 from footfall.operators.networks import NetworkIndex
 from footfall.operators.ranking import largest_first, top_per_group
-from footfall.plans.workspace import materialize_measured
+from footfall.plans.workspace import materialize
 from footfall.sources import filesystem
 from footfall.sources.access_log import timed
 from footfall.sources.outputs import STAGING, read_if_present
 from footfall.sources.tables import local_table
 from footfall.traffic.clients import TOP_ADDRESSES
 
+logger = logging.getLogger(__name__)
+
 REPORTS = ("ips", "bots", "countries")
 
-_LEDGER = "log_date date, report string, row_count bigint, request_sum bigint, written_at timestamp"
+_LEDGER = (
+    "log_date date, report string, row_count bigint, request_sum bigint, written_at timestamp,"
+    " log_rows bigint"
+)
 
 
 class DailyReports:
@@ -36,13 +42,13 @@ class DailyReports:
 
     def finished(self) -> DataFrame:
         """The ledger: each finished report's rows, the sum of their counts, and its time."""
-        return read_if_present(self.spark, f"{self.path}/finished", _LEDGER)
+        return self._ledger().drop("log_rows")
 
     def run(self, log: DataFrame, index: NetworkIndex, before: dt.date | None = None) -> None:
         """Write the missing reports of all dates in ``log``, from one pass over it.
 
         A finished report is final. While the log is still growing, give as ``before`` the first
-        date that may be incomplete.
+        date that may be incomplete. Rows that come for a finished date are logged as a warning.
         """
         date = F.col("log_date").cast("string")
         ledger = self.finished().groupBy("report").agg(F.collect_set(date)).collect()
@@ -51,15 +57,25 @@ class DailyReports:
         pending = timed(log).withColumn("log_date", utc_date(F.col("second")))
         if before is not None:
             pending = pending.where(F.col("log_date") < before)
-        counts, measured = materialize_measured(
-            _address_counts(pending.where(~date.isin(complete))), dates=F.collect_set(date)
-        )
+        if complete:
+            self._warn_of_unreported(pending, date.isin(complete))
+        counts = materialize(_address_counts(pending.where(~date.isin(complete))))
+        log_rows = dict(counts.groupBy(date).sum("request_count").collect())
         for report, rows in _reports(counts, index).items():
-            missing = sorted(set(measured["dates"]) - entered[report])
+            missing = {day: log_rows[day] for day in sorted(log_rows.keys() - entered[report])}
             if missing:
-                self._write(report, rows, missing)
+                self._write(report, rows, list(missing))
                 self._enter(report, missing)
 
+    def _ledger(self) -> DataFrame:
+        return read_if_present(self.spark, f"{self.path}/finished", _LEDGER)
+
+    def _warn_of_unreported(self, requests: DataFrame, is_finished: Column) -> None:
+        entries = self._ledger().where(is_finished & (F.col("report") == REPORTS[0]))
+        reported = entries.agg(F.sum("log_rows")).first()[0] or 0
+        if (surplus := requests.where(is_finished).count() - reported) > 0:
+            logger.warning("%d rows came after their date's reports and are in none", surplus)
+
     def _write(self, report: str, rows: DataFrame, dates: list[str]) -> None:
         folder = f"{self.path}/{report}"
         present = set(filesystem.children(self.spark, folder))
@@ -74,20 +90,21 @@ class DailyReports:
             filesystem.move(self.spark, f"{staged.path}/{name}", f"{folder}/{name}")
         staged.remove()
 
-    def _enter(self, report: str, dates: list[str]) -> None:
+    def _enter(self, report: str, log_rows: dict[str, int]) -> None:
         """Add ledger rows from what is stored, which an earlier run may have written."""
         schema = "log_date string, request_count bigint"
         stored = read_if_present(self.spark, f"{self.path}/{report}", schema)
-        empty = local_table(self.spark, [(date, None) for date in dates], schema)
+        dates = local_table(self.spark, log_rows.items(), "log_date string, log_rows bigint")
         entries = (
-            stored.where(F.col("log_date").isin(dates))
-            .unionByName(empty)
+            stored.where(F.col("log_date").isin(list(log_rows)))
+            .unionByName(dates, allowMissingColumns=True)
             .groupBy(F.col("log_date").cast("date"))
             .agg(
                 F.lit(report).alias("report"),
                 F.count("request_count").alias("row_count"),
                 F.coalesce(F.sum("request_count"), F.lit(0)).alias("request_sum"),
                 F.current_timestamp().alias("written_at"),
+                F.max("log_rows").alias("log_rows"),
             )
         )
         entries.write.parquet(f"{self.path}/finished", "append")

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.addresses import is_address
 from footfall.functions.times import utc_date
-from footfall.operators.distinct import count_requests, with_copies
-from footfall.plans.workspace import materialize_by
+from footfall.operators.distinct import count_requests
+from footfall.sources import filesystem
 from footfall.sources.access_log import with_second
 from footfall.sources.outputs import DailyTable
 from footfall.sources.tables import SCHEMAS, require_columns
@@ -33,7 +33,7 @@ class RequestStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{DATED_LOG}, copies bigint, outcome string, set string"
-        self.table = DailyTable(spark, path, schema, ["request_id"], sections=["set"])
+        self.table = DailyTable(spark, path, schema, "request_id", sections=["set"])
 
     def load(self, log: DataFrame) -> None:
         """Store the requests that are not stored yet, with the number of their ``copies``.
@@ -49,8 +49,8 @@ class RequestStore:
             .otherwise("loaded")
         )
         section = F.when(F.col("outcome") == "loaded", "requests").otherwise("quarantine")
-        checked = dated(with_copies(rows)).withColumn("outcome", outcome).withColumn("set", section)
-        self.table.append(self.table.unseen(checked, origin=dated(rows)))
+        checked = dated(rows).withColumn("outcome", outcome).withColumn("set", section)
+        self.table.append(self.table.unseen(checked))
 
     def read(self) -> DataFrame:
         """The rows of both tables."""
@@ -60,10 +60,10 @@ class RequestStore:
 class DailyAddressCounts:
     """A table of requests by ``log_date`` and ``ip`` that takes in one day of arrivals at a time.
 
-    A batch is all rows with one UTC date of ``received_at``, and must be complete when it is
-    applied. Repeated deliveries share their arrival time, so batches are disjoint and their
-    counts add up. A batch rewrites only the dates that it has rows for, and its name is recorded
-    in the same step.
+    A batch is all rows with one UTC date of ``received_at``. Repeated deliveries share their
+    arrival time, so batches are disjoint and their counts add up. A batch rewrites only the dates
+    that it has rows for, and its name and size are recorded in the same step. What it contributed
+    is kept under ``batches/``, so that a batch that has grown since can take that one's place.
     """
 
     SCHEMA = (
@@ -76,27 +76,39 @@ class DailyAddressCounts:
     @property
     def applied(self) -> list[str]:
         """The arrival dates that the table includes."""
-        return self.table.progress.get("batches", [])
+        return list(self.table.progress)
 
     def catch_up(self, log: DataFrame, before: dt.date | None = None) -> None:
-        """Apply each batch of ``log`` that is not applied yet. The log is read once for all.
-
-        While the log is still growing, give as ``before`` the date on which rows are arriving.
-        """
-        batch = F.col("batch")
-        arrival = utc_date(F.unix_seconds("received_at")).cast("string")
-        pending = log.withColumn("batch", arrival).where(~batch.isin(self.applied))
+        """Apply each batch of ``log`` that is new or has grown, or only those ``before`` a date."""
+        batch, known = F.col("batch"), dict(self.table.progress)
+        log = log.withColumn("batch", utc_date(F.unix_seconds("received_at")).cast("string"))
         if before is not None:
-            pending = pending.where(batch < before.isoformat())
-        keys = ["batch", "log_date", "ip"]
-        counts = count_requests(dated(pending), keys, F.col("request_time")).withColumnsRenamed(
+            log = log.where(batch < before.isoformat())
+        sizes = dict(log.groupBy(batch).count().collect())
+        due = [name for name in sizes if name not in known or sizes[name] > known[name]["rows"]]
+        if not due:
+            return
+
+        pending, keys = dated(log.where(batch.isin(due))), ["batch", "log_date", "ip"]
+        counts = count_requests(pending, keys, F.col("request_time")).withColumnsRenamed(
             {"first": "first_seen", "last": "last_seen"}
         )
-        staged = materialize_by(counts, "batch")
+        folder = filesystem.unused_path("batches", "run")
+        counts.write.parquet(f"{self.table.path}/{folder}", partitionBy="batch")
+        staged = self._contributions(folder)
         touched = staged.groupBy(batch).agg(F.collect_set(self.table.partition)).collect()
         for name, dates in sorted(touched):
-            changes = staged.where(batch == name).drop("batch")
-            self.table.merge(changes, _add_counts, {"batches": [*self.applied, name]}, dates)
+            changes = staged.where(batch == name)
+            if name in known:
+                replaced = self._contributions(known[name]["folder"]).where(batch == name)
+                undone = replaced.withColumn("request_count", -F.col("request_count"))
+                changes = changes.union(undone)
+            known = known | {name: {"rows": sizes[name], "folder": folder}}
+            self.table.merge(changes.drop("batch"), _add_counts, known, dates)
+
+    def _contributions(self, folder: str) -> DataFrame:
+        reader = self.table.spark.read.schema(f"{self.SCHEMA}, batch string")
+        return reader.parquet(f"{self.table.path}/{folder}")
 
     def read(self) -> DataFrame:
         """The current counts."""

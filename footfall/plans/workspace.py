@@ -47,14 +47,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_by(frame: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, as a table that is read in parts, by a filter on ``column``."""
-    spark = frame.sparkSession
-    folder = work_folder(spark, f"by-{column}")
-    frame.write.parquet(folder, partitionBy=column)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate small aggregates over the rows in the same pass."""
     observation = Observation()

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would give it, for readers other than Spark."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -88,6 +95,11 @@ class OwnFolder:
         self.name = posixpath.basename(self.path)
         self._system, self._location = _resolve(spark, self.path)
 
-    def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
-        self._system.delete(self._location, True)
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Delete the folder with all that was written to it, or all but the names to ``keep``."""
+        if not keep:
+            self._system.delete(self._location, True)
+            return
+        for status in self._system.listStatus(self._location):
+            if status.getPath().getName() not in keep:
+                self._system.delete(status.getPath(), True)

@@ -1,6 +1,9 @@
 """Plain output folders that any Parquet, JSON or text reader can use."""
 
+import itertools
+import json
 import logging
+import math
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.lookup import hot_keys
+from footfall.plans.parallelism import shuffle_width
 from footfall.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -17,6 +22,8 @@ logger = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The start of the name of anything that is still being written. Readers skip such names.
 STAGING = "_staging"
+# Fewer rows are not worth a file of their own.
+_LEAST_TASK_ROWS = 100_000
 
 
 def publish(
@@ -52,8 +59,8 @@ class DailyTable:
     """An append-only Parquet table, divided by ``log_date``, that holds each ``key`` once.
 
     Rows whose key is stored already are left out, so a load can be repeated after a stop at any
-    point. Rows with one key must have one date: only the dates that new rows fall on are read,
-    and of these only the key columns of files whose range of the first key column overlaps theirs.
+    point. Rows with one key must be equal. Only the dates that new rows fall on are read, and of
+    these only the keys of files whose range of keys overlaps theirs.
 
     ``sections`` are columns that divide the table before the date does.
     """
@@ -61,35 +68,68 @@ class DailyTable:
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
+    key: str
     sections: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return read_if_present(self.spark, self.path, self.schema)
 
-    def unseen(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet.
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that is not stored yet, with the number of its ``copies``.
 
-        Their dates and keys are measured in a pass of its own. If ``rows`` are costly to compute,
-        pass as ``origin`` a cheaper table with the same dates and keys.
+        Full rows are shuffled and sorted once, by date and a hash of the key: copies and stored
+        keys meet there, and `append` writes from the same tasks. A quiet date gets one task and so
+        one file, and a busy one many.
         """
-        if not filesystem.children(self.spark, self.path):
-            return rows
+        folders = [*self.sections, "log_date"]
         date = F.coalesce(F.col("log_date").cast("string"), F.lit(_NULL_PARTITION))
-        leading = F.col(self.key[0])
-        extent = [F.collect_set(date), F.min(leading), F.max(leading)]
-        dates, low, high = (rows if origin is None else origin).agg(*extent).first()
+        extents = rows.groupBy(date).agg(F.count("*"), F.min(self.key), F.max(self.key)).collect()
+        others = F.struct(*(name for name in rows.columns if name not in (*folders, self.key)))
+        candidates = self._condense_floods(
+            rows.select(*folders, self.key, others.alias("others"), F.lit(1).alias("copies"))
+        )
+        if extents and filesystem.children(self.spark, self.path):
+            dates, _, lows, highs = zip(*extents)
+            stored = self._stored_keys(dates).where(F.col(self.key).between(min(lows), max(highs)))
+            candidates = candidates.unionByName(stored, allowMissingColumns=True)
+        spans = _task_spans({row[0]: row[1] for row in extents}, shuffle_width(self.spark))
+        span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[date]
+        return (
+            candidates.withColumn("task", span[0] + F.pmod(F.hash(self.key), span[1]))
+            .repartitionById(max(map(sum, spans.values()), default=1), "task")
+            .groupBy(*folders, self.key, "task")
+            .agg(
+                F.any_value("others").alias("others"),
+                F.sum("copies").alias("copies"),
+                F.bool_and(F.col("copies").isNotNull()).alias("is_new"),
+            )
+            .where("is_new")
+            .select(self.key, "others.*", "copies", *folders)
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that are `unseen`."""
+        rows.write.parquet(self.path, "append", [*self.sections, "log_date"])
+        logger.info("appended to %s", self.path)
+
+    def _stored_keys(self, dates: Sequence[str]) -> DataFrame:
         pattern = f"{self.path}/{'*/' * len(self.sections)}log_date={{{','.join(dates)}}}"
-        reader = self.spark.read.schema(rows.select(*self.key).schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         stored = reader.parquet(*filesystem.matching(self.spark, pattern))
-        return rows.join(stored.where(leading.between(low, high)), list(self.key), "left_anti")
+        return stored.select(*self.sections, "log_date", self.key)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that are distinct in their key and `unseen`.
+    def _condense_floods(self, rows: DataFrame) -> DataFrame:
+        """Merge beforehand the copies of any key that is repeated enough to overload a task."""
+        if not (floods := hot_keys(rows, [self.key])):
+            return rows
+        is_flood = F.xxhash64(self.key).isin(floods)
+        merged = rows.where(is_flood).groupBy(*self.sections, "log_date", self.key)
+        return rows.where(~is_flood).union(merged.agg(F.any_value("others"), F.sum("copies")))
 
-        They are rebalanced by folder: a quiet date gets one file, and a busy one many tasks.
-        """
-        folders = [*self.sections, "log_date"]
-        rows.hint("rebalance", *folders).write.parquet(self.path, "append", folders)
-        logger.info("appended to %s", self.path)
+
+def _task_spans(rows_by_date: dict[str, int], tasks: int) -> dict[str, tuple[int, int]]:
+    """Each date's first task and number of tasks, when about so many share the rows evenly."""
+    task_rows = max(sum(rows_by_date.values()) // tasks, _LEAST_TASK_ROWS)
+    counts = {date: math.ceil(rows / task_rows) for date, rows in sorted(rows_by_date.items())}
+    return dict(zip(counts, zip(itertools.accumulate(counts.values(), initial=0), counts.values())))

@@ -2,7 +2,7 @@
 
 import json
 import logging
-import posixpath
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
@@ -44,8 +44,8 @@ class VersionedTable:
         value = F.lit("all") if partition is None else partition.cast("string")
         self.partition = F.coalesce(value, F.lit("none"))
         self.retained_versions = retained_versions
-        # Each folder that this object has written, with the last version that lists it.
-        self._own_folders: dict[filesystem.OwnFolder, int] = {}
+        # The folders that this object has written, with the last version that lists each part.
+        self._own_folders: dict[filesystem.OwnFolder, dict[str, int]] = {}
         self._version = 0
         self._state: dict[str, Any] = {"folders": [], "progress": {}}
         for name in filesystem.children(spark, f"{path}/versions")[-1:]:
@@ -70,9 +70,9 @@ class VersionedTable:
         return self._state["folders"]
 
     @property
-    def partitions(self) -> set[str]:
-        """The values of the partition expression among the stored rows."""
-        return {_partition_of(folder) for folder in self.folders}
+    def partitions(self) -> Counter[str]:
+        """The values of the partition expression among the stored rows, and their folder counts."""
+        return Counter(map(_partition_of, self.folders))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
@@ -127,18 +127,20 @@ class VersionedTable:
         filesystem.write_text(self.spark, draft, json.dumps(state, indent=1))
         filesystem.move(self.spark, draft, self._version_file(version))
         self._version, self._state = version, state
-        self._own_folders[folder] = version
+        self._own_folders[folder] = dict.fromkeys(parts, version)
         logger.info("%s is at version %d", self.path, version)
         self._remove_expired_folders()
 
     def _remove_expired_folders(self) -> None:
-        listed = set(map(posixpath.dirname, self._state["folders"]))
-        for folder, last_listed in list(self._own_folders.items()):
-            if f"data/{folder.name}" in listed:
-                self._own_folders[folder] = self._version
-            elif last_listed <= self._version - self.retained_versions:
-                folder.remove()
-                del self._own_folders[folder]
+        listed, expired = set(self._state["folders"]), self._version - self.retained_versions
+        for folder, parts in list(self._own_folders.items()):
+            current = [part for part in parts if f"data/{folder.name}/{part}" in listed]
+            parts |= dict.fromkeys(current, self._version)
+            retained = {part: version for part, version in parts.items() if version > expired}
+            if not retained or retained != parts:
+                folder.remove(keep=retained)
+            self._own_folders[folder] = retained
+        self._own_folders = {folder: parts for folder, parts in self._own_folders.items() if parts}
 
 
 def _partition_of(folder: str) -> str:

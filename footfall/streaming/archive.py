@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.ingest.warehouse import DATED_LOG, dated
-from footfall.operators.distinct import with_copies
 from footfall.sources.outputs import DailyTable
 from footfall.streaming.job import StreamJob
 
@@ -17,11 +16,10 @@ class LogArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = DailyTable(spark, f"{path}/table", DATED_LOG, ["request_id"])
+        self.table = DailyTable(spark, f"{path}/table", DATED_LOG, "request_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        requests = dated(with_copies(batch).drop("copies"))
-        self.table.append(self.table.unseen(requests, origin=dated(batch)))
+        self.table.append(self.table.unseen(dated(batch)).drop("copies"))
 
     def read(self) -> DataFrame:
         return self.table.read()
