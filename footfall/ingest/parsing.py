@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from footfall.functions.json_records import (
+    WHITE_SPACE,
     line_by_line_records,
     variant_integer,
     variant_string,
@@ -56,11 +57,15 @@ def json_line_records(lines: DataFrame) -> DataFrame:
 
 
 def json_file_records(files: DataFrame) -> DataFrame:
-    """The records of files that hold an array, an object or JSON Lines; other files are corrupt."""
+    """The records of files that hold an array, an object or JSON Lines.
+
+    Any other file is corrupt. So is a blank one, which is what a failed export tends to leave.
+    """
     body, record = F.col("body"), F.col("record")
     records = F.coalesce(whole_value_records(body, _RECORD), line_by_line_records(body, _RECORD))
+    is_filled = body.rlike(f"[^{WHITE_SPACE}]")
     return (
-        explode_records(files, records, "file_id", "file_name")
+        explode_records(files, F.when(is_filled, records), "file_id", "file_name")
         .select(
             "file_id",
             "file_name",

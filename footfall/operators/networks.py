@@ -49,11 +49,11 @@ class NetworkIndex:
 
     ``networks`` has the columns ``network`` and ``country`` and may have more. Blocks may be
     nested. Empty or malformed data raises `NetworkDataError`, instead of turning every address
-    into an unknown one.
+    into an unknown one. A table that has the columns of `with_ranges` already is not parsed again.
     """
 
     def __init__(self, networks: DataFrame):
-        ranges = with_ranges(networks)
+        ranges = networks if "last_hex" in networks.columns else with_ranges(networks)
         prefix_length = F.col("prefix_length")
         width = F.greatest(F.shiftright(prefix_length + 7, 3) * 2 - 1, F.lit(1))
         bin_count = F.pow(2, F.greatest(width * 4 - prefix_length, F.lit(0))).try_cast("int")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from footfall.sources.tables import SCHEMAS
+from footfall.sources.tables import SCHEMAS, local_table
 
 # A stream works off a backlog in batches of this many files, oldest first.
 FILES_PER_BATCH = 10_000
 
+_RANGES = ["network", "country", "ip_version", "prefix_length", "first_hex", "last_hex"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id`` and ``raw_line`` of UTF-8 text files. Large files are split among tasks.
@@ -21,20 +23,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` (a hash of the path), ``file_name`` and ``body`` of non-empty UTF-8 files."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("body"),
-    )
+    """``file_id`` (a hash of the path), ``file_name`` and ``body`` of UTF-8 files."""
+    scan = spark.read.text(path, wholetext=True)
+    # A scan skips files of zero bytes. They are those that it lists but finds no length for.
+    listed = local_table(spark, zip(map(file_name, scan.inputFiles())), "file_path string")
+    filled = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    empty = listed.join(filled, "file_path", "left_anti").select("file_path", F.lit(""))
+    files = scan.select("_metadata.file_path", "value").union(empty).toDF("file_name", "body")
+    return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
+
+
+def file_name(uri: str) -> str:
+    """One of a scan's ``inputFiles`` as its ``_metadata.file_path`` spells it."""
+    return uri.replace(":///", ":/", 1)
 
 
 def read_networks(spark: SparkSession, path: str) -> DataFrame:
-    """``network`` and ``country`` from Parquet, or from CSV with a header if the path says so."""
+    """``network`` and ``country`` from Parquet, or from CSV with a header if the path says so.
+
+    A stored table of checked ranges keeps them, so that they need not be worked out again.
+    """
     reader = spark.read.schema(SCHEMAS["geo_networks"])
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
         return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return reader.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select(_RANGES) if set(_RANGES) <= set(stored.columns) else reader.parquet(path)
 
 
 def stream_lines(spark: SparkSession, folder: str, column: str = "raw_line") -> DataFrame:
