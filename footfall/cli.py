@@ -61,17 +61,20 @@ _INPUT_ERRORS = (
 _HELP = {
     "before": "leave this UTC date (YYYY-MM-DD) and later ones for a run when they are complete",
     "data_dir": "folder that holds the input tables",
+    "final": "the log has ended for good, so close the minutes that are still open",
     "inbox": "folder into which complete files are moved",
     "interval": "time between batches, such as '1 minute'; without it, catch up and stop",
+    "key_file": "file that holds the secret key of the tokens",
     "limit": "rows to print",
     "log": "file, folder or glob of the log",
     "login_path": "path that the login form is posted to",
-    "max_lateness": "ignore requests later than this, such as '3 days', to bound the state",
     "networks": "Parquet or CSV table with the columns network and country",
     "origin": "scheme and host of the site's own pages",
     "output": "the job's output folder",
+    "retention_days": "age in days at which requests are reduced to counts",
     "text": "file, folder or glob of UTF-8 text",
     "threshold": "requests in a minute that make an address suspect",
+    "today": "UTC date (YYYY-MM-DD) that ages count from; by default that of the last arrival",
     "zone": "time zone of the minutes, such as Asia/Seoul",
 }
 
@@ -92,12 +95,18 @@ def _add_command(commands, name: str, function: Callable) -> None:
     for parameter in list(signature.parameters.values())[1:]:
         kind = _ARGUMENT_TYPES.get(parameter.annotation, str)
         text = _HELP[parameter.name]
+        option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=kind, help=text)
+        elif parameter.annotation is bool:
+            parser.add_argument(option, action="store_true", help=text)
         else:
             text += "" if parameter.default is None else " (default: %(default)s)"
-            option = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(option, type=kind, default=parameter.default, help=text)
+            # Without an output, a table would go to a work folder that nobody looks at.
+            required = parameter.name == "output"
+            parser.add_argument(
+                option, type=kind, default=parameter.default, required=required, help=text
+            )
     if signature.return_annotation is DataFrame:
         parser.add_argument("--rows", type=_positive, default=20, help=_HELP["limit"])
         parser.add_argument("--save", help="new folder to write the whole result to, as Parquet")

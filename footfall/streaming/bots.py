@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import THRESHOLD
-from footfall.functions.times import MINUTE, period_start, utc_date
-from footfall.plans.workspace import materialize, materialize_measured
+from footfall.functions.times import MINUTE, period_start
+from footfall.operators.distinct import id_bits, id_word
+from footfall.plans.workspace import materialize_measured
 from footfall.sources import filesystem
 from footfall.sources.access_log import attributed
-from footfall.sources.outputs import DailyTable, publish, read_if_present
+from footfall.sources.outputs import publish, read_if_present
 from footfall.sources.versioned import VersionedTable
-from footfall.streaming.job import ChangeLog, StreamJob, has_batch
+from footfall.streaming.job import ChangeLog, MinuteLog, StreamJob, has_batch
 
 
 class ClosedBotMinutes(StreamJob):
@@ -22,6 +23,8 @@ class ClosedBotMinutes(StreamJob):
     clocks, drop late rows silently, and decide differently for different batch sizes.
     """
 
+    needs_arrival_order = True
+
     _COUNTS = "ip string, minute bigint, request_count bigint"
     _ALERTS = "ip string, minute_start timestamp, request_count bigint, batch string"
 
@@ -79,11 +82,18 @@ class ClosedBotMinutes(StreamJob):
     def read(self) -> DataFrame:
         return read_if_present(self.spark, f"{self.path}/alerts", self._ALERTS).drop("batch")
 
-    def _close(self, counts: DataFrame, clock: int | None, name: str, batch_id: int) -> None:
-        is_closed = F.col("minute") + self.lifetime <= F.lit(clock)
-        alerts = counts.where(is_closed & (F.col("request_count") >= self.threshold)).select(
+    def pending(self) -> DataFrame:
+        """The alerts that `finish` would add now."""
+        return self._alerts(self.open.read())
+
+    def _alerts(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("request_count") >= self.threshold).select(
             "ip", F.timestamp_seconds("minute").alias("minute_start"), "request_count"
         )
+
+    def _close(self, counts: DataFrame, clock: int | None, name: str, batch_id: int) -> None:
+        is_closed = F.col("minute") + self.lifetime <= F.lit(clock)
+        alerts = self._alerts(counts.where(is_closed))
         self._write_once(alerts, f"alerts/batch={name}")
         self.open.replace(counts.where(~is_closed), {"batch": batch_id, "clock": clock})
 
@@ -95,66 +105,60 @@ class ClosedBotMinutes(StreamJob):
 class BlockList(StreamJob):
     """One entry for each address that has ever reached ``threshold`` in a minute.
 
-    Spark's state drops repeated deliveries and counts the minutes, so a batch holds just the
-    flagged minutes that changed. ``path/minutes`` remembers which of them were flagged before.
-    It is written after the entries, so that a repeated batch finds the same minutes new.
-
-    To be exact for requests of any age takes state for every request ever seen, unless
-    ``max_lateness`` (such as ``"3 days"``) lets Spark forget old ones. Entries never expire.
+    ``path/minutes`` holds the request ids of each address and minute as bitmaps, so a repeated
+    delivery counts once however late it comes, and the stream keeps no state. It is written after
+    the entries, so that a repeated batch finds the same minutes new. Entries never expire.
     """
 
-    output_mode = "update"
-
     _ENTRIES = (
         "ip string, first_flagged timestamp, last_flagged timestamp, flagged_minutes bigint,"
         " peak_count bigint"
     )
-    _MINUTES = "minute bigint, ip string, log_date date"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        threshold: int = THRESHOLD,
-        max_lateness: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, threshold: int = THRESHOLD):
         super().__init__(spark, path)
         self.threshold = threshold
-        self.max_lateness = max_lateness
         self.entries = ChangeLog(VersionedTable(spark, f"{path}/table", self._ENTRIES), _entries)
-        self.minutes = DailyTable(spark, f"{path}/minutes", self._MINUTES, ["minute", "ip"])
+        self.minutes = MinuteLog(spark, f"{path}/minutes", "word bigint, bits bigint", _bitmaps)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        start = F.timestamp_seconds(period_start(F.col("second"), MINUTE))
-        requests = attributed(stream).select("request_id", "ip", start.alias("start"))
-        if self.max_lateness:
-            requests = requests.withWatermark("start", self.max_lateness)
-        counts = requests.dropDuplicates(["request_id", "start"]).groupBy("ip", "start").count()
-        return counts.where(F.col("count") >= self.threshold).select(
-            "ip", F.unix_seconds("start").alias("minute"), F.col("count").alias("request_count")
-        )
+        minute = period_start(F.col("second"), MINUTE)
+        return attributed(stream).select("request_id", "ip", minute.alias("minute"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        flagged = materialize(batch.withColumn("log_date", utc_date(F.col("minute"))))
-        new = self.minutes.unseen(flagged)
+        if has_batch(self.minutes.table, batch_id):
+            return
+        request_id = F.col("request_id")
+        by_word = batch.groupBy("ip", "minute", id_word(request_id).alias("word"))
+        arrived, stored = self.minutes.beside_stored(by_word.agg(id_bits(request_id).alias("bits")))
         if not has_batch(self.entries.table, batch_id):
-            changes = _as_entries(flagged, new_minutes=0).union(_as_entries(new, new_minutes=1))
-            self.entries.add(_entries(changes), {"batch": batch_id})
-        self.minutes.append(new.drop("request_count"))
+            self.entries.add(_entries(self._changes(arrived, stored)), {"batch": batch_id})
+        self.minutes.add(arrived, {"batch": batch_id})
 
     def read(self) -> DataFrame:
         return self.entries.read()
 
+    def _changes(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """An entry for each flagged minute of a batch, which counts it only if it is new."""
+        start = F.timestamp_seconds("minute")
+        return (
+            stored.withColumn("known", F.col("bits"))
+            .union(arrived.withColumn("known", F.lit(0)))
+            .groupBy("ip", "minute", "word")
+            .agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in ("bits", "known")))
+            .groupBy("ip", "minute")
+            .agg(
+                start.alias("first_flagged"),
+                start.alias("last_flagged"),
+                (F.sum("known") < self.threshold).cast("int").alias("flagged_minutes"),
+                F.sum("bits").alias("peak_count"),
+            )
+            .where(F.col("peak_count") >= self.threshold)
+        )
 
-def _as_entries(minutes: DataFrame, new_minutes: int) -> DataFrame:
-    start = F.timestamp_seconds("minute")
-    return minutes.select(
-        "ip",
-        start.alias("first_flagged"),
-        start.alias("last_flagged"),
-        F.lit(new_minutes).alias("flagged_minutes"),
-        F.col("request_count").alias("peak_count"),
-    )
+
+def _bitmaps(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ip", "minute", "word").agg(F.bit_or("bits").alias("bits"))
 
 
 def _entries(rows: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.bots.rate_rule import THRESHOLD
-from footfall.functions.times import hour_start, log_time, minute_label, utc_date
+from footfall.bots.rate_rule import THRESHOLD, minute_counts
+from footfall.functions.times import hour_start, log_second, minute_label, utc_date
 from footfall.operators.networks import NetworkIndex
 from footfall.plans.evaluation import once
 from footfall.plans.workspace import materialize_measured
 from footfall.sources.access_log import with_second
 from footfall.sources.json_logs import requests_in_lines
 from footfall.sources.versioned import VersionedTable
-from footfall.streaming.job import ChangeLog, StreamJob, has_batch
+from footfall.streaming.job import ChangeLog, MinuteLog, StreamJob, has_batch
 from footfall.text.counts import word_counts
 from footfall.traffic.clients import lines_per_address
 
@@ -61,40 +61,44 @@ class WordCounts(RunningCounts):
         return word_counts(stream, F.col("body"))
 
 
-class BotAlerts(RunningCounts):
+class BotAlerts(StreamJob):
     """An alert as soon as an address reaches ``threshold`` in a minute of a JSON Lines log.
 
-    A late request raises or updates the alert of its own minute. That takes state for every
-    minute ever seen, unless ``max_lateness`` (such as ``"3 days"``) lets Spark forget old ones.
+    A late request raises or updates the alert of its own minute, however late it is. The counts of
+    all minutes are in ``path/minutes``. They are written after the alerts, so that a repeated batch
+    adds its requests to the same earlier counts.
     """
 
     schema = "ip string, minute_bucket string, request_count bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        threshold: int = THRESHOLD,
-        max_lateness: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, threshold: int = THRESHOLD):
         super().__init__(spark, path)
         self.threshold = threshold
-        self.max_lateness = max_lateness
+        self.alerts = ChangeLog(VersionedTable(spark, f"{path}/table", self.schema), _latest_counts)
+        self.minutes = MinuteLog(spark, f"{path}/minutes", "request_count bigint", _minute_sums)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = (
-            requests_in_lines(stream, "ip", "timestamp")
-            .select("ip", once(log_time(F.col("timestamp"))).alias("time"))
-            .dropna()
-        )
-        if self.max_lateness:
-            requests = requests.withWatermark("time", self.max_lateness)
-        counts = requests.groupBy("ip", F.window("time", "1 minute")).count()
-        return counts.where(F.col("count") >= self.threshold).select(
-            "ip",
-            minute_label(F.unix_seconds("window.start")).alias("minute_bucket"),
-            F.col("count").alias("request_count"),
-        )
+        requests = requests_in_lines(stream, "ip", "timestamp")
+        return requests.select("ip", once(log_second(F.col("timestamp"))).alias("second")).dropna()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.minutes.table, batch_id):
+            return
+        counts, stored = self.minutes.beside_stored(minute_counts(batch, "ip"))
+        if not has_batch(self.alerts.table, batch_id):
+            totals = _minute_sums(counts.union(stored))
+            alerts = totals.where(F.col("request_count") >= self.threshold).select(
+                "ip", minute_label(F.col("minute")).alias("minute_bucket"), "request_count"
+            )
+            self.alerts.add(alerts, {"batch": batch_id})
+        self.minutes.add(counts, {"batch": batch_id})
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+
+def _minute_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ip", "minute").agg(F.sum("request_count").alias("request_count"))
 
 
 class CountryTraffic(StreamJob):

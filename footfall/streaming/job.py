@@ -6,9 +6,11 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.plans.workspace import is_local
+from footfall.functions.times import utc_date
+from footfall.plans.workspace import is_local, materialize_measured
 from footfall.session import settings
 from footfall.sources.versioned import Progress, VersionedTable
 
@@ -36,6 +38,7 @@ class StreamJob(abc.ABC):
     """
 
     output_mode = "append"
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -89,8 +92,8 @@ class ChangeLog:
     """A keyed table for streams in which a batch touches keys all over the table.
 
     A batch appends only its changes, and ``combine`` folds the rows of a key when they are read.
-    Once ``max_folders`` have piled up they are folded for good. So the usual batch costs what it
-    changes, not the size of the table.
+    Once ``max_folders`` have piled up in a partition, they are folded for good. So the usual batch
+    costs what it changes, not the size of the table.
     """
 
     def __init__(
@@ -105,16 +108,43 @@ class ChangeLog:
 
     def add(self, changes: DataFrame, progress: Progress) -> None:
         """Insert or update the keys in ``changes``."""
-        if len(self.table.folders) < self.max_folders:
-            self.table.append(changes, progress)
+        piles = self.table.partitions
+        crowded = [partition for partition in piles if piles[partition] >= self.max_folders]
+        if crowded:
+            self.table.merge(changes, self.combine, progress, crowded)
         else:
-            self.table.merge(changes, self.combine, progress)
+            self.table.append(changes, progress)
 
     def read(self) -> DataFrame:
         """One current row for each key."""
         return self.combine(self.table.read())
 
 
+class MinuteLog(ChangeLog):
+    """A `ChangeLog` by ``ip`` and ``minute``, divided by date, in the place of a stream's state.
+
+    It is exact for rows of any age, and yet a batch reads only the dates that it has rows for.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, more: str, combine: Callable[[DataFrame], DataFrame]
+    ):
+        schema, date = f"ip string, minute bigint, {more}", utc_date(F.col("minute"))
+        super().__init__(VersionedTable(spark, path, schema, date), combine)
+
+    def beside_stored(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``changes``, computed once, and the stored rows that have one of their keys."""
+        minute = F.col("minute")
+        changes, extent = materialize_measured(
+            changes,
+            dates=F.collect_set(self.table.partition),
+            low=F.min(minute),
+            high=F.max(minute),
+        )
+        near = self.table.read(extent["dates"]).where(minute.between(extent["low"], extent["high"]))
+        return changes, near.join(changes, ["ip", "minute"], "left_semi")
+
+
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
     """The settings for streams that the user has not chosen."""
     wanted = dict(_STATE_SETTINGS)

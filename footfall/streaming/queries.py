@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.geo.database import read_index
 from footfall.plans.workspace import work_folder
-from footfall.sources.access_log import read_log
 from footfall.streaming.archive import LogArchive
 from footfall.streaming.bots import BlockList, ClosedBotMinutes
 from footfall.streaming.counts import AddressCounts, BotAlerts, CountryTraffic, WordCounts
-from footfall.streaming.replay import backfill, by_arrival, replay
+from footfall.streaming.replay import backfill, by_arrival
 from footfall.streaming.sessions import AddressSessions
 
 
@@ -46,18 +45,20 @@ def stream_bot_alerts(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_closed_bot_minutes(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = False
 ) -> DataFrame:
     """Give one final alert for each suspect minute, after waiting ten minutes for late rows.
 
     For receivers that cannot take an alert back. Rows that come after the wait go to a side table,
-    and a closed minute takes no more state.
+    and a closed minute takes no more state. The result includes the minutes that are open when the
+    log ends. In an ``output``, they stay open for the rows of a later run unless this one is
+    ``final``.
     """
     job = ClosedBotMinutes(spark, output or work_folder(spark, "closed-bot-minutes"))
-    log = read_log(spark, data_dir)
-    replay(log, job, by_arrival(log))
-    job.finish()
-    return job.read()
+    backfill(job, data_dir, "access_log", by_arrival)
+    if final or not output:
+        job.finish()
+    return job.read().union(job.pending())
 
 
 def stream_bot_blocklist(

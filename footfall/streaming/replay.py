@@ -1,33 +1,47 @@
-"""Backfills: a stored table delivered to a streaming job as if it were arriving now."""
+"""Backfills: a stored table delivered to a streaming job as if it were arriving now.
 
+Every run takes the files that earlier runs with the same job have not taken, so a table may grow
+between runs. Its files must not change.
+"""
+
+import json
+import math
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.sources import filesystem
-from footfall.sources.files import FILES_PER_BATCH, file_stream, stream_table
-from footfall.sources.outputs import publish
+from footfall.sources.files import FILES_PER_BATCH, file_name, file_stream, stream_table
+from footfall.sources.outputs import STAGING
 from footfall.sources.tables import read_table, table_path
 from footfall.streaming.job import StreamJob
 
-# A backfill saves its progress at least this often, so that a stop never loses all its work.
+# A backfill saves its progress at least this often, and about once for so many rows.
 DELIVERIES = 3
+DELIVERY_ROWS = 500_000_000
 
 _SMALLEST_FILE_ROWS = 50_000
+_TAKEN = "_taken.json"
 
 
-def by_id(table: DataFrame, deliveries: int = DELIVERIES) -> Column:
+def by_id(table: DataFrame, deliveries: int | None = None) -> Column:
     """Delivery numbers that deal the rows out by a hash of their first column."""
-    return F.pmod(F.xxhash64(table.columns[0]), deliveries)
+    return F.pmod(F.xxhash64(table.columns[0]), deliveries or _deliveries(table))
+
 
+def by_arrival(log: DataFrame, deliveries: int | None = None) -> Column:
+    """Delivery numbers that cut a collected log into equally long stretches of ``received_at``.
 
-def by_arrival(log: DataFrame, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers that cut a collected log into about even stretches of ``received_at``."""
-    arrival = F.unix_seconds("received_at")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    return sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    The first and the last one take their share of the rows, however far stray arrivals lie.
+    """
+    deliveries = deliveries or _deliveries(log)
+    arrival, shares = F.unix_seconds("received_at"), [1 / deliveries, 1 - 1 / deliveries]
+    cuts = F.percentile_approx(arrival, shares, accuracy=30 * deliveries)
+    first, last = log.agg(cuts).first()[0] or (0, 0)
+    span = max(last - first, 1) / max(deliveries - 2, 1)
+    return F.least(F.greatest(F.ceil((arrival - first) / span), F.lit(0)), F.lit(deliveries - 1))
 
 
 def backfill(
@@ -37,47 +51,85 @@ def backfill(
     delivery: Callable[[DataFrame], Column] = by_id,
     columns: Sequence[str] = ("*",),
 ) -> None:
-    """Stream the named input table through a job that takes its rows in any order.
+    """Stream what is new in the named input table through a job.
 
-    A table of several files is streamed where it lies, a share of its files in each batch. One
-    with too few files for that goes through `replay`. A stopped backfill goes on as it began.
+    Files that make suitable batches as they are, are streamed where they lie. Others go through
+    `replay`. The result is the same, and a job goes on in the way that it began.
     """
     spark = job.spark
     table = read_table(spark, data_dir, name)
     share = len(table.inputFiles()) // DELIVERIES
-    stored = filesystem.children(spark, job.path)
-    is_replay = "replay" in stored if stored else share == 0
-    if is_replay:
-        replay(table, job, delivery(table), columns)
+    if stored := filesystem.children(spark, job.path):
+        in_place = "replay" not in stored
     else:
+        in_place = share > 0 and (not job.needs_arrival_order or _is_in_arrival_order(table))
+    if in_place:
         files_per_batch = min(max(share, 1), FILES_PER_BATCH)
         job.run(stream_table(spark, table_path(data_dir, name), name, files_per_batch))
+    else:
+        replay(table, job, delivery(table), columns)
 
 
 def replay(
     table: DataFrame, job: StreamJob, delivery: Column, columns: Sequence[str] = ("*",)
 ) -> None:
-    """Copy ``columns`` of the rows into deliveries, and hand the job one after another.
+    """Copy ``columns`` of the new files' rows into deliveries, and hand the job one after another.
 
     Each ``delivery`` number becomes one batch, in ascending order. A replay that was stopped goes
     on with the deliveries that are left.
     """
     spark = table.sparkSession
     waiting, inbox = f"{job.path}/replay/waiting", f"{job.path}/replay/inbox"
-    rows = table.select(*columns, delivery.alias("delivery"))
-    if not filesystem.exists(spark, waiting):
-        # Enough files that every core has one to read in each batch.
-        share = table.count() // (DELIVERIES * spark.sparkContext.defaultParallelism)
-        file_rows = max(share, _SMALLEST_FILE_ROWS)
-        publish(rows, waiting, partition_by=["delivery"], maxRecordsPerFile=file_rows)
+    _take_new_files(table, [*columns, delivery.alias("delivery")], waiting)
     filesystem.make_folder(spark, inbox)
-    numbers = [int(name.removeprefix("delivery=")) for name in filesystem.children(spark, waiting)]
-    reader = file_stream(spark).schema(rows.drop("delivery").schema)
+    reader = file_stream(spark).schema(table.select(*columns).schema)
     query = job.start(reader.parquet(inbox, recursiveFileLookup=True), interval="0 seconds")
     try:
         query.processAllAvailable()
-        for number in sorted(numbers):
-            filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            query.processAllAvailable()
+        for run in filesystem.children(spark, waiting):
+            names = filesystem.children(spark, f"{waiting}/{run}")
+            for number in sorted(int(name.removeprefix("delivery=")) for name in names):
+                source = f"{waiting}/{run}/delivery={number}"
+                filesystem.move(spark, source, f"{inbox}/{run}-{number}")
+                query.processAllAvailable()
     finally:
         query.stop()
+
+
+def _deliveries(table: DataFrame) -> int:
+    return max(DELIVERIES, math.ceil(table.count() / DELIVERY_ROWS))
+
+
+def _take_new_files(table: DataFrame, columns: Sequence[Column | str], waiting: str) -> None:
+    """Add one folder to ``waiting`` that holds both the new rows and the list of their files."""
+    spark, taken = table.sparkSession, {}
+    runs = filesystem.children(spark, waiting)
+    for run in runs:
+        taken |= json.loads(filesystem.read_text(spark, f"{waiting}/{run}/{_TAKEN}"))
+    sizes = {file_name(uri): filesystem.size(spark, unquote(uri)) for uri in table.inputFiles()}
+    for file, size in sizes.items():
+        if taken.get(file, size) != size or file.rpartition("/")[0] in taken:
+            raise ValueError(f"{file} has replaced a file that was streamed already")
+    if not (new := {file: size for file, size in sizes.items() if file not in taken}):
+        return
+
+    rows = table.where(F.col("_metadata.file_path").isin(list(new))).select(*columns)
+    # Enough files that every core has one to read in each batch.
+    share = rows.count() // (DELIVERIES * spark.sparkContext.defaultParallelism)
+    staged = filesystem.unused_path(waiting, STAGING)
+    writer = rows.write.option("maxRecordsPerFile", max(share, _SMALLEST_FILE_ROWS))
+    writer.parquet(staged, partitionBy="delivery")
+    filesystem.write_text(spark, f"{staged}/{_TAKEN}", json.dumps(new, indent=1))
+    filesystem.move(spark, staged, f"{waiting}/{len(runs):06d}")
+
+
+def _is_in_arrival_order(log: DataFrame) -> bool:
+    """Whether a stream, which takes older files first, would get the rows in order of arrival."""
+    # One row for each file, which is no more than the listing that every scan holds.
+    files = log.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    # Equally old files may come in any order, so assume the worst.
+    worst_order = Window.orderBy("file_modification_time", F.desc("last"))
+    overtaken = F.lag("last").over(worst_order) > F.col("first")
+    return files.select(overtaken.alias("overtaken")).where("overtaken").isEmpty()

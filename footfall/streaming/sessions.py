@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
 from footfall.operators.spans import merge_spans, slot
-from footfall.plans.workspace import materialize_measured
+from footfall.plans.workspace import materialize, materialize_measured
 from footfall.sources.access_log import attributed
 from footfall.sources.versioned import VersionedTable
-from footfall.streaming.job import StreamJob, has_batch
+from footfall.streaming.job import ChangeLog, StreamJob, has_batch
 from footfall.traffic.navigation import IDLE_SECONDS
 
 
@@ -16,17 +16,19 @@ class AddressSessions(StreamJob):
     """A table of sessions that a row can extend or join, however late it comes.
 
     Spark's session windows cannot take back a session that they have emitted, so the table is
-    the state. It is partitioned by the first and last day of a session, and a batch rewrites only
-    the partitions that reach into a day on which, or right next to which, it has rows.
+    the state. It is partitioned by the first and last day of a session. A batch reads its own
+    addresses' sessions around the days that it has rows on, and appends only what changes: new
+    sessions with the ``sign`` 1, and those that they replace with -1.
     """
 
-    _SPANS = "ip string, start bigint, end bigint, request_count bigint"
+    _SPANS = "ip string, start bigint, end bigint, request_count bigint, sign bigint"
 
     def __init__(self, spark: SparkSession, path: str, idle_seconds: int = IDLE_SECONDS):
         super().__init__(spark, path)
         self.idle_seconds = idle_seconds
         days = F.concat_ws("_", _day(F.col("start")), _day(F.col("end")))
         self.table = VersionedTable(spark, f"{path}/table", self._SPANS, partition=days)
+        self.sessions = ChangeLog(self.table, _net)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return attributed(stream).select("ip", "second")
@@ -49,10 +51,14 @@ class AddressSessions(StreamJob):
             for partition in self.table.partitions
             if any(_overlaps(partition, first, last) for first, last in measured["reach"])
         ]
-        self.table.merge(spans, self._merge, {"batch": batch_id}, touched)
+        own = self.table.read(touched).join(spans.select("ip").distinct(), "ip", "left_semi")
+        before = materialize(_net(own).drop("sign"))
+        after = self._merge(spans.union(before))
+        signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        self.sessions.add(_net(signed), {"batch": batch_id})
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
+        return self.sessions.read().select(
             "ip",
             F.timestamp_seconds("start").alias("started_at"),
             F.timestamp_seconds("end").alias("ended_at"),
@@ -64,6 +70,12 @@ class AddressSessions(StreamJob):
         return merge_spans(spans, ["ip"], self.idle_seconds, total)
 
 
+def _net(changes: DataFrame) -> DataFrame:
+    """Let each session and its removal cancel out."""
+    sessions = changes.groupBy("ip", "start", "end", "request_count")
+    return sessions.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+
 def _day(second: Column) -> Column:
     return F.floor(second / DAY)
 

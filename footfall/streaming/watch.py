@@ -36,11 +36,10 @@ def bot_alerts(
     inbox: str,
     output: str,
     threshold: int = THRESHOLD,
-    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Raise an alert as soon as an address reaches the threshold in JSON Lines logs."""
-    BotAlerts(spark, output, threshold, max_lateness).run(stream_lines(spark, inbox), interval)
+    BotAlerts(spark, output, threshold).run(stream_lines(spark, inbox), interval)
 
 
 def closed_bot_minutes(
@@ -59,11 +58,10 @@ def block_list(
     inbox: str,
     output: str,
     threshold: int = THRESHOLD,
-    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Maintain a block list from the collected log."""
-    BlockList(spark, output, threshold, max_lateness).run(_collected_log(spark, inbox), interval)
+    BlockList(spark, output, threshold).run(_collected_log(spark, inbox), interval)
 
 
 def country_traffic(

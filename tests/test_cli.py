@@ -147,6 +147,16 @@ def test_unreadable_files_are_quarantined_by_name(spark, footfall, tmp_path):
     assert quarantine.first().file_name.endswith("/in/cut")
 
 
+def test_blank_files_are_listed_and_quarantined(footfall, tmp_path):
+    (tmp_path / "in 100%").mkdir()
+    for name, body in {"no bytes": "", "spaces": " \n", "no records": "[]"}.items():
+        (tmp_path / "in 100%" / name).write_text(body)
+    audit = cells(footfall("audit-json-files", tmp_path / "in 100%"))
+    assert sorted(row[2] for row in audit) == ["array_one_line", "blank", "blank"]
+    printed = footfall("load-json-files", tmp_path / "in 100%", tmp_path / "out")
+    assert printed == ["records: 0, quarantined: 2"]
+
+
 def test_daily_reports(spark, footfall, files, awkward_dir, tmp_path):
     log = f"{awkward_dir}/access_log.parquet"
     printed = footfall("daily-reports", log, files / "networks.csv", tmp_path)
@@ -158,9 +168,10 @@ def test_arguments_are_typed_and_checked():
     parse = cli.build_parser().parse_args
     arguments = parse(["daily-reports", "log", "networks", "out", "--before", "2025-10-26"])
     assert arguments.before.isoformat() == "2025-10-26"
-    for wrong in (["count-words", "text", "--limit", "0"], ["query", "no_such_query", "data"]):
+    assert parse("query stream_closed_bot_minutes data --output out --final".split()).final
+    for wrong in ("count-words text --limit 0", "query unknown data", "query access_log_load data"):
         with pytest.raises(SystemExit):
-            parse(wrong)
+            parse(wrong.split())
 
 
 def test_watch_a_folder_of_text_logs(spark, footfall, tmp_path):
