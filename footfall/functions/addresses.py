@@ -27,13 +27,11 @@ def _ipv6_grammar() -> str:
     return "|".join(forms)
 
 
-# Matches exactly the valid addresses, in Java's and in Python's regular expressions.
-ADDRESS_GRAMMAR = f"{_QUAD}|{_ipv6_grammar()}"
 # The digits that an IPv4-mapped IPv6 address has before those of its IPv4 address.
-MAPPED_PREFIX = "0" * 20 + "ffff"
+_MAPPED_PREFIX = "0" * 20 + "ffff"
 
 _IPV4 = rf"\A{_QUAD}\z"
-_ADDRESS = rf"\A(?:{ADDRESS_GRAMMAR})\z"
+_ADDRESS = rf"\A(?:{_QUAD}|{_ipv6_grammar()})\z"
 
 
 def _ipv4_digits(text: Column) -> Column:
@@ -62,7 +60,7 @@ def address_key(text: Column, unmap: bool = True) -> Column:
     """
     ipv6 = _ipv6_digits(text)
     if unmap:
-        ipv6 = F.regexp_replace(ipv6, f"(?i)^{MAPPED_PREFIX}", "")
+        ipv6 = F.regexp_replace(ipv6, f"(?i)^{_MAPPED_PREFIX}", "")
     return F.lower(F.when(text.rlike(_IPV4), _ipv4_digits(text)).when(text.rlike(_ADDRESS), ipv6))
 
 
@@ -88,6 +86,13 @@ def next_key(key: Column) -> Column:
     return F.when(stem != "", F.rpad(F.overlay(stem, raised, F.length(stem)), F.length(key), "0"))
 
 
+def previous_key(key: Column) -> Column:
+    """The key of the preceding address; null before the first address of an IP version."""
+    stem = F.rtrim(key, F.lit("0"))
+    lowered = F.translate(F.substring(stem, -1, 1), "123456789abcdef", "0123456789abcde")
+    return F.when(stem != "", F.rpad(F.overlay(stem, lowered, F.length(stem)), F.length(key), "f"))
+
+
 def block_last_key(first: Column, prefix_length: Column) -> Column:
     """The key of a CIDR block's last address; null unless such a block can start at ``first``."""
     digits = F.length(first)

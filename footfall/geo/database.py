@@ -1,11 +1,11 @@
 """Loading, checking, shrinking and updating the table of networks and their countries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import key_number, next_key
+from footfall.functions.addresses import key_number
+from footfall.geo.stretches import join_touching
 from footfall.operators.networks import NetworkDataError, NetworkIndex, with_ranges
-from footfall.operators.ranking import ordered_slices
 from footfall.sources.tables import SCHEMAS, read_raw_table
 from footfall.sources.versioned import VersionedTable
 
@@ -36,38 +36,11 @@ def checked_ranges(index: NetworkIndex) -> DataFrame:
 
 
 def merged_ranges(networks: DataFrame) -> DataFrame:
-    """One range for each run of touching blocks with the same country.
-
-    Runs are found within even slices of the address order. Only each slice's first and last run
-    can go on in another slice, so only those take part in the second step.
-    """
+    """One range for each run of touching blocks with the same country."""
     blocks = with_ranges(networks).select(
-        "ip_version", "first_hex", "last_hex", "country", F.lit(1).alias("network_count")
-    )
-    order = ["ip_version", "first_hex"]
-    runs = _join_touching(ordered_slices(blocks, order), "slice")
-    in_slice = Window.partitionBy("slice").orderBy(order)
-    neighbours = [F.lag("first_hex", step).over(in_slice).isNotNull() for step in (1, -1)]
-    marked = runs.withColumn("is_inner", neighbours[0] & neighbours[1]).drop("slice")
-    inner = marked.where("is_inner").drop("is_inner")
-    return inner.union(_join_touching(marked.where(~F.col("is_inner"))))
-
-
-def _join_touching(ranges: DataFrame, *scope: str) -> DataFrame:
-    keys = [*scope, "ip_version", "country"]
-    in_order = Window.partitionBy(keys).orderBy("first_hex")
-    return (
-        ranges.withColumn("previous", F.lag("last_hex").over(in_order))
-        .withColumn("is_apart", ~next_key(F.col("previous")).eqNullSafe(F.col("first_hex")))
-        .withColumn("run", F.count_if("is_apart").over(in_order))
-        .groupBy(*keys, "run")
-        .agg(
-            F.min("first_hex").alias("first_hex"),
-            F.max("last_hex").alias("last_hex"),
-            F.sum("network_count").alias("network_count"),
-        )
-        .select(*scope, "ip_version", "first_hex", "last_hex", "country", "network_count")
+        "ip_version", "first_hex", "last_hex", "country", F.lit(1).alias("count")
     )
+    return join_touching(blocks, ["country"]).withColumnRenamed("count", "network_count")
 
 
 def _as_changes(networks: DataFrame) -> DataFrame:
@@ -98,7 +71,7 @@ class NetworkStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge ``updates`` into the table in one step."""
-        self.table.merge(updates, _latest_changes, {})
+        self.table.merge(updates, latest_changes, {})
 
     def read(self) -> DataFrame:
         """``network``, ``country`` and the last ``update_id`` of the networks now present."""
@@ -106,6 +79,7 @@ class NetworkStore:
         return present.select("network", "country", "update_id")
 
 
-def _latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The last of the changes to each network, by time and then by id."""
     change = F.struct("effective_at", "update_id", "is_removed", "country")
     return changes.groupBy("network").agg(F.max(change).alias("last")).select("network", "last.*")

@@ -1,20 +1,20 @@
 """Countries for rows that are not aggregated by address, without shuffling them."""
 
-import re
-import socket
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import ADDRESS_GRAMMAR, MAPPED_PREFIX
-from footfall.operators.lookup import BROADCAST_SETTING, Lookup
-from footfall.operators.networks import UNKNOWN, NetworkDataError, NetworkIndex
+from footfall.functions.addresses import address_key
+from footfall.geo.range_search import Search, broadcast_search, mapped_search
+from footfall.geo.stretches import disjoint_ranges
+from footfall.operators.lookup import Lookup
+from footfall.operators.networks import NetworkIndex
 
-_KEY_DIGITS = 32
-_KEY_TYPE = f"S{_KEY_DIGITS + 1}"
+COUNTRY_FUNCTION = "ip_country"
+
+CountryFunction = Callable[[Column | str], Column]
 
 
 def with_country(rows: DataFrame, index: NetworkIndex, ip: str = "ip") -> DataFrame:
@@ -25,8 +25,9 @@ def with_country(rows: DataFrame, index: NetworkIndex, ip: str = "ip") -> DataFr
     """
     if not index.ranges.is_small:
         return Lookup.of(index.locate(rows.select(ip).distinct(), ip)).join(rows, [ip])
-    place_of = F.arrow_udf(_prepare_search(index), "struct<network: string, country: string>")
-    return rows.withColumn("_place", place_of(ip)).select(*rows.columns, "_place.*")
+    search = broadcast_search(index.ranges.rows, ["network", "country"])
+    place = F.arrow_udf(search, "struct<network: string, country: string>")(address_key(F.col(ip)))
+    return rows.withColumn("_place", place).select(*rows.columns, "_place.*")
 
 
 def partial_country_counts(requests: DataFrame, index: NetworkIndex) -> DataFrame:
@@ -38,90 +39,43 @@ def partial_country_counts(requests: DataFrame, index: NetworkIndex) -> DataFram
     if not index.ranges.is_small:
         addresses = requests.groupBy("ip").agg(F.count("*").alias("request_count"))
         return index.locate(addresses).select("country", "request_count")
-    search = _prepare_search(index)
+    search = broadcast_search(index.ranges.rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = search(batch.column("ip")).field("country").value_counts()
+            counts = search(batch.column("key")).field("country").value_counts()
             yield pa.record_batch(counts.flatten(), ["country", "request_count"])
 
-    return requests.select("ip").mapInArrow(count, "country string, request_count bigint")
+    keys = requests.select(address_key(F.col("ip")).alias("key"))
+    return keys.mapInArrow(count, "country string, request_count bigint")
 
 
-def register_country_function(
-    index: NetworkIndex, name: str = "ip_country"
-) -> Callable[[Column | str], Column]:
+def register_country_function(index: NetworkIndex, name: str = COUNTRY_FUNCTION) -> CountryFunction:
     """Define ``name(text)`` for SQL in this session, and return it as a column function.
 
-    A function carries its data with it, so networks too large to broadcast raise
-    `NetworkDataError`; `with_country` works at any size.
+    It takes any text and networks of any number, and shuffles none of the rows it is applied to.
     """
-    search = _prepare_search(index)
-
-    def country_of(texts: pa.Array) -> pa.Array:
-        return search(texts).field("country")
-
-    return index.ranges.rows.sparkSession.udf.register(name, F.arrow_udf(country_of, "string"))
+    ranges = index.ranges if index.ranges.is_small else Lookup.of(disjoint_ranges(index))
+    return register_range_function(ranges, name)
 
 
-def _prepare_search(index: NetworkIndex) -> Callable[[pa.Array], pa.Array]:
-    """A function from address texts to places, by binary search in a broadcast.
+def register_range_function(ranges: Lookup, name: str = COUNTRY_FUNCTION) -> CountryFunction:
+    """`register_country_function` for ranges with ``first_hex``, ``last_hex`` and ``country``.
 
-    It parses each distinct text of a batch once. It is self-contained, so the executors do not
-    need this package installed.
-    """
-    if not index.ranges.is_small:
-        raise NetworkDataError(
-            f"the network data, {index.ranges.size} bytes, is larger than {BROADCAST_SETTING}"
-        )
-    ranges = index.ranges.rows
-    shared = ranges.sparkSession.sparkContext.broadcast(_stretches(ranges))
-    grammar = re.compile(ADDRESS_GRAMMAR.encode())
-
-    def key_of(text: bytes) -> str:
-        if not grammar.fullmatch(text):
-            return ""
-        groups, colon, last = text.decode().rpartition(":")
-        if "." in last:
-            quad = bytes(map(int, last.split(".")))
-            if not colon:
-                return quad.hex()
-            last = quad.hex(":", 2)
-        packed = socket.inet_pton(socket.AF_INET6, f"{groups}:{last}")
-        return packed.hex().removeprefix(MAPPED_PREFIX)
-
-    def search(texts: pa.Array) -> pa.Array:
-        borders, owners, places = shared.value
-        # As bytes, because a raw log line need not be valid UTF-8.
-        coded = texts.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
-        keys = [key_of(text).rjust(_KEY_DIGITS) for text in np.asarray(coded.dictionary)]
-        found = owners[np.searchsorted(borders, np.array(keys, _KEY_TYPE), side="right")]
-        return places.take(found[coded.indices.to_numpy()])
-
-    return search
-
-
-def _stretches(ranges: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The address space, cut at the ends of all blocks: ``borders``, ``owners`` and ``places``.
-
-    A stretch belongs to the place of the smallest block around it, or else to the last place,
-    which is unknown. Keys are right-aligned, which puts all of IPv4 before IPv6.
+    Few ranges are broadcast. Many must not overlap, and are searched in files on each executor.
     """
-    blocks = (
-        ranges.select(
-            "prefix_length",
-            F.lpad("first_hex", _KEY_DIGITS, " ").alias("start"),
-            # One more character sorts after the block's last key and before the next.
-            F.concat(F.lpad("last_hex", _KEY_DIGITS, " "), F.lit("~")).alias("stop"),
-            F.struct("network", "country").alias("place"),
-        )
-        .toArrow()
-        .sort_by("prefix_length")
+    spark = ranges.rows.sparkSession
+    search: Search = (broadcast_search if ranges.is_small else mapped_search)(ranges.rows)
+
+    def country_of_key(keys: pa.Array) -> pa.Array:
+        return search(keys).field("country")
+
+    of_key = spark.udf.register(f"{name}_of_key", F.arrow_udf(country_of_key, "string"))
+    # A SQL function around the search keeps the parsing of addresses out of Python.
+    keyed = spark.sql("SELECT '' AS address").select(address_key(F.col("address")).alias("key"))
+    key = keyed._jdf.queryExecution().analyzed().expressions().head().child().sql()
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURNS STRING"
+        f" RETURN {name}_of_key({key})"
     )
-    ends = np.concatenate([blocks["start"], blocks["stop"]]).astype(_KEY_TYPE)
-    borders, positions = np.unique(ends, return_inverse=True)
-    owners = np.full(len(borders) + 1, len(blocks), np.int32)
-    for block, (start, stop) in enumerate((positions + 1).reshape(2, -1).T.tolist()):
-        owners[start:stop] = block
-    nowhere = pa.array([{"country": UNKNOWN}], blocks["place"].type)
-    return borders, owners, pa.concat_arrays([*blocks["place"].chunks, nowhere])
+    return lambda text: of_key(address_key(F.col(text) if isinstance(text, str) else text))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import first_token
-from footfall.geo import database, enrichment, history, reports
+from footfall.geo import database, enrichment, history, releases, reports
 from footfall.geo.database import read_index
 from footfall.plans.workspace import work_folder
 from footfall.sources.access_log import read_log
@@ -46,15 +46,12 @@ def geo_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_lookup_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the SQL function ``ip_country`` and apply it to the address of every raw log line.
 
-    The function stays defined in the session and takes any text column. Networks too large for a
-    function to carry are joined instead, with the same result.
+    The function stays defined in the session and takes any text column, however many networks
+    there are.
     """
     lines = read_table(spark, data_dir, "log_text_lines")
     addresses = lines.select("line_id", first_token(F.col("raw_line")).alias("ip"))
-    index = read_index(spark, data_dir)
-    if not index.ranges.is_small:
-        return enrichment.with_country(addresses, index).drop("network")
-    ip_country = enrichment.register_country_function(index)
+    ip_country = enrichment.register_country_function(read_index(spark, data_dir))
     return addresses.withColumn("country", ip_country("ip"))
 
 
@@ -135,3 +132,17 @@ def geo_networks_upsert(spark: SparkSession, data_dir: str, output: str | None =
     store.seed(read_table(spark, data_dir, "geo_networks"))
     store.apply(read_table(spark, data_dir, "geo_updates"))
     return store.read()
+
+
+def geo_release_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the updated networks, serve them as ``released_country``, and list what has moved.
+
+    The release is stored as ranges that do not overlap, and the SQL function works at any size.
+    Each row of the result is a range whose country changes, with the logged rows that it affects.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("geo_networks", "geo_updates"))
+    release = releases.Release(*tables)
+    store = releases.ReleaseStore(spark, output or work_folder(spark, "network-releases"))
+    store.publish(release)
+    store.serve("released_country")
+    return release.changes(read_log(spark, data_dir))

@@ -7,11 +7,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.catalog import QUERIES
+from footfall.functions.addresses import address_key
 from footfall.geo import database, enrichment, reports
+from footfall.geo.range_search import mapped_search
+from footfall.geo.releases import Release, ReleaseStore
+from footfall.geo.stretches import disjoint_ranges
 from footfall.operators.networks import NetworkDataError, NetworkIndex
+from footfall.plans.workspace import materialize
+from footfall.sources.files import read_networks
 from footfall.sources.tables import SCHEMAS, local_table, read_table
 from tests import awkward_tables, brute_force
-from tests.support import assert_rows, evaluate, mutations, rows_of
+from tests.support import assert_rows, evaluate, instant, log_of, mutations, request, rows_of
 
 
 def index_of(spark, networks):
@@ -56,7 +63,7 @@ def test_country_counts(spark, either_plan, nested, report):
     assert_rows(ranking, Counter(places[ip][1] for ip in ips).items())
 
 
-def test_the_function_works_in_sql_and_on_columns(spark, nested):
+def test_the_function_works_in_sql_and_on_columns(spark, either_plan, nested):
     networks, places = nested
     country_of = enrichment.register_country_function(index_of(spark, networks), "country_of")
     clients = local_table(spark, zip(places), "client string")
@@ -73,7 +80,7 @@ def test_the_function_works_in_sql_and_on_columns(spark, nested):
     assert_rows(counts, expected.items())
 
 
-def test_no_text_makes_the_function_fail(spark):
+def test_no_text_makes_the_function_fail(spark, either_plan):
     # The misspelled addresses and the invalid UTF-8 are made up for the test.
     originals = awkward_tables.VALID_ADDRESSES + awkward_tables.INVALID_ADDRESSES
     texts = mutations(originals, "0125f:::..F \n\0", 5000)
@@ -87,9 +94,53 @@ def test_no_text_makes_the_function_fail(spark):
     assert evaluate(spark, [b"\xff10.0.0.1"], "binary", country_of(as_text)) == ["Unknown"]
 
 
-def test_the_function_refuses_networks_too_large_to_broadcast(spark, nothing_fits):
-    with pytest.raises(NetworkDataError, match="larger than"):
-        enrichment.register_country_function(index_of(spark, [("10.0.0.0/8", "A")]))
+def test_ranges_are_found_across_many_mapped_files(spark, nested):
+    networks, places = nested
+    ranges = materialize(disjoint_ranges(index_of(spark, networks)))
+    search = F.arrow_udf(mapped_search(ranges, file_bytes=1000), "country string")
+    found = evaluate(spark, list(places), "string", search(address_key(F.col("value")))["country"])
+    assert found == [country for _, country in places.values()]
+
+
+def test_stored_ranges_serve_as_networks(spark, awkward_dir, tmp_path):
+    QUERIES["geo_ranges_load"](spark, awkward_dir, str(tmp_path / "ranges"))
+    ips = awkward_tables.VALID_ADDRESSES
+    index = NetworkIndex(read_networks(spark, str(tmp_path / "ranges")))
+    wanted = [(ip, *brute_force.place_of(ip, awkward_tables.NETWORKS)) for ip in ips]
+    assert_rows(index.locate(local_table(spark, zip(ips), "ip string")), wanted)
+
+
+def test_a_release_and_what_it_changes(spark, either_plan, tmp_path):
+    blocks = [
+        ("10.0.0.0/24", "A"), ("10.0.1.0/24", "A"), ("255.255.255.0/24", "B"), ("::/127", None)
+    ]
+    networks = local_table(spark, blocks, SCHEMAS["geo_networks"])
+    changes = [
+        ("10.0.0.128/25", "B", False), ("10.0.1.0/24", "B", False), ("10.0.1.7/32", "A", False)
+    ]
+    changes += [("255.255.255.0/24", "B", True), ("::1/128", None, False), ("::2/128", None, False)]
+    updates = [(number, *change, instant(0)) for number, change in enumerate(changes)]
+    store = ReleaseStore(spark, str(tmp_path))
+    with pytest.raises(NetworkDataError, match="no release"):
+        store.serve()
+    functions = []
+    for name, feed in (("old_country", []), ("new_country", updates)):
+        release = Release(networks, local_table(spark, feed, SCHEMAS["geo_updates"]))
+        store.publish(release)
+        functions.append(store.serve(name)("value"))
+
+    ips = ["10.0.0.127", "10.0.0.128", "::ffff:10.0.1.6", "10.0.1.7", "255.255.255.255", "::2"]
+    moves = [("A", "A"), ("A", "B"), ("A", "B"), ("A", "A"), ("B", "Unknown"), ("Unknown", None)]
+    assert evaluate(spark, ips, "string", F.array(*functions)) == moves
+    assert_rows(
+        release.changes(log_of(spark, [request(ip, 0) for ip in [*ips, "-", None]])),
+        [
+            (4, "0a000080", "0a000106", "A", "B", 2),
+            (4, "0a000108", "0a0001ff", "A", "B", 0),
+            (4, "ffffff00", "ffffffff", "B", "Unknown", 1),
+            (6, f"{2:032x}", f"{2:032x}", "Unknown", None, 1),
+        ],
+    )
 
 
 def test_empty_networks_are_refused(spark):
