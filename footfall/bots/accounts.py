@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import is_address
-from footfall.functions.times import hour_start, utc_date
+from footfall.functions.addresses import address_key, is_address
+from footfall.functions.times import HOUR, period_start, utc_date
 from footfall.functions.uris import uri_path
 from footfall.operators.components import connected_components
+from footfall.operators.distinct import each_once
 from footfall.operators.lookup import Lookup
 from footfall.operators.networks import NetworkIndex
-from footfall.sources.access_log import attributed
+from footfall.plans.evaluation import once
+from footfall.sources.access_log import attributed, timed
 
 LOGIN_PATH = "/login"
 
@@ -47,44 +49,69 @@ def guessed_accounts(log: DataFrame, path: str = LOGIN_PATH, min_addresses: int
     """The UTC dates on which an account's login is refused to at least ``min_addresses``.
 
     A person who forgets a password fails from one address. Bots share out their guesses, so that
-    no single address stands out. An attempt is a POST to ``path``. ``admitted_ips`` counts the
-    refused addresses that also got in on that date: then the password may have been found.
+    no single address stands out. An attempt is a POST to ``path`` from a valid address, however it
+    is spelled, and counts once however often it is delivered. ``admitted_ips`` counts the addresses
+    that got in after they had been refused on that date: then the password may have been found.
     """
-    status, refused = F.col("status"), F.col("refused")
+    status, second, refused = F.col("status"), F.col("second"), F.col("refused")
     is_attempt = (uri_path(F.col("uri")) == path) & (F.lower("http_method") == "post")
+    is_refusal, is_success = status.isin(401, 403), status.between(200, 399)
+    attempts = log.where(is_attempt & has_account())
     addresses = (
-        attributed(log.where(is_attempt & has_account()))
-        .groupBy("remote_user", utc_date(F.col("second")).alias("log_date"), "ip")
+        timed(each_once(attempts, "remote_user", "ip", "time_text", "status"))
+        .withColumn("key", once(address_key(F.col("ip"))))
+        .where(F.col("key").isNotNull())
+        .groupBy("remote_user", utc_date(second).alias("log_date"), "key")
         .agg(
             F.count("*").alias("attempts"),
-            F.count_if(status.isin(401, 403)).alias("refused"),
-            F.count_if(status.between(200, 399)).alias("admitted"),
+            F.count_if(is_refusal).alias("refused"),
+            (F.max(F.when(is_success, second)) > F.min(F.when(is_refusal, second))).alias("got_in"),
         )
     )
     accounts = addresses.groupBy("remote_user", "log_date").agg(
         F.sum("attempts").alias("attempt_count"),
         F.sum(refused).alias("refused_count"),
         F.count_if(refused > 0).alias("refused_ips"),
-        F.count_if((refused > 0) & (F.col("admitted") > 0)).alias("admitted_ips"),
+        F.count_if("got_in").alias("admitted_ips"),
     )
     return accounts.where(F.col("refused_ips") >= min_addresses)
 
 
 def country_hops(log: DataFrame, index: NetworkIndex) -> DataFrame:
-    """The hours in which an account is served in several countries: shared, stolen or proxied.
+    """The UTC hours in which an account is served at most 3,600 seconds after it was elsewhere.
 
-    Only requests with a status from 200 to 399 count, and only addresses of a known country.
+    ``countries`` are those of the hour, and of the 3,600 seconds before its first request. The
+    counts are those of the hour itself. Only requests with a status from 200 to 399 count, and only
+    addresses of a known country.
     """
     served = attributed(log.where(has_account() & F.col("status").between(200, 399)))
-    hour = hour_start(F.col("second")).alias("hour_start")
-    return (
-        index.locate(served.groupBy("remote_user", hour, "ip").count())
+    second, is_own = F.col("second"), F.col("shift") == 0
+    visits = served.groupBy("remote_user", period_start(second, HOUR).alias("hour"), "ip").agg(
+        F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("count")
+    )
+    # Each hour's countries are also shown to the next hour.
+    countries = (
+        index.locate(visits)
         .dropna(subset=["network", "country"])
-        .groupBy("remote_user", "hour_start")
+        .withColumn("shift", F.explode(F.lit([0, HOUR])))
+        .groupBy("remote_user", (F.col("hour") + F.col("shift")).alias("hour"), "country")
         .agg(
-            F.sort_array(F.collect_set("country")).alias("countries"),
-            F.count("*").alias("ip_count"),
-            F.sum("count").alias("request_count"),
+            F.min(F.when(is_own, F.col("first"))).alias("first"),
+            F.max("last").alias("last"),
+            F.count_distinct(F.when(is_own, address_key(F.col("ip")))).alias("ip_count"),
+            F.sum(F.when(is_own, F.col("count"))).alias("request_count"),
         )
-        .where(F.size("countries") > 1)
+    )
+    hours = countries.groupBy("remote_user", "hour").agg(
+        F.min("first").alias("first"),
+        F.collect_list(F.struct("country", "last")).alias("seen"),
+        *(F.sum(name).alias(name) for name in ("ip_count", "request_count")),
+    )
+    recent = F.filter("seen", lambda seen: seen["last"] >= F.col("first") - HOUR)["country"]
+    return hours.where(F.size(recent) > 1).select(
+        "remote_user",
+        F.timestamp_seconds("hour").alias("hour_start"),
+        F.sort_array(recent).alias("countries"),
+        "ip_count",
+        "request_count",
     )

@@ -17,8 +17,10 @@ def assert_agrees(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, name, sample_dir, side_by_side):
-    assert side_by_side(lambda name: assert_agrees(spark, name, sample_dir))
+def test_sample_data(spark, name, sample_dir, data_root, side_by_side):
+    # Only the larger sample has an account that is refused to three valid addresses.
+    folders = {"bot_login_guessing": str(data_root / "sf0.1")}
+    assert side_by_side(lambda name: assert_agrees(spark, name, folders.get(name, sample_dir)))
 
 
 @pytest.mark.parametrize("name", EXACT)
