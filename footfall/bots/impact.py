@@ -3,11 +3,10 @@
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.bots.rate_rule import THRESHOLD, flagged_addresses, flagged_minutes, minute_counts
-from footfall.functions.times import MINUTE, period_start
+from footfall.bots.rate_rule import THRESHOLD, flagged_addresses, minute_counts
 from footfall.functions.uris import uri_path
 from footfall.operators.lookup import Lookup
 from footfall.operators.networks import NetworkIndex
@@ -62,18 +61,18 @@ def top_paths(log: DataFrame, limit: int = 100) -> DataFrame:
 
 def agent_report(log: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """What each user agent claims to be, beside how many of its requests lie in flagged minutes."""
-    flagged = flagged_minutes(log, threshold).select("ip", "minute", F.lit(True).alias("flagged"))
-    requests = with_second(log).select(
-        "user_agent", "ip", period_start(F.col("second"), MINUTE).alias("minute")
-    )
+    count = F.col("request_count")
+    can_be_flagged = F.col("ip").isNotNull() & F.col("minute").isNotNull()
+    # Rows without an address or a time are not summed, so they need not meet in one task.
+    same_minute = Window.partitionBy("ip", "minute", F.when(~can_be_flagged, F.col("user_agent")))
     return (
-        Lookup.of(flagged)
-        .join(requests, ["ip", "minute"], "left")
+        minute_counts(with_second(log), "ip", "user_agent")
+        .withColumn("is_flagged", can_be_flagged & (F.sum(count).over(same_minute) >= threshold))
         .groupBy("user_agent")
         .agg(
-            F.count("*").alias("request_count"),
+            F.sum(count).alias("request_count"),
             F.count_distinct("ip").alias("ip_count"),
             is_declared_bot(F.col("user_agent")).alias("is_declared_bot"),
-            F.count("flagged").alias("flagged_count"),
+            F.sum(F.when(F.col("is_flagged"), count).otherwise(0)).alias("flagged_count"),
         )
     )

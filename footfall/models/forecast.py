@@ -9,15 +9,18 @@ from footfall.sources.access_log import timed
 
 # The hours around the forecast one that are pooled with it; the hour itself counts twice.
 _POOLED_HOURS = [-1, 0, 0, 1]
+# A weighted median takes whole numbers as weights.
+_FULL_WEIGHT = 1000
 
 
-def last_day_forecast(log: DataFrame, history_days: int = 14) -> DataFrame:
+def last_day_forecast(log: DataFrame, half_weight_days: int = 28) -> DataFrame:
     """Forecast the log's last UTC date from the dates before it, for each host and hour.
 
     ``predicted_count`` is the median of the host's counts at and next to that time of day, over
-    its dates in the last ``history_days``. The median is the forecast with the least absolute
-    error, and an attack in the history does not move it. ``day_before_count`` is the count 24
-    hours earlier, for comparison.
+    all its earlier dates. Their weight falls slowly with age, to one half at ``half_weight_days``
+    and one third at twice that. The median is the forecast with the least absolute error, and an
+    attack in the history does not move it. ``day_before_count`` is the count 24 hours earlier, for
+    comparison.
     """
     day, hour, count = F.col("day"), F.col("hour"), F.col("count")
     second = F.col("second")
@@ -28,10 +31,10 @@ def last_day_forecast(log: DataFrame, history_days: int = 14) -> DataFrame:
         .count()
         .groupBy("web_host", day)
         .agg(F.map_from_entries(F.collect_list(F.struct(hour, count))).alias("counts")),
-        days=F.collect_set(day),
+        last_day=F.max(day),
     )
-    *earlier, test_day = sorted(measured["days"]) or [0]
-    is_history = day.isin([past for past in earlier if past > earlier[-1] - history_days * DAY])
+    test_day = measured["last_day"] or 0
+    weight = F.ceil(_FULL_WEIGHT / (1 + (test_day - day) / (half_weight_days * DAY)))
     is_own_hour = F.col("shift") == 0
     samples = (
         host_days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
@@ -44,7 +47,7 @@ def last_day_forecast(log: DataFrame, history_days: int = 14) -> DataFrame:
         samples.groupBy("web_host", hour_start)
         .agg(
             F.max(F.when(is_own_hour & (day == test_day), count)).alias("actual_count"),
-            F.median(F.when(is_history, count)).alias("predicted_count"),
+            F.percentile(F.when(day < test_day, count), 0.5, weight).alias("predicted_count"),
             F.max(F.when(is_own_hour & (day == test_day - DAY), count)).alias("day_before_count"),
         )
         .fillna(0)

@@ -1,6 +1,6 @@
 """Route templates such as ``/catalog/*/*``, learned from the paths in a log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.bots.rate_rule import flagged_addresses
@@ -13,25 +13,28 @@ WILDCARD = "*"
 
 # Numbers, and long hexadecimal strings such as hashes and UUIDs.
 _IDENTIFIER = r"\A(?:\d++|[\p{XDigit}-]{16,}+)\z"
+# A path with this many times the typical requests of its look-alikes is a page of its own.
+_STANDS_OUT = 20
 
 
-def route_templates(paths: DataFrame, max_literals: int = 8) -> DataFrame:
-    """The ``route`` of each distinct ``path``, given whether the site ever served it.
+def route_templates(paths: DataFrame, max_literals: int = 8, max_sections: int = 64) -> DataFrame:
+    """The ``route`` of each distinct ``path``, given its ``requests`` and whether it ``exists``.
 
     Paths with the same first segment and number of segments are a family. A position in a family
-    is a parameter if more than ``max_literals`` different values were served there. Identifiers
-    are parameters anywhere. So are values that were never served, which folds the guesses of
-    scanners into a few routes and keeps them from blurring the real ones.
+    is a parameter if more than ``max_literals`` different values exist there. So is a first segment
+    if more than ``max_sections`` of them are followed by the same rest, as in ``/NAME/profile``.
+    Identifiers are parameters anywhere. So are values that do not exist, which folds the guesses
+    of scanners into a few routes and keeps them from blurring the real ones.
     """
     slot, value = ["section", "depth", "position"], F.col("value")
-    segments = paths.withColumn("segments", F.split("path", "/")).select(
+    segments = _with_segments(paths, max_sections).select(
         "path",
-        "was_served",
-        F.substring_index("path", "/", 2).alias("section"),
+        "exists",
+        F.array_join(F.slice("segments", 1, 2), "/").alias("section"),
         F.size("segments").alias("depth"),
         F.posexplode("segments").alias("position", "value"),
     )
-    served = segments.where(F.col("was_served") & ~value.rlike(_IDENTIFIER)).select(*slot, value)
+    served = segments.where(F.col("exists") & ~value.rlike(_IDENTIFIER)).select(*slot, value)
     # One value more than allowed is enough to tell a parameter, however many it has.
     first_values = top_per_group(served.distinct(), slot, max_literals + 1, [value])
     literals = first_values.select(
@@ -45,15 +48,53 @@ def route_templates(paths: DataFrame, max_literals: int = 8) -> DataFrame:
     return marked.groupBy("path").agg(F.array_join(in_order["text"], "/").alias("route"))
 
 
+def _with_segments(paths: DataFrame, max_sections: int) -> DataFrame:
+    """Add ``segments``, with a wildcard for a first segment that is one name among many."""
+    parts, requests = F.split("path", "/"), F.col("requests")
+
+    def masked(part: Column, position: Column) -> Column:
+        return F.when((position == 1) | part.rlike(_IDENTIFIER), WILDCARD).otherwise(part)
+
+    shaped = paths.withColumn("shape", F.array_join(F.transform(parts, masked), "/"))
+    crowded = (
+        shaped.where("exists")
+        .groupBy("shape")
+        .agg(
+            F.count_distinct(F.get(parts, 1)).alias("names"),
+            F.exp(F.avg(F.log(requests))).alias("typical"),
+        )
+        .where(F.col("names") > max_sections)
+    )
+    is_name = requests <= _STANDS_OUT * F.col("typical")
+    segments = F.when(is_name, F.split("shape", "/")).otherwise(parts)
+    return Lookup.of(crowded).join(shaped, ["shape"], "left").withColumn("segments", segments)
+
+
 def route_traffic(log: DataFrame, max_literals: int = 8) -> DataFrame:
-    """Paths, requests, errors, addresses and bots for each learned route."""
+    """Paths, requests, errors, addresses and bots for each learned route.
+
+    A path exists if it was ever served. So does one that was refused or failed more often than it
+    was not found: a broken or protected page keeps its name.
+    """
     status, requests, is_bot = F.col("status"), F.col("requests"), F.col("is_bot")
-    hits = log.where(F.col("uri").isNotNull()).withColumn("path", uri_path(F.col("uri")))
+    counted = {
+        "requests": F.lit(True),
+        "errors": status.between(400, 599),
+        "served": status.between(200, 399),
+        "withheld": status.isin(401, 403) | status.between(500, 599),
+        "missing": status.isin(404, 410),
+    }
+    calls = materialize(
+        log.where(F.col("uri").isNotNull())
+        .groupBy(uri_path(F.col("uri")).alias("path"), "ip")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )
+    exists = (F.sum("served") > 0) | (F.sum("withheld") > F.sum("missing"))
     paths = materialize(
-        hits.groupBy("path").agg(
-            F.count("*").alias("requests"),
-            F.count_if(status.between(400, 599)).alias("errors"),
-            (F.count_if(status.between(200, 399)) > 0).alias("was_served"),
+        calls.groupBy("path").agg(
+            F.sum(requests).alias("requests"),
+            F.sum("errors").alias("errors"),
+            exists.alias("exists"),
         )
     )
     routes = Lookup.of(route_templates(paths, max_literals))
@@ -68,7 +109,8 @@ def route_traffic(log: DataFrame, max_literals: int = 8) -> DataFrame:
             F.sum("errors").alias("error_count"),
         )
     )
-    callers = routes.join(hits, ["path"]).groupBy("route", "ip").agg(F.count("*").alias("requests"))
+    routed = routes.join(calls, ["path"])
+    callers = routed.groupBy("route", "ip").agg(F.sum(requests).alias("requests"))
     audiences = (
         bots.join(callers, ["ip"], "left")
         .groupBy("route")

@@ -141,6 +141,13 @@ def test_the_forecast_does_not_look_at_the_last_day(spark):
     )
 
 
+def test_the_forecast_learns_from_days_long_ago(spark):
+    hours = range(1, 60 * 24 + 1)
+    log = [request("a", MIDNIGHT - age * 3600) for age in hours for _ in range(1 + (age > 14 * 24))]
+    predicted = forecast.last_day_forecast(log_of(spark, [*log, request("a", MIDNIGHT)]))
+    assert_rows(predicted.select("predicted_count").distinct(), [(2.0,)])
+
+
 def test_planted_attackers_have_the_highest_anomaly_scores(spark):
     rng = random.Random(9)
     visitors = [
@@ -201,6 +208,18 @@ def test_routes_are_learned_from_paths(spark, either_plan):
     )
 
 
+def test_a_first_segment_may_be_a_name_and_a_failing_page_keeps_its_own(spark, either_plan):
+    uris = [f"/user{n}{rest}" for n in range(300) for rest in ("", "/profile", f"/posts/{n}")]
+    log = [request("a", 0, uri=uri) for uri in uris + ["/cart"] * 100]
+    log += [request("a", 0, uri="/checkout", status=500)] * 300
+    log += [request("a", 0, uri="/account/orders", status=401)]
+    assert_rows(
+        routes.route_traffic(log_of(spark, log)).select("route", "request_count"),
+        [(route, 300) for route in ("/*", "/*/profile", "/*/posts/*", "/checkout")]
+        + [("/cart", 100), ("/account/orders", 1)],
+    )
+
+
 def test_a_few_routes_cover_all_requests_of_the_shop(spark, sample_dir):
     uris = [row["uri"] for row in table_rows(sample_dir, "access_log") if row["uri"] is not None]
     found = traffic.uri_route_templates(spark, sample_dir).collect()
