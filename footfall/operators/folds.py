@@ -1,10 +1,10 @@
 """Order-dependent folds over groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 64
-_BLOCK_BITS = 16
+from footfall.plans.workspace import materialize
+
 # Partial sums may leave the 64-bit range on the way to a result that fits.
 _PARTIAL_SUM = "decimal(38, 0)"
 
@@ -12,41 +12,33 @@ _PARTIAL_SUM = "decimal(38, 0)"
 def subtraction_folds(values: DataFrame, key: str, position: str, value: str) -> DataFrame:
     """``value_count``, ``fold_left`` and ``fold_right`` of each key's values under subtraction.
 
-    ``position`` is a 64-bit integer that orders a key's values and does not repeat among them.
-    The left fold is the first value minus all others, and the right fold is the alternating sum.
-    Both can be put together from those of consecutive blocks, so the values are folded in a tree
-    over the bits of the position. No window holds more than 65,536 rows, whatever the skew.
+    ``position`` orders a key's values and does not repeat among them. The left fold is the first
+    value minus all others, and the right fold is the alternating sum. So a value only needs to know
+    whether its rank is odd. One range sort by key and position, in even slices whatever the skew,
+    tells that, and the rest is a plain aggregation.
     """
-    parts = values.select(
-        key,
-        F.col(position).alias("position"),
-        F.lit(1).alias("count"),
-        *(F.col(value).alias(name) for name in ("first", "total", "alternating")),
-    )
-    for _ in range(_POSITION_BITS // _BLOCK_BITS - 1):
-        parts = _fold_blocks(parts.withColumn("block", F.shiftright("position", _BLOCK_BITS)), key)
-    return _fold_blocks(parts.withColumn("block", F.lit(0)), key).select(
-        key,
-        F.col("count").alias("value_count"),
-        (F.col("first") - F.col("total") + F.col("first")).cast("bigint").alias("fold_left"),
-        F.col("alternating").cast("bigint").alias("fold_right"),
+    # The slices' borders come from a sample, so the sorted rows are checkpointed.
+    sliced = materialize(
+        values.repartitionByRange(key, position)
+        .sortWithinPartitions(key, position)
+        .select(
+            key,
+            F.col(value).alias("value"),
+            F.spark_partition_id().alias("slice"),
+            F.monotonically_increasing_id().alias("place"),
+        )
     )
+    shifted, rows_before = [], 0
+    for number, rows in sorted(sliced.groupBy("slice").count().collect()):
+        shifted += [number] * (rows_before % 2)
+        rows_before += rows
 
-
-def _fold_blocks(parts: DataFrame, key: str) -> DataFrame:
-    """One part for each block. An odd number of values before a part flips its alternating sum."""
-    so_far = Window.partitionBy(key, "block").orderBy("position")
-    before = F.sum("count").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
-    alternating = F.col("alternating").cast(_PARTIAL_SUM)
-    signed = F.when(F.col("is_flipped"), -alternating).otherwise(alternating)
-    return (
-        parts.withColumn("is_flipped", before % 2 == 1)
-        .groupBy(key, "block")
-        .agg(
-            F.sum("count").alias("count"),
-            F.min_by("first", "position").alias("first"),
-            F.sum(F.col("total").cast(_PARTIAL_SUM)).alias("total"),
-            F.sum(signed).alias("alternating"),
-        )
-        .withColumnRenamed("block", "position")
+    is_odd = (F.col("place") % 2 == 1) != F.col("slice").isin(shifted)
+    exact, first = F.col("value").cast(_PARTIAL_SUM), F.min_by("value", "place")
+    alternating = F.sum(F.when(is_odd, -exact).otherwise(exact))
+    from_first = F.when(F.min_by(is_odd, "place"), -alternating).otherwise(alternating)
+    return sliced.groupBy(key).agg(
+        F.count("*").alias("value_count"),
+        (first - F.sum(exact) + first).cast("bigint").alias("fold_left"),
+        from_first.cast("bigint").alias("fold_right"),
     )

@@ -1,9 +1,13 @@
 """PageRank (Page, Brin, Motwani and Winograd, 1999) over weighted links."""
 
+import contextlib
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import Lookup, hot_keys, row_bytes
+from footfall.plans.parallelism import shuffle_width
 from footfall.plans.workspace import materialize, materialize_measured
 
 _STEPS_PER_CHECKPOINT = 5
@@ -40,15 +44,37 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     next_score = start * (1 - damping) + F.sum(F.col("share") * F.col("score")) * damping
     first_scores = edges.select("target").distinct().withColumn("score", start)
     scores = Lookup(first_scores.toDF("number", "score"), measured["count"] * _SCORE_BYTES)
-    hubs = [] if scores.is_small else hot_keys(edges, ["number"])
-    for step in range(1, steps + 1):
-        received = scores.join(edges, ["number"], hot=hubs).groupBy("target").agg(next_score)
-        if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
-            received = materialize(received)
-        scores = Lookup(received.toDF("number", "score"), scores.size)
+    with _joiner(edges, scores.is_small) as with_scores:
+        for step in range(1, steps + 1):
+            received = with_scores(scores.rows).groupBy("target").agg(next_score)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                received = materialize(received)
+            scores = Lookup(received.toDF("number", "score"), scores.size)
     return scores.join(totals, ["number"], hot=[]).select("node", "score")
 
 
+@contextlib.contextmanager
+def _joiner(edges: DataFrame, broadcast: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that gives the stored edges their source's score, and moves only the scores.
+
+    Unless those may be broadcast, the edges are shuffled and sorted once and kept that way. A hub's
+    edges are spread by a fixed salt, and its score is repeated for each salt.
+    """
+    if broadcast:
+        yield lambda scores: edges.join(F.broadcast(scores), "number")
+        return
+    width, keys = shuffle_width(edges.sparkSession), ["number", "salt"]
+    salts = F.when(F.xxhash64("number").isin(hot_keys(edges, ["number"])), width).otherwise(1)
+    salted = edges.withColumn("salt", F.pmod(F.hash("target"), salts))
+    placed = salted.repartition(width, *keys).sortWithinPartitions(keys).persist()
+    try:
+        placed.count()
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        yield lambda scores: placed.join(scores.withColumn("salt", each_salt).hint("merge"), keys)
+    finally:
+        placed.unpersist()
+
+
 def _transitions(weighted: DataFrame, nodes: Lookup, even_share: float) -> DataFrame:
     """The ``share`` of its score that the node with each ``number`` passes to each ``target``."""
     along_links = nodes.join(weighted.withColumnRenamed("source", "node"), ["node"]).select(
