@@ -1,6 +1,7 @@
 """Parts of request URIs."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ def uri_path(uri: Column) -> Column:
     return F.substring_index(uri, "?", 1)
 
 
+def referer_host(referer: Column) -> Column:
+    """The host of an HTTP or HTTPS address with its ASCII letters in lower case, or else null."""
+    host = F.regexp_extract(referer, r"\Ahttps?://([^/:?#]*)", 1)
+    return F.nullif(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+
+
 def query_parameter(uri: Column, name: str) -> Column:
     """The first value of a query parameter, still encoded; empty if the URI has none."""
     return F.regexp_extract(uri, rf"(?s)\A[^?]*+\?(?:.*?&)??{re.escape(name)}=([^&]*)", 1)

@@ -1,18 +1,26 @@
 """Loads and audits over a data folder."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.geo.database import read_index
-from footfall.ingest import audits, parsing
+from footfall.ingest import audits, masking, parsing
 from footfall.ingest.daily_reports import DailyReports
+from footfall.ingest.retention import RETENTION_DAYS, TieredArchive
 from footfall.ingest.warehouse import DailyAddressCounts, RequestStore
 from footfall.plans.workspace import work_folder
+from footfall.sources import filesystem
 from footfall.sources.access_log import read_log
+from footfall.sources.outputs import publish
 from footfall.sources.tables import read_raw_table, read_table, table_path
 
+logger = logging.getLogger(__name__)
+
+_PUBLIC_TRIAL_KEY = "not a secret, for trial exports only"
+
 
 def json_lines_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the JSON Lines log into a typed table, and quarantine its corrupt lines.
@@ -78,7 +86,7 @@ def ip_counts_upsert(
     """Merge each day's arrivals into a stored table of daily counts by address.
 
     Late rows raise the counts of earlier dates. The table records which days of arrivals it
-    includes, so a rerun applies only the others.
+    includes, so a rerun applies only the others, and again any day that has grown.
     """
     counts = DailyAddressCounts(spark, output or work_folder(spark, "address-counts"))
     counts.catch_up(read_log(spark, data_dir), before)
@@ -98,6 +106,46 @@ def daily_reports_run(
     return reports.finished()
 
 
+def log_archive_retention(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    today: dt.date | None = None,
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Archive the log, shrink the days past their retention to counts, and list all days.
+
+    Daily requests, addresses and bytes stay exact. The files of expired requests are deleted if
+    this run wrote them. Those of earlier runs leave the archive too, but are only named in a
+    warning.
+    """
+    archive = TieredArchive(spark, output or work_folder(spark, "tiered-archive"))
+    archive.add(read_log(spark, data_dir))
+    archive.expire(today, retention_days)
+    for folder in archive.leftovers():
+        logger.warning("no longer part of the archive, and may be deleted: %s", folder)
+    return archive.daily_totals()
+
+
+def log_masked_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, key_file: str | None = None
+) -> DataFrame:
+    """Export each request for analysts, with tokens in the place of its address and account.
+
+    Client, bot and country reports still work on the export, and query strings are gone. Tokens
+    cannot be traced back without the secret text in ``key_file``. An export to an ``output`` needs
+    one. A trial in the work folder may do without, and then gets tokens that protect nobody.
+    """
+    if output and not key_file:
+        raise ValueError("an export that is kept needs a key_file")
+    if not key_file:
+        logger.warning("this trial export uses a public key; do not hand it out")
+    key = filesystem.read_text(spark, key_file).strip() if key_file else _PUBLIC_TRIAL_KEY
+    log, index = read_log(spark, data_dir), read_index(spark, data_dir)
+    masked = masking.masked_requests(log, index, key.encode())
+    return publish(masked, output or work_folder(spark, "masked-log"))
+
+
 def json_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON file's layout, whether it is a copy, and what a whole-file reader would miss.
 

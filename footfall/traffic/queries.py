@@ -11,7 +11,7 @@ from footfall.sources.access_log import read_log, with_second
 from footfall.sources.json_logs import requests_in_lines
 from footfall.sources.outputs import publish
 from footfall.sources.tables import read_raw_table, read_table
-from footfall.traffic import clients, estimates, navigation, routes, volume
+from footfall.traffic import clients, estimates, funnel, navigation, outages, routes, volume
 
 SHOP_ORIGIN = "https://www.shop.example"
 
@@ -162,6 +162,25 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.visits(read_log(spark, data_dir))
 
 
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits from each referring site that reach the cart, the checkout and an order.
+
+    Shows which sources bring buyers and not just visitors. A visit belongs to the host that
+    referred its first request, or else to ``(direct)``. Steps count only if they were served, and
+    in order.
+    """
+    return funnel.funnel_by_source(read_log(spark, data_dir))
+
+
+def outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which some web host was failing, and the requests and addresses that they hit.
+
+    A host is down in five minutes with at least five server errors that make a fifth of its
+    answers. Consecutive such slots are one incident, whichever hosts they concern.
+    """
+    return outages.incidents(read_log(spark, data_dir))
+
+
 def path_rank(spark: SparkSession, data_dir: str, origin: str = SHOP_ORIGIN) -> DataFrame:
     """Rank the site's paths by where its visitors' clicks lead.
 

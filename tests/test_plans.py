@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
 from footfall.functions.times import DAY, LOG_TIME_FORMAT
+from footfall.ingest.warehouse import dated
+from footfall.operators import pagerank
+from footfall.plans.workspace import materialize
 from footfall.session import settings
+from footfall.sources.access_log import read_log
 from footfall.sources.tables import read_table, table_path
-from tests.support import MIDNIGHT
+from footfall.streaming.archive import LogArchive
+from footfall.traffic.navigation import ranked_paths
+from footfall.traffic.queries import SHOP_ORIGIN
+from tests.support import MIDNIGHT, log_of, request
 
 
 def plan_of(frame) -> str:
@@ -101,6 +108,37 @@ def test_a_filter_does_not_repeat_the_parser_before_it(spark, awkward_dir, name,
     assert plan_of(QUERIES[name](spark, awkward_dir)).count(parser) == 1
 
 
+def test_a_load_shuffles_and_sorts_its_rows_once(spark, sample_dir, tmp_path):
+    table, log = LogArchive(spark, str(tmp_path)).table, dated(read_log(spark, sample_dir))
+    table.append(table.unseen(log.limit(1000)))
+    plan = plan_of(table.unseen(log))
+    assert shuffles_in(plan) == 1 and "Join" not in plan
+    assert re.findall(r"Sort \[(\w+)", plan) == ["log_date"]
+
+
+def test_a_flood_of_copies_is_condensed_before_a_load_shuffles_it(spark, tmp_path):
+    log = log_of(spark, [request("a", MIDNIGHT, request_id=max(n, 20_000)) for n in range(20_100)])
+    unseen = LogArchive(spark, str(tmp_path)).table.unseen(dated(log))
+    assert sorted(unseen.toArrow()["copies"].to_pylist()) == [1] * 99 + [20_001]
+    assert max(map(sum, partition_bytes(unseen._jdf.queryExecution().executedPlan()))) < 10_000
+
+
+def test_the_agent_report_reads_the_log_once(spark, awkward_dir, nothing_fits):
+    plan = plan_of(QUERIES["user_agent_report"](spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "partial_count" in plan.rpartition("Exchange")[2]
+
+
+def test_page_rank_steps_move_only_the_scores(spark, awkward_dir, nothing_fits, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        pagerank, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    ranked_paths(read_log(spark, awkward_dir), SHOP_ORIGIN, steps=1)
+    edges = plans[-1].partition("SortMergeJoin")[2].partition("InMemoryTableScan")
+    assert edges[1] and not re.search("Exchange|Sort", edges[0])
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(spark, awkward_dir, tmp_path_factory):
     """A made-up log of 100 days in which one address sends a third of the requests."""
@@ -128,6 +166,7 @@ def skewed_dir(spark, awkward_dir, tmp_path_factory):
         "bot_share_by_country",
         "bot_sliding_window",
         "bot_subnets",
+        "checkout_funnel",
         "ip_first_last_request",
         "ordered_folds",
         "rate_limit_excess",

@@ -8,6 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES, check_sql, read_sql
+from footfall.geo.database import read_index
+from footfall.ingest.daily_reports import DailyReports
+from footfall.ingest.retention import TieredArchive
 from footfall.ingest.warehouse import DailyAddressCounts, RequestStore
 from footfall.sources import filesystem
 from footfall.sources.access_log import read_log
@@ -49,7 +52,7 @@ def run_until_done(job):
     pytest.fail("the job makes no progress")
 
 
-RESUMABLE = ["access_log_load", "ip_counts_upsert"]
+RESUMABLE = ["access_log_load", "ip_counts_upsert", "log_archive_retention"]
 RESUMABLE += [name for name in QUERIES if name.startswith("stream_")]
 
 
@@ -131,6 +134,48 @@ def test_an_incomplete_day_is_left_for_a_later_run(spark, tmp_path, side_by_side
     side_by_side(check)
 
 
+def test_a_day_that_has_grown_replaces_what_it_added_before(spark, tmp_path):
+    requests = [request("a", MIDNIGHT - 5)] + [request("a", MIDNIGHT + n) for n in range(20)]
+    requests.append(request("a", MIDNIGHT - 9, received_at=instant(MIDNIGHT + 30)))
+    for rows in (11, 16, 22, 22, 11):
+        counts = DailyAddressCounts(spark, str(tmp_path))
+        counts.catch_up(log_of(spark, requests[:rows]))
+    assert_rows(
+        counts.read().select("request_count", "first_seen", "last_seen"),
+        [
+            (2, instant(MIDNIGHT - 9), instant(MIDNIGHT - 5)),
+            (20, instant(MIDNIGHT), instant(MIDNIGHT + 19)),
+        ],
+    )
+
+
+def test_rows_that_miss_their_daily_reports_cause_a_warning(spark, awkward_dir, tmp_path, caplog):
+    reports, index = DailyReports(spark, str(tmp_path)), read_index(spark, awkward_dir)
+    for rows in (3, 3, 5):
+        reports.run(log_of(spark, [request("a", MIDNIGHT)] * rows), index)
+    assert [line for line in caplog.messages if "reports" in line] == [
+        "2 rows came after their date's reports and are in none"
+    ]
+
+
+def test_expired_requests_leave_the_archive_and_late_ones_join_their_summary(spark, tmp_path):
+    requests = [request("a", MIDNIGHT + day * 86400, bytes_sent=5) for day in (0, 0, 1, 2)]
+    requests.append(request("a", MIDNIGHT, bytes_sent=1, received_at=instant(MIDNIGHT + 3 * 86400)))
+
+    def run(rows):
+        archive = TieredArchive(spark, str(tmp_path))
+        archive.add(log_of(spark, requests[:rows]))
+        archive.expire(retention_days=2)
+        return archive
+
+    assert run(4).leftovers() == [] and not list(tmp_path.glob("data/*/part=detail_2025-10-26"))
+    archive = run(5)
+    totals = [("summary", 1, 3, 1, 11), ("summary", 1, 1, 1, 5), ("detail", 1, 1, 1, 5)]
+    assert_rows(archive.daily_totals().drop("log_date"), totals)
+    leftovers = sorted(folder.rpartition("=")[2] for folder in archive.leftovers())
+    assert leftovers == ["detail_2025-10-27", "summary_2025-10-26"]
+
+
 def test_overlapping_loads_store_each_request_once(spark, awkward_dir, tmp_path):
     log, store = read_log(spark, awkward_dir), RequestStore(spark, str(tmp_path))
     store.load(log.where(F.col("request_id") % 3 == 0))
