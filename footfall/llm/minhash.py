@@ -98,13 +98,13 @@ class MinHash:
             minima = self.minima(hashes, offsets).ravel()
             bands = hash_rows(minima, np.arange(0, len(minima) + 1, self.band_rows))
             buckets = bands.view(np.int64) ^ np.tile(np.arange(self.bands), batch.num_rows)
-            digests = np.stack([reduce_rows(np.add, half, offsets) for half in (hashes, mix(hashes))])
+            halves = [reduce_rows(np.add, terms, offsets) for terms in (hashes, mix(hashes))]
             rows = np.arange(batch.num_rows + 1)
             yield pa.record_batch(
                 {
                     "id": batch["id"],
                     "n_shingles": np.diff(offsets),
-                    "digest": binary_column(digests.T.ravel(), 2 * rows),
+                    "digest": binary_column(np.column_stack(halves).ravel(), 2 * rows),
                     "buckets": list_column(buckets, self.bands * rows),
                     "signature": binary_column(
                         minima.astype(np.uint8), self.bands * self.band_rows * rows
@@ -124,7 +124,8 @@ class MinHash:
         hashes, offsets = self.shingle_sets(batch["text"])
         sizes, ratio = np.diff(offsets), Fraction(self.threshold).limit_denominator(1_000_000)
         # Numbering shingles by tile lets the left rows of all tiles be marked at once.
-        coded = pa.array(hashes ^ mix(batch["tile"].to_numpy())[owners(offsets)]).dictionary_encode()
+        salts = mix(batch["tile"].to_numpy())[owners(offsets)]
+        coded = pa.array(hashes ^ salts).dictionary_encode()
         numbers, marked = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int32)
 
         def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:

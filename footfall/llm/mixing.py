@@ -66,8 +66,8 @@ def plan_mixture(
         rows=F.sum("rows"),
         words=F.sum("source_size"),
     )
-    target = _target(sources, share * (corpus["words"] or 0), max_epochs)
-    targets = lookup(sources.select("source", "source_size", "source_start", target.alias("target")))
+    target = _target(sources, share * (corpus["words"] or 0), max_epochs).alias("target")
+    targets = lookup(sources.select("source", "source_size", "source_start", target))
 
     shuffled = prefix_sums(
         sized, [*by_source, "draw", "size"], {"before": F.col("size")}, corpus["rows"] or 0

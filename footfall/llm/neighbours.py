@@ -8,6 +8,7 @@ How wide a window must be depends on the data: narrow where vectors cluster or f
 wide where they are close to noise. So it is measured, against brute force, on some of the queries.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -26,6 +27,7 @@ from footfall.operators.ranking import top, top_per_group
 from footfall.plans.workspace import materialize, materialize_measured
 from footfall.sources.tables import local_table
 
+_RESULT = "query_id long, rank int, vec_id long, score double"
 _AXES = 15
 _KEY_BITS = 60
 _MOST_AXIS_BITS = 12
@@ -38,7 +40,7 @@ _QUERIES_AT_ONCE = 128
 
 
 class ShiftedCurves:
-    """Hilbert curves whose grid lines follow the quantiles of a sample, so that cells fill evenly."""
+    """Hilbert curves whose grid lines follow a sample's quantiles, so that cells fill evenly."""
 
     def __init__(self, sample: np.ndarray, count: int, seed: int):
         random = np.random.default_rng(seed)
@@ -105,7 +107,7 @@ def nearest_neighbours(
         queries=F.count_if("is_query"),
     )
     if not measured["queries"]:
-        return local_table(rows.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+        return local_table(rows.sparkSession, [], _RESULT)
 
     sample = matrix(_drawn(points, sample_rows)["vector"])
     index = _index(points, measured["points"], ShiftedCurves(sample, curves, seed), curves)
@@ -166,7 +168,7 @@ def _measure_window(index: DataFrame, probes: pa.RecordBatch, k: int, recall: fl
 
 
 def _search(index: DataFrame, count: int, queries: int, window: int, k: int) -> DataFrame:
-    """``point``, ``vec_id`` and ``score`` of the ``k`` best in each page of each query's windows."""
+    """``point``, ``vec_id`` and ``score`` of the ``k`` best in each page of a query's windows."""
     page_rows = min(2 * window, _MOST_PAGE_ROWS)
     blocks = math.ceil(queries * min(1, (2 * window + page_rows) / count) / _TILE_QUERIES)
     placed = index.select("point", "ids", "vector", "is_query", F.explode("places").alias("place"))
@@ -185,9 +187,9 @@ def _search(index: DataFrame, count: int, queries: int, window: int, k: int) ->
         .withColumns({"block": F.pmod(F.hash("point"), F.lit(blocks)), "side": F.lit(-1)})
     )
     residents = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = visitors.unionByName(residents.withColumns({"page": page(rank), "side": F.lit(1)})).select(
-        "point", "ids", "vector", "place", "side", F.xxhash64(curve, "page", "block").alias("tile")
-    )
+    residents = residents.withColumns({"page": page(rank), "side": F.lit(1)})
+    tile = F.xxhash64(curve, "page", "block").alias("tile")
+    tiles = visitors.unionByName(residents).select("point", "ids", "vector", "place", "side", tile)
 
     def rerank(batch: pa.RecordBatch) -> Batches:
         vectors, places = matrix(batch["vector"]), batch["place"].to_numpy()
@@ -200,8 +202,8 @@ def _search(index: DataFrame, count: int, queries: int, window: int, k: int) ->
             yield pa.record_batch({"point": asker, "ids": answer, "score": score})
 
     best = map_tiles(tiles, rerank, "point long, ids array<long>, score double")
-    merged = best.select("point", F.explode("ids").alias("vec_id"), "score").groupBy("point", "vec_id")
-    return merged.agg(F.min("score").alias("score"))
+    merged = best.select("point", F.explode("ids").alias("vec_id"), "score")
+    return merged.groupBy("point", "vec_id").agg(F.min("score").alias("score"))
 
 
 def _closest(
@@ -219,7 +221,10 @@ def _closest(
         rough, error = scale - 2 * queries[some] @ vectors.T, 1e-12 * scale
         bound = np.partition(np.where(allowed[some], rough + error, np.inf), last)[:, last, None]
         query, row = np.nonzero(allowed[some] & (rough - error <= bound))
-        score = np.sqrt(((queries[start + query] - vectors[row]) ** 2).sum(axis=1))
+        score = np.empty(len(row))
+        for first, end in itertools.pairwise(run_offsets(query)):
+            differences = vectors[row[first:end]] - queries[start + query[first]]
+            score[first:end] = np.sqrt((differences**2).sum(axis=1))
         order = np.lexsort((ids[row], score, query))
         best = order[ranges(0, np.diff(run_offsets(query))) < k]
         found.append((start + query[best], row[best], score[best]))

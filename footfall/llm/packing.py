@@ -50,8 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         gaps = materialize(_updated_gaps(gaps, placed[-1], opened, capacity, step.smallest))
         opened += added
 
-    order = [F.desc("size"), F.xxhash64("piece")]
-    so_far = Window.partitionBy("sequence_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), F.xxhash64("piece"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return functools.reduce(DataFrame.unionByName, placed).select(
         "piece.*", "sequence_id", (F.sum("size").over(so_far) - F.col("size")).alias("offset")
     )
@@ -63,9 +63,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     Returns ``sequence_id``, its ``ids`` as bytes, and ``parts``: the ``offset``, ``length``,
     ``doc_id`` and ``piece`` of what it holds, in order, from which attention masks can be built.
     """
-    keyed = materialize(
-        pieces.select("doc_id", "piece", "length", "ids", F.monotonically_increasing_id().alias("key"))
-    )
+    key = F.monotonically_increasing_id().alias("key")
+    keyed = materialize(pieces.select("doc_id", "piece", "length", "ids", key))
     places = pack_pieces(keyed.drop("ids"), capacity).select("key", "sequence_id", "offset")
     part = F.struct("offset", "length", "doc_id", "piece", "ids")
     return (
@@ -74,7 +73,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.transform("parts", lambda held: held.dropFields("ids")).alias("parts"),
         )
     )
@@ -93,7 +92,8 @@ class _Step:
         if self.pieces[0]:
             raise ValueError(f"every length must be between 1 and {capacity}")
         present = np.flatnonzero(self.pieces)
-        self.smallest, self.largest = int(present.min(initial=capacity)), int(present.max(initial=1))
+        self.smallest = int(present.min(initial=capacity))
+        self.largest = int(present.max(initial=1))
 
         # A gap takes several pieces at once by offering several slots that any piece would fit,
         # but no more of them than it takes to offer one to every piece.
@@ -136,7 +136,7 @@ class _Step:
         return F.when(number < count, number), count
 
     def _needed(self) -> int:
-        """A lower bound on new sequences, by the volume and the number of pieces above each size."""
+        """A lower bound on new sequences, by the volume and number of pieces above each size."""
         by_volume = _from_top((self.pieces - self.gaps) * self.sizes).max() / self.capacity
         pieces, gaps = _from_top(self.pieces), _from_top(self.gaps)
         by_number = (

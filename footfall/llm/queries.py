@@ -63,7 +63,8 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and passages that occurred before, and what was cut."""
-    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeats(documents.select("doc_id", "text"))
     cut = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select("doc_id", "text", cut.alias("removed_chars"), "removed")
 
@@ -76,7 +77,9 @@ def standard_mixture(documents: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the `standard_mixture` takes from each document."""
     plan = standard_mixture(read_corpus_table(spark, data_dir, "documents"))
-    return plan.select("document.doc_id", "size", "source_size", "target", "taken", "document.source")
+    return plan.select(
+        "document.doc_id", "size", "source_size", "target", "taken", "document.source"
+    )
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

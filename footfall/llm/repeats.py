@@ -126,7 +126,8 @@ class _Cutter:
         anchors = lowest[windows] & position
         runs = run_offsets(anchors)
         starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + self.passage_words
-        return starts, ends, phrases[anchors[runs[:-1]]], window_hashes(hashes, starts, ends - starts)
+        digests = window_hashes(hashes, starts, ends - starts)
+        return starts, ends, phrases[anchors[runs[:-1]]], digests
 
 
 def remove_repeats(

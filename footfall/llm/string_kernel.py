@@ -129,11 +129,11 @@ class KernelMachine:
         signs: np.ndarray,
         costs: np.ndarray,
     ) -> "KernelMachine":
-        """Minimise the squared hinge loss on the Nyström features of ``words``, by Newton's method."""
+        """Minimise the squared hinge loss on the words' Nyström features by Newton's method."""
         values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        features = np.column_stack([kernel.matrix(words, landmarks) @ whitening, np.ones(len(words))])
-        features *= signs[:, None]
+        mapped = kernel.matrix(words, landmarks) @ whitening
+        features = np.column_stack([mapped, np.ones(len(words))]) * signs[:, None]
 
         def loss(weights: np.ndarray) -> float:
             return weights @ weights + costs @ np.maximum(1 - features @ weights, 0) ** 2

@@ -123,7 +123,8 @@ def map_tiles(
         if held:
             yield from work(pa.concat_batches(held))
 
-    return tiles.repartition("tile").sortWithinPartitions("tile", "side", *order).mapInArrow(run, schema)
+    together = tiles.repartition("tile").sortWithinPartitions("tile", "side", *order)
+    return together.mapInArrow(run, schema)
 
 
 def tile_sides(batch: pa.RecordBatch) -> list[tuple[slice, slice]]:

@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import binary_column, offsets_of, owners, ragged_bytes, reduce_rows, run_offsets
+from footfall.llm.arrays import (
+    binary_column,
+    offsets_of,
+    owners,
+    ragged_bytes,
+    reduce_rows,
+    run_offsets,
+)
 from footfall.llm.string_kernel import KernelMachine, SubsequenceKernel
 from footfall.llm.words import Indexed, Words, index_words
 
@@ -132,7 +139,8 @@ def fit_toxicity_model(
 
     positives = sample.words.take(insults).to_pylist()
     disguised = _disguise(positives)
-    kernel = SubsequenceKernel(sample.words.take(sample.tokens[::16]).to_pylist() + positives, decay)
+    running_words = sample.words.take(sample.tokens[::16]).to_pylist()
+    kernel = SubsequenceKernel(running_words + positives, decay)
     negatives, pieces = [], _beginnings(sample.words, _WINDOW).to_pylist()
     margins = np.random.default_rng(0).random(len(pieces), np.float32)
     for _ in range(_MINING_ROUNDS):
@@ -209,7 +217,8 @@ class _Sentences:
             best = np.zeros(len(self.words))
             np.maximum.at(best, numbers, own_evidence)
             better = (shared > evidence) & (shared > 1.5 * best[numbers])
-            stems[better], evidence[better] = length * len(self.words) + numbers[better], shared[better]
+            stems[better] = length * len(self.words) + numbers[better]
+            evidence[better] = shared[better]
 
         lengths = pc.utf8_length(self.words).to_numpy()
         is_eligible = (own_evidence > 0) & (lengths > 0) & (lengths <= _WINDOW)
@@ -235,10 +244,12 @@ def _join_spaced_letters(words: Words) -> Indexed:
     vocabulary, codes = words.encode()
     singles = np.flatnonzero(_matches(vocabulary, r"^\P{L}*\p{L}\P{L}*$")[codes])
     # Neighbours in one text have the same distance to their rank among the single letters.
-    runs = run_offsets(singles - np.arange(len(singles)) + words.offsets.searchsorted(singles, "right"))
+    texts = words.offsets.searchsorted(singles, "right")
+    runs = run_offsets(singles - np.arange(len(singles)) + texts)
     long = np.flatnonzero(np.diff(runs) >= _SPACED_LETTERS)
-    first, last = singles[runs[long]], singles[runs[long + 1] - 1]
-    joined = [words.data[start:end].tobytes() for start, end in zip(words.starts[first], words.ends[last])]
+    last = singles[runs[long + 1] - 1]
+    starts, ends = words.starts[singles[runs[long]]], words.ends[last]
+    joined = [words.data[start:end].tobytes() for start, end in zip(starts, ends)]
     codes = codes.copy()
     codes[last] = len(vocabulary) + np.arange(len(last))
     return pa.concat_arrays([vocabulary, pa.array(joined, pa.string())]), codes, words.offsets
@@ -270,7 +281,9 @@ def _judge(machine: KernelMachine, words: pa.Array) -> tuple[list[str], np.ndarr
     margins[is_short] = machine.margins(pieces[is_short].tolist())
 
     long, half = np.flatnonzero(lengths > _WINDOW), _WINDOW // 2
-    windows = [word[at : at + _WINDOW] for word in pieces[long] for at in range(0, len(word) - half, half)]
+    windows = [
+        word[at : at + _WINDOW] for word in pieces[long] for at in range(0, len(word) - half, half)
+    ]
     offsets, found = offsets_of((lengths[long] - 1) // half), machine.margins(windows)
     worst = np.lexsort((found, owners(offsets)))[offsets[1:] - 1]
     pieces[long], margins[long] = [windows[window] for window in worst], found[worst]
@@ -296,7 +309,7 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 
 
 def _originality(texts: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
-    """About 1 for a text with words of its own, and about ``1 / n`` for each of ``n`` near copies."""
+    """About 1 for a text with words of its own, and ``1 / n`` for each of ``n`` near copies."""
     rarity = np.bincount(texts, 1 / np.bincount(words)[words], count)
     rarity /= np.maximum(np.bincount(texts, minlength=count), 1)
     return np.minimum(rarity / np.quantile(rarity[rarity > 0], 0.25), 1)

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from footfall.llm.arrays import Batches
 from footfall.llm.warc_format import encode_record, read_records, split_http
 from footfall.plans.evaluation import once
+from footfall.sources.filesystem import qualified
 
 # The header field behind each text column.
 HEADER_COLUMNS = {
@@ -73,8 +74,9 @@ def read_warc(
     header field is null, an empty file or folder has no rows, and a damaged file fails the job.
     """
     _register(spark)
-    reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
-    records = reader.schema(_schema(columns)).load(path).where(where)
+    reader = spark.read.format("warc").schema(_schema(columns))
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    records = reader.load(qualified(spark, path)).where(where)
     # Spark 4.1 lets all scans of one loaded source share the filters that were pushed down last.
     # Later filters stop here, so that every use of the result pushes down the same ones.
     return records.select(once(F.struct("*")).alias("record")).select("record.*")
@@ -87,7 +89,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
     Files stay hidden until all tasks have succeeded, so a retried task doubles no record.
     """
     _register(records.sparkSession)
-    records.write.format("warc").mode("append").save(folder)
+    records.write.format("warc").mode("append").save(qualified(records.sparkSession, folder))
 
 
 class WarcDataSource(datasource.DataSource):
@@ -153,10 +155,7 @@ class WarcReader(datasource.DataSourceReader):
         try:
             with io.BufferedReader(system.open_input_file(path), 1 << 18) as file:
                 for fields, fetch in read_records(file):
-                    row = {key: fields.pop(name.lower(), None) for key, name in HEADER_COLUMNS.items()}
-                    length = int(fields["content-length"])
-                    others = [field for field in fields.items() if field[0] != "content-length"]
-                    row |= {"content_length": length, "file": path, "other_headers": others}
+                    row = {**_header_row(fields), "file": path}
                     if not all(_holds(condition, row) for condition in self._filters):
                         continue
                     if wants_block:
@@ -239,6 +238,12 @@ def _visible_files(path: str) -> list[fs.FileInfo]:
     ]
 
 
+def _header_row(fields: dict[str, str]) -> dict:
+    others = dict(fields)
+    row = {column: others.pop(name.lower(), None) for column, name in HEADER_COLUMNS.items()}
+    return {**row, "content_length": int(others.pop("content-length")), "other_headers": others}
+
+
 def _is_supported(condition: datasource.Filter) -> bool:
     if isinstance(condition, datasource.Not):
         return _is_supported(condition.child)

@@ -13,7 +13,9 @@ from footfall.plans.workspace import materialize
 # An extension field, which WARC allows, for the page's id.
 _PAGE_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The digits that Spark uses in base 32, and those of RFC 4648.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -105,4 +107,6 @@ def restore_pages(
 def _record_id(*parts: Column | str) -> Column:
     """A name-based UUID, so that a revisit can name its response without seeing it."""
     digits = F.md5(F.concat_ws("/", *parts))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
