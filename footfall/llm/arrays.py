@@ -43,6 +43,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def gather(values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """``values[codes]`` without NumPy's 64-bit copy of the codes."""
+    return pa.array(values).take(codes).to_numpy(zero_copy_only=False)
+
+
 def reduce_rows(operation: np.ufunc, flat: np.ndarray, offsets: np.ndarray, empty=0) -> np.ndarray:
     """Reduce each row of a ragged array; a row without elements gives ``empty``."""
     filled = np.diff(offsets) > 0
@@ -94,6 +99,18 @@ def ragged_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def bites(batches: Batches, size: int = _BITE_BYTES) -> Batches:
     """The same rows in batches with about ``size`` bytes of ``text``. No row is cut."""
     for batch in batches:
+        release_memory()
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in itertools.pairwise(run_offsets(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, and let Arrow allocate so that this can be done.
+
+    Spark keeps Python workers for later stages. With Arrow's own allocator beside NumPy's, each
+    would hold on to the sum of both peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())

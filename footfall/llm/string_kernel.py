@@ -132,18 +132,18 @@ class KernelMachine:
         """Minimise the squared hinge loss on the words' Nyström features by Newton's method."""
         values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        mapped = kernel.matrix(words, landmarks) @ whitening
-        features = np.column_stack([mapped, np.ones(len(words))]) * signs[:, None]
+        features = np.ones((len(words), whitening.shape[1] + 1))
+        np.matmul(kernel.matrix(words, landmarks), whitening, out=features[:, :-1])
+        features *= signs[:, None]
 
         def loss(weights: np.ndarray) -> float:
             return weights @ weights + costs @ np.maximum(1 - features @ weights, 0) ** 2
 
         weights = np.zeros(features.shape[1])
         for _ in range(50):
-            short = features @ weights < 1
-            weighted = features[short].T * costs[short]
-            curvature = weighted @ features[short] + np.eye(len(weights))
-            step = np.linalg.solve(curvature, weighted.sum(axis=1)) - weights
+            active_costs = costs * (features @ weights < 1)
+            curvature = (features.T * active_costs) @ features + np.eye(len(weights))
+            step = np.linalg.solve(curvature, active_costs @ features) - weights
             better = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
             if loss(better) > loss(weights) * (1 - 1e-4):
                 break

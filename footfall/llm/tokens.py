@@ -89,11 +89,12 @@ def _encode_words(tokenizer: Tokenizer, whole: pa.RecordBatch) -> _Encoded:
 def _word_tokens(tokenizer: Tokenizer, words: pa.StringArray) -> pa.BinaryArray:
     """The ids of each word. Many share a call, and a token's offset tells which it belongs to."""
     firsts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
-    lines = pc.binary_join(list_column(words, firsts), " ").to_pylist()
+    lines = pc.binary_join(list_column(words, firsts), " ")
     word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
-    ids, starts = [np.zeros(0, TOKEN)], [np.zeros(0, np.int64)]
-    for line, line_start in zip(lines, word_starts[firsts]):
-        encoded = tokenizer.encode(line, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, TOKEN))
-        starts.append(np.array([span[0] for span in encoded.offsets], np.int64) + line_start)
-    return binary_column(np.concatenate(ids), np.concatenate(starts).searchsorted(word_starts))
+    ids, counts = bytearray(), np.zeros(len(words), np.int64)
+    for line, (first, end) in zip(lines, itertools.pairwise(firsts)):
+        encoded = tokenizer.encode(line.as_py(), add_special_tokens=False)
+        token_starts = np.array([span[0] for span in encoded.offsets]) + word_starts[first]
+        counts[first:end] = np.diff(token_starts.searchsorted(word_starts[first : end + 1]))
+        ids += np.array(encoded.ids, TOKEN).tobytes()
+    return binary_column(np.frombuffer(ids, TOKEN), offsets_of(counts))

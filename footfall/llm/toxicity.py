@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import (
     binary_column,
+    gather,
     offsets_of,
     owners,
     ragged_bytes,
     reduce_rows,
+    release_memory,
     run_offsets,
 )
 from footfall.llm.string_kernel import KernelMachine, SubsequenceKernel
@@ -33,7 +35,7 @@ from footfall.llm.words import Indexed, Words, index_words
 # Longer runs of letters are judged in windows of this size that overlap by half.
 _WINDOW = 16
 _SPACED_LETTERS = 4
-_WORDS_AT_ONCE = 100_000
+_WORDS_AT_ONCE = 50_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 # The share of toxic texts among those that have an insult, which leaves room for wrong labels.
 _INSULT_PRECISION = 0.9
@@ -64,10 +66,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each whole text."""
         words, tokens, offsets = _read(texts)
-        margins = np.full(len(words), _FLOOR, np.float32)
-        for start in range(0, len(words) if self.machine else 0, _WORDS_AT_ONCE):
-            some = slice(start, start + _WORDS_AT_ONCE)
-            _, margins[some] = _judge(self.machine, words[some])
+        margins = _judge(self.machine, words)[1] if self.machine else np.full(len(words), _FLOOR)
         signals = _signals((words, tokens, offsets), margins, self.doubtful)
         by_worst, by_density = _logistic(self.curves[:, :1] + self.curves[:, 1:] * signals)
         return np.maximum(by_worst, by_density * (signals[1] > 0))
@@ -109,7 +108,9 @@ def train_toxicity_model(
     )
     distinct = sample.group_by("text").aggregate([("toxic", "any")]).sort_by("text")
     is_toxic = distinct["toxic_any"].to_numpy()
-    return fit_toxicity_model(distinct["text"].combine_chunks(), is_toxic, landmarks, decay)
+    model = fit_toxicity_model(distinct["text"].combine_chunks(), is_toxic, landmarks, decay)
+    release_memory()
+    return model
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,7 +121,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts))
+        scores = model.scores(texts)
+        release_memory()
+        return pa.array(scores)
 
     # Marked so that a later filter on the score does not compute it a second time.
     return documents.withColumn("score", toxicity.asNondeterministic()(F.make_valid_utf8("text")))
@@ -139,15 +142,15 @@ def fit_toxicity_model(
 
     positives = sample.words.take(insults).to_pylist()
     disguised = _disguise(positives)
-    running_words = sample.words.take(sample.tokens[::16]).to_pylist()
-    kernel = SubsequenceKernel(running_words + positives, decay)
-    negatives, pieces = [], _beginnings(sample.words, _WINDOW).to_pylist()
+    negatives, pieces = [], _beginnings(sample.words, _WINDOW)
+    kernel = SubsequenceKernel(pieces.to_pylist(), decay)
     margins = np.random.default_rng(0).random(len(pieces), np.float32)
     for _ in range(_MINING_ROUNDS):
-        mined = (pieces[word] for word in sample.worst_of_clean_sentences(margins))
+        mined = pieces.take(sample.worst_of_clean_sentences(margins)).unique()
         known = {"", *positives, *negatives}
-        fresh = [word for word in dict.fromkeys(mined) if word not in known][:_MINED_PER_ROUND]
-        negatives = _interleave(fresh, negatives)
+        fresh = (word for word in map(str, mined) if word not in known)
+        negatives = _interleave(list(itertools.islice(fresh, _MINED_PER_ROUND)), negatives)
+        release_memory()
         counts = [len(positives), len(disguised), len(negatives)]
         machine = KernelMachine.fit(
             kernel,
@@ -235,7 +238,8 @@ class _Sentences:
 def _read(texts: pa.Array) -> Indexed:
     """The words of the texts, with the disguises that need no model taken off."""
     spelled, codes, offsets = index_words(texts, _join_spaced_letters)
-    coded = _letters(spelled).dictionary_encode()
+    plain = pa.chunked_array(map(_letters, _portions(spelled)))
+    coded = plain.dictionary_encode().combine_chunks()
     return coded.dictionary, coded.indices.take(codes).to_numpy(), offsets
 
 
@@ -273,8 +277,18 @@ def _letters(tokens: pa.Array) -> pa.Array:
     return binary_column(data[stays[:-2]], offsets - dropped_before).view(pa.string())
 
 
-def _judge(machine: KernelMachine, words: pa.Array) -> tuple[list[str], np.ndarray]:
+def _judge(machine: KernelMachine, words: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The worst window of each word, which is the whole word unless it is long, and its margin."""
+    release_memory()
+    pieces, margins = zip(*(_judge_some(machine, some) for some in _portions(words)))
+    return pa.chunked_array(pieces), np.concatenate(margins)
+
+
+def _portions(words: pa.Array) -> list[pa.Array]:
+    return [words.slice(at, _WORDS_AT_ONCE) for at in range(0, len(words) + 1, _WORDS_AT_ONCE)]
+
+
+def _judge_some(machine: KernelMachine, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces = words.to_numpy(zero_copy_only=False)
     lengths, margins = pc.utf8_length(words).to_numpy(), np.full(len(words), _FLOOR, np.float32)
     is_short = (lengths > 0) & (lengths <= _WINDOW)
@@ -287,7 +301,7 @@ def _judge(machine: KernelMachine, words: pa.Array) -> tuple[list[str], np.ndarr
     offsets, found = offsets_of((lengths[long] - 1) // half), machine.margins(windows)
     worst = np.lexsort((found, owners(offsets)))[offsets[1:] - 1]
     pieces[long], margins[long] = [windows[window] for window in worst], found[worst]
-    return pieces.tolist(), np.maximum(margins, _FLOOR)
+    return pa.array(pieces, pa.string()), np.maximum(margins, _FLOOR)
 
 
 def _disguise(words: list[str]) -> list[str]:
@@ -302,7 +316,8 @@ def _disguise(words: list[str]) -> list[str]:
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = first.astype(np.int64) << 32 | second
+    packed = np.left_shift(first, 32, dtype=np.int64)
+    packed |= second
     packed.sort()
     packed = packed[run_offsets(packed)[:-1]]
     return (packed >> 32).astype(np.int32), packed.astype(np.int32)
@@ -332,8 +347,9 @@ def _signals(texts: Indexed, margins: np.ndarray, doubtful: list[str]) -> np.nda
     words, tokens, offsets = texts
     listed = pc.is_in(_beginnings(words), pa.array(doubtful, pa.string()))
     is_doubtful, margins = listed.to_numpy(zero_copy_only=False), np.minimum(margins, 1)
-    worst = reduce_rows(np.maximum, np.where(is_doubtful, _FLOOR, margins)[tokens], offsets, _FLOOR)
-    badness = reduce_rows(np.add, (is_doubtful * np.maximum(margins, 0))[tokens], offsets)
+    sure, unsure = np.where(is_doubtful, _FLOOR, margins), is_doubtful * np.maximum(margins, 0)
+    worst = reduce_rows(np.maximum, gather(sure, tokens), offsets, _FLOOR)
+    badness = reduce_rows(np.add, gather(unsure, tokens), offsets)
     return np.stack([worst, np.minimum(badness / np.maximum(np.diff(offsets), 1) / _DENSE, 1)])
 
 

@@ -5,7 +5,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.arrays import binary_column, bites, mix, offsets_of, ragged_bytes
+from footfall.llm.arrays import (
+    binary_column,
+    bites,
+    gather,
+    mix,
+    offsets_of,
+    ragged_bytes,
+    release_memory,
+)
 
 # Distinct words, and a ragged array (codes, offsets) of each text's indices into them.
 Indexed = tuple[pa.StringArray, np.ndarray, np.ndarray]
@@ -62,6 +70,9 @@ def index_words(texts: pa.Array, read: Callable[[Words], Indexed] = _plain_words
         codes.append(own_codes + sum(map(len, vocabularies)))
         vocabularies.append(vocabulary)
         lengths.append(np.diff(offsets))
-    merged = pa.concat_arrays(vocabularies).dictionary_encode()
-    renumbered = np.concatenate([merged.indices.to_numpy()[part] for part in codes])
-    return merged.dictionary, renumbered, offsets_of(np.concatenate(lengths).astype(np.int64))
+    merged = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks()
+    vocabularies.clear()
+    codes = np.concatenate(codes)
+    release_memory()
+    offsets = offsets_of(np.concatenate(lengths).astype(np.int64))
+    return merged.dictionary, gather(merged.indices.to_numpy(), codes), offsets
