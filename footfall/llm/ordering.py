@@ -49,29 +49,49 @@ def quantile_of(key: Column, sample: DataFrame, parts: int) -> Column:
     return F.aggregate(strides, F.lit(0), bisect)
 
 
+class RangeSort:
+    """A sort by ``order`` that gives each row, for each of ``sums``, the total over earlier rows.
+
+    It is planned from an ``outline``: a stored table with about ``rows`` rows, which needs only the
+    columns of the order and the sums. Slices get equal shares of ``load``, whose mean should be 1.
+    Sums are whole numbers, and rows that tie in the order come in any order.
+    """
+
+    def __init__(
+        self,
+        outline: DataFrame,
+        order: Sequence[Column | str],
+        sums: Mapping[str, Column],
+        rows: int,
+        load: Column | float = 1.0,
+    ):
+        slices = max(1, min(shuffle_width(outline.sparkSession), rows // _LEAST_SLICE_ROWS))
+        sample = outline.where(F.rand(0) * rows < load * slices * _SAMPLES_PER_SLICE)
+        self._slices, self._slice = slices, quantile_of(sort_key(*order), sample, slices)
+        totals = {name: [0] * slices for name in sums}
+        if slices > 1:
+            measures = [F.sum(value).alias(name) for name, value in sums.items()]
+            sliced = outline.withColumn("_slice", self._slice)
+            for row in sliced.groupBy("_slice").agg(*measures).collect():
+                for name in sums:
+                    totals[name][row["_slice"]] = row[name]
+
+        in_order = Window.partitionBy("_slice").orderBy(*order)
+        self._sums = {
+            name: long_array(itertools.accumulate(totals[name], initial=0))[F.col("_slice")]
+            + F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+            - value
+            for name, value in sums.items()
+        }
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """Sort the rows that the outline stands for. The result's partitions follow the order."""
+        sliced = frame.withColumn("_slice", self._slice).repartitionById(self._slices, "_slice")
+        return sliced.withColumns(self._sums).drop("_slice")
+
+
 def prefix_sums(
     frame: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column], rows: int
 ) -> DataFrame:
-    """Sort by ``order`` and add, for each whole number in ``sums``, its total over earlier rows.
-
-    ``frame`` has about ``rows`` rows and is read three times, so it must be repeatable. Rows that
-    tie in ``order`` come in any order. The result's partitions follow the order.
-    """
-    slices = max(1, min(shuffle_width(frame.sparkSession), rows // _LEAST_SLICE_ROWS))
-    sample = frame.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
-    sliced = frame.withColumn("_slice", quantile_of(sort_key(*order), sample, slices))
-    totals = {name: [0] * slices for name in sums}
-    if slices > 1:
-        measures = [F.sum(value).alias(name) for name, value in sums.items()]
-        for row in sliced.groupBy("_slice").agg(*measures).collect():
-            for name in sums:
-                totals[name][row["_slice"]] = row[name]
-
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = {
-        name: long_array(itertools.accumulate(totals[name], initial=0))[F.col("_slice")]
-        + F.sum(value).over(so_far)
-        - value
-        for name, value in sums.items()
-    }
-    return sliced.repartitionById(slices, "_slice").withColumns(added).drop("_slice")
+    """A `RangeSort` of narrow, stored rows, which are their own outline."""
+    return RangeSort(frame, order, sums, rows).apply(frame)
