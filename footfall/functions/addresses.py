@@ -27,11 +27,13 @@ def _ipv6_grammar() -> str:
     return "|".join(forms)
 
 
+# Matches exactly the valid addresses, in Java's and in Arrow's regular expressions.
+ADDRESS_GRAMMAR = f"{_QUAD}|{_ipv6_grammar()}"
 # The digits that an IPv4-mapped IPv6 address has before those of its IPv4 address.
-_MAPPED_PREFIX = "0" * 20 + "ffff"
+MAPPED_PREFIX = "0" * 20 + "ffff"
 
 _IPV4 = rf"\A{_QUAD}\z"
-_ADDRESS = rf"\A(?:{_QUAD}|{_ipv6_grammar()})\z"
+_ADDRESS = rf"\A(?:{ADDRESS_GRAMMAR})\z"
 
 
 def _ipv4_digits(text: Column) -> Column:
@@ -60,7 +62,7 @@ def address_key(text: Column, unmap: bool = True) -> Column:
     """
     ipv6 = _ipv6_digits(text)
     if unmap:
-        ipv6 = F.regexp_replace(ipv6, f"(?i)^{_MAPPED_PREFIX}", "")
+        ipv6 = F.regexp_replace(ipv6, f"(?i)^{MAPPED_PREFIX}", "")
     return F.lower(F.when(text.rlike(_IPV4), _ipv4_digits(text)).when(text.rlike(_ADDRESS), ipv6))
 
 

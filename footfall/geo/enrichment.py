@@ -6,8 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import address_key
-from footfall.geo.range_search import Search, broadcast_search, mapped_search
+from footfall.geo.range_search import broadcast_search, mapped_search
 from footfall.geo.stretches import disjoint_ranges
 from footfall.operators.lookup import Lookup
 from footfall.operators.networks import NetworkIndex
@@ -26,7 +25,7 @@ def with_country(rows: DataFrame, index: NetworkIndex, ip: str = "ip") -> DataFr
     if not index.ranges.is_small:
         return Lookup.of(index.locate(rows.select(ip).distinct(), ip)).join(rows, [ip])
     search = broadcast_search(index.ranges.rows, ["network", "country"])
-    place = F.arrow_udf(search, "struct<network: string, country: string>")(address_key(F.col(ip)))
+    place = F.arrow_udf(search, "struct<network: string, country: string>")(ip)
     return rows.withColumn("_place", place).select(*rows.columns, "_place.*")
 
 
@@ -43,11 +42,10 @@ def partial_country_counts(requests: DataFrame, index: NetworkIndex) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = search(batch.column("key")).field("country").value_counts()
+            counts = search(batch.column("ip")).field("country").value_counts()
             yield pa.record_batch(counts.flatten(), ["country", "request_count"])
 
-    keys = requests.select(address_key(F.col("ip")).alias("key"))
-    return keys.mapInArrow(count, "country string, request_count bigint")
+    return requests.select("ip").mapInArrow(count, "country string, request_count bigint")
 
 
 def register_country_function(index: NetworkIndex, name: str = COUNTRY_FUNCTION) -> CountryFunction:
@@ -64,18 +62,9 @@ def register_range_function(ranges: Lookup, name: str = COUNTRY_FUNCTION) -> Cou
 
     Few ranges are broadcast. Many must not overlap, and are searched in files on each executor.
     """
-    spark = ranges.rows.sparkSession
-    search: Search = (broadcast_search if ranges.is_small else mapped_search)(ranges.rows)
-
-    def country_of_key(keys: pa.Array) -> pa.Array:
-        return search(keys).field("country")
-
-    of_key = spark.udf.register(f"{name}_of_key", F.arrow_udf(country_of_key, "string"))
-    # A SQL function around the search keeps the parsing of addresses out of Python.
-    keyed = spark.sql("SELECT '' AS address").select(address_key(F.col("address")).alias("key"))
-    key = keyed._jdf.queryExecution().analyzed().expressions().head().child().sql()
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURNS STRING"
-        f" RETURN {name}_of_key({key})"
-    )
-    return lambda text: of_key(address_key(F.col(text) if isinstance(text, str) else text))
+    search = (broadcast_search if ranges.is_small else mapped_search)(ranges.rows)
+
+    def country_of(texts: pa.Array) -> pa.Array:
+        return search(texts).field("country")
+
+    return ranges.rows.sparkSession.udf.register(name, F.arrow_udf(country_of, "string"))

@@ -1,25 +1,31 @@
-"""Binary search of whole columns of address keys in a table of ranges, inside any task.
+"""Binary search of whole columns of addresses in a table of ranges, inside any task.
 
-Keys are right-aligned to one width, which puts all of IPv4 before IPv6. The functions that are
-returned are self-contained, so the executors do not need this package installed.
+The distinct texts of a batch become keys in a few array operations. Where addresses repeat, that is
+much less work than `address_key` for every row. Keys are right-aligned to one width, which puts all
+of IPv4 before IPv6.
 """
 
 import math
+import sys
 import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.addresses import ADDRESS_GRAMMAR, MAPPED_PREFIX
 from footfall.operators.networks import UNKNOWN
 from footfall.plans.workspace import work_folder
 from footfall.sources import filesystem
 
-# From address keys to a struct of what their ranges say. No range gives the country `UNKNOWN`.
+# Tasks carry this module's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# From address texts to a struct of what their ranges say. No range gives the country `UNKNOWN`.
 Search = Callable[[pa.Array], pa.Array]
 
 _DIGITS = 32
@@ -31,20 +37,20 @@ _FILE_BYTES = 256 << 20
 
 def broadcast_search(ranges: DataFrame, fields: Sequence[str] = ("country",)) -> Search:
     """For ranges that are known to be few. Where they are nested, the innermost one holds."""
-    to_keys = _key_converter()
-    blocks = ranges.select("first_hex", "last_hex", F.struct(*fields).alias("place")).toArrow()
-    starts, stops = to_keys(blocks["first_hex"], "\0"), to_keys(blocks["last_hex"], _JUST_AFTER)
-    borders, positions = np.unique(np.concatenate([starts, stops]), return_inverse=True)
-    owners = _innermost(*(positions + 1).reshape(2, -1), len(borders) + 1)
+    first, last = (F.lpad(key, _DIGITS, " ") for key in ("first_hex", "last_hex"))
+    ends = F.concat(first, F.lit("\0"), last, F.lit(_JUST_AFTER))
+    blocks = ranges.select(ends.alias("ends"), F.struct(*fields).alias("place")).toArrow()
+    pairs = _fixed(blocks["ends"].combine_chunks(), 2 * (_DIGITS + 1))
+    borders, positions = np.unique(pairs.view(_KEY_TYPE), return_inverse=True)
+    owners = _innermost(*(positions + 1).reshape(-1, 2).T, len(borders) + 1)
     nowhere = pa.array([{"country": UNKNOWN}], blocks["place"].type)
     places = pa.concat_arrays([*blocks["place"].chunks, nowhere])
     shared = ranges.sparkSession.sparkContext.broadcast((borders, owners, places))
 
-    def search(keys: pa.Array) -> pa.Array:
+    def search(texts: pa.Array) -> pa.Array:
         borders, owners, places = shared.value
-        coded = keys.fill_null("").dictionary_encode()
-        found = owners[borders.searchsorted(to_keys(coded.dictionary, "\0"), "right")]
-        return places.take(found[coded.indices.to_numpy()])
+        wanted, of_row = _distinct_keys(texts)
+        return places.take(owners[borders.searchsorted(wanted)][of_row])
 
     return search
 
@@ -55,7 +61,7 @@ def mapped_search(ranges: DataFrame, file_bytes: int = _FILE_BYTES) -> Search:
     They are sorted into files of fixed-width lines in the shared folder. Each executor fetches the
     files once, and its tasks map them into memory, so only the pages that are searched are read.
     """
-    spark, to_keys = ranges.sparkSession, _key_converter()
+    spark = ranges.sparkSession
     # In hexadecimal a name has no line break and a known length.
     country = F.coalesce(F.hex("country"), F.lit("-"))
     count, name_width = ranges.agg(F.count("*"), F.max(F.length(country))).first()
@@ -76,9 +82,8 @@ def mapped_search(ranges: DataFrame, file_bytes: int = _FILE_BYTES) -> Search:
         spark.sparkContext.addFile(f"{folder}/{names[-1]}")
     first_keys = np.array(first_lines, _KEY_TYPE)
 
-    def search(keys: pa.Array) -> pa.Array:
-        coded = keys.fill_null("").dictionary_encode()
-        wanted = to_keys(coded.dictionary, _JUST_AFTER)
+    def search(texts: pa.Array) -> pa.Array:
+        wanted, of_row = _distinct_keys(texts)
         files = first_keys.searchsorted(wanted) - 1
         countries = np.full(len(wanted), UNKNOWN, object)
         for file in np.unique(files[files >= 0]):
@@ -89,21 +94,57 @@ def mapped_search(ranges: DataFrame, file_bytes: int = _FILE_BYTES) -> Search:
             codes, index = np.unique(found["country"][inside].astype(str), return_inverse=True)
             spelled = [None if "-" in code else bytes.fromhex(code).decode() for code in codes]
             countries[rows[inside]] = np.array(spelled, object)[index]
-        column = pa.array(countries, pa.string()).take(coded.indices)
+        column = pa.array(countries, pa.string()).take(of_row)
         return pa.StructArray.from_arrays([column], ["country"])
 
     return search
 
 
-def _key_converter() -> Callable[[pa.Array, str], np.ndarray]:
-    """A function from keys and one last character to NumPy's fixed-width strings."""
-
-    def to_keys(keys: pa.Array, last: str) -> np.ndarray:
-        padded = pc.utf8_rpad(pc.utf8_lpad(keys, _DIGITS), _DIGITS + 1, last)
-        packed = pa.chunked_array(padded.cast(pa.binary(_DIGITS + 1))).combine_chunks()
-        return np.frombuffer(packed.buffers()[1] or b"", _KEY_TYPE, len(packed))
+def _distinct_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What sorts just after the key of each distinct text, and each row's index among those.
 
-    return to_keys
+    A text that is no address gets a blank key, which lies before all ranges.
+    """
+    # As bytes, because a raw log line need not be valid UTF-8.
+    coded = texts.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+    valid = np.flatnonzero(pc.match_substring_regex(coded.dictionary, f"^(?:{ADDRESS_GRAMMAR})$"))
+    addresses = pc.ascii_lower(coded.dictionary.take(valid).cast(pa.string()))
+    keys = np.full((len(coded.dictionary), _DIGITS + 1), ord(" "), np.uint8)
+    keys[:, -1] = ord(_JUST_AFTER)
+
+    grouped = np.flatnonzero(pc.match_substring(addresses, ":"))
+    digits = _group_digits(addresses.take(grouped))
+    head = digits[:, : len(MAPPED_PREFIX)]
+    head[(head == list(MAPPED_PREFIX.encode())).all(axis=1)] = ord(" ")
+    keys[valid[grouped], :-1] = digits
+
+    dotted = np.flatnonzero(pc.match_substring(addresses, "."))
+    quads = pc.replace_substring_regex(addresses.take(dotted), "^.*:", "")
+    octets = pc.split_pattern(quads, ".").flatten().cast(pa.uint8()).to_numpy()
+    quad_digits = np.frombuffer(octets.tobytes().hex().encode(), np.uint8)
+    keys[valid[dotted], len(MAPPED_PREFIX) : -1] = quad_digits.reshape(-1, 8)
+    return keys.view(_KEY_TYPE).ravel(), coded.indices.to_numpy()
+
+
+def _group_digits(addresses: pa.Array) -> np.ndarray:
+    """The 32 digits of valid IPv6 addresses, with zeros for a final dotted quad."""
+    lists = pc.split_pattern(pc.replace_substring_regex(addresses, r"\d+\..*", "0:0"), ":")
+    groups, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    starts, ends = lists.offsets.to_numpy()[rows], lists.offsets.to_numpy()[rows + 1]
+    # From the empty group of a ``::`` on, groups are placed from the right.
+    empties = np.append(0, np.cumsum(pc.binary_length(groups).to_numpy() == 0))
+    places = np.arange(len(groups)) - np.where(empties[1:] > empties[starts], ends - 8, starts)
+    is_written = np.diff(empties) == 0
+    digits = np.full((len(addresses), 8), b"0000")
+    padded = _fixed(pc.utf8_lpad(groups, 4, "0"), 4)
+    digits[rows[is_written], places[is_written]] = padded[is_written]
+    return digits.view(np.uint8)
+
+
+def _fixed(texts: pa.Array, width: int) -> np.ndarray:
+    """Texts of one width as NumPy strings."""
+    data = texts.cast(pa.binary(width)).buffers()[1]
+    return np.frombuffer(data or b"", f"S{width}", len(texts))
 
 
 def _innermost(starts: np.ndarray, stops: np.ndarray, stretches: int) -> np.ndarray:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
-from footfall.functions.addresses import address_key
 from footfall.geo import database, enrichment, reports
 from footfall.geo.range_search import mapped_search
 from footfall.geo.releases import Release, ReleaseStore
@@ -98,7 +97,7 @@ def test_ranges_are_found_across_many_mapped_files(spark, nested):
     networks, places = nested
     ranges = materialize(disjoint_ranges(index_of(spark, networks)))
     search = F.arrow_udf(mapped_search(ranges, file_bytes=1000), "country string")
-    found = evaluate(spark, list(places), "string", search(address_key(F.col("value")))["country"])
+    found = evaluate(spark, list(places), "string", search("value")["country"])
     assert found == [country for _, country in places.values()]
 
 
