@@ -15,6 +15,8 @@ WILDCARD = "*"
 _IDENTIFIER = r"\A(?:\d++|[\p{XDigit}-]{16,}+)\z"
 # A path with this many times the typical requests of its look-alikes is a page of its own.
 _STANDS_OUT = 20
+# So many refusals or server errors outweigh one "not found".
+_WITHHELD_PER_MISS = 10
 
 
 def route_templates(paths: DataFrame, max_literals: int = 8, max_sections: int = 64) -> DataFrame:
@@ -73,8 +75,8 @@ def _with_segments(paths: DataFrame, max_sections: int) -> DataFrame:
 def route_traffic(log: DataFrame, max_literals: int = 8) -> DataFrame:
     """Paths, requests, errors, addresses and bots for each learned route.
 
-    A path exists if it was ever served. So does one that was refused or failed more often than it
-    was not found: a broken or protected page keeps its name.
+    A path exists if it was ever served. So does one that is refused or fails again and again and is
+    hardly ever not found: a broken or protected page keeps its name, and a scanner's guess not.
     """
     status, requests, is_bot = F.col("status"), F.col("requests"), F.col("is_bot")
     counted = {
@@ -89,7 +91,8 @@ def route_traffic(log: DataFrame, max_literals: int = 8) -> DataFrame:
         .groupBy(uri_path(F.col("uri")).alias("path"), "ip")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
-    exists = (F.sum("served") > 0) | (F.sum("withheld") > F.sum("missing"))
+    is_withheld = F.sum("withheld") >= _WITHHELD_PER_MISS * (F.sum("missing") + 1)
+    exists = (F.sum("served") > 0) | is_withheld
     paths = materialize(
         calls.groupBy("path").agg(
             F.sum(requests).alias("requests"),

@@ -212,11 +212,12 @@ def test_a_first_segment_may_be_a_name_and_a_failing_page_keeps_its_own(spark, e
     uris = [f"/user{n}{rest}" for n in range(300) for rest in ("", "/profile", f"/posts/{n}")]
     log = [request("a", 0, uri=uri) for uri in uris + ["/cart"] * 100]
     log += [request("a", 0, uri="/checkout", status=500)] * 300
-    log += [request("a", 0, uri="/account/orders", status=401)]
+    log += [request("a", 0, uri="/account/orders", status=401)] * 10
+    log += [request("a", 0, uri="/.git/config", status=status) for status in (403, 403, 404)]
     assert_rows(
         routes.route_traffic(log_of(spark, log)).select("route", "request_count"),
         [(route, 300) for route in ("/*", "/*/profile", "/*/posts/*", "/checkout")]
-        + [("/cart", 100), ("/account/orders", 1)],
+        + [("/cart", 100), ("/account/orders", 10), ("/*/*", 3)],
     )
 
 
