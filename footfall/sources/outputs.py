@@ -86,9 +86,9 @@ class DailyTable:
         date = F.coalesce(F.col("log_date").cast("string"), F.lit(_NULL_PARTITION))
         extents = rows.groupBy(date).agg(F.count("*"), F.min(self.key), F.max(self.key)).collect()
         others = F.struct(*(name for name in rows.columns if name not in (*folders, self.key)))
-        candidates = self._condense_floods(
-            rows.select(*folders, self.key, others.alias("others"), F.lit(1).alias("copies"))
-        )
+        candidates = rows.select(*folders, self.key, others.alias("others"), F.expr("1 AS copies"))
+        if any(count > _LEAST_TASK_ROWS for _, count, *_ in extents):
+            candidates = self._condense_floods(candidates)
         if extents and filesystem.children(self.spark, self.path):
             dates, _, lows, highs = zip(*extents)
             stored = self._stored_keys(dates).where(F.col(self.key).between(min(lows), max(highs)))

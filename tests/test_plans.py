@@ -117,9 +117,11 @@ def test_a_load_shuffles_and_sorts_its_rows_once(spark, sample_dir, tmp_path):
 
 
 def test_a_flood_of_copies_is_condensed_before_a_load_shuffles_it(spark, tmp_path):
-    log = log_of(spark, [request("a", MIDNIGHT, request_id=max(n, 20_000)) for n in range(20_100)])
+    copies = F.explode(F.sequence(F.lit(0), F.lit(200_099)))
+    log = log_of(spark, [request("a", MIDNIGHT)]).withColumn("request_id", copies)
+    log = log.withColumn("request_id", F.greatest("request_id", F.lit(200_000).cast("bigint")))
     unseen = LogArchive(spark, str(tmp_path)).table.unseen(dated(log))
-    assert sorted(unseen.toArrow()["copies"].to_pylist()) == [1] * 99 + [20_001]
+    assert sorted(unseen.toArrow()["copies"].to_pylist()) == [1] * 99 + [200_001]
     assert max(map(sum, partition_bytes(unseen._jdf.queryExecution().executedPlan()))) < 10_000
 
 
