@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bites
-from footfall.llm.ordering import prefix_sums
+from footfall.llm.ordering import RangeSort, prefix_sums
 from footfall.llm.tables import counted, lookup
 from footfall.llm.words import Words
 from footfall.plans.workspace import materialize_measured
@@ -56,23 +56,21 @@ def plan_mixture(
         F.arrow_udf(_word_counts, "long")("text").alias("size"),
     )
     by_source = [F.isnull("source"), "source"]
-    totals, source_count = counted(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    )
+    outline, rows = counted(sized.drop("document"))
+    measures = [F.sum("size").alias("source_size"), F.count("*").alias("rows")]
+    totals, source_count = counted(outline.groupBy("source").agg(*measures))
     sums = {"place": F.lit(1), "source_start": F.col("source_size")}
     weight = F.greatest(weights(F.col("source"), F.col("place")).cast("double"), F.lit(0.0))
     sources, corpus = materialize_measured(
         prefix_sums(totals, by_source, sums, source_count).withColumn("weight", weight),
-        rows=F.sum("rows"),
         words=F.sum("source_size"),
     )
     target = _target(sources, share * (corpus["words"] or 0), max_epochs).alias("target")
     targets = lookup(sources.select("source", "source_size", "source_start", target))
 
-    shuffled = prefix_sums(
-        sized, [*by_source, "draw", "size"], {"before": F.col("size")}, corpus["rows"] or 0
-    )
-    busy = sources.where(F.col("rows") * 1000 > (corpus["rows"] or 0))
+    order = [*by_source, "draw", "size"]
+    shuffled = RangeSort(outline, order, {"before": F.col("size")}, rows).apply(sized)
+    busy = sources.where(F.col("rows") * 1000 > rows)
     hot = [row[0] for row in busy.select(F.xxhash64("source")).collect()]
     budget = F.round("target").cast("long")
     epoch_size = F.greatest("source_size", F.lit(1))
