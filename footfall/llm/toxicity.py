@@ -9,6 +9,7 @@ Labels may belong to single sentences or to longer texts. All sentences of a cle
 Of a toxic text, those are toxic that hold the words which best tell toxic texts from clean ones.
 """
 
+import collections
 import itertools
 import math
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import (
@@ -31,6 +32,7 @@ from footfall.llm.arrays import (
 )
 from footfall.llm.string_kernel import KernelMachine, SubsequenceKernel
 from footfall.llm.words import Indexed, Words, index_words
+from footfall.sources.tables import local_table
 
 # Longer runs of letters are judged in windows of this size that overlap by half.
 _WINDOW = 16
@@ -92,14 +94,18 @@ def train_toxicity_model(
     drawn = verdicts.where("toxic").orderBy(draw).limit(sample_rows)
     drawn = drawn.union(verdicts.where("NOT toxic").orderBy(draw).limit(sample_rows))
     texts = documents.select("doc_id", "text").where(F.octet_length("text") <= sample_bytes)
-    # The ids are bounded by sample_rows, so they may be broadcast and summed up in one place.
-    sizes = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic")
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(draw))
-    chosen = (
-        sizes.agg(F.max(F.octet_length("text")).alias("bytes"))
-        .select("doc_id", "toxic", so_far.alias("so_far"))
-        .where(F.col("so_far") <= sample_bytes)
+    # These ids are bounded by sample_rows, so they may be broadcast and collected.
+    sizes = (
+        texts.join(F.broadcast(drawn), "doc_id")
+        .groupBy(*draw, "toxic")
+        .agg(F.max(F.octet_length("text")))
     )
+    fitting, so_far = [], collections.Counter()
+    for _, doc_id, toxic, size in sorted(sizes.collect()):
+        so_far[toxic] += size
+        if so_far[toxic] <= sample_bytes:
+            fitting.append((doc_id, toxic))
+    chosen = local_table(documents.sparkSession, fitting, "doc_id long, toxic boolean")
     sample = (
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
