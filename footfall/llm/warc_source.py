@@ -213,6 +213,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
@@ -65,9 +66,11 @@ def test_odd_pages_are_restored(spark, nothing_fits, tmp_path):
     assert_rows(restored.select("page_id", "url", "content", "record_type", "refers_to"), wanted)
 
 
-def test_no_pages(spark, tmp_path):
-    archive_pages(local_table(spark, [], SCHEMAS["pages"]), str(tmp_path / "archive"))
-    assert_rows(restore_pages(spark, str(tmp_path / "archive")), [])
+def test_no_pages_and_another_thread(spark, tmp_path):
+    pages, folder = local_table(spark, [], SCHEMAS["pages"]), str(tmp_path / "archive")
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, pages, folder).result()
+    assert_rows(restore_pages(spark, folder), [])
 
 
 @pytest.fixture(scope="module")
