@@ -44,7 +44,20 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _without_runaway_estimate(frame.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a checkpoint's size estimate once that has outgrown 64 bits.
+
+    A checkpoint inherits the estimate of its plan, and every join multiplies estimates. In a loop,
+    their digits double with each join, until planning a step takes far longer than running it.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if int(str(execution.analyzed().stats().sizeInBytes())).bit_length() <= 64:
+        return stored
+    rows, schema = execution.toRdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
-from footfall.plans.workspace import shared_folder, work_folder
+from footfall.plans.workspace import materialize, shared_folder, work_folder
 from footfall.sources.outputs import publish
 from footfall.sources.versioned import VersionedTable
 from tests import brute_force
@@ -69,6 +69,14 @@ def test_a_writer_removes_only_its_own_folders_and_only_after_a_while(spark, tmp
     assert_rows(table.read(), [(0,)] * 4)
 
 
+def test_size_estimates_do_not_snowball_in_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows.count() == 3
+    assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 20
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 
