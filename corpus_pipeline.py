@@ -2,7 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
-Every stage takes the documents that the one before it kept, and is stored as Parquet.
+Every stage takes the documents that the one before it kept, and is stored as Parquet. All but the
+last pass on every column, extra ones too, whatever their names. No documents give no rows.
 """
 
 import argparse
@@ -23,7 +24,10 @@ from footfall.sources.outputs import publish
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the folder's labelled ones does not reject."""
+    """Keep the documents that a model trained on the folder's labelled ones does not reject.
+
+    Texts are judged whole. Null and empty ones stay, and repeated rows stay or go together.
+    """
     corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     rows = docs.select("text", F.struct("*").alias("row"))
     scored = with_toxicity(rows, train_toxicity_model(corpus, labels))
@@ -31,12 +35,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The smallest id stays, and only once if its row is repeated. Documents without words or without
+    an id are nobody's copy and stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and passages, and drop the documents that consisted of nothing else."""
+    """Cut repeated lines and passages, and drop the documents that consisted of nothing else.
+
+    The occurrence with the smallest id stays. Null and blank texts pass unchanged, and repeated
+    rows are cut alike.
+    """
     other_columns = F.struct("*").withField("text", F.lit(""))
     cleaned = remove_repeats(docs.select("doc_id", "text", other_columns.alias("row")))
     kept = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
@@ -45,12 +57,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document appears once for each epoch."""
+    """Bring the sources to their target weights; a document appears once for each epoch.
+
+    Copies keep their id, and one document of each source is cut short. Null is a source like any
+    other, repeated rows count separately, and documents without words are not taken.
+    """
     return _recounted(mixed_documents(standard_mixture(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    A long text is cut into pieces, a null or empty one is the end id alone, and each of several
+    rows with one id is packed on its own.
+    """
     return standard_packing(docs)
 
 
