@@ -60,6 +60,30 @@ def test_planted_cases(spark, tmp_path, monkeypatch):
     assert_rows(corpus_pipeline.run(spark, data, output), rows_of(packed))
 
 
+ODD_ROWS = [(None, None), (None, "no id"), (1, ""), (2, "twice"), (2, "twice")]
+ODD_ROWS.append((3, " ".join(f"w{number}" for number in range(100_000))))
+ROWS_BY_ID = {
+    "toxicity": {None: 2, 1: 1, 2: 2, 3: 1},
+    "minhash_dedup": {None: 2, 1: 1, 2: 1, 3: 1},
+    "substring_dedup": {None: 2, 1: 1, 2: 2, 3: 1},
+    "source_mixing": {None: 2, 2: 4, 3: 2},
+    "best_fit_packing": {None: 2, 1: 1, 2: 2, 3: 1},
+}
+
+
+@pytest.mark.parametrize("name", ROWS_BY_ID)
+def test_each_stage_on_odd_rows(spark, tmp_path, side_by_side, name):
+    def check(name):
+        rows = [(*row, None, "long" if row[0] == 3 else None) for row in ODD_ROWS]
+        data = write_tables(spark, tmp_path / name, rows, [(2, 0), (None, None)])
+        documents = spark.read.parquet(table_path(data, "documents"))
+        result = dict(corpus_pipeline.STAGES)[name](spark, documents, data)
+        starts = result.where("piece = 0") if name == "best_fit_packing" else result
+        assert Counter(row[0] for row in rows_of(starts)) == ROWS_BY_ID[name]
+
+    side_by_side(check)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])), [])
 
