@@ -8,6 +8,7 @@ from footfall.functions.times import HOUR, period_start
 from footfall.operators.intervals import FOREVER, with_interval
 from footfall.operators.lookup import Lookup
 from footfall.operators.networks import NetworkIndex, innermost_country
+from footfall.plans.workspace import materialize
 from footfall.sources.access_log import timed
 
 _MICROS = 1_000_000
@@ -44,23 +45,21 @@ def all_blocks(networks: DataFrame, updates: DataFrame) -> DataFrame:
 def countries_as_of(log: DataFrame, networks: DataFrame, updates: DataFrame) -> DataFrame:
     """Requests by the country their address had then, and how many the updates moved there.
 
-    An address is first matched with all blocks that have ever held it, and then each block with
-    its latest update. Before its first update, a block is as ``networks`` has it, or not there.
+    An address is looked up once for each hour. Only if one of its own blocks changes between its
+    first and last request of that hour are those requests read again and looked up by the second.
     """
-    index = NetworkIndex(all_blocks(networks, updates))
-    holders = index.matches(_moments(log, updates), address_key(F.col("ip")))
-    is_original, prefix_length = F.col("is_original"), F.col("prefix_length")
-    is_untouched = F.col("moment") < F.col("first_update")
-    is_present = F.when(is_untouched, is_original).otherwise(~F.col("is_removed"))
-    country = F.when(is_untouched, F.col("country")).otherwise(F.col("new_country"))
-    located = (
-        with_interval(holders, "moment", update_spans(updates), ["network"])
-        .groupBy("ip", "moment", "count")
-        .agg(
-            innermost_country(F.when(is_present, prefix_length), country).alias("current"),
-            innermost_country(F.when(is_original, prefix_length)).alias("original"),
-        )
+    index, spans = NetworkIndex(all_blocks(networks, updates)), update_spans(updates)
+    requests = timed(log).select("ip", "second", period_start(F.col("second"), HOUR).alias("hour"))
+    hours = requests.groupBy("ip", "hour").agg(
+        F.min("second").alias("second"), F.max("second").alias("last"), F.count("*").alias("count")
     )
+    hours = materialize(_located(hours, index, spans))
+    is_split = F.col("next_change") <= F.col("last")
+    located, split = hours.where(~is_split), Lookup.of(hours.where(is_split).select("ip", "hour"))
+    if split.size:
+        seconds = split.join(requests, ["ip", "hour"], "left_semi").groupBy("ip", "second").count()
+        located = located.unionByName(_located(seconds, index, spans), allowMissingColumns=True)
+
     is_changed = ~F.col("current").eqNullSafe(F.col("original"))
     return located.groupBy(F.col("current").alias("country")).agg(
         F.sum("count").alias("request_count"),
@@ -73,17 +72,25 @@ def _first_second(instant: Column) -> Column:
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(instant) + _MICROS - 1))
 
 
-def _moments(log: DataFrame, updates: DataFrame) -> DataFrame:
-    """Requests by address and ``moment``: the hour, or the second if an update splits the hour."""
-    micros = F.unix_micros("effective_at")
-    hour_micros = period_start(micros, HOUR * _MICROS)
-    split_hours = (
-        updates.where(micros != hour_micros)
-        .select(F.unix_seconds(F.timestamp_micros(hour_micros)).alias("hour"))
-        .distinct()
-        .withColumn("is_split", F.lit(True))
+def _located(moments: DataFrame, index: NetworkIndex, spans: DataFrame) -> DataFrame:
+    """Add the ``current`` and ``original`` country to distinct rows of ``ip`` and ``second``.
+
+    An address is first matched with all blocks that have ever held it, and then each block with
+    its latest update. Before its first update, a block is as it originally was, or not there.
+    ``next_change`` is the next second in which any of those blocks is updated.
+    """
+    holders = index.matches(moments, address_key(F.col("ip")))
+    is_original, prefix_length = F.col("is_original"), F.col("prefix_length")
+    is_untouched = F.col("second") < F.col("first_update")
+    is_present = F.when(is_untouched, is_original).otherwise(~F.col("is_removed"))
+    country = F.when(is_untouched, F.col("country")).otherwise(F.col("new_country"))
+    until = F.when(is_untouched, F.col("first_update")).otherwise(F.col("end"))
+    return (
+        with_interval(holders, "second", spans, ["network"])
+        .groupBy(*moments.columns)
+        .agg(
+            innermost_country(F.when(is_present, prefix_length), country).alias("current"),
+            innermost_country(F.when(is_original, prefix_length)).alias("original"),
+            F.coalesce(F.min(until), F.lit(FOREVER)).alias("next_change"),
+        )
     )
-    requests = timed(log).select("ip", "second", period_start(F.col("second"), HOUR).alias("hour"))
-    moment = F.when(F.col("is_split"), F.col("second")).otherwise(F.col("hour"))
-    marked = Lookup.of(split_hours).join(requests, ["hour"], "left")
-    return marked.groupBy("ip", moment.alias("moment")).count()

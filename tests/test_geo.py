@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
-from footfall.geo import database, enrichment, reports
+from footfall.geo import database, enrichment, history, reports
 from footfall.geo.range_search import mapped_search
 from footfall.geo.releases import Release, ReleaseStore
 from footfall.geo.stretches import disjoint_ranges
@@ -180,3 +180,30 @@ def test_updates_may_arrive_in_any_order_and_twice(spark, awkward_dir, tmp_path)
         piecemeal.apply(updates.where(F.col("update_id") % 3 == share))
     assert_rows(piecemeal.read(), rows_of(at_once.read()))
     assert_rows(reader_of_the_old_table.drop("update_id"), awkward_tables.NETWORKS.items())
+
+
+def test_an_update_splits_the_hour_of_its_own_addresses_only(spark, either_plan, monkeypatch):
+    networks = [("10.0.0.0/8", "Aland"), ("11.0.0.0/8", "Beland")]
+    updates = [
+        (1, "10.1.0.0/16", "Celand", False, instant(599.5)),
+        (2, "10.1.0.0/16", None, True, instant(1800)),
+        (3, "11.0.0.0/8", "Deland", False, instant(3600)),
+        (4, "10.3.0.0/16", "Celand", False, instant(7140)),
+    ]
+    addresses = ["10.1.0.1", "10.2.0.1", "10.3.0.1", "11.0.0.1", None]
+    log = log_of(spark, [request(ip, second) for ip in addresses for second in range(0, 7200, 60)])
+    looked_up, locate = [], history._located
+
+    def counting(moments, *tables):
+        looked_up.append(moments.count())
+        return locate(moments, *tables)
+
+    monkeypatch.setattr(history, "_located", counting)
+    found = history.countries_as_of(
+        log,
+        local_table(spark, networks, SCHEMAS["geo_networks"]),
+        local_table(spark, updates, SCHEMAS["geo_updates"]),
+    )
+    unmoved = [("Aland", 339, 0), ("Beland", 60, 0), ("Unknown", 120, 0)]
+    assert_rows(found, [*unmoved, ("Celand", 21, 21), ("Deland", 60, 60)])
+    assert looked_up == [10, 120]
