@@ -15,35 +15,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Batches, bites, ragged_bytes, reduce_rows, run_offsets
-from footfall.llm.tables import counted
+from footfall.llm.ordering import sort_key
+from footfall.llm.tables import counted, lookup
+from footfall.plans.workspace import materialize
 
 UNDETERMINED = "und"
 
 _STRETCH_BYTES = 2 << 20
-_PRUNING_GROUPS = 64
+# Grams are pruned in bands of about equal counts, this many for each doubling.
+_BANDS_PER_DOUBLING = 8
 
 
 class ContextTree:
-    """One language's contexts of 0 to ``order`` bytes, with escape method C and exclusion.
+    """One language's contexts of varying ``depth``, with escape method C and exclusion.
 
-    A context gives a byte its count, and the escape to the next shorter context the number of
-    distinct bytes seen. Bytes that a longer context has ruled out are left out of a shorter one's
-    total. After the empty context, all bytes never seen are equally likely.
+    ``grams`` tells how many ``times`` each ``gram`` occurred, and its context (``context_times``).
+    A context gives a byte its count, and the escape to the next shorter context the number of its
+    bytes plus the counts of those that were pruned. Bytes that a longer context has ruled out are
+    left out of a shorter one's total. After the empty context, all unseen bytes are equally likely.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(self, grams: pa.Table):
         self._levels = []
-        for length in range(order + 1):
-            seen, index = np.unique(_newest(grams, length + 1), return_inverse=True)
-            times = np.bincount(index, counts)
+        for depth in range(pc.max(grams["depth"]).as_py() + 1):
+            level = grams.filter(pc.equal(grams["depth"], depth)).sort_by("gram")
+            seen, times = level["gram"].to_numpy(), level["times"].to_numpy().astype(float)
             offsets = run_offsets(seen >> 8)
-            if length:
+            if depth:
                 shorter, shorter_times = self._levels[-1][:2]
-                in_shorter = _look_up(shorter, shorter_times, _newest(seen, length))
+                in_shorter = _look_up(shorter, shorter_times, _newest(seen, depth))
             else:
                 in_shorter = np.ones(len(seen))
             totals = reduce_rows(np.add, times, offsets)
-            nodes = np.stack([totals, np.diff(offsets), reduce_rows(np.add, in_shorter, offsets)])
+            escapes = np.diff(offsets) + level["context_times"].to_numpy()[offsets[:-1]] - totals
+            nodes = np.stack([totals, escapes, reduce_rows(np.add, in_shorter, offsets)])
             self._levels.append((seen, times, seen[offsets[:-1]] >> 8, nodes))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
@@ -53,10 +58,10 @@ class ContextTree:
         for length, (seen, times, contexts, nodes) in reversed(list(enumerate(self._levels))):
             wanted = _newest(grams[pending], length + 1)
             count = _look_up(seen, times, wanted)
-            total, distinct, rules_out = _look_up(contexts, nodes, wanted >> 8)
-            share = np.where(count > 0, count, distinct)
-            whole = total - ruled_out + distinct
-            chances[pending] *= np.divide(share, whole, np.ones(len(share)), where=distinct > 0)
+            total, escape, rules_out = _look_up(contexts, nodes, wanted >> 8)
+            share = np.where(count > 0, count, escape)
+            whole = total - ruled_out + escape
+            chances[pending] *= np.divide(share, whole, np.ones(len(share)), where=escape > 0)
             pending, ruled_out = pending[count == 0], rules_out[count == 0]
         chances[pending] /= 256 - ruled_out
         return -np.log2(chances)
@@ -102,10 +107,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Count contexts of up to ``order`` bytes over every ``text`` that has a ``lang``.
 
-    The counts cover all rows. A tree keeps at most ``grams_per_language`` of its longest grams,
-    the most frequent ones, which bounds the model however large the corpus is. So many languages
-    that it would still exceed ``max_model_grams`` raise `ValueError`. Null and empty texts teach
-    nothing, and repeated rows count each time.
+    Every byte of every row counts in the model. Where a tree would exceed ``grams_per_language``,
+    its rarest grams become escapes and are predicted by their shorter contexts, whose counts stay
+    whole; single bytes are never pruned. So many languages that the model would still exceed
+    ``max_model_grams`` raise `ValueError`. Null and empty texts teach nothing, and repeated rows
+    count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -119,26 +125,27 @@ def train_language_model(
                     names = pa.repeat(language, len(seen))
                     yield pa.record_batch({"lang": names, "gram": seen, "times": times})
 
+    endings = F.array(*(F.col("gram") % (256 << 8 * depth) for depth in range(order + 1)))
     counts = (
         labelled.select("lang", "text")
         .dropna()
         .mapInArrow(count_grams, "lang string, gram long, times long")
         .groupBy("lang", "gram")
         .agg(F.sum("times").alias("times"))
+        .select("lang", "times", F.posexplode(endings).alias("depth", "gram"))
+        .groupBy("lang", "depth", "gram")
+        .agg(F.sum("times").alias("times"))
     )
-    # Pruning in hashed groups keeps the grams of one language from meeting in one task.
-    groups = min(_PRUNING_GROUPS, grams_per_language)
-    group = Window.partitionBy("lang", F.pmod(F.xxhash64("gram"), F.lit(groups)))
-    place = F.row_number().over(group.orderBy(F.desc("times"), "gram"))
-    pruned = counts.withColumn("place", place).where(F.col("place") <= grams_per_language // groups)
-    kept, size = counted(pruned.drop("place"))
+    # A context has at most 256 grams.
+    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+    counts = counts.withColumn("context_times", F.sum("times").over(context))
+    kept, size = counted(_commonest(counts, grams_per_language))
     if size > max_model_grams:
         raise ValueError(f"the model would have {size} grams; lower grams_per_language")
 
     table, trees = kept.toArrow(), {}
     for language in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["times"].to_numpy(), order)
+        trees[language] = ContextTree(table.filter(pc.equal(table["lang"], language)))
     return LanguageModel(order, trees)
 
 
@@ -158,6 +165,27 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({name: guess[name] for name in ("lang_pred", "score", "bits")})
 
 
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """All single bytes, and as many of each language's commonest longer grams as fit ``limit``.
+
+    A gram's ending is at least as common and is shorter, so it is kept whenever the gram is.
+    """
+    is_longer = F.col("depth") > 0
+    band = F.floor(F.log2("times") * _BANDS_PER_DOUBLING)
+    rarity = sort_key(is_longer, -band, "depth")
+    counts = materialize(counts)
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy("rarity"))
+    borders = lookup(
+        counts.groupBy("lang", rarity.alias("rarity"))
+        .count()
+        .withColumn("fits", so_far <= limit)
+        .groupBy("lang")
+        .agg(F.max(F.when(F.col("fits"), F.col("rarity"))).alias("rarest"))
+    )
+    kept = borders.join(counts, ["lang"]).where(~is_longer | (rarity <= F.col("rarest")))
+    return kept.drop("rarest")
+
+
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram of every byte, in bounded stretches, with the offsets of the texts in each.
 

@@ -111,6 +111,21 @@ def test_the_model_is_bounded(spark, training):
         train_language_model(documents, max_model_grams=384)
 
 
+def test_a_pruned_tree_keeps_whole_counts(spark, either_plan):
+    rng = random.Random(2)
+    common = " ".join(vocabulary(rng, 3000, "abcdefg"))
+    documents = documents_of(spark, [(1, f"{common} z", "aa"), (2, f"{common} y", "bb")])
+    pruned = train_language_model(documents, grams_per_language=100)
+    assert pruned.predict(pa.array(["z", "y"])).field("lang_pred").to_pylist() == ["aa", "bb"]
+    for context in (b"   ", b"abc", b"g z", b"xyz"):
+        grams = int.from_bytes(context) * 256 + np.arange(256)
+        assert np.exp2(-pruned.trees["aa"].bits(grams)).sum() == pytest.approx(1)
+
+    bare = train_language_model(documents, grams_per_language=1)
+    wanted = textbook_bits([f"{common} z"], "a fez", 0)
+    assert bare.code_lengths(pa.array(["a fez"]))[0, 0] == pytest.approx(wanted)
+
+
 def test_held_out_accuracy_on_the_sample_table(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample_dir, "documents")}
     guesses = rows_of(
