@@ -18,6 +18,7 @@ from footfall.llm.stars import star_components
 from footfall.llm.tables import counted, lookup
 from footfall.llm.tiles import (
     Similar,
+    distinct_groups,
     link_within_groups,
     map_tiles,
     shared_buckets,
@@ -28,12 +29,14 @@ from footfall.llm.vectors import cosine, directions, is_usable
 from footfall.plans.workspace import materialize
 
 _LEAST_BITS = 16
+# A vector is shipped to every bucket that it shares. With 32 buckets a row, few do so by chance.
+_SPARE_BITS = 5
 _HASHED_ROWS = 1024
 
 
 def table_shape(rows: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Tables and bits: a bucket for each row, and enough tables to keep to ``miss_rate``."""
-    bits = max(_LEAST_BITS, rows.bit_length())
+    """Tables and bits: far more buckets than rows, and enough tables to keep to ``miss_rate``."""
+    bits = max(_LEAST_BITS, rows.bit_length() + _SPARE_BITS)
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     return math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits
 
@@ -81,8 +84,9 @@ def near_duplicate_vectors(
         return lambda left, right: np.einsum("ij,ij->i", units[left], units[right]) >= threshold
 
     buckets = _buckets(*table_shape(count, threshold, miss_rate), seed)
-    bucketed = shared_buckets(materialize(points.select("id", buckets.alias("buckets"))))
-    components = star_components(link_within_groups(bucketed.join(points, "id"), match, block_rows))
+    shared = shared_buckets(materialize(points.select("id", buckets.alias("buckets"))))
+    members = lookup(distinct_groups(shared)).join(points, ["id"], hot=[])
+    components = star_components(link_within_groups(members, match, block_rows))
     linked = components.join(points, ["id"], hot=[]).withColumnRenamed("component", "group")
     degrees = _count_links(materialize(linked), threshold, block_rows)
 

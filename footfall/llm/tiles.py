@@ -32,6 +32,18 @@ def shared_buckets(keyed: DataFrame) -> DataFrame:
     return shared.join(entries, ["group"], "left_semi")
 
 
+def distinct_groups(entries: DataFrame) -> DataFrame:
+    """The rows of ``id`` and ``group``, with only one of all groups that have the same ids.
+
+    Near copies meet in many buckets, and need to be compared in just one of them.
+    """
+    entries = materialize(entries)
+    digest = F.sum(F.xxhash64("id").cast("decimal(20)")).alias("digest")
+    contents = entries.groupBy("group").agg(F.min("id").alias("first"), digest)
+    chosen = contents.groupBy("first", "digest").agg(F.min("group").alias("group"))
+    return lookup(chosen.select("group")).join(entries, ["group"], "left_semi")
+
+
 def link_within_groups(members: DataFrame, matcher: Matcher, block_rows: int) -> DataFrame:
     """Links from ``id`` to ``root`` that connect exactly what all similar pairs in groups would.
 

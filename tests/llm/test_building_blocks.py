@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from footfall.llm.hilbert import hilbert_index
 from footfall.llm.ordering import prefix_sums
 from footfall.llm.stars import star_components
-from footfall.llm.tiles import link_within_groups, map_tiles, tile_sides, unsettled_tiles
+from footfall.llm.tiles import (
+    distinct_groups,
+    link_within_groups,
+    map_tiles,
+    tile_sides,
+    unsettled_tiles,
+)
 from footfall.llm.words import Words
 from footfall.session import settings as session_settings
 from footfall.sources.tables import local_table
@@ -115,3 +121,10 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark):
     components, comparisons = linked_components(spark, rows, 100)
     assert set(components.values()) == {0, 1, 2, 3}
     assert comparisons < 10 * len(rows)
+
+
+def test_only_groups_with_the_same_members_are_merged(spark, either_plan):
+    groups = {10: [1, 2], 11: [2, 1], 12: [1, 2, 3], 13: [1, 3], 14: [1, 4, 4], 15: [1, 5, 5]}
+    entries = [(member, group) for group, members in groups.items() for member in members]
+    found = rows_of(distinct_groups(local_table(spark, entries, "id long, group long")))
+    assert sorted(found) == sorted(entry for entry in entries if entry[1] != 11)
