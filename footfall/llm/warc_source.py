@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import Batches
 from footfall.llm.warc_format import encode_record, read_records, split_http
+from footfall.llm.warc_splits import Split
 from footfall.plans.evaluation import once
 from footfall.sources.filesystem import qualified
 
@@ -59,6 +60,8 @@ _COMPARISONS = {
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
+# Crawlers close a file at about half this size.
+_SPLIT_BYTES = 2 << 30
 
 
 def read_warc(
@@ -66,16 +69,21 @@ def read_warc(
     path: str,
     columns: Sequence[str] = tuple(COLUMN_TYPES),
     where: Column | str = "true",
+    split_bytes: int = _SPLIT_BYTES,
 ) -> DataFrame:
     """The records of a WARC file, or of the files under a folder whose names are not hidden.
 
     What ``where`` asks of header columns is tested before a record's block is touched. If
     ``columns`` has neither ``payload`` nor ``http_head``, no block is decoded at all. A missing
     header field is null, an empty file or folder has no rows, and a damaged file fails the job.
+
+    Tasks share a file of more than ``split_bytes``. Raise that for files which hold other archives
+    as payloads: a border inside one of those fails the job too.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(_schema(columns))
     reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    reader = reader.option("splitBytes", split_bytes)
     records = reader.load(qualified(spark, path)).where(where)
     # Spark 4.1 lets all scans of one loaded source share the filters that were pushed down last.
     # Later filters stop here, so that every use of the result pushes down the same ones.
@@ -93,7 +101,11 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Reading takes ``minPartitions`` and ``partitionBytes``; writing, ``compressionLevel``."""
+    """Reads and writes WARC files.
+
+    Reading takes the options ``minPartitions``, ``partitionBytes`` and ``splitBytes``, and writing
+    takes ``compressionLevel``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -112,12 +124,13 @@ class WarcDataSource(datasource.DataSource):
 
 
 class WarcReader(datasource.DataSourceReader):
-    """Plans partitions of whole files, and tests each record's header before decoding its block."""
+    """Plans partitions of file splits, and tests each record's header before decoding its block."""
 
     def __init__(self, options: dict, schema: StructType):
         self._path = options["path"]
         self._min_partitions = int(options.get("minPartitions", 1))
         self._partition_bytes = int(options.get("partitionBytes", 128 << 20))
+        self._split_bytes = int(options.get("splitBytes", _SPLIT_BYTES))
         self._schema = to_arrow_schema(schema)
         self._filters = []
 
@@ -126,22 +139,26 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not _is_supported(condition)]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Largest file first, each to the partition that has the fewest bytes so far."""
-        files = sorted(_visible_files(self._path), key=lambda file: (-file.size, file.path))
-        by_size = sum(file.size for file in files) // self._partition_bytes + 1
-        count = max(1, min(len(files), max(by_size, self._min_partitions)))
+        """Largest split first, each to the partition that has the fewest bytes so far."""
+        splits = [
+            (min(self._split_bytes, file.size - start), file.path, start)
+            for file in _visible_files(self._path)
+            for start in range(0, file.size, self._split_bytes)
+        ]
+        by_size = sum(size for size, _, _ in splits) // self._partition_bytes + 1
+        count = max(1, min(len(splits), max(by_size, self._min_partitions)))
         loads = [(0, number, []) for number in range(count)]
-        for file in files:
-            size, number, paths = loads[0]
-            paths.append(file.path)
-            heapq.heapreplace(loads, (size + file.size, number, paths))
-        return [datasource.InputPartition(paths) for _, _, paths in loads]
+        for size, path, start in sorted(splits, reverse=True):
+            load, number, own = loads[0]
+            own.append((path, start, start + size))
+            heapq.heapreplace(loads, (load + size, number, own))
+        return [datasource.InputPartition(own) for _, _, own in loads]
 
     def read(self, partition: datasource.InputPartition) -> Batches:
         system, _ = _locate(self._path)
         rows, held = [], 0
-        for path in partition.value:
-            for row in self._rows(system, path):
+        for path, start, end in partition.value:
+            for row in self._rows(system, path, start, end):
                 rows.append(row)
                 held += _ROW_BYTES + len(row.get("payload", b""))
                 if held >= _BATCH_BYTES:
@@ -150,11 +167,12 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
+    def _rows(self, system: fs.FileSystem, path: str, start: int, end: int) -> Iterator[dict]:
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
         try:
-            with io.BufferedReader(system.open_input_file(path), 1 << 18) as file:
-                for fields, fetch in read_records(file):
+            with system.open_input_file(path) as file:
+                split = io.BufferedReader(Split(file, start, end), 1 << 18)
+                for fields, fetch in read_records(split):
                     row = {**_header_row(fields), "file": path}
                     if not all(_holds(condition, row) for condition in self._filters):
                         continue

@@ -143,10 +143,50 @@ def test_files_are_dealt_out_evenly(tmp_path):
     for size in (900, 500, 400, 300, 300, 200):
         (tmp_path / f"{size}-{random.random()}.warc").write_bytes(b"\n" * size)
     planned = reader_of(tmp_path, partitionBytes=1000).partitions()
-    loads = [sum(int(path.rpartition("/")[2][:3]) for path in part.value) for part in planned]
+    loads = [sum(end - start for _, start, end in part.value) for part in planned]
     assert sorted(loads) == [800, 900, 900]
 
 
+def types_by_partition(folder, split_bytes: int) -> list[list[str]]:
+    reader = reader_of(folder, splitBytes=split_bytes, partitionBytes=1)
+    return [
+        [kind for batch in reader.read(partition) for kind in batch["record_type"].to_pylist()]
+        for partition in reader.partitions()
+    ]
+
+
+@pytest.mark.parametrize("layout", ["plain", "members", "skip lengths", "whole"])
+@pytest.mark.parametrize("split_bytes", [1, 97, 1000])
+def test_splits_hold_every_record_once(tmp_path, layout, split_bytes):
+    rng = random.Random(3)
+    blocks = {f"kind{n}": b"\x1f\x8b\x08WARC/1.0\r\n" + rng.randbytes(20 * n) for n in range(20)}
+    plain = [plain_record(kind, 1, block) for kind, block in blocks.items()]
+    layouts = {
+        "plain": plain,
+        "members": map(gzip.compress, plain),
+        "skip lengths": [encode_record({"WARC-Type": kind}, blocks[kind], 6) for kind in blocks],
+        "whole": [gzip.compress(b"".join(plain))],
+    }
+    (tmp_path / "large.warc").write_bytes(b"".join(layouts[layout]))
+    found = list(filter(None, types_by_partition(tmp_path, split_bytes)))
+    assert sorted(kind for kinds in found for kind in kinds) == sorted(blocks)
+    assert len(found) == 1 if layout == "whole" else len(found) > 3
+
+
+def test_a_border_inside_an_archived_archive_is_an_error(tmp_path):
+    inner = plain_record("request", 1, b"x" * 100) * 5
+    (tmp_path / "nested.warc").write_bytes(plain_record("resource", 1, inner))
+    assert types_by_partition(tmp_path, 10_000) == [["resource"]]
+    with pytest.raises(ValueError, match="cut-off"):
+        types_by_partition(tmp_path, 500)
+
+
+def test_split_files_give_the_same_rows(spark, foreign_folder):
+    columns = ["file", "record_type", "payload"]
+    whole = rows_of(read_warc(spark, foreign_folder, columns))
+    assert_rows(read_warc(spark, foreign_folder, columns, split_bytes=150), whole)
+
+
 def test_only_the_committed_attempt_of_a_task_is_seen(spark, tmp_path):
     writer = WarcWriter({"path": str(tmp_path)})
     batches = local_table(spark, [("resource",)], "record_type string").toArrow().to_batches()
