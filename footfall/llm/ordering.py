@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.parallelism import shuffle_width
+from footfall.plans.workspace import materialize_measured
 
 _SAMPLES_PER_SLICE = 100
 _LEAST_SLICE_ROWS = 200
@@ -31,9 +32,36 @@ def sort_key(*columns: Column | str) -> Column:
 
 def quantile_of(key: Column, sample: DataFrame, parts: int) -> Column:
     """In which of ``parts`` equally full ranges of a bounded ``sample`` a `sort_key` lies."""
+    return _range_among(key, sample.select(key.alias("key")), parts)
+
+
+def exact_quantile_of(
+    key: Column, frame: DataFrame, parts: int, sample_rows: int | None = None
+) -> Column:
+    """In which of ``parts`` equally full ranges of all rows of ``frame`` a `sort_key` lies.
+
+    Border ``n`` is the key of rank ``n * rows // parts``. A `RangeSort` of each key's count finds
+    them, so only the borders ever come together. They do not depend on its ``sample_rows``.
+    """
+    counts, whole = materialize_measured(
+        frame.groupBy(key.alias("key")).count(), keys=F.count("*"), rows=F.sum("count")
+    )
+    sums, rows = {"before": F.col("count")}, whole["rows"] or 1
+    ranked = RangeSort(counts, ["key"], sums, whole["keys"], sample_rows=sample_rows).apply(counts)
+
+    def borders_below(rank: str) -> Column:
+        return F.expr(f"int((cast({rank} AS decimal(28)) * {parts} + {rows - 1}) div {rows})")
+
+    held = borders_below("before + count") - borders_below("before")
+    borders = ranked.select(F.explode(F.array_repeat("key", held)).alias("key"))
+    return _range_among(key, borders, parts)
+
+
+def _range_among(key: Column, keys: DataFrame, parts: int) -> Column:
+    """Bisect the borders that cut a small table of ``keys`` into ``parts`` equally full ranges."""
     if parts == 1:
         return F.lit(0)
-    picked = sample.agg(F.sort_array(F.collect_list(key)).alias("keys")).select(
+    picked = keys.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(
         F.transform(
             F.sequence(F.lit(1).cast("long"), F.lit(parts - 1)),
             lambda part: F.get("keys", (part * F.size("keys") / parts).cast("int")),
@@ -54,7 +82,8 @@ class RangeSort:
 
     It is planned from an ``outline``: a stored table with about ``rows`` rows, which needs only the
     columns of the order and the sums. Slices get equal shares of ``load``, whose mean should be 1.
-    Sums are whole numbers, and rows that tie in the order come in any order.
+    Sums are whole numbers, and rows that tie in the order come in any order. More ``sample_rows``
+    make the slices more even; the totals are exact with any number.
     """
 
     def __init__(
@@ -64,9 +93,11 @@ class RangeSort:
         sums: Mapping[str, Column],
         rows: int,
         load: Column | float = 1.0,
+        sample_rows: int | None = None,
     ):
         slices = max(1, min(shuffle_width(outline.sparkSession), rows // _LEAST_SLICE_ROWS))
-        sample = outline.where(F.rand(0) * rows < load * slices * _SAMPLES_PER_SLICE)
+        sample_rows = sample_rows or slices * _SAMPLES_PER_SLICE
+        sample = outline.where(F.rand(0) * rows < load * sample_rows)
         self._slices, self._slice = slices, quantile_of(sort_key(*order), sample, slices)
         totals = {name: [0] * slices for name in sums}
         if slices > 1:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.hilbert import hilbert_index
-from footfall.llm.ordering import RangeSort, long_array, quantile_of, sort_key
+from footfall.llm.ordering import RangeSort, exact_quantile_of, long_array, sort_key
 from footfall.operators.lookup import row_bytes
 from footfall.plans.workspace import materialize, materialize_measured
 
@@ -19,19 +19,20 @@ def assign_shards(
     ties: Sequence[Column | str],
     weight: Column | None = None,
     bits: int = 8,
-    sample_rows: int = 50_000,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the row's gapless place in it.
 
-    Each of ``dimensions``, of any sortable type, is cut into ``2**bits`` quantiles, whose borders
-    come from about ``sample_rows`` rows. Rows are sorted along the curve through that grid, within
+    Each of ``dimensions``, of any sortable type, is cut into ``2**bits`` exact quantiles of all
+    rows, a repeated row counting once. Rows are sorted along the curve through that grid, within
     one cell by ``ties``, which should identify a row. The order is then cut into runs whose counts
     are at most one apart or, given a positive whole ``weight``, whose weights miss the mean by less
     than one row's. A crowded cell is cut like any other stretch, so no value overloads a shard.
 
     Null is the smallest value of a dimension, and a null weight counts as 1. Repeated rows get a
     slot each. With fewer rows than shards, some shards stay empty. Input columns named ``shard`` or
-    ``slot`` are replaced.
+    ``slot`` are replaced. ``sample_rows`` only tunes how evenly a `RangeSort` loads its tasks: no
+    border, shard or slot depends on it.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -39,7 +40,7 @@ def assign_shards(
     rows = frame.count()
     keyed = frame.select(
         F.struct("*").alias("row"),
-        _curve_index(frame, dimensions, ties, bits, 1 + rows // sample_rows).alias("curve"),
+        _curve_index(frame, dimensions, ties, bits, sample_rows).alias("curve"),
         sort_key(*ties).alias("tie"),
         weight.alias("weight"),
         row_bytes(frame).alias("bytes"),
@@ -50,7 +51,7 @@ def assign_shards(
     sums = {"rank": F.lit(1), "before": F.col("weight")}
     # The curve gathers long rows, so tasks are balanced by bytes whatever the shards are.
     load = F.col("bytes") / (whole["mean_bytes"] or 1)
-    along_curve = RangeSort(outline, ["curve", "tie", "weight"], sums, rows, load)
+    along_curve = RangeSort(outline, ["curve", "tie", "weight"], sums, rows, load, sample_rows)
     shard_of = F.expr(f"int(cast(before AS decimal(28)) * {shards} div {whole['weight'] or 1})")
     first_ranks = dict(along_curve.apply(outline).groupBy(shard_of).agg(F.min("rank")).collect())
     placed = along_curve.apply(keyed).withColumn("shard", shard_of)
@@ -75,13 +76,15 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
 
 
 def _curve_index(
-    frame: DataFrame, dimensions: Sequence[str], ties: Sequence[Column | str], bits: int, step: int
+    frame: DataFrame,
+    dimensions: Sequence[str],
+    ties: Sequence[Column | str],
+    bits: int,
+    sample_rows: int | None,
 ) -> Column:
-    """The curve index over quantiles of one row in ``step``, chosen by hash so reruns agree."""
-    draw = F.xxhash64(*ties)
-    drawn = frame.where(F.pmod(draw, F.lit(step)) == 0)
-    sample = materialize(drawn.select(draw, *dimensions).distinct())
-    cells = [quantile_of(sort_key(name), sample, 1 << bits) for name in dimensions]
+    """The curve index over the exact quantiles of all distinct rows."""
+    distinct, parts = materialize(frame.select(sort_key(*ties), *dimensions).distinct()), 1 << bits
+    cells = [exact_quantile_of(sort_key(name), distinct, parts, sample_rows) for name in dimensions]
     width = len(cells)
 
     @F.arrow_udf("long")

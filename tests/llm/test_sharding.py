@@ -1,12 +1,15 @@
 """Shards are even, hold every row once, and are tight in all dimensions at the same time."""
 
+import bisect
 import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm.hilbert import hilbert_index
 from footfall.llm.queries import hilbert_shards
 from footfall.llm.sharding import assign_shards, write_shards
 from footfall.sources.tables import local_table
@@ -48,6 +51,25 @@ def test_a_narrow_filter_on_any_dimension_skips_most_shards(spark):
     assert_rows(again, rows_of(sharded))
 
 
+def test_the_grid_is_cut_at_the_exact_quantiles_of_all_rows(spark):
+    rng, count = random.Random(3), 2000
+    rows = [
+        (n, rng.lognormvariate(0, 3), rng.choice([None, 7, rng.randint(0, 10**6)]))
+        for n in range(count)
+    ]
+    cells = []
+    for place in (1, 2):
+        values = [-1 if row[place] is None else row[place] for row in rows]
+        ordered = sorted(values)
+        borders = [ordered[part * count // 256] for part in range(1, 256)]
+        cells.append([bisect.bisect_left(borders, value) for value in values])
+    along_curve = np.argsort(hilbert_index(np.array(cells).T, 8), kind="stable").tolist()
+    frame = local_table(spark, rows, "n int, x double, count int")
+    sharded = assign_shards(frame, ["x", "count"], 20, ["n"], sample_rows=100)
+    wanted = [(n, *divmod(rank, count // 20)) for rank, n in enumerate(along_curve)]
+    assert_rows(sharded.select("n", "shard", "slot"), wanted)
+
+
 def test_weights_are_balanced_although_one_cell_holds_most_rows(spark):
     rng = random.Random(2)
     rows = [
