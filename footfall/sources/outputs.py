@@ -24,6 +24,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGING = "_staging"
 # Fewer rows are not worth a file of their own.
 _LEAST_TASK_ROWS = 100_000
+# A task sorts its rows, and so many requests take a few hundred megabytes.
+_MOST_TASK_ROWS = 1_000_000
 
 
 def publish(
@@ -129,7 +131,10 @@ class DailyTable:
 
 
 def _task_spans(rows_by_date: dict[str, int], tasks: int) -> dict[str, tuple[int, int]]:
-    """Each date's first task and number of tasks, when about so many share the rows evenly."""
-    task_rows = max(sum(rows_by_date.values()) // tasks, _LEAST_TASK_ROWS)
+    """Each date's first task and number of tasks, when about so many share the rows evenly.
+
+    Where their shares would be too large to sort in memory, there are more tasks instead.
+    """
+    task_rows = min(max(sum(rows_by_date.values()) // tasks, _LEAST_TASK_ROWS), _MOST_TASK_ROWS)
     counts = {date: math.ceil(rows / task_rows) for date, rows in sorted(rows_by_date.items())}
     return dict(zip(counts, zip(itertools.accumulate(counts.values(), initial=0), counts.values())))

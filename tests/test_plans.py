@@ -125,6 +125,17 @@ def test_a_flood_of_copies_is_condensed_before_a_load_shuffles_it(spark, tmp_pat
     assert max(map(sum, partition_bytes(unseen._jdf.queryExecution().executedPlan()))) < 10_000
 
 
+def test_a_larger_load_gets_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    log = spark.range(2_100_000).selectExpr(
+        "id AS request_id", "200 AS status", "date '2025-10-26' AS log_date"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        unseen = LogArchive(spark, str(tmp_path)).table.unseen(log)
+        tasks = unseen.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = tasks.toArrow()["count"].to_pylist()
+    assert sum(sizes) == 2_100_000 and max(sizes) <= 1_000_000
+
+
 def test_the_agent_report_reads_the_log_once(spark, awkward_dir, nothing_fits):
     plan = plan_of(QUERIES["user_agent_report"](spark, awkward_dir))
     assert plan.count("FileScan") == 1 and "Join" not in plan
