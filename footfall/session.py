@@ -1,12 +1,13 @@
 """The Spark session that the command line uses, and temporary changes to any session.
 
-Library functions never create a session, and their results depend on none of these settings.
+Library functions never start Spark, and their results depend on none of these settings.
 """
 
 import contextlib
+import uuid
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,3 +44,17 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextlib.contextmanager
+def isolated(frame: DataFrame, changes: Mapping[str, str]) -> Iterator[DataFrame]:
+    """``frame`` in a copy of its session, with settings that jobs in other threads must not see."""
+    spark, view = frame.sparkSession, f"footfall_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in [*(spark.conf.getAll.items() - own.conf.getAll.items()), *changes.items()]:
+        own.conf.set(key, value)
+    frame.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.session import isolated
 from footfall.sources import filesystem
 from footfall.sources.files import FILES_PER_BATCH, file_name, file_stream, stream_table
 from footfall.sources.outputs import STAGING
@@ -25,6 +26,12 @@ DELIVERY_ROWS = 500_000_000
 _SMALLEST_FILE_ROWS = 50_000
 _TAKEN = "_taken.json"
 
+# A task keeps a file open for each delivery. With a single one, it would first have to sort all
+# that it reads, and a split of a well compressed log is gigabytes in memory.
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Each open file buffers one row group.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def by_id(table: DataFrame, deliveries: int | None = None) -> Column:
     """Delivery numbers that deal the rows out by a hash of their first column."""
@@ -117,8 +124,10 @@ def _take_new_files(table: DataFrame, columns: Sequence[Column | str], waiting:
     # Enough files that every core has one to read in each batch.
     share = rows.count() // (DELIVERIES * spark.sparkContext.defaultParallelism)
     staged = filesystem.unused_path(waiting, STAGING)
-    writer = rows.write.option("maxRecordsPerFile", max(share, _SMALLEST_FILE_ROWS))
-    writer.parquet(staged, partitionBy="delivery")
+    with isolated(rows, _COPY_SETTINGS) as copied:
+        writer = copied.write.option("maxRecordsPerFile", max(share, _SMALLEST_FILE_ROWS))
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(staged, partitionBy="delivery")
     filesystem.write_text(spark, f"{staged}/{_TAKEN}", json.dumps(new, indent=1))
     filesystem.move(spark, staged, f"{waiting}/{len(runs):06d}")
 

@@ -93,6 +93,15 @@ def evaluate(spark, values: list, data_type: str, expression) -> list:
     return [result for _, result in sorted(rows_of(frame.select("place", expression.alias("out"))))]
 
 
+def write_plans(spark, folder) -> list[str]:
+    """The operators of each plan that has written files below ``folder``, as they finally ran."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(place).physicalPlanDescription() for place in range(runs.size()))
+    writes = (plan for plan in plans if f"Arguments: file:{folder}/" in plan)
+    return [plan.partition("\n\n")[0].partition("== Initial Plan ==")[0] for plan in writes]
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB finds for ``sql`` over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
 from footfall.plans.workspace import materialize, shared_folder, work_folder
+from footfall.session import isolated, settings
 from footfall.sources.outputs import publish
 from footfall.sources.versioned import VersionedTable
 from tests import brute_force
@@ -77,6 +78,14 @@ def test_size_estimates_do_not_snowball_in_a_loop(spark):
     assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 20
 
 
+def test_isolated_settings_do_not_reach_the_shared_session(spark):
+    key, zone = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.session.timeZone"
+    with settings(spark, {zone: "Asia/Seoul"}), isolated(spark.range(2), {key: "4"}) as rows:
+        assert spark.conf.get(key) == "0" and rows.sparkSession.conf.get(key) == "4"
+        assert rows.sparkSession.conf.get(zone) == "Asia/Seoul"
+        assert_rows(rows, [(0,), (1,)])
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 

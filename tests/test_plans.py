@@ -14,9 +14,11 @@ from footfall.session import settings
 from footfall.sources.access_log import read_log
 from footfall.sources.tables import read_table, table_path
 from footfall.streaming.archive import LogArchive
+from footfall.streaming.bots import ClosedBotMinutes
+from footfall.streaming.replay import backfill, by_arrival
 from footfall.traffic.navigation import ranked_paths
 from footfall.traffic.queries import SHOP_ORIGIN
-from tests.support import MIDNIGHT, log_of, request
+from tests.support import MIDNIGHT, assert_rows, instant, log_of, request, write_plans
 
 
 def plan_of(frame) -> str:
@@ -142,6 +144,18 @@ def test_the_agent_report_reads_the_log_once(spark, awkward_dir, nothing_fits):
     assert "partial_count" in plan.rpartition("Exchange")[2]
 
 
+def test_a_backfill_cuts_its_deliveries_without_sorting_the_log(spark, tmp_path):
+    log = log_of(spark, [request("a", MIDNIGHT + second) for second in range(60)])
+    log.coalesce(1).write.parquet(table_path(str(tmp_path), "access_log"))
+    job, before = ClosedBotMinutes(spark, str(tmp_path / "job")), spark.conf.getAll
+    backfill(job, str(tmp_path), "access_log", by_arrival)
+    [plan] = write_plans(spark, tmp_path / "job" / "replay")
+    assert "Scan parquet" in plan and not re.search("Sort|Exchange", plan)
+    assert len(list(tmp_path.glob("job/replay/inbox/*/*.parquet"))) == 3
+    assert_rows(job.pending(), [("a", instant(MIDNIGHT), 60)])
+    assert spark.conf.getAll == before
+
+
 def test_page_rank_steps_move_only_the_scores(spark, awkward_dir, nothing_fits, monkeypatch):
     plans = []
     monkeypatch.setattr(
