@@ -38,9 +38,10 @@ class TieredArchive:
         if (latest := log.agg(F.unix_micros(F.max(arrival))).first()[0]) is None:
             return
         second = F.coalesce(log_second(F.col("time_text")), F.unix_seconds("received_at"))
-        requests = with_copies(log).drop("copies").withColumn("log_date", utc_date(second))
-        details = requests.selectExpr("*", "'detail' AS tier", "1L AS request_count")
-        self.table.append(details.hint("rebalance", "log_date"), {"arrived": latest})
+        dated = log.withColumns({"log_date": utc_date(second), "tier": F.lit("detail")})
+        # Copies share their date, so one shuffle both brings them together and lays out the files.
+        requests = with_copies(self.table.with_part(dated), "part").drop("copies")
+        self.table.append(requests.selectExpr("*", "1L AS request_count"), {"arrived": latest})
 
     def expire(self, today: dt.date | None = None, retention_days: int = RETENTION_DAYS) -> None:
         """Replace the requests of dates ``retention_days`` or more before ``today`` by summaries.

@@ -1,14 +1,17 @@
 """Each request once, in a log that delivers some of them again.
 
-Rows with the same ``request_id`` are equal in all columns. Every function here condenses the
+Rows with the same ``request_id`` are equal in all columns. Every function here condenses a flood of
 copies inside each task first, so a request may be repeated any number of times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.lookup import hot_keys
+from footfall.plans.parallelism import LEAST_TASK_ROWS, deal_out
+
 _WORD_BITS = 6
 
 
@@ -17,17 +20,38 @@ def each_once(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("request_id", *columns).distinct()
 
 
-def with_copies(log: DataFrame) -> DataFrame:
+def with_copies(log: DataFrame, folder: str | None = None) -> DataFrame:
     """All columns of each request, and the number of its ``copies``.
 
-    The result is partitioned by ``request_id``, so a join on that does not shuffle it again.
+    The result is partitioned by ``request_id``, so a join on that does not shuffle it again. Given
+    a ``folder``, a text column without nulls, it is instead divided and sorted by that, in tasks of
+    bounded size, so a write into such folders neither shuffles nor sorts it again.
     """
-    fields = F.struct(*(name for name in log.columns if name != "request_id"))
-    return (
-        log.groupBy("request_id")
-        .agg(F.any_value(fields).alias("fields"), F.count("*").alias("copies"))
-        .select("request_id", "fields.*", "copies")
-    )
+    keys = [folder, "request_id"] if folder else ["request_id"]
+    others = F.struct(*(name for name in log.columns if name not in keys))
+    rows = log.select(*keys, others.alias("others"), F.expr("1 AS copies"))
+    if folder:
+        sizes = dict(log.groupBy(folder).count().collect())
+        rows = condense_floods(rows, [folder], "request_id", sizes)
+        requests = deal_out(rows, F.col(folder), "request_id", sizes).groupBy(*keys, "task")
+    else:
+        requests = rows.groupBy(*keys)
+    merged = requests.agg(F.any_value("others").alias("others"), F.sum("copies").alias("copies"))
+    return merged.select(*keys, "others.*", "copies")
+
+
+def condense_floods(
+    rows: DataFrame, folders: Sequence[str], key: str, sizes: Mapping[str, int]
+) -> DataFrame:
+    """Merge the copies of any key that is repeated enough to overload a task of `deal_out`.
+
+    The columns of ``rows`` are the ``folders``, the ``key``, ``others`` and ``copies``.
+    """
+    if max(sizes.values(), default=0) <= LEAST_TASK_ROWS or not (floods := hot_keys(rows, [key])):
+        return rows
+    is_flood = F.xxhash64(key).isin(floods)
+    merged = rows.where(is_flood).groupBy(*folders, key)
+    return rows.where(~is_flood).union(merged.agg(F.any_value("others"), F.sum("copies")))
 
 
 def id_word(identifier: Column) -> Column:

@@ -1,8 +1,13 @@
 """How many tasks a piece of work is cut into."""
 
+import itertools
+import json
+import math
+from collections.abc import Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.sources import filesystem
 
@@ -10,6 +15,10 @@ from footfall.sources import filesystem
 _SPLIT_BYTES = 128 << 20
 # Below this much compressed input for a task, the shuffle costs more than the extra task saves.
 _TASK_BYTES = 64 << 10
+# Fewer rows are not worth a file of their own.
+LEAST_TASK_ROWS = 100_000
+# A task sorts its rows, and so many requests take a few hundred megabytes.
+_MOST_TASK_ROWS = 1_000_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -31,3 +40,24 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     readers = len(files) + size // _SPLIT_BYTES
     tasks = min(cores, size // _TASK_BYTES)
     return scan.repartition(tasks, key) if tasks > 2 * readers else scan
+
+
+def deal_out(rows: DataFrame, group: Column, key: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Add ``task`` and shuffle by it. Each ``group`` shares tasks of its own by a hash of ``key``.
+
+    ``sizes`` has the number of rows for each value of ``group``, a text that is never null.
+    """
+    spans = _task_spans(sizes, shuffle_width(rows.sparkSession))
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[group]
+    dealt = rows.withColumn("task", span[0] + F.pmod(F.hash(key), span[1]))
+    return dealt.repartitionById(max(map(sum, spans.values()), default=1), "task")
+
+
+def _task_spans(sizes: Mapping[str, int], tasks: int) -> dict[str, tuple[int, int]]:
+    """Each group's first task and number of tasks, when about so many share the rows evenly.
+
+    Where their shares would be too large to sort in memory, there are more tasks instead.
+    """
+    task_rows = min(max(sum(sizes.values()) // tasks, LEAST_TASK_ROWS), _MOST_TASK_ROWS)
+    counts = {group: math.ceil(rows / task_rows) for group, rows in sorted(sizes.items())}
+    return dict(zip(counts, zip(itertools.accumulate(counts.values(), initial=0), counts.values())))

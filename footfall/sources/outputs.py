@@ -1,9 +1,6 @@
 """Plain output folders that any Parquet, JSON or text reader can use."""
 
-import itertools
-import json
 import logging
-import math
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.lookup import hot_keys
-from footfall.plans.parallelism import shuffle_width
+from footfall.operators.distinct import condense_floods
+from footfall.plans.parallelism import deal_out
 from footfall.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -22,10 +19,6 @@ logger = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The start of the name of anything that is still being written. Readers skip such names.
 STAGING = "_staging"
-# Fewer rows are not worth a file of their own.
-_LEAST_TASK_ROWS = 100_000
-# A task sorts its rows, and so many requests take a few hundred megabytes.
-_MOST_TASK_ROWS = 1_000_000
 
 
 def publish(
@@ -89,17 +82,14 @@ class DailyTable:
         extents = rows.groupBy(date).agg(F.count("*"), F.min(self.key), F.max(self.key)).collect()
         others = F.struct(*(name for name in rows.columns if name not in (*folders, self.key)))
         candidates = rows.select(*folders, self.key, others.alias("others"), F.expr("1 AS copies"))
-        if any(count > _LEAST_TASK_ROWS for _, count, *_ in extents):
-            candidates = self._condense_floods(candidates)
+        sizes = {row[0]: row[1] for row in extents}
+        candidates = condense_floods(candidates, folders, self.key, sizes)
         if extents and filesystem.children(self.spark, self.path):
             dates, _, lows, highs = zip(*extents)
             stored = self._stored_keys(dates).where(F.col(self.key).between(min(lows), max(highs)))
             candidates = candidates.unionByName(stored, allowMissingColumns=True)
-        spans = _task_spans({row[0]: row[1] for row in extents}, shuffle_width(self.spark))
-        span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[date]
         return (
-            candidates.withColumn("task", span[0] + F.pmod(F.hash(self.key), span[1]))
-            .repartitionById(max(map(sum, spans.values()), default=1), "task")
+            deal_out(candidates, date, self.key, sizes)
             .groupBy(*folders, self.key, "task")
             .agg(
                 F.any_value("others").alias("others"),
@@ -120,21 +110,3 @@ class DailyTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         stored = reader.parquet(*filesystem.matching(self.spark, pattern))
         return stored.select(*self.sections, "log_date", self.key)
-
-    def _condense_floods(self, rows: DataFrame) -> DataFrame:
-        """Merge beforehand the copies of any key that is repeated enough to overload a task."""
-        if not (floods := hot_keys(rows, [self.key])):
-            return rows
-        is_flood = F.xxhash64(self.key).isin(floods)
-        merged = rows.where(is_flood).groupBy(*self.sections, "log_date", self.key)
-        return rows.where(~is_flood).union(merged.agg(F.any_value("others"), F.sum("copies")))
-
-
-def _task_spans(rows_by_date: dict[str, int], tasks: int) -> dict[str, tuple[int, int]]:
-    """Each date's first task and number of tasks, when about so many share the rows evenly.
-
-    Where their shares would be too large to sort in memory, there are more tasks instead.
-    """
-    task_rows = min(max(sum(rows_by_date.values()) // tasks, _LEAST_TASK_ROWS), _MOST_TASK_ROWS)
-    counts = {date: math.ceil(rows / task_rows) for date, rows in sorted(rows_by_date.items())}
-    return dict(zip(counts, zip(itertools.accumulate(counts.values(), initial=0), counts.values())))

@@ -83,6 +83,10 @@ class VersionedTable:
         ]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition as ``part``. A write sorts only rows not in its order."""
+        return rows if "part" in rows.columns else rows.withColumn("part", self.partition)
+
     def append(self, rows: DataFrame, progress: Progress) -> None:
         """Add ``rows`` to the stored ones."""
         self._commit(rows, self.folders, progress)
@@ -119,7 +123,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kept: list[str], progress: Progress) -> None:
         version = self._version + 1
         folder = filesystem.OwnFolder(self.spark, f"{self.path}/data", f"{version:012d}")
-        rows.withColumn("part", self.partition).write.parquet(folder.path, partitionBy="part")
+        self.with_part(rows).write.parquet(folder.path, partitionBy="part")
         parts = filesystem.children(self.spark, folder.path)
         written = [f"data/{folder.name}/{part}" for part in parts]
         state = {"folders": kept + written, "progress": progress}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import QUERIES
 from footfall.functions.times import DAY, LOG_TIME_FORMAT
+from footfall.ingest.retention import TieredArchive
 from footfall.ingest.warehouse import dated
 from footfall.operators import pagerank
 from footfall.plans.workspace import materialize
@@ -138,6 +139,24 @@ def test_a_larger_load_gets_more_tasks_instead_of_larger_ones(spark, tmp_path):
     assert sum(sizes) == 2_100_000 and max(sizes) <= 1_000_000
 
 
+def test_the_tiered_archive_shuffles_and_sorts_its_rows_once(spark, tmp_path):
+    requests = [request("a", MIDNIGHT + n % 2 * DAY, request_id=n, bytes_sent=5) for n in range(7)]
+    archive = TieredArchive(spark, str(tmp_path))
+    archive.add(log_of(spark, requests + requests[:3]))
+    [plan] = write_plans(spark, tmp_path)
+    assert shuffles_in(plan) == 1 and plan.count("Sort (") == 1
+    totals = [("detail", 4, 4, 1, 20), ("detail", 3, 3, 1, 15)]
+    assert_rows(archive.daily_totals().drop("log_date"), totals)
+
+
+def test_the_tiered_archive_stores_a_flood_of_copies_once(spark, tmp_path):
+    copies = F.explode(F.sequence(F.lit(0), F.lit(200_099)))
+    log = log_of(spark, [request("a", MIDNIGHT)]).withColumn("request_id", copies)
+    archive = TieredArchive(spark, str(tmp_path))
+    archive.add(log.withColumn("request_id", F.expr("greatest(request_id, 200000L)")))
+    assert_rows(archive.table.read().select("request_id"), zip(range(200_000, 200_100)))
+
+
 def test_the_agent_report_reads_the_log_once(spark, awkward_dir, nothing_fits):
     plan = plan_of(QUERIES["user_agent_report"](spark, awkward_dir))
     assert plan.count("FileScan") == 1 and "Join" not in plan
