access_log_load: size the sorting tasks by their bytes

Symptom: Loading a large log spilled to disk in the sort that drops repeated deliveries.
Evidence: A task sorted up to a million whole rows, however long they were. On 3 million rows it held a full day, 92 MB; on a larger log with little memory this sort was the only stage that spilled.
Fix: The pass that counted each date's rows now measures their bytes, and a date gets enough tasks to keep each sort between 32 and 128 MiB. Neighbouring ids stay together, so the smaller tasks compress as well. stream_log_archive shares the step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 919 s, shuffle 3.82 -> 3.26 GB, spill 3.82 -> 0.00 GB, read 1.32 -> 1.46 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 906 -> 71 MB; at 6 GB of input CPU 3639 -> 3984 s, shuffle 22.66 -> 19.30 GB, spill 21.79 -> 0.00 GB, read 7.56 -> 8.63 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1745 -> 403 MB; with hot keys, at 1 GB of input CPU 820 -> 1025 s, shuffle 3.74 -> 3.21 GB, spill 3.74 -> 0.00 GB, read 1.30 -> 1.43 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 906 -> 71 MB.

@@ -33,7 +33,9 @@ class RequestStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{DATED_LOG}, copies bigint, outcome string, set string"
-        self.table = DailyTable(spark, path, schema, "request_id", sections=["set"])
+        self.table = DailyTable(
+            spark, path, schema, "request_id", sections=["set"], labels=["outcome"]
+        )
 
     def load(self, log: DataFrame) -> None:
         """Store the requests that are not stored yet, with the number of their ``copies``.

@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from footfall.operators.lookup import hot_keys
-from footfall.plans.parallelism import LEAST_TASK_ROWS, deal_out
+from footfall.plans.parallelism import deal_out, task_counts_by_rows
 
 _WORD_BITS = 6
 
@@ -32,8 +33,9 @@ def with_copies(log: DataFrame, folder: str | None = None) -> DataFrame:
     rows = log.select(*keys, others.alias("others"), F.expr("1 AS copies"))
     if folder:
         sizes = dict(log.groupBy(folder).count().collect())
-        rows = condense_floods(rows, [folder], "request_id", sizes)
-        requests = deal_out(rows, F.col(folder), "request_id", sizes).groupBy(*keys, "task")
+        tasks, run = task_counts_by_rows(log.sparkSession, sizes), key_run(log, "request_id")
+        rows = condense_floods(rows, [folder], "request_id", tasks)
+        requests = deal_out(rows, F.col(folder), run, tasks).groupBy(*keys, "task")
     else:
         requests = rows.groupBy(*keys)
     merged = requests.agg(F.any_value("others").alias("others"), F.sum("copies").alias("copies"))
@@ -41,19 +43,31 @@ def with_copies(log: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def condense_floods(
-    rows: DataFrame, folders: Sequence[str], key: str, sizes: Mapping[str, int]
+    rows: DataFrame, folders: Sequence[str], key: str, tasks: Mapping[str, int]
 ) -> DataFrame:
-    """Merge the copies of any key that is repeated enough to overload a task of `deal_out`.
+    """Merge the copies in any `key_run` that has enough of them to overload a task of `deal_out`.
 
     The columns of ``rows`` are the ``folders``, the ``key``, ``others`` and ``copies``.
     """
-    if max(sizes.values(), default=0) <= LEAST_TASK_ROWS or not (floods := hot_keys(rows, [key])):
+    if all(count == 1 for count in tasks.values()):
         return rows
-    is_flood = F.xxhash64(key).isin(floods)
+    run = key_run(rows, key)
+    if not (floods := hot_keys(rows.select(run.alias("run")), ["run"])):
+        return rows
+    is_flood = F.xxhash64(run).isin(floods)
     merged = rows.where(is_flood).groupBy(*folders, key)
     return rows.where(~is_flood).union(merged.agg(F.any_value("others"), F.sum("copies")))
 
 
+def key_run(rows: DataFrame, key: str) -> Column:
+    """What to deal ``rows`` out by: the `id_word` of a whole-number ``key``, or else the key.
+
+    Rows with neighbouring ids tend to be alike, so they compress better if they stay together.
+    """
+    is_number = isinstance(rows.schema[key].dataType, IntegralType)
+    return id_word(F.col(key)) if is_number else F.col(key)
+
+
 def id_word(identifier: Column) -> Column:
     """The number of the word of 64 consecutive ids that holds this one."""
     return F.shiftright(identifier, _WORD_BITS)

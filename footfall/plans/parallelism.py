@@ -19,6 +19,10 @@ _TASK_BYTES = 64 << 10
 LEAST_TASK_ROWS = 100_000
 # A task sorts its rows, and so many requests take a few hundred megabytes.
 _MOST_TASK_ROWS = 1_000_000
+# Rows that take less memory than this are not worth a second task and file.
+_LEAST_SORT_BYTES = 32 << 20
+# A task that sorts its rows holds all of them at once.
+_MOST_SORT_BYTES = 128 << 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -42,22 +46,35 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(tasks, key) if tasks > 2 * readers else scan
 
 
-def deal_out(rows: DataFrame, group: Column, key: str, sizes: Mapping[str, int]) -> DataFrame:
-    """Add ``task`` and shuffle by it. Each ``group`` shares tasks of its own by a hash of ``key``.
+def task_counts(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
+    """How many tasks should sort each group of rows, given the bytes that it takes in memory.
 
-    ``sizes`` has the number of rows for each value of ``group``, a text that is never null.
+    Spark streams a shuffle's rows to a limited number of tasks; for more, each sender has to hold
+    them first. So the groups share that many, or the `shuffle_width` if it is larger, and get
+    more only when their shares would be too large to sort in memory.
     """
-    spans = _task_spans(sizes, shuffle_width(rows.sparkSession))
-    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[group]
-    dealt = rows.withColumn("task", span[0] + F.pmod(F.hash(key), span[1]))
-    return dealt.repartitionById(max(map(sum, spans.values()), default=1), "task")
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    width = max(shuffle_width(spark), streamed)
+    # Rounding up may add a task for each group, so leave room for those if there is any.
+    tasks = width - len(sizes) if len(sizes) < width else width
+    share = min(max(sum(sizes.values()) / tasks, _LEAST_SORT_BYTES), _MOST_SORT_BYTES)
+    return {group: math.ceil(size / share) for group, size in sizes.items()}
+
 
+def task_counts_by_rows(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
+    """How many tasks should sort each group of rows, given only their number."""
+    share = min(max(sum(sizes.values()) // shuffle_width(spark), LEAST_TASK_ROWS), _MOST_TASK_ROWS)
+    return {group: math.ceil(rows / share) for group, rows in sizes.items()}
 
-def _task_spans(sizes: Mapping[str, int], tasks: int) -> dict[str, tuple[int, int]]:
-    """Each group's first task and number of tasks, when about so many share the rows evenly.
 
-    Where their shares would be too large to sort in memory, there are more tasks instead.
+def deal_out(rows: DataFrame, group: Column, key: Column, tasks: Mapping[str, int]) -> DataFrame:
+    """Add ``task`` and shuffle by it. Each ``group`` shares tasks of its own by a hash of ``key``.
+
+    ``tasks`` has their number for each value of ``group``, a text that is never null.
     """
-    task_rows = min(max(sum(sizes.values()) // tasks, LEAST_TASK_ROWS), _MOST_TASK_ROWS)
-    counts = {group: math.ceil(rows / task_rows) for group, rows in sorted(sizes.items())}
-    return dict(zip(counts, zip(itertools.accumulate(counts.values(), initial=0), counts.values())))
+    counts = dict(sorted(tasks.items()))
+    firsts = itertools.accumulate(counts.values(), initial=0)
+    spans = dict(zip(counts, zip(firsts, counts.values())))
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[group]
+    dealt = rows.withColumn("task", span[0] + F.pmod(F.hash(key), span[1]))
+    return dealt.repartitionById(max(sum(counts.values()), 1), "task")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.distinct import condense_floods
-from footfall.plans.parallelism import deal_out
+from footfall.operators.distinct import condense_floods, key_run
+from footfall.operators.lookup import row_bytes
+from footfall.plans.parallelism import deal_out, task_counts
 from footfall.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -57,7 +58,8 @@ class DailyTable:
     point. Rows with one key must be equal. Only the dates that new rows fall on are read, and of
     these only the keys of files whose range of keys overlaps theirs.
 
-    ``sections`` are columns that divide the table before the date does.
+    ``sections`` are columns that divide the table before the date does, and ``labels`` other short
+    columns that are derived from the rest. Neither is computed just to measure the rows.
     """
 
     spark: SparkSession
@@ -65,6 +67,7 @@ class DailyTable:
     schema: str
     key: str
     sections: Sequence[str] = ()
+    labels: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -73,23 +76,24 @@ class DailyTable:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored yet, with the number of its ``copies``.
 
-        Full rows are shuffled and sorted once, by date and a hash of the key: copies and stored
-        keys meet there, and `append` writes from the same tasks. A quiet date gets one task and so
-        one file, and a busy one many.
+        Full rows are shuffled and sorted once, by date and a hash of the `key_run`: copies and
+        stored keys meet there, and `append` writes from the same tasks. A quiet date gets one task
+        and so one file, and a busy one as many as the bytes of its rows call for.
         """
         folders = [*self.sections, "log_date"]
         date = F.coalesce(F.col("log_date").cast("string"), F.lit(_NULL_PARTITION))
-        extents = rows.groupBy(date).agg(F.count("*"), F.min(self.key), F.max(self.key)).collect()
+        size = F.sum(row_bytes(rows.drop(*self.sections, *self.labels)))
+        extents = rows.groupBy(date).agg(size, F.min(self.key), F.max(self.key)).collect()
         others = F.struct(*(name for name in rows.columns if name not in (*folders, self.key)))
         candidates = rows.select(*folders, self.key, others.alias("others"), F.expr("1 AS copies"))
-        sizes = {row[0]: row[1] for row in extents}
-        candidates = condense_floods(candidates, folders, self.key, sizes)
+        tasks = task_counts(self.spark, {row[0]: row[1] for row in extents})
+        candidates = condense_floods(candidates, folders, self.key, tasks)
         if extents and filesystem.children(self.spark, self.path):
             dates, _, lows, highs = zip(*extents)
             stored = self._stored_keys(dates).where(F.col(self.key).between(min(lows), max(highs)))
             candidates = candidates.unionByName(stored, allowMissingColumns=True)
         return (
-            deal_out(candidates, date, self.key, sizes)
+            deal_out(candidates, date, key_run(rows, self.key), tasks)
             .groupBy(*folders, self.key, "task")
             .agg(
                 F.any_value("others").alias("others"),

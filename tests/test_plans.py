@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from footfall.catalog import QUERIES
 from footfall.functions.times import DAY, LOG_TIME_FORMAT
 from footfall.ingest.retention import TieredArchive
-from footfall.ingest.warehouse import dated
+from footfall.ingest.warehouse import RequestStore, dated
 from footfall.operators import pagerank
+from footfall.plans.parallelism import task_counts
 from footfall.plans.workspace import materialize
 from footfall.session import settings
 from footfall.sources.access_log import read_log
+from footfall.sources.outputs import DailyTable
 from footfall.sources.tables import read_table, table_path
 from footfall.streaming.archive import LogArchive
 from footfall.streaming.bots import ClosedBotMinutes
 from footfall.streaming.replay import backfill, by_arrival
 from footfall.traffic.navigation import ranked_paths
 from footfall.traffic.queries import SHOP_ORIGIN
-from tests.support import MIDNIGHT, assert_rows, instant, log_of, request, write_plans
+from tests.support import MIDNIGHT, assert_rows, instant, log_of, request, rows_of, write_plans
 
 
 def plan_of(frame) -> str:
@@ -139,6 +141,72 @@ def test_a_larger_load_gets_more_tasks_instead_of_larger_ones(spark, tmp_path):
     assert sum(sizes) == 2_100_000 and max(sizes) <= 1_000_000
 
 
+def long_requests(spark):
+    """A made-up log of one day: only 20,000 requests, but 100 MB of text."""
+    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(19_999)))
+    log = log_of(spark, [request("10.0.0.1", MIDNIGHT, uri="/" * 5000)])
+    return log.withColumn("request_id", numbers)
+
+
+def odd_requests(spark):
+    """Made-up requests with extreme or missing ids and missing texts, each delivered twice."""
+    odd = [
+        request("10.0.0.2", MIDNIGHT, request_id=None),
+        request("10.0.0.3", MIDNIGHT, request_id=-(2**63), uri=None),
+        request(None, MIDNIGHT, request_id=2**63 - 1, uri=""),
+        request(None, MIDNIGHT, request_id=-1, time_text=None, uri=None, web_host=None),
+    ]
+    return log_of(spark, odd * 2)
+
+
+def most_text_in_a_file(stored) -> int:
+    files = stored.groupBy("_metadata.file_path").agg(F.sum(F.octet_length("uri")))
+    return max(size for _, size in rows_of(files))
+
+
+def test_a_load_of_long_rows_gets_more_tasks(spark, tmp_path):
+    store = RequestStore(spark, str(tmp_path))
+    store.load(long_requests(spark))
+    assert store.read().count() == 20_000 and most_text_in_a_file(store.read()) < 40_000_000
+
+
+def test_a_date_shared_by_tasks_is_loaded_once_with_its_odd_rows(spark, tmp_path):
+    store, log = RequestStore(spark, str(tmp_path)), long_requests(spark)
+    store.load(log.where("request_id % 100 = 0"))
+    store.load(log.union(odd_requests(spark)))
+    expected = [(number, "10.0.0.1", "loaded", 1) for number in range(20_000)] + [
+        (None, "10.0.0.2", "loaded", 2),
+        (-(2**63), "10.0.0.3", "loaded", 2),
+        (2**63 - 1, None, "bad_ip", 2),
+        (-1, None, "bad_time", 2),
+    ]
+    assert_rows(store.read().select("request_id", "ip", "outcome", "copies"), expected)
+
+
+def test_a_daily_table_may_have_a_text_key(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "ip string, log_date date", "ip")
+    rows = dated(log_of(spark, [request(ip, MIDNIGHT) for ip in "aba"])).select("ip", "log_date")
+    assert_rows(table.unseen(rows).select("ip", "copies"), [("a", 2), ("b", 1)])
+
+
+def test_a_batch_delivered_over_and_over_is_condensed_too(spark, tmp_path):
+    log = log_of(spark, [request("a", MIDNIGHT)] * 2000)
+    log = log.withColumn("delivery", F.explode(F.sequence(F.lit(1), F.lit(100)))).drop("delivery")
+    unseen = LogArchive(spark, str(tmp_path)).table.unseen(dated(log))
+    assert unseen.toArrow()["copies"].to_pylist() == [100] * 2000
+    assert max(map(sum, partition_bytes(unseen._jdf.queryExecution().executedPlan()))) < 100_000
+
+
+@pytest.mark.parametrize("width", ["8", "200"])
+def test_sorts_stay_small_at_any_size_and_their_shuffle_streams_while_it_can(spark, width):
+    with settings(spark, {"spark.sql.shuffle.partitions": width}):
+        assert task_counts(spark, {}) == {}
+        for day_bytes in (10**8, 10**9, 10**12):
+            tasks = task_counts(spark, {"quiet": 1} | dict.fromkeys("abcdefg", day_bytes))
+            assert tasks["quiet"] == 1 and day_bytes / tasks["a"] <= 128 << 20
+            assert (sum(tasks.values()) <= 200) == (day_bytes <= 10**9)
+
+
 def test_the_tiered_archive_shuffles_and_sorts_its_rows_once(spark, tmp_path):
     requests = [request("a", MIDNIGHT + n % 2 * DAY, request_id=n, bytes_sent=5) for n in range(7)]
     archive = TieredArchive(spark, str(tmp_path))
