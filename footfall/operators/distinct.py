log_archive_retention: size the sorting tasks by their bytes

Symptom: Archiving a large log spilled to disk in the sort that drops repeated deliveries.
Evidence: Tasks were sized by row count, up to a million whole rows each. On 3 million rows one held 109 MB; on a larger log with little memory only this sort spilled, not the summaries or the totals.
Fix: with_copies now measures the bytes of each date in the pass that counted its rows, and gives it enough tasks to keep each sort between 32 and 128 MiB, as a load does. The sizing by row count is gone.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1015 -> 956 s, shuffle 3.88 -> 3.39 GB, spill 3.63 -> 0.00 GB, read 1.01 -> 1.18 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 872 -> 84 MB; at 6 GB of input CPU 3831 -> 3885 s, shuffle 23.67 -> 20.17 GB, spill 21.18 -> 0.00 GB, read 6.06 -> 7.17 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 990 -> 869 s, shuffle 3.79 -> 3.33 GB, spill 3.56 -> 0.00 GB, read 0.97 -> 1.15 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 872 -> 84 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from footfall.operators.lookup import hot_keys
-from footfall.plans.parallelism import deal_out, task_counts_by_rows
+from footfall.operators.lookup import hot_keys, row_bytes
+from footfall.plans.parallelism import deal_out, task_counts
 
 _WORD_BITS = 6
 
@@ -32,8 +32,8 @@ def with_copies(log: DataFrame, folder: str | None = None) -> DataFrame:
     others = F.struct(*(name for name in log.columns if name not in keys))
     rows = log.select(*keys, others.alias("others"), F.expr("1 AS copies"))
     if folder:
-        sizes = dict(log.groupBy(folder).count().collect())
-        tasks, run = task_counts_by_rows(log.sparkSession, sizes), key_run(log, "request_id")
+        sizes = dict(log.groupBy(folder).agg(F.sum(row_bytes(log))).collect())
+        tasks, run = task_counts(log.sparkSession, sizes), key_run(log, "request_id")
         rows = condense_floods(rows, [folder], "request_id", tasks)
         requests = deal_out(rows, F.col(folder), run, tasks).groupBy(*keys, "task")
     else:

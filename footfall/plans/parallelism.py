@@ -15,10 +15,6 @@ from footfall.sources import filesystem
 _SPLIT_BYTES = 128 << 20
 # Below this much compressed input for a task, the shuffle costs more than the extra task saves.
 _TASK_BYTES = 64 << 10
-# Fewer rows are not worth a file of their own.
-LEAST_TASK_ROWS = 100_000
-# A task sorts its rows, and so many requests take a few hundred megabytes.
-_MOST_TASK_ROWS = 1_000_000
 # Rows that take less memory than this are not worth a second task and file.
 _LEAST_SORT_BYTES = 32 << 20
 # A task that sorts its rows holds all of them at once.
@@ -61,12 +57,6 @@ def task_counts(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]
     return {group: math.ceil(size / share) for group, size in sizes.items()}
 
 
-def task_counts_by_rows(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
-    """How many tasks should sort each group of rows, given only their number."""
-    share = min(max(sum(sizes.values()) // shuffle_width(spark), LEAST_TASK_ROWS), _MOST_TASK_ROWS)
-    return {group: math.ceil(rows / share) for group, rows in sizes.items()}
-
-
 def deal_out(rows: DataFrame, group: Column, key: Column, tasks: Mapping[str, int]) -> DataFrame:
     """Add ``task`` and shuffle by it. Each ``group`` shares tasks of its own by a hash of ``key``.
 

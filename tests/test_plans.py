@@ -225,6 +225,22 @@ def test_the_tiered_archive_stores_a_flood_of_copies_once(spark, tmp_path):
     assert_rows(archive.table.read().select("request_id"), zip(range(200_000, 200_100)))
 
 
+def test_the_tiered_archive_gives_long_rows_more_tasks(spark, tmp_path):
+    archive = TieredArchive(spark, str(tmp_path))
+    archive.add(long_requests(spark))
+    stored = archive.table.read()
+    assert stored.count() == 20_000 and most_text_in_a_file(stored) < 40_000_000
+
+
+def test_the_tiered_archive_stores_odd_rows_once_on_a_date_shared_by_tasks(spark, tmp_path):
+    archive, log = TieredArchive(spark, str(tmp_path)), long_requests(spark)
+    archive.add(log.union(odd_requests(spark)).union(log.where("request_id % 100 = 0")))
+    expected = [*range(20_000), None, -(2**63), 2**63 - 1, -1]
+    assert_rows(archive.table.read().select("request_id"), zip(expected))
+    archive.expire(retention_days=0)
+    assert_rows(archive.daily_totals().drop("log_date"), [("summary", 4, 20_004, 3, 0)])
+
+
 def test_the_agent_report_reads_the_log_once(spark, awkward_dir, nothing_fits):
     plan = plan_of(QUERIES["user_agent_report"](spark, awkward_dir))
     assert plan.count("FileScan") == 1 and "Join" not in plan
