rate_limit_excess: shuffle most requests only once

Symptom: Working out the refused requests shuffled almost four times the size of the log.
Evidence: On 3 million rows, dropping copies, counting by second and grouping by day shuffled 60, 53 and 58 MB. Most addresses send about one request in a second, so counting first hardly shrank the rows.
Fix: Requests are shuffled once by address and day, into tasks that grow in number with the log, and count_requests counts them there with one sort. A count of the addresses in 4,096 hash slots finds the busy ones; these and floods of copies are still counted across all tasks first. Nothing is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 682 -> 634 s, shuffle 1.99 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.50 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 80 MB; at 6 GB of input CPU 3566 -> 1868 s, shuffle 12.60 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.03 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 825 -> 568 s, shuffle 1.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.50 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -5,6 +5,7 @@ days are folded in parallel, each for every number of credits that it might inhe
 goes through an address's days in order and picks the outcome that fits.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 from footfall.functions.times import DAY, period_start
 from footfall.operators.distinct import count_requests
 from footfall.plans.evaluation import once
+from footfall.plans.parallelism import shuffle_width
 from footfall.sources.access_log import attributed
 
 # After this many busy seconds, the different starts of a day have mostly run into each other.
 _SETTLING_TICKS = 200
+# A task sorts so many requests in some tens of megabytes.
+_TASK_ROWS = 200_000
+# To find the busy ones, addresses are hashed into so many slots, however many there are.
+_SLOTS = 4096
+# A slot is busy if it has more than a task's rows and so many times an even share.
+_BUSY_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -54,16 +62,36 @@ def excess_requests(log: DataFrame, allowance: Allowance = Allowance()) -> DataF
 
 
 def _daily_ticks(log: DataFrame) -> DataFrame:
-    """Each address and day with its ``ticks``: the requests of each second, so at most 86,400."""
+    """Each address and day with its ``ticks``: the requests of each second, so at most 86,400.
+
+    Most addresses send about one request in a second, so counting hardly shrinks their rows, and
+    these are shuffled once, by address and day. The day of a busy address, or a flood of copies,
+    would overload a task that way. Their seconds are first counted across all tasks.
+    """
+    is_busy, tasks = _split_by_volume(log)
+    requests, day = attributed(log), period_start(F.col("second"), DAY)
+    quiet = requests.where(~is_busy).repartition(tasks, "ip", day).withColumn("day", day)
+    quiet_seconds = count_requests(quiet, ["ip", "day", "second"], gathered=True)
+    busy_seconds = count_requests(requests.where(is_busy), ["ip", "second"]).withColumn("day", day)
+    return _collect_ticks(quiet_seconds).union(_collect_ticks(busy_seconds))
+
+
+def _split_by_volume(log: DataFrame) -> tuple[Column, int]:
+    """Whether a row's address is in a busy slot, and the number of tasks for all other rows."""
+    slot = F.pmod(F.xxhash64("ip"), F.lit(_SLOTS))
+    sizes = dict(log.groupBy(slot).agg(F.count("ip")).collect())
+    limit = max(_TASK_ROWS, _BUSY_FACTOR * sum(sizes.values()) // _SLOTS)
+    busy = [number for number, rows in sizes.items() if rows > limit]
+    quiet_rows = sum(rows for rows in sizes.values() if rows <= limit)
+    return slot.isin(busy), max(math.ceil(quiet_rows / _TASK_ROWS), shuffle_width(log.sparkSession))
+
+
+def _collect_ticks(seconds: DataFrame) -> DataFrame:
     second, count = F.col("second"), F.col("request_count")
-    return (
-        count_requests(attributed(log), ["ip", "second"])
-        .groupBy("ip", period_start(second, DAY).alias("day"))
-        .agg(
-            F.min(second).alias("start"),
-            F.sum(count).alias("request_count"),
-            F.sort_array(F.collect_list(F.struct(second, count))).alias("ticks"),
-        )
+    return seconds.groupBy("ip", "day").agg(
+        F.min(second).alias("start"),
+        F.sum(count).alias("request_count"),
+        F.sort_array(F.collect_list(F.struct(second, count))).alias("ticks"),
     )
 
 

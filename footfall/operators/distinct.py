@@ -1,12 +1,12 @@
 """Each request once, in a log that delivers some of them again.
 
 Rows with the same ``request_id`` are equal in all columns. Every function here condenses a flood of
-copies inside each task first, so a request may be repeated any number of times.
+copies inside each task before it shuffles, so a request may be repeated any number of times.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -79,12 +79,19 @@ def id_bits(identifier: Column) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
 
 
-def count_requests(log: DataFrame, keys: Sequence[str], ends: Column | None = None) -> DataFrame:
+def count_requests(
+    log: DataFrame, keys: Sequence[str], ends: Column | None = None, gathered: bool = False
+) -> DataFrame:
     """The exact ``request_count`` by ``keys``, with the ``first`` and ``last`` value of ``ends``.
 
     Requests that belong together tend to have neighbouring ids. So the shuffle that drops the
     copies carries one bitmap for each `id_word` instead of one row for each request.
+
+    If ``log`` is already ``gathered``, that is partitioned by some of the keys, there is no shuffle
+    to shrink. One sort then gives the same rows in less memory than the bitmaps' hash tables.
     """
+    if gathered:
+        return _count_in_order(log, keys, ends)
 
     def extremes(first: Column | str, last: Column | str) -> list[Column]:
         return [] if ends is None else [F.min(first).alias("first"), F.max(last).alias("last")]
@@ -96,3 +103,19 @@ def count_requests(log: DataFrame, keys: Sequence[str], ends: Column | None = No
         .groupBy(*keys)
         .agg(F.sum(F.bit_count("bits")).alias("request_count"), *extremes("first", "last"))
     )
+
+
+def _count_in_order(log: DataFrame, keys: Sequence[str], ends: Column | None) -> DataFrame:
+    """The rank of a group's last id is its number of ids. A null id ranks first and is not one."""
+    by_id = Window.partitionBy(*keys).orderBy("request_id")
+    so_far = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    has_null = F.first("request_id").over(so_far).isNull()
+    measures = {"request_count": F.dense_rank().over(by_id) - has_null.cast("bigint")}
+    if ends is not None:
+        measures |= {"first": F.min(ends).over(so_far), "last": F.max(ends).over(so_far)}
+    return (
+        log.withColumns(measures | {"is_last": F.lead(F.lit(False), default=True).over(by_id)})
+        .where("is_last")
+        .select(*keys, *measures)
+        .withColumn("request_count", F.nullifzero("request_count"))
+    )

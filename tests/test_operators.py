@@ -65,6 +65,16 @@ def test_copies_count_once_over_the_whole_range_of_ids(spark):
     assert_rows(count_requests(log, ["key"], F.col("value")), expected)
 
 
+@pytest.mark.parametrize("gathered", [False, True])
+def test_requests_are_counted_alike_whether_gathered_or_not(spark, gathered):
+    rows = [(-(2**63), "a", 5), (2**63 - 1, "a", None), (None, "a", 9), (None, "b", None)]
+    rows += [(0, None, 2), (1, None, 1), (64, None, 3)]
+    log = local_table(spark, rows + rows[::2], "request_id bigint, key string, value bigint")
+    counts = count_requests(log.repartition("key"), ["key"], F.col("value"), gathered)
+    assert_rows(counts, [("a", 2, 5, 9), ("b", None, None, None), (None, 3, 1, 3)])
+    assert_rows(count_requests(log.limit(0), ["key"], gathered=gathered), [])
+
+
 def test_intervals_of_every_length_hold_their_points(spark, either_plan):
     rng = random.Random(11)
     lengths = [(1 << rng.randrange(24)) + rng.choice([-1, 0, 1]) for _ in range(400)]

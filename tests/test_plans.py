@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.bots.rate_limit import excess_requests
 from footfall.catalog import QUERIES
 from footfall.functions.times import DAY, LOG_TIME_FORMAT
 from footfall.ingest.retention import TieredArchive
@@ -241,6 +242,37 @@ def test_the_tiered_archive_stores_odd_rows_once_on_a_date_shared_by_tasks(spark
     assert_rows(archive.daily_totals().drop("log_date"), [("summary", 4, 20_004, 3, 0)])
 
 
+def test_the_rate_limit_shuffles_requests_once_and_then_only_days(spark, awkward_dir):
+    plan = plan_of(QUERIES["rate_limit_excess"](spark, awkward_dir))
+    assert shuffles_in(plan) == 2 and plan.count("FileScan") == 1 and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("copies", [2, 300_000])
+def test_the_rate_limit_shuffles_no_flood_and_counts_odd_rows_alike(spark, copies):
+    burst = [request(ip, MIDNIGHT) for ip in ("a", "", None) for _ in range(12)]
+    # Made-up damage: a missing id, a missing time and an unreadable one.
+    odd = [{"request_id": None}, {"time_text": None}, {"time_text": "soon"}]
+    log = log_of(spark, burst + [request("a", MIDNIGHT, **fields) for fields in odd])
+    deliveries = F.explode(F.sequence(F.lit(1), F.lit(copies)))
+    flood = log.where("request_id = 0").withColumn("delivery", deliveries).drop("delivery")
+    result = excess_requests(log.union(flood))
+    assert_rows(result, [(ip, 12, 2, instant(MIDNIGHT)) for ip in ("a", "")])
+    assert max(map(sum, partition_bytes(result._jdf.queryExecution().executedPlan()))) < 10_000
+
+
+def test_the_rate_limit_spreads_an_attack_within_one_minute_over_tasks(spark):
+    time = F.timestamp_seconds(MIDNIGHT + F.col("id") % 60)
+    log = spark.range(300_000).select(
+        (F.col("id") * 100).alias("request_id"),
+        F.lit("10.0.0.1").alias("ip"),
+        F.date_format(time, LOG_TIME_FORMAT).alias("time_text"),
+    )
+    result = excess_requests(log)
+    assert_rows(result, [("10.0.0.1", 300_000, 300_000 - 19, instant(MIDNIGHT))])
+    shuffles = list(partition_bytes(result._jdf.queryExecution().executedPlan()))
+    assert max(map(max, shuffles)) < 0.2 * max(map(sum, shuffles))
+
+
 def test_the_agent_report_reads_the_log_once(spark, awkward_dir, nothing_fits):
     plan = plan_of(QUERIES["user_agent_report"](spark, awkward_dir))
     assert plan.count("FileScan") == 1 and "Join" not in plan
