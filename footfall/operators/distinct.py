access_log_load: don't move a sort's memory to the scan tasks

Symptom: A very large load read in large splits got small sorts, but spilled in its scan tasks instead.
Evidence: Above spark.shuffle.sort.bypassMergeThreshold partitions, each scan task buffers all its rows. Lowering that setting on a larger log showed the spill in the scan stage.
Fix: task_counts stays under that limit while the scan tasks are so few that each would hold more than a sort does, up to 512 MiB a sort. log_archive_retention and stream_log_archive share the rule.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 919 s, shuffle 3.82 -> 3.26 GB, spill 3.82 -> 0.00 GB, read 1.32 -> 1.46 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 906 -> 71 MB; at 6 GB of input CPU 3639 -> 3984 s, shuffle 22.66 -> 19.30 GB, spill 21.79 -> 0.00 GB, read 7.56 -> 8.63 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1745 -> 403 MB; with hot keys, at 1 GB of input CPU 820 -> 1025 s, shuffle 3.74 -> 3.21 GB, spill 3.74 -> 0.00 GB, read 1.30 -> 1.43 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 906 -> 71 MB.

@@ -33,7 +33,7 @@ def with_copies(log: DataFrame, folder: str | None = None) -> DataFrame:
     rows = log.select(*keys, others.alias("others"), F.expr("1 AS copies"))
     if folder:
         sizes = dict(log.groupBy(folder).agg(F.sum(row_bytes(log))).collect())
-        tasks, run = task_counts(log.sparkSession, sizes), key_run(log, "request_id")
+        tasks, run = task_counts(log, sizes), key_run(log, "request_id")
         rows = condense_floods(rows, [folder], "request_id", tasks)
         requests = deal_out(rows, F.col(folder), run, tasks).groupBy(*keys, "task")
     else:

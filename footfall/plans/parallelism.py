@@ -18,7 +18,9 @@ _TASK_BYTES = 64 << 10
 # Rows that take less memory than this are not worth a second task and file.
 _LEAST_SORT_BYTES = 32 << 20
 # A task that sorts its rows holds all of them at once.
-_MOST_SORT_BYTES = 128 << 20
+_SORT_BYTES = 128 << 20
+# It may hold up to this much where that spares the tasks before it from holding more.
+_MOST_SORT_BYTES = 512 << 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -42,18 +44,22 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(tasks, key) if tasks > 2 * readers else scan
 
 
-def task_counts(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
-    """How many tasks should sort each group of rows, given the bytes that it takes in memory.
+def task_counts(rows: DataFrame, sizes: Mapping[str, int]) -> dict[str, int]:
+    """How many tasks should sort each group of ``rows``, given the bytes that it takes in memory.
 
     Spark streams a shuffle's rows to a limited number of tasks; for more, each sender has to hold
-    them first. So the groups share that many, or the `shuffle_width` if it is larger, and get
-    more only when their shares would be too large to sort in memory.
+    them first. So the groups share that many, or the `shuffle_width` if it is larger. They get more
+    when their shares grow too large, unless the senders are so few that each would hold even more.
     """
+    spark = rows.sparkSession
     streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     width = max(shuffle_width(spark), streamed)
     # Rounding up may add a task for each group, so leave room for those if there is any.
     tasks = width - len(sizes) if len(sizes) < width else width
-    share = min(max(sum(sizes.values()) / tasks, _LEAST_SORT_BYTES), _MOST_SORT_BYTES)
+    share = max(sum(sizes.values()) / tasks, _LEAST_SORT_BYTES)
+    can_stream = tasks + len(sizes) <= streamed and share <= _MOST_SORT_BYTES
+    if share > _SORT_BYTES and not (can_stream and rows.rdd.getNumPartitions() < tasks):
+        share = _SORT_BYTES
     return {group: math.ceil(size / share) for group, size in sizes.items()}
 
 

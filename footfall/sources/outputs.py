@@ -86,7 +86,7 @@ class DailyTable:
         extents = rows.groupBy(date).agg(size, F.min(self.key), F.max(self.key)).collect()
         others = F.struct(*(name for name in rows.columns if name not in (*folders, self.key)))
         candidates = rows.select(*folders, self.key, others.alias("others"), F.expr("1 AS copies"))
-        tasks = task_counts(self.spark, {row[0]: row[1] for row in extents})
+        tasks = task_counts(rows, {row[0]: row[1] for row in extents})
         candidates = condense_floods(candidates, folders, self.key, tasks)
         if extents and filesystem.children(self.spark, self.path):
             dates, _, lows, highs = zip(*extents)

@@ -200,14 +200,22 @@ def test_a_batch_delivered_over_and_over_is_condensed_too(spark, tmp_path):
 
 @pytest.mark.parametrize("width", ["8", "200"])
 def test_sorts_stay_small_at_any_size_and_their_shuffle_streams_while_it_can(spark, width):
+    rows = spark.range(1)
     with settings(spark, {"spark.sql.shuffle.partitions": width}):
-        assert task_counts(spark, {}) == {}
+        assert task_counts(rows, {}) == {}
         for day_bytes in (10**8, 10**9, 10**12):
-            tasks = task_counts(spark, {"quiet": 1} | dict.fromkeys("abcdefg", day_bytes))
+            tasks = task_counts(rows, {"quiet": 1} | dict.fromkeys("abcdefg", day_bytes))
             assert tasks["quiet"] == 1 and day_bytes / tasks["a"] <= 128 << 20
             assert (sum(tasks.values()) <= 200) == (day_bytes <= 10**9)
 
 
+def test_smaller_sorts_are_not_bought_with_senders_that_hold_more(spark):
+    sizes = {"day": 40 << 30}
+    few, many = (spark.range(1000, numPartitions=senders) for senders in (20, 1000))
+    assert task_counts(few, sizes) == {"day": 199}
+    assert task_counts(many, sizes) == {"day": 320}
+
+
 def test_the_tiered_archive_shuffles_and_sorts_its_rows_once(spark, tmp_path):
     requests = [request("a", MIDNIGHT + n % 2 * DAY, request_id=n, bytes_sent=5) for n in range(7)]
     archive = TieredArchive(spark, str(tmp_path))
