log_archive_retention: halve the sorts of very large logs

Symptom: Archiving a very large log with little memory still spilled in the sort that drops repeated deliveries.
Evidence: Beyond the partitions that Spark streams to, a sort was given 128 MiB of rows, which with its overhead is more than a small executor leaves a task.
Fix: Such sorts now aim at 64 MiB, also in access_log_load and stream_log_archive. The README says when to lower the split size, which bounds what the scan tasks hold.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1015 -> 956 s, shuffle 3.88 -> 3.39 GB, spill 3.63 -> 0.00 GB, read 1.01 -> 1.18 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 872 -> 84 MB; at 6 GB of input CPU 3831 -> 3885 s, shuffle 23.67 -> 20.17 GB, spill 21.18 -> 0.00 GB, read 6.06 -> 7.17 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 990 -> 869 s, shuffle 3.79 -> 3.33 GB, spill 3.56 -> 0.00 GB, read 0.97 -> 1.15 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 872 -> 84 MB.

@@ -18,7 +18,7 @@ _TASK_BYTES = 64 << 10
 # Rows that take less memory than this are not worth a second task and file.
 _LEAST_SORT_BYTES = 32 << 20
 # A task that sorts its rows holds all of them at once.
-_SORT_BYTES = 128 << 20
+_SORT_BYTES = 64 << 20
 # It may hold up to this much where that spares the tasks before it from holding more.
 _MOST_SORT_BYTES = 512 << 20
 

@@ -205,7 +205,7 @@ def test_sorts_stay_small_at_any_size_and_their_shuffle_streams_while_it_can(spa
         assert task_counts(rows, {}) == {}
         for day_bytes in (10**8, 10**9, 10**12):
             tasks = task_counts(rows, {"quiet": 1} | dict.fromkeys("abcdefg", day_bytes))
-            assert tasks["quiet"] == 1 and day_bytes / tasks["a"] <= 128 << 20
+            assert tasks["quiet"] == 1 and day_bytes / tasks["a"] <= 64 << 20
             assert (sum(tasks.values()) <= 200) == (day_bytes <= 10**9)
 
 
@@ -213,7 +213,7 @@ def test_smaller_sorts_are_not_bought_with_senders_that_hold_more(spark):
     sizes = {"day": 40 << 30}
     few, many = (spark.range(1000, numPartitions=senders) for senders in (20, 1000))
     assert task_counts(few, sizes) == {"day": 199}
-    assert task_counts(many, sizes) == {"day": 320}
+    assert task_counts(many, sizes) == {"day": 640}
 
 
 def test_the_tiered_archive_shuffles_and_sorts_its_rows_once(spark, tmp_path):
